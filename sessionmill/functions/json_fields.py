@@ -1,37 +1,35 @@
-"""Strict JSON parsing, and typed access to members of schemaless values.
+"""Strict JSON parsing, and typed access to the members of schemaless values.
 
-Logs have no fixed schema: one member may be a string in this record and an array in the next.
-Values are therefore parsed into variants and given a type where they are read.
+Spark's parsers stop after the first value, so on their own they accept glued records and trailing
+junk. Here a text is sealed before it is parsed: its hash is added as a last element or member. No
+text contains its own hash, so the parser gets to the seal only if the text is one whole value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.session import configure
+
 JSON_WHITE_SPACE = " \t\r\n"
 
-_STRICT_OPTIONS = {
+_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "_unfit",
 }
 
 
-def parse_value(text: Column) -> Column:
-    """The variant in `text` if that is exactly one strict JSON value, else null.
-
-    Spark's parsers stop after the first value, so they accept glued records and trailing junk.
-    The text is therefore parsed as the array `[text, hash of text]`. No text contains its own
-    hash, so the hash comes back as the second element only if the text was one whole value.
-    """
+def is_json(text: Column) -> Column:
+    """Whether `text` is exactly one strict JSON value, with any white space around it."""
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-
-    def unseal(values: Column) -> Column:
-        return F.when(F.try_variant_get(F.get(values, 1), "$", "bigint") == seal, F.get(values, 0))
-
-    return F.transform(F.array(F.from_json(sealed, "array<variant>", _STRICT_OPTIONS)), unseal)[0]
+    framed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    values = F.from_json(framed, "array<variant>", _OPTIONS)
+    return F.get(values, 1).try_cast("bigint").eqNullSafe(seal)
 
 
 def opens_object(text: Column) -> Column:
@@ -39,55 +37,85 @@ def opens_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
 
 
-def parse_object(text: Column) -> Column:
-    """The variant in `text` if that is exactly one strict JSON object, else null."""
-    return F.when(opens_object(text), parse_value(text))
-
-
 def is_blank(line: Column) -> Column:
     """Whether a line has nothing but spaces, tabs and carriage returns."""
     return F.ltrim(line, F.lit(" \t\r")) == ""
 
 
-def evaluated_once(value: Column) -> Column:
-    """`value` as a generated column, which later filters read instead of computing it again.
+def read_members(text: Column, members: str) -> Column:
+    """The given members (as DDL) of a text that is known to be a valid object; others are skipped.
 
-    Catalyst copies a plain column's expression into every filter on it. For a parsed record that
-    would mean one more parse per condition.
+    A member declared as a string reads anything, non-strings as their JSON text. One declared as
+    a variant also remembers what kind of value it was.
     """
-    return F.explode(F.array(value))
+    return F.from_json(text, f"struct<{members}>", _OPTIONS)
+
+
+def with_members(rows: DataFrame, text: str, name: str, members: str) -> DataFrame:
+    """Add the struct `name` with members of `text`; null unless that is one strict JSON object."""
+    configure(rows.sparkSession)
+    attempt, value = _member_columns(text, members)
+    return rows.withColumn("_attempt", attempt).withColumn(name, value).drop("_attempt")
+
 
+def objects_in(rows: DataFrame, text: str, name: str, members: str) -> DataFrame:
+    """The rows whose `text` is one strict JSON object, with its members in the struct `name`."""
+    # Catalyst would copy a plain column's parse into every filter on it, but not a generator's.
+    parsed = with_members(rows, text, name, members).withColumn(name, F.explode(F.array(name)))
+    return parsed.where(F.col(name).isNotNull())
 
-def json_kind(value: Column, path: str) -> Column:
-    """The SQL type of a member, such as STRING, BIGINT or BOOLEAN; null if it is absent."""
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
 
+def or_empty(text: Column) -> Column:
+    """A member's text, with absent and null as ''."""
+    return F.coalesce(text, F.lit(""))
 
-def json_text(value: Column, path: str) -> Column:
-    """A member as text: a string as it is, absent or null as '', anything else as compact JSON."""
-    return F.coalesce(F.try_variant_get(value, path, "string"), F.lit(""))
 
+def as_text(value: Column) -> Column:
+    """A variant as text: a string as it is, null as '', anything else as compact, sorted JSON."""
+    return or_empty(value.try_cast("string"))
 
-def json_string(value: Column, path: str) -> Column:
-    """A member if it is a JSON string, else null."""
-    return F.when(json_kind(value, path) == "STRING", F.try_variant_get(value, path, "string"))
 
+def as_string(value: Column) -> Column:
+    """A variant if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
-def json_flag(value: Column, path: str) -> Column:
-    """A member if it is JSON true or false, else null."""
-    return F.when(json_kind(value, path) == "BOOLEAN", F.try_variant_get(value, path, "boolean"))
 
+def as_flag(value: Column) -> Column:
+    """A variant if it is JSON true or false, else null."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
-def json_long(value: Column, path: str) -> Column:
-    """A member if it is a 64-bit integer or a string of digits, else 0."""
-    integer = F.when(json_kind(value, path) == "BIGINT", F.try_variant_get(value, path, "bigint"))
-    digits = F.regexp_extract(json_string(value, path), r"\A[0-9]+\z", 0).try_cast("bigint")
-    return F.coalesce(integer, digits, F.lit(0))
+
+def as_long(text: Column, value: Column) -> Column:
+    """A member if it is a 64-bit integer or a string of digits, else 0.
+
+    Its `text` nearly always decides. The variant `value` is evaluated only to tell a negative
+    number from a string that looks like one, so it may be costly.
+    """
+    signed = F.when(text.startswith("-"), F.schema_of_variant(value) == "BIGINT")
+    is_integer = signed.otherwise(text.rlike(r"\A[0-9]+\z"))
+    return F.coalesce(F.when(is_integer, text.try_cast("bigint")), F.lit(0))
 
 
-def json_array(value: Column, path: str, members: str) -> Column:
-    """An array of objects as structs with the given members; null if the member is no array.
+def as_objects(value: Column, members: str) -> Column:
+    """A variant array as structs with the given members; null if the variant is no array.
 
     Elements that are not objects stay in place as nulls.
     """
-    return F.try_variant_get(value, path, f"array<struct<{members}>>")
+    return value.try_cast(f"array<struct<{members}>>")
+
+
+# Expressions are immutable, and building them takes hundreds of calls into the JVM.
+@cache
+def _member_columns(column: str, members: str) -> tuple[Column, Column]:
+    text, attempt = F.col(column), F.col("_attempt")
+    schema = f"{members}, _seal: bigint, _unfit: string"
+    closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(JSON_WHITE_SPACE)))
+    reopened = F.substr(closed.cast("binary"), F.lit(1), F.octet_length(closed) - 1).cast("string")
+    sealed = F.concat(reopened, F.lit(',"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    parsed = read_members(F.when(closed.endswith("}"), sealed), schema)
+    first_try = F.when(attempt["_seal"] == F.xxhash64(text), attempt)
+    # Spark reports a syntax error and a member of an unexpected kind alike. Such rows are rare,
+    # and go through the slower variant parser, which rejects only the first.
+    normalised = F.when(opens_object(text) & is_json(text), F.to_json(F.try_parse_json(text)))
+    second_try = read_members(normalised, schema)
+    return parsed, F.when(attempt["_unfit"].isNull(), first_try).otherwise(second_try)

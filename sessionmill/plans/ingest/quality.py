@@ -7,13 +7,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionmill.functions.json_fields import is_blank, opens_object, parse_value
+from sessionmill.functions.json_fields import is_blank, is_json, opens_object
 from sessionmill.operators.ranking import first_per_key
 from sessionmill.plans.ingest.raw_table import raw_rows
 from sessionmill.plans.ingest.scans import accepted, is_accepted, log_files, log_lines, with_family
 from sessionmill.plans.records.kinds import has_time
 from sessionmill.plans.records.typed import DECLARED_KEY, keyed_copies
-from sessionmill.session import configure
 from sessionmill.sources.outputs import publish
 from sessionmill.sources.scratch import materialize
 
@@ -24,9 +23,8 @@ SCAN_INTERVAL_SEC = 600
 
 def with_fault(lines: DataFrame) -> DataFrame:
     """The lines that are not blank, with `fault`: 'malformed', 'not_object', or null if valid."""
-    configure(lines.sparkSession)
     line = F.col("line")
-    fault = F.when(parse_value(line).isNull(), "malformed").when(~opens_object(line), "not_object")
+    fault = F.when(~is_json(line), "malformed").when(~opens_object(line), "not_object")
     return lines.where(~is_blank(line)).withColumn("fault", fault)
 
 

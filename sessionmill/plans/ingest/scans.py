@@ -8,7 +8,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionmill.functions.json_fields import parse_value
+from sessionmill.functions.json_fields import is_json
 from sessionmill.functions.paths import SUBAGENT, family_of
 from sessionmill.operators.ranking import first_per_key, latest_per_key
 from sessionmill.plans.ingest import file_state
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 def is_accepted() -> Column:
     """Whether a scan may load: its metadata is absent or valid JSON."""
-    return F.col("metadata").isNull() | parse_value(F.col("metadata")).isNotNull()
+    return F.col("metadata").isNull() | is_json(F.col("metadata"))
 
 
 def accepted(scans: DataFrame) -> DataFrame:

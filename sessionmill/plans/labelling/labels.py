@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.functions.json_fields import (
-    evaluated_once,
+    as_flag,
+    as_string,
     is_blank,
-    json_flag,
-    json_string,
-    parse_object,
+    objects_in,
+    or_empty,
+    with_members,
 )
 from sessionmill.operators.ranking import latest_per_key
-from sessionmill.session import configure
 from sessionmill.sources.labelling_files import append_label_log
 from sessionmill.sources.scratch import materialize
 from sessionmill.sources.tables import KeyedTable, Layout
@@ -30,6 +30,7 @@ FLAG_REASONS = {
 FLAGS = tuple(FLAG_REASONS)
 LABEL_FIELDS = tuple(name for pair in FLAG_REASONS.items() for name in pair)
 LABEL_COLUMNS = ", ".join(f"{flag} boolean, {reason} string" for flag, reason in FLAG_REASONS.items())
+_LABEL_MEMBERS = ", ".join(f"{name}: variant" for name in ("session_id", *LABEL_FIELDS))
 
 CLASSIFICATION = Layout(f"session_id string, {LABEL_COLUMNS}, revision bigint", key=("session_id",))
 
@@ -39,7 +40,8 @@ def label_lines(lines: DataFrame) -> DataFrame:
 
     A flag that is not true or false is null. A reason that is not a string is ''.
     """
-    return _parsed(lines).where(F.col("session_id").isNotNull()).drop("line", "label")
+    labels = objects_in(lines, "line", "label", _LABEL_MEMBERS).withColumns(_label_columns())
+    return labels.where(F.col("session_id").isNotNull()).drop("line", "label")
 
 
 def latest_labels(log: DataFrame) -> DataFrame:
@@ -84,7 +86,8 @@ def audit_label_log(log: DataFrame) -> DataFrame:
         .when(F.col("session_id").isNull(), "no_id")
     )
     groups = (
-        _parsed(log)
+        with_members(log, "line", "label", "session_id: variant")
+        .withColumn("session_id", _label_columns()["session_id"])
         .groupBy("session_id", fault.alias("fault"))
         .agg(F.count("*").alias("n"), F.min("line_no").alias("first"), F.max("line_no").alias("last"))
     )
@@ -106,17 +109,10 @@ def _outcome(name: Column, lines: Column, first: Column) -> Column:
     return F.struct(name.alias("outcome"), lines.alias("lines"), first.alias("first_line_no"))
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    configure(lines.sparkSession)
-    label, fields = _label_columns()
-    return lines.withColumn("label", label).withColumns(fields)
-
-
 @cache
-def _label_columns() -> tuple[Column, dict[str, Column]]:
+def _label_columns() -> dict[str, Column]:
     label = F.col("label")
-    fields = {"session_id": json_string(label, "$.session_id")}
+    fields = {"session_id": as_string(label["session_id"])}
     for flag, reason in FLAG_REASONS.items():
-        fields[flag] = json_flag(label, f"$.{flag}")
-        fields[reason] = F.coalesce(json_string(label, f"$.{reason}"), F.lit(""))
-    return evaluated_once(parse_object(F.col("line"))), fields
+        fields |= {flag: as_flag(label[flag]), reason: or_empty(as_string(label[reason]))}
+    return fields

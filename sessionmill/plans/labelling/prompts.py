@@ -92,10 +92,7 @@ def with_prompt(batches: DataFrame, instructions: str = INSTRUCTIONS) -> DataFra
 
 
 def write_prompts(batches: DataFrame, folder: str, instructions: str = INSTRUCTIONS) -> DataFrame:
-    """Publish one numbered text file per batch, and return the batches with their `prompt`.
-
-    With no batches no prompt is written, and those of earlier runs cease to be current.
-    """
+    """Publish one numbered text file per batch, and return the batches with their `prompt`."""
     prompts = with_prompt(materialize(batches), instructions)
     write_prompt_files(prompts, folder)
     return prompts

@@ -7,39 +7,41 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmill.functions.json_fields import json_array, json_long, json_text
+from sessionmill.functions.json_fields import as_long, as_objects, as_text
 from sessionmill.functions.times import parse_time
 from sessionmill.operators.ranking import latest_per_key
 from sessionmill.plans.records.queries import load_raw, with_insert_no
-from sessionmill.plans.records.typed import CONTENT, IDENTITY, keyed_copies
+from sessionmill.plans.records.typed import IDENTITY, keyed_copies
 
 
-def member_values(raw: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
-    """The `value` that `read` takes from each record. Only that value is shuffled."""
-    copies = keyed_copies(raw).withColumn("value", read(F.col("record")))
+def member_values(raw: DataFrame, path: str, read: Callable[[Column], Column]) -> DataFrame:
+    """The `value` that `read` makes of the variant at `path` in each record."""
+    member = F.try_variant_get(F.try_parse_json("data"), path, "variant")
+    copies = keyed_copies(raw).withColumn("member", member).withColumn("value", read(F.col("member")))
     return with_insert_no(latest_per_key(copies, IDENTITY, "arrival").select("arrival", "value"))
 
 
 def member_texts(spark: SparkSession, data_dir: str, path: str = "$.message.role") -> DataFrame:
     """A member of each record as text, '' if absent."""
-    return member_values(load_raw(spark, data_dir), lambda record: json_text(record, path))
+    return member_values(load_raw(spark, data_dir), path, as_text)
 
 
 def member_numbers(spark: SparkSession, data_dir: str, path: str = "$.durationMs") -> DataFrame:
     """A member of each record as an integer, 0 if it is none."""
-    return member_values(load_raw(spark, data_dir), lambda record: json_long(record, path))
+    return member_values(load_raw(spark, data_dir), path, lambda item: as_long(as_text(item), item))
 
 
 def member_times(spark: SparkSession, data_dir: str, path: str = "$.timestamp") -> DataFrame:
     """A member of each record as a time, null if it is none."""
-    raw = load_raw(spark, data_dir)
-    return member_values(raw, lambda record: parse_time(json_text(record, path)))
+    return member_values(load_raw(spark, data_dir), path, lambda item: parse_time(as_text(item)))
 
 
-def member_element_types(spark: SparkSession, data_dir: str, path: str = CONTENT) -> DataFrame:
+def member_element_types(
+    spark: SparkSession, data_dir: str, path: str = "$.message.content"
+) -> DataFrame:
     """The types of the objects in an array of each record, joined by commas; null if no array."""
 
-    def types(record: Column) -> Column:
-        return F.array_join(json_array(record, path, "type: string")["type"], ",", "")
+    def types(member: Column) -> Column:
+        return F.array_join(as_objects(member, "type: string")["type"], ",", "")
 
-    return member_values(load_raw(spark, data_dir), types)
+    return member_values(load_raw(spark, data_dir), path, types)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.plans.records.kinds import tool_arguments
 from sessionmill.plans.records.typed import DECLARED_KEY, IDENTITY, typed_copies, typed_records
+from sessionmill.sources import catalog
 from sessionmill.sources.outputs import publish
 
 
@@ -34,8 +35,8 @@ def compact(raw: DataFrame, folder: str, *, collapse_keyless: bool = False) -> D
     return publish(surviving_rows(raw, collapse_keyless=collapse_keyless), folder)
 
 
-def write_typed_table(raw: DataFrame, folder: str, view: str = "records") -> DataFrame:
-    """Publish the typed records and register them for SQL under the name `view`.
+def write_typed_table(raw: DataFrame, folder: str, database: str | None = None) -> DataFrame:
+    """Publish the typed records and name them `records` for SQL, in `database` or this session.
 
     Jobs that start from this table parse no JSON and shuffle no copies. It is partitioned by day
     and sorted by type, so filters on either skip most of the files' content.
@@ -43,7 +44,13 @@ def write_typed_table(raw: DataFrame, folder: str, view: str = "records") -> Dat
     records = typed_records(raw).drop("data", "blocks")
     laid_out = records.hint("rebalance", "day").sortWithinPartitions("day", "type")
     written = publish(laid_out, folder, partition="day")
-    written.createOrReplaceTempView(view)
+    if database is None:
+        written.createOrReplaceTempView("records")
+    else:
+        spark = raw.sparkSession
+        catalog.create_database(spark, database)
+        table = catalog.attach_run(spark, database, "records", written.schema.toDDL(), folder, "day")
+        catalog.replace_view(spark, database, "records", f"SELECT * FROM {table}")
     return written
 
 

@@ -8,6 +8,8 @@ the view, so a job extracts and shuffles only the fields that it names.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +17,19 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.json_fields import (
     JSON_WHITE_SPACE,
-    evaluated_once,
-    json_array,
-    json_flag,
-    json_long,
-    json_string,
-    json_text,
-    parse_object,
+    as_flag,
+    as_long,
+    as_objects,
+    as_string,
+    as_text,
+    objects_in,
+    or_empty,
+    read_members,
+    with_members,
 )
 from sessionmill.functions.paths import in_subagent_folder, project_of
 from sessionmill.functions.times import parse_time
 from sessionmill.operators.ranking import latest_per_key
-from sessionmill.session import configure
 
 # Rows with the same key are copies of one record. The most selective column comes first, because
 # Spark sorts on a prefix of it.
@@ -35,47 +38,46 @@ DECLARED_KEY = ("uuid", "ts_text", "session_id")
 IDENTITY = (*DECLARED_KEY, "keyless_id")
 
 # Column names, and the members of a log record that they are read from.
-KEY_MEMBERS = {"session_id": "$.sessionId", "ts_text": "$.timestamp", "uuid": "$.uuid"}
+KEY_MEMBERS = {"session_id": "sessionId", "ts_text": "timestamp", "uuid": "uuid"}
 TEXT_MEMBERS = {
-    "parent_uuid": "$.parentUuid",
-    "type": "$.type",
-    "subtype": "$.subtype",
-    "git_branch": "$.gitBranch",
-    "version": "$.version",
-    "model": "$.message.model",
-    "pr_repo": "$.prRepository",
-    "pr_url": "$.prUrl",
-    "summary": "$.summary",
-    "history_project": "$.project",
-    "display": "$.display",
+    "parent_uuid": "parentUuid",
+    "type": "type",
+    "subtype": "subtype",
+    "git_branch": "gitBranch",
+    "version": "version",
+    "model": "message.model",
+    "pr_repo": "prRepository",
+    "pr_url": "prUrl",
+    "summary": "summary",
+    "history_project": "project",
+    "display": "display",
 }
 NUMBER_MEMBERS = {
-    "input_tokens": "$.message.usage.input_tokens",
-    "output_tokens": "$.message.usage.output_tokens",
-    "cache_read": "$.message.usage.cache_read_input_tokens",
-    "cache_creation": "$.message.usage.cache_creation_input_tokens",
-    "duration_ms": "$.durationMs",
-    "pr_number": "$.prNumber",
+    "input_tokens": "message.usage.input_tokens",
+    "output_tokens": "message.usage.output_tokens",
+    "cache_read": "message.usage.cache_read_input_tokens",
+    "cache_creation": "message.usage.cache_creation_input_tokens",
+    "duration_ms": "durationMs",
+    "pr_number": "prNumber",
 }
-CONTENT = "$.message.content"
+TAG_MEMBERS = {"user_name": "user", "team": "team"}
 TOOL_ARGUMENTS = ("command", "description", "file_path", "pattern", "subagent_type", "prompt")
 
 
 def keyed_copies(raw: DataFrame) -> DataFrame:
-    """The raw rows that hold one JSON object, plus `record` (parsed), the identity, `ts`, `day`.
+    """The raw rows that hold one JSON object, with their identity, `ts` and `day`.
 
     All copies of a record share its `ts`, since the time's text is part of the key.
     """
-    configure(raw.sparkSession)
-    record, key, derived = _key_columns()
-    parsed = raw.withColumn("record", record).where(F.col("record").isNotNull())
-    return parsed.withColumns(key).withColumns(derived).withColumn("day", F.to_date("ts"))
+    return _keyed(raw, ()).drop("record")
 
 
 def typed_copies(raw: DataFrame) -> DataFrame:
     """Every copy of every record, with all typed fields."""
-    tagged = keyed_copies(raw).withColumn("tags", _parsed("metadata"))
-    return tagged.withColumns(_field_columns()).drop("record", "tags")
+    tagged = with_members(raw, "metadata", "tags", _as_strings(TAG_MEMBERS.values()))
+    records = _keyed(tagged, [*TEXT_MEMBERS.values(), *NUMBER_MEMBERS.values()])
+    content, fields = _field_columns()
+    return records.withColumn("content", content).withColumns(fields).drop("record", "tags", "content")
 
 
 def typed_records(raw: DataFrame, *, collapse_keyless: bool = False) -> DataFrame:
@@ -87,69 +89,82 @@ def typed_records(raw: DataFrame, *, collapse_keyless: bool = False) -> DataFram
     return latest_per_key(typed_copies(raw), key, "arrival")
 
 
-# Expressions are immutable, and building them takes thousands of calls into the JVM.
-@cache
-def _parsed(column: str) -> Column:
-    return parse_object(F.col(column))
+def _keyed(raw: DataFrame, further_members: Iterable[str]) -> DataFrame:
+    members = _as_strings([*KEY_MEMBERS.values(), *further_members])
+    parsed = objects_in(raw, "data", "record", members)
+    key, derived = _key_columns()
+    return parsed.withColumns(key).withColumns(derived)
+
+
+def _as_strings(paths: Iterable[str]) -> str:
+    """The DDL that reads the members at these dotted paths as strings."""
+    below = defaultdict(list)
+    for path in paths:
+        name, _, rest = path.partition(".")
+        below[name] += [rest] if rest else []
+    return ", ".join(
+        f"{name}: struct<{_as_strings(inner)}>" if inner else f"{name}: string"
+        for name, inner in below.items()
+    )
 
 
+# Expressions are immutable, and building these takes thousands of calls into the JVM.
 @cache
-def _key_columns() -> tuple[Column, dict[str, Column], dict[str, Column]]:
-    key = {name: json_text(F.col("record"), path) for name, path in KEY_MEMBERS.items()}
-    content = F.btrim("data", F.lit(JSON_WHITE_SPACE))
-    keyless_id = F.sha2(F.concat(F.sha2("path", 256), content), 256)
-    derived = {
-        "keyless_id": F.when(F.concat(*DECLARED_KEY) == "", keyless_id).otherwise(""),
-        "ts": parse_time(F.col("ts_text")),
-    }
-    return evaluated_once(_parsed("data")), key, derived
+def _key_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    key = {name: or_empty(F.col(f"record.{path}")) for name, path in KEY_MEMBERS.items()}
+    whole_text = F.btrim("data", F.lit(JSON_WHITE_SPACE))
+    fingerprint = F.sha2(F.concat(F.sha2("path", 256), whole_text), 256)
+    keyless = (F.col("uuid") == "") & (F.col("ts_text") == "") & (F.col("session_id") == "")
+    ts = parse_time(F.col("ts_text"))
+    return key, {"keyless_id": F.when(keyless, fingerprint).otherwise(""), "ts": ts, "day": F.to_date(ts)}
 
 
 @cache
-def _field_columns() -> dict[str, Column]:
-    record = F.col("record")
-    fields = {name: json_text(record, path) for name, path in TEXT_MEMBERS.items()}
-    fields |= {name: json_long(record, path) for name, path in NUMBER_MEMBERS.items()}
-    arguments = ", ".join(f"{name}: string" for name in TOOL_ARGUMENTS)
-    block = f"id: string, name: string, input: struct<{arguments}>"
-    text = _message_text(record)
-    return fields | {
+def _field_columns() -> tuple[Column, dict[str, Column]]:
+    fields = {name: or_empty(F.col(f"record.{path}")) for name, path in TEXT_MEMBERS.items()}
+    fields |= {name: or_empty(F.col(f"tags.{path}")) for name, path in TAG_MEMBERS.items()}
+    for name, path in NUMBER_MEMBERS.items():
+        value = F.try_variant_get(F.try_parse_json("data"), f"$.{path}", "variant")
+        fields[name] = as_long(F.col(f"record.{path}"), value)
+
+    block = _as_strings(["id", "name", *[f"input.{name}" for name in TOOL_ARGUMENTS]])
+    text = _message_text()
+    fields |= {
         "project": project_of(F.col("path")),
         "by_subagent": in_subagent_folder(F.col("path")),
-        "user_name": json_text(F.col("tags"), "$.user"),
-        "team": json_text(F.col("tags"), "$.team"),
         "text": text,
         "has_text": text != "",
-        "opening": F.when(fields["parent_uuid"] == "", json_text(record, CONTENT)).otherwise(""),
-        "blocks": json_array(record, CONTENT, f"type: string, {block}"),
-        "tool_calls": _blocks_of_type(record, "tool_use", block),
-        "tools": F.transform(_blocks_of_type(record, "tool_use", "name: string")["name"], _or_empty),
-        "tool_events": _tool_events(record, fields["type"]),
+        "opening": F.when(fields["parent_uuid"] == "", as_text(F.col("content"))).otherwise(""),
+        "blocks": as_objects(F.col("content"), f"type: string, {block}"),
+        "tool_calls": _blocks_of_type("tool_use", block),
+        "tools": F.transform(_blocks_of_type("tool_use", "name: string")["name"], or_empty),
+        "tool_events": _tool_events(fields["type"]),
     }
+    # Content is most of a record. It has a parse of its own, which jobs that ignore it never run.
+    content = read_members(F.col("data"), "message: struct<content: variant>")["message"]["content"]
+    return F.when(F.col("record.message").isNotNull(), content), fields
 
 
-def _blocks_of_type(record: Column, block_type: str, members: str) -> Column:
-    blocks = json_array(record, CONTENT, f"type: string, {members}")
+def _blocks_of_type(block_type: str, members: str) -> Column:
+    blocks = as_objects(F.col("content"), f"type: string, {members}")
     return F.coalesce(F.filter(blocks, lambda block: block["type"] == block_type), F.array())
 
 
-def _message_text(record: Column) -> Column:
-    blocks = json_array(record, CONTENT, "type: string, text: string")
+def _message_text() -> Column:
+    blocks = as_objects(F.col("content"), "type: string, text: string")
     spoken = F.filter(blocks, lambda block: (block["type"] == "text") & (block["text"] != ""))
-    return F.coalesce(F.array_join(spoken["text"], "\n"), json_string(record, CONTENT), F.lit(""))
+    return F.coalesce(F.array_join(spoken["text"], "\n"), as_string(F.col("content")), F.lit(""))
 
 
-def _tool_events(record: Column, record_type: Column) -> Column:
+def _tool_events(record_type: Column) -> Column:
     """The agent's calls or the results that it was given, in one shape so that they can be matched."""
     calls = F.transform(
-        _blocks_of_type(record, "tool_use", "id: string, name: string"),
+        _blocks_of_type("tool_use", "id: string, name: string"),
         lambda call: _tool_event(True, call["id"], call["name"], F.lit(False)),
     )
     results = F.transform(
-        _blocks_of_type(record, "tool_result", "tool_use_id: string, is_error: variant"),
-        lambda result: _tool_event(
-            False, result["tool_use_id"], F.lit(""), json_flag(result["is_error"], "$")
-        ),
+        _blocks_of_type("tool_result", "tool_use_id: string, is_error: variant"),
+        lambda item: _tool_event(False, item["tool_use_id"], F.lit(""), as_flag(item["is_error"])),
     )
     return F.when(record_type == "assistant", calls).when(record_type == "user", results)
 
@@ -157,11 +172,7 @@ def _tool_events(record: Column, record_type: Column) -> Column:
 def _tool_event(is_call: bool, call_id: Column, tool_name: Column, failed: Column) -> Column:
     return F.struct(
         F.lit(is_call).alias("is_call"),
-        _or_empty(call_id).alias("call_id"),
-        _or_empty(tool_name).alias("tool_name"),
+        or_empty(call_id).alias("call_id"),
+        or_empty(tool_name).alias("tool_name"),
         failed.eqNullSafe(True).alias("failed"),
     )
-
-
-def _or_empty(text: Column) -> Column:
-    return F.coalesce(text, F.lit(""))

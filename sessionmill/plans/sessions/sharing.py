@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionmill.functions.json_fields import json_text, parse_object
+from sessionmill.functions.json_fields import read_members
 from sessionmill.plans.records.kinds import in_session
 from sessionmill.plans.records.typed import KEY_MEMBERS
 from sessionmill.sources.filesystem import escape_glob
@@ -28,7 +28,8 @@ def export_shareable_sessions(records: DataFrame, labels: DataFrame, folder: str
         # In valid JSON a line break can only be white space between tokens.
         shareable.select(F.trim(F.regexp_replace("data", r"[\r\n]", " "))).write.text(run)
 
-    session_id = json_text(parse_object(F.col("value")), KEY_MEMBERS["session_id"])
+    member = KEY_MEMBERS["session_id"]
+    session_id = read_members(F.col("value"), f"{member}: string")[member]
     written = spark.read.text(escape_glob(run)).select(session_id, F.lit(True))
     counts = (
         stored.select("session_id", F.lit(False).alias("written"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from sessionmill.sources.outputs import current_run, run_number
+
 
 def quoted(*parts: str) -> str:
     """A dotted SQL name whose parts are taken literally."""
@@ -22,14 +24,25 @@ def create_database(spark: SparkSession, database: str, folder: str | None = Non
     return spark.catalog.getDatabase(database).locationUri
 
 
-def attach_table(
-    spark: SparkSession, name: str, columns: str, folder: str, partition: str | None
-) -> None:
-    """Create an external table over `folder` unless the name is taken, with its partitions."""
+def attach_run(
+    spark: SparkSession, database: str, stem: str, columns: str, folder: str, partition: str | None
+) -> str:
+    """Make the current run in `folder` the external table `<stem>_<run number>`; return its name.
+
+    This also restores the table in a catalog that does not outlive the application.
+    """
+    run = current_run(spark, folder)
+    name = quoted(database, f"{stem}_{run_number(run)}")
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+        return name
     partitioned = f"PARTITIONED BY ({quoted(partition)})" if partition else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-        f"{partitioned} {_location(folder)}"
-    )
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} {_location(run)}")
     if partition:
         spark.catalog.recoverPartitions(name)
+    return name
+
+
+def replace_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Point a name at a query, in one step for all readers."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(database, name)} AS {query}")

@@ -29,12 +29,6 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.exists(location)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it is there already."""
     filesystem, location = _resolve(spark, path)

@@ -55,7 +55,12 @@ def append_label_log(labels: DataFrame, folder: str) -> None:
 
 
 def write_prompt_files(prompts: DataFrame, folder: str) -> None:
-    """Publish one text file per `batch_id`. Each `prompt` must end in a line feed."""
+    """Publish one text file per `batch_id`. Each `prompt` must end in a line feed.
+
+    No prompts write no files, but those of an earlier run cease to be current.
+    """
+    if prompts.isEmpty() and current_run(prompts.sparkSession, folder) is None:
+        return
     # The text sink ends every row with a line feed of its own.
     text = F.left("prompt", F.length("prompt") - 1)
     with new_run(prompts.sparkSession, folder) as run:

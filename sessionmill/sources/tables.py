@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sessionmill.sources import catalog, outputs
 
@@ -48,22 +47,18 @@ class KeyedTable:
         self.name = name
         self.layout = layout
         self.folder = f"{catalog.create_database(spark, database)}/{name}"
-        self._schema = StructType.fromDDL(layout.columns)
         if outputs.current_run(spark, self.folder) is None:
             with outputs.new_run(spark, self.folder):
                 pass
         self._attach()
 
     def _attach(self) -> None:
-        run = outputs.current_run(self.spark, self.folder)
-        layout = self.layout
-        history = f"{self.name}_history_{outputs.run_number(run)}"
-        self._history = catalog.quoted(self.database, history)
-        catalog.attach_table(self.spark, self._history, layout.columns, run, layout.partition)
-        self.spark.sql(
-            f"""
-            CREATE OR REPLACE VIEW {catalog.quoted(self.database, self.name)} AS
-            SELECT {", ".join(self._schema.names)}
+        spark, layout, stem = self.spark, self.layout, f"{self.name}_history"
+        self._history = catalog.attach_run(
+            spark, self.database, stem, layout.columns, self.folder, layout.partition
+        )
+        latest = f"""
+            SELECT * EXCEPT (recency)
             FROM (
                 SELECT *, row_number() OVER (
                     PARTITION BY {", ".join(layout.key)} ORDER BY {layout.order} DESC
@@ -71,8 +66,8 @@ class KeyedTable:
                 FROM {self._history}
             )
             WHERE recency = 1 AND {layout.present}
-            """
-        )
+        """
+        catalog.replace_view(spark, self.database, self.name, latest)
 
     def current(self) -> DataFrame:
         """The latest row of every key that is present."""
