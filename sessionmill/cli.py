@@ -57,6 +57,10 @@ def _raw(spark: SparkSession, args: Arguments) -> DataFrame:
     return open_raw_table(spark, args.database, args.table).history()
 
 
+def _analysed(analysis: Callable, spark: SparkSession, args: Arguments, *more: object) -> DataFrame:
+    return analysis(typed_records(_raw(spark, args), analysis.fields), *more)
+
+
 @_command("ingest", "log_root", "--metadata", "--strict")
 def _ingest(spark: SparkSession, args: Arguments) -> object:
     """Load all log files under a root."""
@@ -93,7 +97,7 @@ def _records(spark: SparkSession, args: Arguments) -> None:
 @_command("report", "name")
 def _report(spark: SparkSession, args: Arguments) -> object:
     """Show one standard report."""
-    return _REPORTS[args.name](typed_records(_raw(spark, args)))
+    return _analysed(_REPORTS[args.name], spark, args)
 
 
 @_command("reports", "output")
@@ -105,7 +109,7 @@ def _reports(spark: SparkSession, args: Arguments) -> object:
 @_command("digests", "output")
 def _digests(spark: SparkSession, args: Arguments) -> None:
     """Export the sessions as digests for labelling."""
-    digests.export_digests(typed_records(_raw(spark, args)), args.output)
+    digests.export_digests(_raw(spark, args), args.output)
 
 
 @_command("prompts", "digests", "label_log", "output")
@@ -132,7 +136,7 @@ def _load_labels(spark: SparkSession, args: Arguments) -> None:
 def _label(spark: SparkSession, args: Arguments) -> object:
     """Have a model label the stored sessions that the classification table lacks."""
     model = pkgutil.resolve_name(args.model)
-    sessions = materialize(digests.build_digests(typed_records(_raw(spark, args))))
+    sessions = materialize(_analysed(digests.build_digests, spark, args))
     table = labels.open_classification(spark, args.database)
     return label_sessions(sessions, model, table, args.output)
 
@@ -141,7 +145,7 @@ def _label(spark: SparkSession, args: Arguments) -> object:
 def _export(spark: SparkSession, args: Arguments) -> object:
     """Export the sessions that are labelled free of sensitive information."""
     verdicts = labels.open_classification(spark, args.database).current()
-    decisions = export_shareable_sessions(typed_records(_raw(spark, args)), verdicts, args.output)
+    decisions = _analysed(export_shareable_sessions, spark, args, verdicts, args.output)
     return decisions.groupBy("decision").count()
 
 

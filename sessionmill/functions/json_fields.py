@@ -7,13 +7,9 @@ text contains its own hash, so the parser gets to the seal only if the text is o
 
 from __future__ import annotations
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sessionmill.session import configure
-
 JSON_WHITE_SPACE = " \t\r\n"
 
 _OPTIONS = {
@@ -34,12 +30,12 @@ def is_json(text: Column) -> Column:
 
 def opens_object(text: Column) -> Column:
     """Whether the first character after any white space is an opening brace."""
-    return F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
+    return text.rlike(rf"\A[{JSON_WHITE_SPACE}]*\{{")
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line has nothing but spaces, tabs and carriage returns."""
-    return F.ltrim(line, F.lit(" \t\r")) == ""
+    return line.rlike(r"\A[ \t\r]*\z")
 
 
 def read_members(text: Column, members: str) -> Column:
@@ -51,18 +47,33 @@ def read_members(text: Column, members: str) -> Column:
     return F.from_json(text, f"struct<{members}>", _OPTIONS)
 
 
-def with_members(rows: DataFrame, text: str, name: str, members: str) -> DataFrame:
-    """Add the struct `name` with members of `text`; null unless that is one strict JSON object."""
-    configure(rows.sparkSession)
-    attempt, value = _member_columns(text, members)
-    return rows.withColumn("_attempt", attempt).withColumn(name, value).drop("_attempt")
+def parse_object(text: Column, members: str) -> Column:
+    """The given members of `text` as a struct; null unless it is exactly one strict JSON object."""
+    schema, seal = f"{members}, _seal: bigint, _unfit: string", F.xxhash64(text)
+    ending = F.concat(F.lit(',"_seal":'), seal.cast("string"), F.lit("}"))
+    # Cutting off the last byte is the quick way for the usual text, which ends in its brace.
+    reopened = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    sealed = F.when(text.endswith("}"), F.concat(reopened, ending)).otherwise(
+        F.regexp_replace(text, rf"\}}[{JSON_WHITE_SPACE}]*\z", ending)
+    )
+    # Spark reports a syntax error and a member of an unexpected kind alike. Such rows are rare,
+    # and get a second try with the slower variant parser, which rejects only the first.
+    normalised = F.when(opens_object(text) & is_json(text), F.to_json(F.try_parse_json(text)))
+
+    def checked(attempt: Column) -> Column:
+        retried = F.when(attempt["_unfit"].isNotNull(), read_members(normalised, schema))
+        return retried.when(attempt["_seal"] == seal, attempt)
+
+    # As a lambda's argument the parse runs once, however often `checked` names it.
+    return F.transform(F.array(read_members(sealed, schema)), checked)[0]
 
 
-def objects_in(rows: DataFrame, text: str, name: str, members: str) -> DataFrame:
-    """The rows whose `text` is one strict JSON object, with its members in the struct `name`."""
-    # Catalyst would copy a plain column's parse into every filter on it, but not a generator's.
-    parsed = with_members(rows, text, name, members).withColumn(name, F.explode(F.array(name)))
-    return parsed.where(F.col(name).isNotNull())
+def unless_null(value: Column) -> Column:
+    """`value` as a generated column, which drops the rows where it is null.
+
+    Catalyst would copy a plain column's parse into every later filter on it, but not a generator's.
+    """
+    return F.explode(F.array_compact(F.array(value)))
 
 
 def or_empty(text: Column) -> Column:
@@ -102,20 +113,3 @@ def as_objects(value: Column, members: str) -> Column:
     Elements that are not objects stay in place as nulls.
     """
     return value.try_cast(f"array<struct<{members}>>")
-
-
-# Expressions are immutable, and building them takes hundreds of calls into the JVM.
-@cache
-def _member_columns(column: str, members: str) -> tuple[Column, Column]:
-    text, attempt = F.col(column), F.col("_attempt")
-    schema = f"{members}, _seal: bigint, _unfit: string"
-    closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(JSON_WHITE_SPACE)))
-    reopened = F.substr(closed.cast("binary"), F.lit(1), F.octet_length(closed) - 1).cast("string")
-    sealed = F.concat(reopened, F.lit(',"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    parsed = read_members(F.when(closed.endswith("}"), sealed), schema)
-    first_try = F.when(attempt["_seal"] == F.xxhash64(text), attempt)
-    # Spark reports a syntax error and a member of an unexpected kind alike. Such rows are rare,
-    # and go through the slower variant parser, which rejects only the first.
-    normalised = F.when(opens_object(text) & is_json(text), F.to_json(F.try_parse_json(text)))
-    second_try = read_members(normalised, schema)
-    return parsed, F.when(attempt["_unfit"].isNull(), first_try).otherwise(second_try)

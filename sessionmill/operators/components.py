@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.shipping import ship_with_tasks
 from sessionmill.sources.scratch import materialize
 
@@ -43,7 +44,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the smallest node that its target points at."""
     lowest = edges.groupBy(F.col("member").alias("least")).agg(F.min("least").alias("lowest"))
-    moved = edges.join(lowest, "least", "left")
+    moved = join_summary(edges, lowest, ["least"], "left")
     return moved.select("member", F.coalesce("lowest", "least").alias("least")).distinct()
 
 
@@ -51,7 +52,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all nodes that it points at, at the smallest of them."""
     lowest = edges.groupBy("member").agg(F.min("least").alias("lowest"))
     source = F.when(F.col("least") == F.col("lowest"), F.col("member")).otherwise(F.col("least"))
-    return edges.join(lowest, "member").select(source, "lowest").toDF("member", "least").distinct()
+    moved = join_summary(edges, lowest, ["member"]).select(source, "lowest")
+    return moved.toDF("member", "least").distinct()
 
 
 def _stars_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

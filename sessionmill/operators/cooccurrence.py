@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.operators.joins import join_summary
 from sessionmill.sources.scratch import materialize
 
 
@@ -22,12 +23,12 @@ def repeated_pairs(memberships: DataFrame, tile_size: int = 512) -> DataFrame:
     candidates are matched in tiles of about `tile_size` items a side, spread over the cluster.
     """
     members = materialize(memberships.select("basket", "item").distinct())
-    ranked = members.join(members.groupBy("basket").count(), "basket")
+    ranked = join_summary(members, members.groupBy("basket").count(), ["basket"])
     items = ranked.groupBy("item").agg(
         F.count("*").alias("baskets"), F.max(F.struct("count", "basket")).alias("largest")
     )
     remaining = materialize(
-        members.join(items.where(F.col("baskets") > 1), "item")
+        join_summary(members, items.where(F.col("baskets") > 1), ["item"])
         .where(F.col("basket") != F.col("largest.basket"))
         .select("basket", F.struct("item", "baskets", "largest").alias("entry"))
     )
@@ -59,7 +60,7 @@ def _candidates(remaining: DataFrame, tile_size: int) -> DataFrame:
     """One row of entries `a` and `b` per basket in which both remain."""
     sizes = remaining.groupBy("basket").count().where(F.col("count") > 1)
     bands = F.ceil(F.col("count") / tile_size)
-    copies = remaining.join(sizes, "basket").select(
+    copies = join_summary(remaining, sizes, ["basket"]).select(
         "basket",
         "entry",
         F.pmod(F.xxhash64("entry.item"), bands),

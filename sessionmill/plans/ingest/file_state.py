@@ -1,4 +1,4 @@
-"""What each machine's log files looked like at its last pass, so that unchanged ones are skipped."""
+"""How each machine's log files looked at its last pass, so that unchanged ones are skipped."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sessionmill.sources.tables import KeyedTable, Layout
 
 FILE_STATE = Layout(
-    columns="log_root string, path string, scan_id bigint, modified_at timestamp, size_bytes bigint",
+    "log_root string, path string, scan_id bigint, modified_at timestamp, size_bytes bigint",
     key=("path", "log_root"),
     order="scan_id",
     present="size_bytes IS NOT NULL",

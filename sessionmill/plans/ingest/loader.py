@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import batched
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +81,9 @@ def ingest_once(
     return _load_whole(open_raw_table(spark, database, table), log_root, FAMILIES, metadata, strict)
 
 
-def manual_upload(spark: SparkSession, log_root: str, database: str, table: str = "raw") -> PassReport:
+def manual_upload(
+    spark: SparkSession, log_root: str, database: str, table: str = "raw"
+) -> PassReport:
     """Load the session and history files once, without metadata and without subagent files."""
     raw = open_raw_table(spark, database, table)
     return _load_whole(raw, log_root, (SESSION, HISTORY), metadata=None, strict=False)
@@ -103,8 +106,8 @@ def ingest_changed(
             file_state.compare_listings(spark.range(1).withColumns(scan), listing, state)
         )
         for family in FAMILIES:
-            paths = file_state.to_read(compared).where(F.col("family") == family.name).select("path")
-            for some in batched(paths.toLocalIterator(), _FILES_PER_READ):
+            wanted = file_state.to_read(compared).where(F.col("family") == family.name)
+            for some in batched(wanted.select("path").toLocalIterator(), _FILES_PER_READ):
                 with _family_step(report, family):
                     lines = log_files.read_lines(spark, [escape_glob(row.path) for row in some])
                     _store(raw, lines.withColumn("family", F.lit(family.name)), metadata, report)
@@ -136,8 +139,13 @@ def _store(raw: KeyedTable, lines: DataFrame, metadata: str | None, report: Pass
     tags = {"scan_id": F.lit(report.scan_id), "metadata": F.lit(metadata).cast("string")}
     filled = lines.where(~is_blank(F.col("line"))).observe(read, counted)
     raw.upsert(raw_rows(filled.withColumns(tags)).observe(kept, counted))
-    report.lines_loaded += kept.get["lines"]
-    report.bad_lines += read.get["lines"] - kept.get["lines"]
+    try:
+        loaded, total = kept.get["lines"], read.get["lines"]
+    except Py4JJavaError:
+        # Adaptive execution discards a stage that turns out empty, and its counters with it.
+        loaded, total = 0, filled.count()
+    report.lines_loaded += loaded
+    report.bad_lines += total - loaded
 
 
 @contextmanager

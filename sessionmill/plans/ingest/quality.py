@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.functions.json_fields import is_blank, is_json, opens_object
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ranking import first_per_key
 from sessionmill.plans.ingest.raw_table import raw_rows
 from sessionmill.plans.ingest.scans import accepted, is_accepted, log_files, log_lines, with_family
@@ -76,7 +77,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     place = ["path", "line_no"]
     whole = checked.where(~rejected).groupBy(*place).agg(F.max("scan_id").alias("last_whole"))
     repaired = (F.col("last_whole") > F.col("scan_id")).eqNullSafe(True).alias("repaired")
-    return checked.where(rejected).join(whole, place, "left").select(*checked.columns, repaired)
+    dropped = join_summary(checked.where(rejected), whole, place, "left")
+    return dropped.select(*checked.columns, repaired)
 
 
 def quarantine(lines: DataFrame, folder: str) -> DataFrame:
@@ -87,12 +89,12 @@ def quarantine(lines: DataFrame, folder: str) -> DataFrame:
 def ingest_lag(
     raw: DataFrame, scans: DataFrame, lines: DataFrame, late_after_sec: float = SCAN_INTERVAL_SEC
 ) -> DataFrame:
-    """Per machine, how long records that are not yet in `raw` waited for the pass that took them."""
+    """Per machine, how long the records that `raw` lacks waited for the pass that took them."""
     lag = F.unix_micros("started_at") - F.unix_micros("ts")
     loaded = raw_rows(log_lines(lines, accepted(scans))).where(has_time())
-    sightings = loaded.select(*DECLARED_KEY, "arrival", "log_root", lag.alias("lag_us")).unionByName(
-        keyed_copies(raw).select(*DECLARED_KEY), allowMissingColumns=True
-    )
+    scanned = loaded.select(*DECLARED_KEY, "arrival", "log_root", lag.alias("lag_us"))
+    stored = keyed_copies(raw).select(*DECLARED_KEY)
+    sightings = scanned.unionByName(stored, allowMissingColumns=True)
     # A stored key has no load order and comes first, which hides all its scanned copies.
     first = first_per_key(sightings, DECLARED_KEY, F.asc_nulls_first("arrival"))
     return (

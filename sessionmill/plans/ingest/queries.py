@@ -35,9 +35,9 @@ def ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every scan into a new raw table and list the rows that were appended."""
     table = empty_raw_table(spark)
     scans.load_scans(table, *read_datasets(spark, data_dir, "log_scans", "log_lines"))
-    return typed_copies(table.history()).select(
-        "arrival.scan_id", "path", "session_id", "ts_text", "uuid", "type", "user_name", "team"
-    )
+    fields = ["type", "user_name", "team"]
+    appended = typed_copies(table.history(), fields)
+    return appended.select("arrival.scan_id", "path", "session_id", "ts_text", "uuid", *fields)
 
 
 def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,9 @@ def merge_scans_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the scans into the stored records, and say what that did to each record."""
     table = stored_raw_table(spark, data_dir)
     scans.load_scans(table, *read_datasets(spark, data_dir, "log_scans", "log_lines"))
-    shown = ["session_id", "ts_text", "uuid", "path", "type", "team", "output_tokens"]
-    return merge_outcome(typed_copies(table.history()), *shown)
+    fields = ["type", "team", "output_tokens"]
+    copies = typed_copies(table.history(), fields)
+    return merge_outcome(copies, "session_id", "ts_text", "uuid", "path", *fields)
 
 
 def manual_upload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def manual_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pass's status, with the families, files and lines that it loads or drops."""
-    return quality.run_report(*read_datasets(spark, data_dir, "log_scans", "log_files", "log_lines"))
+    delivered = read_datasets(spark, data_dir, "log_scans", "log_files", "log_lines")
+    return quality.run_report(*delivered)
 
 
 def log_file_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from sessionmill.sources.tables import KeyedTable, Layout
 
 # Load order is a property of the line itself, not of the moment at which it is written. The same
 # copy of a record therefore wins however loads are cut, reordered or repeated.
-_ARRIVAL = "struct<scan_id: bigint, family: int, path: string, block_start: bigint, line_no: bigint>"
+_ARRIVAL = "struct<scan_id bigint, family int, path string, block_start bigint, line_no bigint>"
 
 RAW = Layout(
     columns=(

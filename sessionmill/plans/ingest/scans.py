@@ -74,7 +74,8 @@ def load_changed_files(
 def with_yield(files: DataFrame, table: KeyedTable) -> DataFrame:
     """Add each scanned file's `lines_loaded`, and its `new_records`: those it was first to hold."""
     history = table.history().withColumn("scan_id", F.col("arrival.scan_id"))
-    counted = {"lines_loaded": history, "new_records": first_per_key(history, IDENTITY, F.asc("arrival"))}
+    first_copies = first_per_key(history, IDENTITY, F.asc("arrival"))
+    counted = {"lines_loaded": history, "new_records": first_copies}
     for name, rows in counted.items():
         counts = rows.groupBy("scan_id", "path").agg(F.count("*").alias(name))
         files = files.join(counts, ["scan_id", "path"], "left")

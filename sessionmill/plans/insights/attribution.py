@@ -14,13 +14,16 @@ from sessionmill.plans.records.kinds import (
     is_message,
     is_prompt,
     is_user,
+    message_counts,
     sums,
 )
+from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
 
+@reads("type", "has_text", "by_subagent", "tools", "output_tokens", "cache_read")
 def prompt_costs(records: DataFrame) -> DataFrame:
-    """Per prompt: the messages, tool calls and tokens of the agent until the session's next prompt."""
+    """Per prompt: the agent's messages, tool calls and tokens until the session's next prompt."""
     measures = {
         "assistant_msgs": F.lit(1),
         "tool_calls": F.size("tools"),
@@ -43,15 +46,16 @@ def prompt_costs(records: DataFrame) -> DataFrame:
     )
 
 
+@reads("type", "pr_repo", "pr_number", "output_tokens")
 def pr_effort(records: DataFrame) -> DataFrame:
-    """Per pull request: the sessions that link it, with all their user messages and output tokens."""
+    """Per pull request: the sessions that link it, with all their user messages and tokens."""
     is_link = (F.col("type") == "pr-link") & (F.col("pr_repo") != "") & (F.col("pr_number") > 0)
     link = F.when(is_link, F.struct(F.col("pr_repo").alias("repo"), F.col("pr_number").alias("pr")))
     # One pass gives a row per session and link, and a row without a link for its messages.
     summed = materialize(
         records.where(in_session() & (is_link | is_message()))
         .groupBy("session_id", link.alias("link"))
-        .agg(F.min("ts").alias("ts"), F.count_if(is_user()).alias("user_msgs"), *sums("output_tokens"))
+        .agg(F.min("ts").alias("ts"), *message_counts(), *sums("output_tokens"))
     )
     links = summed.where(F.col("link").isNotNull()).select("session_id", "link.*", "ts")
     effort = summed.where(F.col("link").isNull()).drop("link", "ts")
@@ -67,6 +71,7 @@ def pr_effort(records: DataFrame) -> DataFrame:
     )
 
 
+@reads("type", "user_name", "text", "display")
 def history_to_sessions(records: DataFrame, tolerance_ms: int = 60_000) -> DataFrame:
     """Per history entry, the session in which the same user sent the same text nearest in time.
 

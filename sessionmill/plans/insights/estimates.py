@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.plans.records.kinds import has_time, is_message, is_turn_timing, tool_calls
+from sessionmill.plans.records.typed import reads
 
 # Output columns, with what each counts and over how many days.
 _ACTIVE_WINDOWS = {
@@ -19,6 +20,7 @@ _PERCENTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 _MERGE_GROUPS = 64
 
 
+@reads("type", "user_name")
 def active_sessions(records: DataFrame, precision: int = 14) -> DataFrame:
     """Per active day, the distinct sessions and users of the 1, 7 and 28 days that end with it.
 
@@ -43,6 +45,7 @@ def active_sessions(records: DataFrame, precision: int = 14) -> DataFrame:
     return windows.where(F.col("idle_days") == 0).drop("idle_days")
 
 
+@reads("type", "subtype", "project", "duration_ms")
 def turn_percentiles(records: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per project, the median and tail turn times. Ranks are off by at most 1/`accuracy`."""
     quantiles = F.percentile_approx("duration_ms", list(_PERCENTILES.values()), accuracy)
@@ -56,6 +59,7 @@ def turn_percentiles(records: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
+@reads("type", "tool_calls")
 def frequent_commands(records: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The shell commands with at least `min_share` of all calls, and their estimated `times`.
 
@@ -74,7 +78,8 @@ def frequent_commands(records: DataFrame, min_share: float = 0.005) -> DataFrame
             F.count("*").alias("calls"),
         )
     )
-    merged = groups.agg(
+    # A constant key gives no row for no input, where an ungrouped merge of no sketches would fail.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("calls").alias("calls"),
     )

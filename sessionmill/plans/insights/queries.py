@@ -5,69 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.insights import attribution, estimates, tools, usage
-from sessionmill.plans.records.queries import load_records, with_insert_no
+from sessionmill.plans.records.queries import over_records, with_insert_no
 
 
 def usage_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and tokens per user and team, with subtotals."""
-    return usage.usage_by_team(load_records(spark, data_dir))
+    return over_records(usage.usage_by_team, spark, data_dir)
 
 
 def subagent_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project, how much of the agent's output comes from subagents."""
-    return usage.subagent_share(load_records(spark, data_dir))
+    return over_records(usage.subagent_share, spark, data_dir)
 
 
 def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, which client version people are on."""
-    return usage.version_adoption(load_records(spark, data_dir))
+    return over_records(usage.version_adoption, spark, data_dir)
 
 
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many sessions were open, and the most that were open at once."""
-    return usage.concurrent_sessions(load_records(spark, data_dir))
+    return over_records(usage.concurrent_sessions, spark, data_dir)
 
 
 def tool_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool's answered and failed calls, and the wait for its results."""
-    return tools.tool_outcomes(load_records(spark, data_dir))
+    return over_records(tools.tool_outcomes, spark, data_dir)
 
 
 def tool_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tool the agent calls next after each tool."""
-    return tools.tool_transitions(load_records(spark, data_dir))
+    return over_records(tools.tool_transitions, spark, data_dir)
 
 
 def co_edited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the agent tends to change together."""
-    return tools.co_edited_files(load_records(spark, data_dir))
+    return over_records(tools.co_edited_files, spark, data_dir)
 
 
 def prompt_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages, tool calls and tokens that each prompt set off."""
-    return with_insert_no(attribution.prompt_costs(load_records(spark, data_dir)))
+    return with_insert_no(over_records(attribution.prompt_costs, spark, data_dir))
 
 
 def pr_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions, messages and tokens behind each pull request."""
-    return attribution.pr_effort(load_records(spark, data_dir))
+    return over_records(attribution.pr_effort, spark, data_dir)
 
 
 def history_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session in which each entry of the prompt history was typed."""
-    return with_insert_no(attribution.history_to_sessions(load_records(spark, data_dir)))
+    return with_insert_no(over_records(attribution.history_to_sessions, spark, data_dir))
 
 
 def approx_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active sessions and users."""
-    return estimates.active_sessions(load_records(spark, data_dir))
+    return over_records(estimates.active_sessions, spark, data_dir)
 
 
 def approx_turn_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and tail turn times per project."""
-    return estimates.turn_percentiles(load_records(spark, data_dir))
+    return over_records(estimates.turn_percentiles, spark, data_dir)
 
 
 def approx_frequent_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shell commands that make up at least 0.5% of all calls."""
-    return estimates.frequent_commands(load_records(spark, data_dir))
+    return over_records(estimates.frequent_commands, spark, data_dir)

@@ -6,8 +6,9 @@ answers AS (
         owner.insert_no, output_tokens, cache_read,
         len([item FOR item IN content IF (item ->> '$.type') = 'tool_use']) AS uses
     FROM dated
-    ASOF JOIN (SELECT session_id, ts, max(insert_no) AS insert_no FROM prompts GROUP BY ALL) AS owner
-        USING (session_id, ts)
+    ASOF JOIN (
+        SELECT session_id, ts, max(insert_no) AS insert_no FROM prompts GROUP BY ALL
+    ) AS owner USING (session_id, ts)
     WHERE type = 'assistant'
 )
 SELECT

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.times import millis_between
 from sessionmill.operators.cooccurrence import repeated_pairs
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ordered import Preceding, along_groups
 from sessionmill.plans.records.kinds import has_time, in_session, is_assistant, tool_calls
+from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
 
+@reads("tool_events")
 def tool_outcomes(records: DataFrame) -> DataFrame:
     """Per tool: its calls, those answered, those that failed, and the wait for the first result.
 
@@ -26,8 +29,7 @@ def tool_outcomes(records: DataFrame) -> DataFrame:
     elapsed = millis_between("ts", "answered_at")
     wait = F.when(elapsed >= 0, elapsed)
     return (
-        events.where("is_call")
-        .join(results, ["session_id", "call_id"], "left")
+        join_summary(events.where("is_call"), results, ["session_id", "call_id"], "left")
         .groupBy("tool_name")
         .agg(
             F.count("*").alias("calls"),
@@ -39,6 +41,7 @@ def tool_outcomes(records: DataFrame) -> DataFrame:
     )
 
 
+@reads("type", "tools")
 def tool_transitions(records: DataFrame) -> DataFrame:
     """How often each tool is the next one called after each tool, within a session's file."""
     order = ["ts", "uuid", "arrival"]
@@ -56,6 +59,7 @@ def tool_transitions(records: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("times")).withColumn("share", F.col("times") / leaving)
 
 
+@reads("type", "tool_calls")
 def co_edited_files(records: DataFrame) -> DataFrame:
     """The pairs of files that two or more sessions both change.
 

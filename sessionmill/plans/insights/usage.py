@@ -19,9 +19,11 @@ from sessionmill.plans.records.kinds import (
     sums,
     time_span,
 )
+from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
 
+@reads("type", "user_name", "team", *TOKEN_COLUMNS)
 def usage_by_team(records: DataFrame) -> DataFrame:
     """The agent's messages, sessions and tokens at the `level` of each 'user', 'team' and 'all'."""
     # Summing per session first keeps the rollup from tripling every record.
@@ -46,6 +48,7 @@ def usage_by_team(records: DataFrame) -> DataFrame:
     )
 
 
+@reads("type", "project", "by_subagent", "output_tokens")
 def subagent_share(records: DataFrame) -> DataFrame:
     """Per project, the subagents' files and their share of the agent's output tokens."""
     files = (
@@ -64,39 +67,42 @@ def subagent_share(records: DataFrame) -> DataFrame:
     )
 
 
+@reads("type", "version", "user_name")
 def version_adoption(records: DataFrame) -> DataFrame:
     """Per week and client version, the users whose last message of that week came from it."""
     known = is_user() & has_time() & (F.col("version") != "") & (F.col("user_name") != "")
     sightings = records.where(known).withColumn("week", week_of("ts"))
     last = first_per_key(sightings, ["user_name", "week"], F.desc("ts"), F.desc("arrival"))
     versions = last.groupBy("week", "version").agg(F.count("*").alias("users"))
-    return versions.withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("week")))
+    that_week = F.sum("users").over(Window.partitionBy("week"))
+    return versions.withColumn("share", F.col("users") / that_week)
 
 
+@reads("type")
 def concurrent_sessions(records: DataFrame) -> DataFrame:
     """Per day: the sessions open at any time, the most open at once, and when that first was.
 
     A session is open from its first message to its last, both included. The count of open
     sessions is a running total over starts and ends, read off at each change and each midnight.
     """
-    spans = materialize(
-        records.where(is_message() & in_session() & has_time()).groupBy("session_id").agg(*time_span())
-    )
+    messages = records.where(is_message() & in_session() & has_time())
+    spans = materialize(messages.groupBy("session_id").agg(*time_span()))
     # Times are whole milliseconds, so a session is first absent one millisecond after its end.
     closed = F.col("ended") + F.expr("INTERVAL 1 MILLISECOND")
-    calendar = spans.agg(F.sequence(F.to_date(F.min("started")), F.to_date(F.max("ended"))).alias("days"))
-    midnights = calendar.select(F.explode(F.col("days").cast("array<timestamp>")), F.lit(0))
+    calendar = F.sequence(F.to_date(F.min("started")), F.to_date(F.max("ended"))).alias("days")
+    midnights = spans.agg(calendar).select(F.explode("days").alias("day"))
     instants = (
         spans.select(F.col("started").alias("at"), F.lit(1).alias("change"))
         .union(spans.select(closed, F.lit(-1)))
-        .union(midnights)
+        .union(midnights.select(F.to_timestamp("day"), F.lit(0)))
         .groupBy("at")
         .agg(*sums("change"), F.count_if(F.col("change") == 1).alias("starts"))
     )
     levels = along_groups(instants, [], [F.col("at")], level=RunningTotal(F.col("change")))
     at_midnight = F.col("at") == F.date_trunc("day", "at")
+    newly_open = F.when(at_midnight, F.col("level")).otherwise(F.col("starts"))
     days = levels.groupBy(F.to_date("at").alias("day")).agg(
-        F.sum(F.when(at_midnight, F.col("level")).otherwise(F.col("starts"))).alias("open_sessions"),
+        F.sum(newly_open).alias("open_sessions"),
         F.max("level").alias("peak_sessions"),
         F.min_by("at", F.struct(-F.col("level"), "at")).alias("peak_at"),
     )

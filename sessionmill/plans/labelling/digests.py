@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ranking import latest_per_key
 from sessionmill.plans.records.kinds import in_session, is_message, is_user, reading_order
+from sessionmill.plans.records.typed import reads, typed_records
 from sessionmill.sources.labelling_files import read_digests, write_digests
 from sessionmill.sources.scratch import materialize
 
@@ -24,6 +26,7 @@ def latest_digests(digests: DataFrame) -> DataFrame:
     return latest_per_key(digests, ["session_id"], "digest_no")
 
 
+@reads("type", "project", "summary", "text")
 def build_digests(records: DataFrame) -> DataFrame:
     """Each session's `project`, `summary`, `user_msgs` and `conversation`.
 
@@ -51,17 +54,18 @@ def build_digests(records: DataFrame) -> DataFrame:
         _joined(F.col("piece"), F.col("hour").isNull(), F.col("hour")).alias("conversation"),
     )
     # A summary names no session. It belongs to the sessions that have messages in its file.
-    titles = relevant.where(is_title).groupBy("path").agg(F.max("summary").alias("summary"))
+    greatest = F.max("summary").alias("summary")
+    titles = relevant.where(is_title).groupBy("path").agg(greatest)
     files = messages.select("session_id", "path").distinct()
-    summaries = files.join(titles, "path").groupBy("session_id").agg(F.max("summary").alias("summary"))
+    summaries = join_summary(files, titles, ["path"]).groupBy("session_id").agg(greatest)
     digests = sessions.join(summaries, "session_id", "left")
     return digests.select("session_id", "project", "summary", "user_msgs", "conversation")
 
 
-def export_digests(records: DataFrame, folder: str) -> DataFrame:
+def export_digests(raw: DataFrame, folder: str) -> DataFrame:
     """Publish the digests as JSON for prompt preparation, and return them as written."""
-    write_digests(build_digests(records), folder)
-    return read_digests(records.sparkSession, folder).drop("digest_no")
+    write_digests(build_digests(typed_records(raw, build_digests.fields)), folder)
+    return read_digests(raw.sparkSession, folder).drop("digest_no")
 
 
 def _joined(text: Column, *order: Column) -> Column:

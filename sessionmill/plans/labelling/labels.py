@@ -11,11 +11,12 @@ from sessionmill.functions.json_fields import (
     as_flag,
     as_string,
     is_blank,
-    objects_in,
     or_empty,
-    with_members,
+    parse_object,
+    unless_null,
 )
 from sessionmill.operators.ranking import latest_per_key
+from sessionmill.session import configure
 from sessionmill.sources.labelling_files import append_label_log
 from sessionmill.sources.scratch import materialize
 from sessionmill.sources.tables import KeyedTable, Layout
@@ -29,8 +30,7 @@ FLAG_REASONS = {
 }
 FLAGS = tuple(FLAG_REASONS)
 LABEL_FIELDS = tuple(name for pair in FLAG_REASONS.items() for name in pair)
-LABEL_COLUMNS = ", ".join(f"{flag} boolean, {reason} string" for flag, reason in FLAG_REASONS.items())
-_LABEL_MEMBERS = ", ".join(f"{name}: variant" for name in ("session_id", *LABEL_FIELDS))
+LABEL_COLUMNS = ", ".join(f"{flag} boolean, {why} string" for flag, why in FLAG_REASONS.items())
 
 CLASSIFICATION = Layout(f"session_id string, {LABEL_COLUMNS}, revision bigint", key=("session_id",))
 
@@ -40,7 +40,7 @@ def label_lines(lines: DataFrame) -> DataFrame:
 
     A flag that is not true or false is null. A reason that is not a string is ''.
     """
-    labels = objects_in(lines, "line", "label", _LABEL_MEMBERS).withColumns(_label_columns())
+    labels = _with_fields(lines, unless_null(_label()))
     return labels.where(F.col("session_id").isNotNull()).drop("line", "label")
 
 
@@ -86,10 +86,11 @@ def audit_label_log(log: DataFrame) -> DataFrame:
         .when(F.col("session_id").isNull(), "no_id")
     )
     groups = (
-        with_members(log, "line", "label", "session_id: variant")
-        .withColumn("session_id", _label_columns()["session_id"])
+        _with_fields(log, _label())
         .groupBy("session_id", fault.alias("fault"))
-        .agg(F.count("*").alias("n"), F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .agg(
+            F.count("*").alias("n"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
+        )
     )
     # A session's last line is its current label and all its other lines are superseded.
     labelled = F.array(
@@ -109,6 +110,17 @@ def _outcome(name: Column, lines: Column, first: Column) -> Column:
     return F.struct(name.alias("outcome"), lines.alias("lines"), first.alias("first_line_no"))
 
 
+def _with_fields(lines: DataFrame, label: Column) -> DataFrame:
+    configure(lines.sparkSession)
+    return lines.withColumn("label", label).withColumns(_label_columns())
+
+
+@cache
+def _label() -> Column:
+    members = ", ".join(f"{name}: variant" for name in ("session_id", *LABEL_FIELDS))
+    return parse_object(F.col("line"), members)
+
+
 @cache
 def _label_columns() -> dict[str, Column]:
     label = F.col("label")

@@ -25,7 +25,7 @@ Model = Callable[[str], str | None]
 # Wording that hints at each flag.
 CUES = {
     "remarkable": r"surprising\w*|unusual\w*|remarkabl\w+|never seen|times faster",
-    "user_corrected_agent": r"my mistake|i misread|i was wrong|you are right|incorrect|that is wrong",
+    "user_corrected_agent": r"my mistake|i misread|i was wrong|you are right|incorrect",
     "agent_was_right": r"i stand by|you were right|i disagreed",
     "sensitive_info": r"credential|password is|api key|secret key|@[\w-]+\.[a-z]{2,}",
 }
@@ -57,7 +57,7 @@ def ask_model(prompts: DataFrame, model: Model, concurrency: int | None = None)
 
 
 def dry_run_model(prompt: str) -> str:
-    """Sets the flags to the four low bits of each id's last character, to rehearse a run for free."""
+    """Sets the flags to the low bits of each id's last character, to rehearse a run for free."""
 
     def reasons(session_id: str) -> dict[str, str]:
         code = ord(session_id[-1])

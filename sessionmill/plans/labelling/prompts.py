@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ordered import RunningTotal, along_groups
 from sessionmill.plans.labelling.digests import meaningful
 from sessionmill.plans.labelling.labels import label_lines, labelled_ids
+from sessionmill.sources.datasets import spread
 from sessionmill.sources.labelling_files import read_digests, read_label_log, write_prompt_files
 from sessionmill.sources.scratch import materialize
 
@@ -29,7 +31,7 @@ Answer with one line of JSON per transcript and with nothing else. Each line is
   "remarkable", "remarkable_reason": something happened that a colleague would want to read about.
   "user_corrected_agent", "correction_detail": the person showed that the agent had made a mistake.
   "agent_was_right", "agent_right_detail": the two disagreed and the agent's view held up.
-  "sensitive_info", "sensitive_detail": secrets or personal data appear. Name the kind, not the value.
+  "sensitive_info", "sensitive_detail": secrets or personal data appear. Do not repeat them.
 
 Where a flag is true, its string says why in one sentence. Where it is false, the string is empty.
 A transcript with too little in it to judge gets four false flags.
@@ -39,7 +41,7 @@ A transcript with too little in it to judge gets four false flags.
 
 def pending(digests: DataFrame, labelled: DataFrame) -> DataFrame:
     """The meaningful digests whose session is not in `labelled`, which has one row per session."""
-    return meaningful(digests).join(labelled, "session_id", "left_anti")
+    return join_summary(meaningful(digests), labelled, ["session_id"], "left_anti")
 
 
 def assign_batches(rows: DataFrame, order: str, size: int = BATCH_SIZE) -> DataFrame:
@@ -94,7 +96,7 @@ def with_prompt(batches: DataFrame, instructions: str = INSTRUCTIONS) -> DataFra
 def write_prompts(batches: DataFrame, folder: str, instructions: str = INSTRUCTIONS) -> DataFrame:
     """Publish one numbered text file per batch, and return the batches with their `prompt`."""
     prompts = with_prompt(materialize(batches), instructions)
-    write_prompt_files(prompts, folder)
+    write_prompt_files(spread(prompts, "batch_id"), folder)
     return prompts
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionmill.plans.labelling import digests, labels, prompts, rates, replies
 from sessionmill.plans.labelling.model import Model, ask_model, cue_model, dry_run_model
 from sessionmill.plans.labelling.run import label_sessions
-from sessionmill.plans.records.queries import load_records
+from sessionmill.plans.records.queries import load_raw, over_records
 from sessionmill.sources.datasets import read_dataset, read_datasets
 from sessionmill.sources.labelling_files import read_label_log, read_prompt_files
 from sessionmill.sources.outputs import publish
@@ -29,7 +29,7 @@ def stored_classification(spark: SparkSession, data_dir: str) -> KeyedTable:
 
 def build_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every stored session as a JSON digest, and read the export back."""
-    return digests.export_digests(load_records(spark, data_dir), scratch_folder(spark))
+    return digests.export_digests(load_raw(spark, data_dir), scratch_folder(spark))
 
 
 def meaningful_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported digests that still need a label."""
     exported = read_dataset(spark, data_dir, "session_digests")
-    return prompts.pending(exported, labelled_ids(spark, data_dir)).select("digest_no", "session_id")
+    waiting = prompts.pending(exported, labelled_ids(spark, data_dir))
+    return waiting.select("digest_no", "session_id")
 
 
 def batch_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,8 @@ def logged_reply_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelling_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions are worth labelling, are done and remain."""
-    return prompts.labelling_progress(*read_datasets(spark, data_dir, "session_digests", "label_log"))
+    exported, log = read_datasets(spark, data_dir, "session_digests", "label_log")
+    return prompts.labelling_progress(exported, log)
 
 
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,7 @@ def label_sessions_end_to_end(
     spark: SparkSession, data_dir: str, model: Model = dry_run_model
 ) -> DataFrame:
     """Go from stored records to stored labels, and return the flags of the sessions labelled."""
-    sessions = materialize(digests.build_digests(load_records(spark, data_dir)))
+    sessions = materialize(over_records(digests.build_digests, spark, data_dir))
     table = stored_classification(spark, data_dir)
     labelled = label_sessions(sessions, model, table, scratch_folder(spark))
     shown = ["session_id", "batch_id", "user_msgs", *labels.FLAGS]
@@ -159,7 +161,7 @@ def label_rates_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rates_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, how often users corrected it and how often it was right in a dispute."""
-    return rates.rates_by_model(load_records(spark, data_dir), load_labels(spark, data_dir))
+    return over_records(rates.rates_by_model, spark, data_dir, load_labels(spark, data_dir))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

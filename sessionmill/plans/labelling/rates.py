@@ -10,6 +10,7 @@ from sessionmill.operators.ranking import first_per_key
 from sessionmill.plans.labelling.digests import latest_digests
 from sessionmill.plans.labelling.labels import FLAGS, label_lines
 from sessionmill.plans.records.kinds import in_session, is_model_answer
+from sessionmill.plans.records.typed import reads
 
 
 def rates_by_project(digests: DataFrame, labels: DataFrame) -> DataFrame:
@@ -17,6 +18,7 @@ def rates_by_project(digests: DataFrame, labels: DataFrame) -> DataFrame:
     return _rates(latest_digests(digests), labels, "project", {flag: flag for flag in FLAGS})
 
 
+@reads("type", "model")
 def rates_by_model(records: DataFrame, labels: DataFrame) -> DataFrame:
     """How often each model was corrected or proved right, in the sessions that it mostly wrote."""
     answers = records.where(is_model_answer() & in_session()).groupBy("session_id", "model").count()

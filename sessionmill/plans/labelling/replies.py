@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ranking import first_per_key
 from sessionmill.plans.labelling.labels import LABEL_FIELDS, label_lines, store_labels
 from sessionmill.plans.labelling.prompts import asked_sessions
@@ -73,5 +74,6 @@ def unanswered_sessions(prompts: DataFrame, replies: DataFrame, log: DataFrame)
     )
     usable = F.col("usable")
     reason = F.when(usable, "omitted").when(~usable, "unusable_reply").otherwise("no_reply")
-    missing = asked.join(labelled, "session_id", "left_anti").join(batches, "batch_id", "left")
-    return missing.select(*_QUESTION, reason.alias("reason"))
+    missing = join_summary(asked, labelled, ["session_id"], "left_anti")
+    explained = join_summary(missing, batches, ["batch_id"], "left")
+    return explained.select(*_QUESTION, reason.alias("reason"))

@@ -70,7 +70,8 @@ def _train(terms: DataFrame, vocabulary_size: int) -> DataFrame:
         weight = F.when(is_prior, _log_odds(yes, no)).when(strength >= _SIGNIFICANT, evidence)
         weights.append((weight * _UNITS).cast("bigint").alias(f"{flag}_weight"))
         strengths.append(strength)
-    strongest = counts.orderBy(F.desc(is_prior), F.desc(F.greatest(*strengths)), "term")
+    telling = counts.where(is_prior | (F.greatest(*strengths) >= _SIGNIFICANT))
+    strongest = telling.orderBy(F.desc(is_prior), F.desc(F.greatest(*strengths)), "term")
     return strongest.limit(vocabulary_size).select("term", *weights)
 
 

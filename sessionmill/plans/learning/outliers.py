@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.numbers import share
 from sessionmill.functions.times import seconds_between
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ordered import RunningTotal, along_groups
 from sessionmill.plans.records.kinds import in_session, is_message, sums, time_span
+from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
 # The 10th and 90th percentiles of a normal distribution lie this many deviations apart.
@@ -19,6 +21,7 @@ _LEAST_SPREAD = 0.1
 _ORDINARY_CALLS = 5
 
 
+@reads("type", "output_tokens", "tool_events")
 def unusual_sessions(records: DataFrame) -> DataFrame:
     """Every session's measures with a `score`, its `rank` from 1, and the `reason` for it.
 
@@ -38,7 +41,9 @@ def unusual_sessions(records: DataFrame) -> DataFrame:
         *[F.percentile_approx(trait, [0.1, 0.5, 0.9]).alias(name) for name, trait in traits.items()]
     ).first()
     departures = {name: _departure(trait, usual[name]) for name, trait in traits.items()}
-    named = [F.struct(far.alias("far"), F.lit(name).alias("trait")) for name, far in departures.items()]
+    named = [
+        F.struct(far.alias("far"), F.lit(name).alias("trait")) for name, far in departures.items()
+    ]
     scored = sessions.withColumns(
         {
             "score": F.sqrt(sum(far**2 for far in departures.values())),
@@ -69,14 +74,15 @@ def _measures(records: DataFrame) -> DataFrame:
     everyone = per_tool.select(F.sum(calls)).scalar()
     mix = per_tool.groupBy("tool").agg(F.try_divide(F.sum(calls), everyone).alias("usual_share"))
     # The Kullback-Leibler divergence of the session's shares, rearranged to need one aggregation.
-    surprise = F.sum(calls * F.log(calls / F.col("usual_share"))) - F.sum(calls) * F.log(F.sum(calls))
+    total = F.sum(calls)
+    surprise = F.sum(calls * F.log(calls / F.col("usual_share"))) - total * F.log(total)
     return (
-        per_tool.join(mix, "tool", "left")
+        join_summary(per_tool, mix, ["tool"], "left")
         .groupBy("session_id")
         .agg(
             *sums("messages", "output_tokens", "tool_calls", "failed_calls"),
             seconds_between(F.min("started"), F.max("ended")).alias("duration_sec"),
-            F.round(share(surprise, F.sum(calls)), 6).alias("tool_divergence"),
+            F.round(share(surprise, total), 6).alias("tool_divergence"),
         )
         .fillna(0)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.labelling.queries import load_labels
 from sessionmill.plans.learning import flags, outliers, topics, turn_times
-from sessionmill.plans.records.queries import load_records, with_insert_no
+from sessionmill.plans.records.queries import over_records, with_insert_no
 from sessionmill.sources.datasets import read_dataset
 
 
@@ -18,14 +18,14 @@ def learn_session_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_turn_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed turn beside the time that its work should have taken."""
-    return with_insert_no(turn_times.expected_durations(load_records(spark, data_dir)))
+    return with_insert_no(over_records(turn_times.expected_durations, spark, data_dir))
 
 
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions in eight groups by their opening question."""
-    return topics.question_topics(load_records(spark, data_dir))
+    return over_records(topics.question_topics, spark, data_dir)
 
 
 def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions ranked by how unusual their length, tokens, tool mix and failures are."""
-    return outliers.unusual_sessions(load_records(spark, data_dir))
+    return over_records(outliers.unusual_sessions, spark, data_dir)

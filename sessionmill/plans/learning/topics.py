@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.text import word_set
 from sessionmill.plans.records.kinds import first_question, in_session, is_user
+from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
 
+@reads("type", "text")
 def question_topics(
     records: DataFrame, topics: int = 8, dimensions: int = 4096, seed: int = 0
 ) -> DataFrame:

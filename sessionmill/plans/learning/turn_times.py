@@ -21,12 +21,16 @@ from sessionmill.plans.records.kinds import (
     is_prompt,
     is_turn_timing,
 )
+from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
 # The estimate when there is not one turn to learn from.
 _UNINFORMED_MS = 10_000.0
 
 
+@reads(
+    "type", "subtype", "has_text", "by_subagent", "duration_ms", "model", "output_tokens", "tools"
+)
 def expected_durations(records: DataFrame, kinds_of_work: int = 48) -> DataFrame:
     """Each timed turn with its `split` and `expected_ms`, learned from 'train' turns only.
 
@@ -37,13 +41,15 @@ def expected_durations(records: DataFrame, kinds_of_work: int = 48) -> DataFrame
     is_training = split_of("turn.session_id") == "train"
     kinds = work.where(is_training & F.col("kind").isNotNull()).groupBy("kind").count()
     common = [row.kind for row in descending(kinds, "count", kinds_of_work).collect()]
-    amounts = [F.sum(F.when(F.col("kind") == kind, F.col("amount")).otherwise(0)) for kind in common]
+    amount = F.col("amount")
+    amounts = [F.sum(F.when(F.col("kind") == kind, amount).otherwise(0)) for kind in common]
     turns = materialize(
         work.groupBy("turn")
         .agg(F.array(F.lit(0.0), *map(F.log1p, amounts)).alias("work"))
         .select("turn.*", split_of("turn.session_id").alias("split"), "work")
     )
-    return turns.withColumn("expected_ms", _fit(turns.where(F.col("split") == "train"))).drop("work")
+    estimate = _fit(turns.where(F.col("split") == "train"))
+    return turns.withColumn("expected_ms", estimate).drop("work")
 
 
 def _work_per_turn(records: DataFrame) -> DataFrame:
@@ -89,6 +95,6 @@ def _fit(training: DataFrame) -> Column:
         array_to_vector("work").alias("features"), F.log("duration_ms").alias("label")
     )
     model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
-    terms = [F.col("work")[index] * float(weight) for index, weight in enumerate(model.coefficients)]
+    terms = [F.col("work")[at] * float(weight) for at, weight in enumerate(model.coefficients)]
     estimate = F.exp(sum(terms, F.lit(model.intercept)))
     return F.least(F.greatest(estimate, F.lit(shortest)), F.lit(longest))

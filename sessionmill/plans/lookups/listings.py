@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.numbers import share
 from sessionmill.operators.ranking import descending
-from sessionmill.plans.records.kinds import is_message, is_model_answer, is_prompt, reading_order
+from sessionmill.plans.records.kinds import (
+    TOKEN_COLUMNS,
+    is_message,
+    is_model_answer,
+    is_prompt,
+    reading_order,
+)
 from sessionmill.plans.records.queries import load_records, with_insert_no
 from sessionmill.plans.reports.standard import QUESTION_PREVIEW
 
@@ -20,41 +26,52 @@ def records_of_kind(
     spark: SparkSession, data_dir: str, record_type: str = "system", subtype: str = "turn_duration"
 ) -> DataFrame:
     """The records with exactly this type and subtype."""
+    records = load_records(spark, data_dir, ["type", "subtype", "duration_ms"])
     wanted = (F.col("type") == record_type) & (F.col("subtype") == subtype)
-    return _listed(load_records(spark, data_dir).where(wanted), "duration_ms")
+    return _listed(records.where(wanted), "duration_ms")
 
 
-def records_by_path(spark: SparkSession, data_dir: str, pattern: str = "%history.jsonl") -> DataFrame:
+def records_by_path(
+    spark: SparkSession, data_dir: str, pattern: str = "%history.jsonl"
+) -> DataFrame:
     """The records from files whose path matches a LIKE pattern."""
-    return _listed(load_records(spark, data_dir).where(F.col("path").like(pattern)), "path")
+    records = load_records(spark, data_dir, fields=())
+    return _listed(records.where(F.col("path").like(pattern)), "path")
 
 
 def message_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All user and assistant records with their whole text."""
-    return _listed(load_records(spark, data_dir).where(is_message()), "type", "text")
+    records = load_records(spark, data_dir, ["type", "text"])
+    return _listed(records.where(is_message()), "type", "text")
 
 
 def answer_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assistant records that a real model wrote."""
-    return _listed(load_records(spark, data_dir).where(is_model_answer()), "model", "output_tokens")
+    records = load_records(spark, data_dir, ["type", "model", "output_tokens"])
+    return _listed(records.where(is_model_answer()), "model", "output_tokens")
 
 
 def thread_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that have an id and no parent."""
+    records = load_records(spark, data_dir, ["type", "parent_uuid"])
     starts = (F.col("uuid") != "") & (F.col("parent_uuid") == "")
-    return _listed(load_records(spark, data_dir).where(starts), "uuid", "type")
+    return _listed(records.where(starts), "uuid", "type")
 
 
-def prompt_previews(spark: SparkSession, data_dir: str, length: int = QUESTION_PREVIEW) -> DataFrame:
+def prompt_previews(
+    spark: SparkSession, data_dir: str, length: int = QUESTION_PREVIEW
+) -> DataFrame:
     """Every prompt as a list would show it: its opening characters and its whole length."""
-    prompts = load_records(spark, data_dir).where(is_prompt())
+    records = load_records(spark, data_dir, ["type", "text", "has_text", "by_subagent"])
+    prompts = records.where(is_prompt())
     shown = {"preview": F.substring("text", 1, length), "characters": F.length("text")}
     return _listed(prompts.withColumns(shown), *shown)
 
 
 def history_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each history entry was typed: its epoch milliseconds as written, and the whole second."""
-    entries = load_records(spark, data_dir).where(F.col("path").endswith("/history.jsonl"))
+    """When each history entry was typed: in epoch milliseconds as written, and to the second."""
+    records = load_records(spark, data_dir, fields=())
+    entries = records.where(F.col("path").endswith("/history.jsonl"))
     return with_insert_no(entries).select(
         "insert_no", "ts_text", F.date_trunc("second", "ts").alias("typed_at")
     )
@@ -62,9 +79,10 @@ def history_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each answer had to read, and the share of them that came from the cache."""
+    records = load_records(spark, data_dir, ["type", "model", *TOKEN_COLUMNS])
     context = F.col("input_tokens") + F.col("cache_read") + F.col("cache_creation")
     answers = (
-        load_records(spark, data_dir)
+        records
         .where(is_model_answer())
         .withColumn("context_tokens", context)
         .withColumn("cached_share", share(F.col("cache_read"), F.col("context_tokens")))
@@ -74,7 +92,8 @@ def context_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records, session by session, in reading order."""
-    return _listed(load_records(spark, data_dir).orderBy("session_id", *reading_order()), "type")
+    records = load_records(spark, data_dir, ["type"])
+    return _listed(records.orderBy("session_id", *reading_order()), "type")
 
 
 def largest_answers(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:

@@ -17,7 +17,8 @@ from sessionmill.plans.records.typed import IDENTITY, keyed_copies
 def member_values(raw: DataFrame, path: str, read: Callable[[Column], Column]) -> DataFrame:
     """The `value` that `read` makes of the variant at `path` in each record."""
     member = F.try_variant_get(F.try_parse_json("data"), path, "variant")
-    copies = keyed_copies(raw).withColumn("member", member).withColumn("value", read(F.col("member")))
+    members = keyed_copies(raw).withColumn("member", member)
+    copies = members.withColumn("value", read(F.col("member")))
     return with_insert_no(latest_per_key(copies, IDENTITY, "arrival").select("arrival", "value"))
 
 

@@ -26,37 +26,43 @@ from sessionmill.plans.records.storage import content_blocks
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with all tokens of the agent's messages."""
-    return load_records(spark, data_dir).where(is_assistant()).agg(*sums(*TOKEN_COLUMNS)).fillna(0)
+    records = load_records(spark, data_dir, ["type", *TOKEN_COLUMNS])
+    return records.where(is_assistant()).agg(*sums(*TOKEN_COLUMNS)).fillna(0)
 
 
 def tokens_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of the agent's messages for each user."""
-    answers = load_records(spark, data_dir).where(is_assistant())
+    records = load_records(spark, data_dir, ["type", "user_name", *TOKEN_COLUMNS])
+    answers = records.where(is_assistant())
     return answers.groupBy("user_name").agg(*sums(*TOKEN_COLUMNS))
 
 
 def models_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers and output tokens of each model in each project."""
-    pairs = load_records(spark, data_dir).where(is_model_answer()).groupBy("project", "model")
+    records = load_records(spark, data_dir, ["type", "model", "project", "output_tokens"])
+    pairs = records.where(is_model_answer()).groupBy("project", "model")
     return pairs.agg(F.count("*").alias("messages"), *sums("output_tokens"))
 
 
 def answer_size_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean output tokens of an answer under each client version. Missing usage counts as 0."""
-    versions = load_records(spark, data_dir).where(is_model_answer()).groupBy("version")
+    records = load_records(spark, data_dir, ["type", "model", "version", "output_tokens"])
+    versions = records.where(is_model_answer()).groupBy("version")
     return versions.agg(F.avg("output_tokens").alias("avg_output"))
 
 
 def cache_hits_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the percentage of cached tokens that were read rather than created."""
+    records = load_records(spark, data_dir, ["type", "model", "cache_read", "cache_creation"])
     read, created = F.sum("cache_read"), F.sum("cache_creation")
-    models = load_records(spark, data_dir).where(is_model_answer()).groupBy("model")
+    models = records.where(is_model_answer()).groupBy("model")
     return models.agg(percentage(read, read + created).alias("cache_hit_pct"))
 
 
 def team_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct users and projects of each team."""
-    seen = load_records(spark, data_dir).select("team", "user_name", "project").distinct()
+    records = load_records(spark, data_dir, ["team", "user_name", "project"])
+    seen = records.select("team", "user_name", "project").distinct()
     return seen.groupBy("team").agg(
         F.count_distinct("user_name").alias("users"), F.count_distinct("project").alias("projects")
     )
@@ -64,18 +70,21 @@ def team_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records there are of each type."""
-    return load_records(spark, data_dir).groupBy("type").agg(F.count("*").alias("records"))
+    records = load_records(spark, data_dir, ["type"])
+    return records.groupBy("type").agg(F.count("*").alias("records"))
 
 
 def blocks_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many content blocks of each type the records of each type hold."""
-    kinds = content_blocks(load_records(spark, data_dir)).groupBy("record_type", "block_type")
+    records = load_records(spark, data_dir, ["type", "blocks"])
+    kinds = content_blocks(records).groupBy("record_type", "block_type")
     return kinds.agg(F.count("*").alias("blocks"))
 
 
 def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type, the records that lack a session, a readable time or an id."""
-    types = load_records(spark, data_dir).groupBy("type")
+    records = load_records(spark, data_dir, ["type"])
+    types = records.groupBy("type")
     return types.agg(
         F.count_if(~in_session()).alias("no_session"),
         F.count_if(~has_time()).alias("no_time"),
@@ -85,25 +94,29 @@ def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each day's partition holds."""
-    return load_records(spark, data_dir).groupBy("day").agg(F.count("*").alias("records"))
+    records = load_records(spark, data_dir, fields=())
+    return records.groupBy("day").agg(F.count("*").alias("records"))
 
 
 def sessions_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions with a record in each week."""
-    records = load_records(spark, data_dir).where(in_session() & has_time())
-    return records.groupBy(week_of("ts").alias("week")).agg(session_count())
+    records = load_records(spark, data_dir, fields=())
+    dated = records.where(in_session() & has_time())
+    return dated.groupBy(week_of("ts").alias("week")).agg(session_count())
 
 
 def turns_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean length of turns by hour of the day, which shows rush hours."""
-    hours = load_records(spark, data_dir).where(is_turn_timing()).groupBy(F.hour("ts").alias("hour"))
+    records = load_records(spark, data_dir, ["type", "subtype", "duration_ms"])
+    hours = records.where(is_turn_timing()).groupBy(F.hour("ts").alias("hour"))
     return hours.agg(F.count("*").alias("turns"), F.avg("duration_ms").alias("avg_ms"))
 
 
 def waiting_per_user(spark: SparkSession, data_dir: str, long_sec: int = 60) -> DataFrame:
     """The minutes that each user waited for the agent, and the percentage of long turns."""
+    records = load_records(spark, data_dir, ["type", "subtype", "duration_ms", "user_name"])
     long_turns = F.count_if(F.col("duration_ms") > long_sec * 1000)
-    users = load_records(spark, data_dir).where(is_turn_timing()).groupBy("user_name")
+    users = records.where(is_turn_timing()).groupBy("user_name")
     return users.agg(
         (F.sum("duration_ms") / 60_000).alias("minutes"),
         (long_turns * 100 / F.count("*")).alias("long_turn_pct"),
@@ -112,20 +125,23 @@ def waiting_per_user(spark: SparkSession, data_dir: str, long_sec: int = 60) ->
 
 def session_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds from each session's first record to its last."""
-    sessions = load_records(spark, data_dir).where(in_session()).groupBy("session_id")
+    records = load_records(spark, data_dir, fields=())
+    sessions = records.where(in_session()).groupBy("session_id")
     return sessions.agg(seconds_between(F.min("ts"), F.max("ts")).alias("duration_sec"))
 
 
 def answers_per_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages the agent writes per prompt in each session; 0 without prompts."""
-    sessions = load_records(spark, data_dir).where(in_session()).groupBy("session_id")
+    records = load_records(spark, data_dir, ["type", "has_text", "by_subagent"])
+    sessions = records.where(in_session()).groupBy("session_id")
     ratio = share(F.count_if(is_assistant()), F.count_if(is_prompt()))
     return sessions.agg(ratio.alias("answers_per_prompt"))
 
 
 def file_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and the latest record of each file."""
-    return load_records(spark, data_dir).groupBy("path").agg(*time_span())
+    records = load_records(spark, data_dir, fields=())
+    return records.groupBy("path").agg(*time_span())
 
 
 def file_projects(spark: SparkSession, data_dir: str) -> DataFrame:

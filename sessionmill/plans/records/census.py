@@ -44,7 +44,7 @@ def json_path_census(raw: DataFrame) -> DataFrame:
 
     A path joins member names with dots and adds `[]` for an array's elements, at any depth.
     """
-    copies = typed_copies(raw).withColumn("shape", _shape(F.col("data")))
+    copies = typed_copies(raw, ["type"]).withColumn("shape", _shape(F.col("data")))
     shapes = latest_per_key(copies, IDENTITY, "arrival").groupBy("type", "shape").count()
     counted = shapes.mapInPandas(
         _count_places,
@@ -54,7 +54,8 @@ def json_path_census(raw: DataFrame) -> DataFrame:
 
 
 def _shape(data: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(data, _NAME_OR_STRING, "$1$2$3"), _UP_TO_NUMBER, "$1 0")
+    without_strings = F.regexp_replace(data, _NAME_OR_STRING, "$1$2$3")
+    return F.regexp_replace(without_strings, _UP_TO_NUMBER, "$1 0")
 
 
 def _count_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

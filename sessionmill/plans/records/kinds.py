@@ -59,8 +59,9 @@ def reading_order() -> list[Column]:
 
 def first_question(text: Column) -> Column:
     """Aggregate: `text` of the first user record in reading order that has any text."""
-    asked = F.when(is_user() & (F.col("text") != ""), F.struct(*reading_order(), text.alias("text")))
-    return F.min(asked)["text"].alias("question")
+    asks = is_user() & (F.col("text") != "")
+    first = F.min(F.when(asks, F.struct(*reading_order(), text.alias("text"))))
+    return first["text"].alias("question")
 
 
 def message_counts() -> list[Column]:
@@ -94,6 +95,6 @@ def tool_arguments(block: Column) -> list[Column]:
 
 def tool_calls(records: DataFrame, *tools: str) -> DataFrame:
     """One row per call that the agent made to one of `tools`: session, tool and arguments."""
-    calls = records.where(is_assistant()).select("session_id", F.explode("tool_calls").alias("call"))
+    calls = records.where(is_assistant()).withColumn("call", F.explode("tool_calls"))
     wanted = calls.where(F.col("call.name").isin(*tools))
     return wanted.select("session_id", *tool_arguments(F.col("call")))

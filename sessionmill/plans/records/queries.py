@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.records import census, storage, typed
@@ -15,9 +17,18 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "raw_records").withColumnRenamed("insert_no", "arrival")
 
 
-def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's typed records."""
-    return typed.typed_records(load_raw(spark, data_dir))
+def load_records(
+    spark: SparkSession, data_dir: str, fields: Iterable[str] | None = None
+) -> DataFrame:
+    """The folder's typed records, with the given fields or all."""
+    return typed.typed_records(load_raw(spark, data_dir), fields)
+
+
+def over_records(
+    analysis: Callable[..., DataFrame], spark: SparkSession, data_dir: str, *arguments: object
+) -> DataFrame:
+    """Run an analysis on the folder's records, parsing only the fields that it declares."""
+    return analysis(load_records(spark, data_dir, analysis.fields), *arguments)
 
 
 def with_insert_no(rows: DataFrame) -> DataFrame:
@@ -63,5 +74,5 @@ def json_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw rows are current, without rewriting anything."""
-    current = with_insert_no(load_records(spark, data_dir))
+    current = with_insert_no(load_records(spark, data_dir, fields=()))
     return current.select("insert_no", "session_id", "ts_text", "uuid")

@@ -2,7 +2,8 @@
 -- uses: keyed_rows
 SELECT
     insert_no, path, data, session_id, uuid, identity,
-    coalesce(nullif(regexp_extract('/' || path, '(?s).*/projects/([^/]+)/', 1), ''), path) AS project,
+    coalesce(nullif(regexp_extract('/' || path, '(?s).*/projects/([^/]+)/', 1), ''), path)
+        AS project,
     regexp_matches(path, '(^|/)subagents/[^/]*$') AS by_subagent,
     coalesce(data ->> '$.parentUuid', '') AS parent_uuid,
     coalesce(data ->> '$.type', '') AS type,

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.plans.records.kinds import tool_arguments
-from sessionmill.plans.records.typed import DECLARED_KEY, IDENTITY, typed_copies, typed_records
+from sessionmill.plans.records.typed import (
+    DECLARED_KEY,
+    IDENTITY,
+    reads,
+    typed_copies,
+    typed_records,
+)
 from sessionmill.sources import catalog
 from sessionmill.sources.outputs import publish
 
@@ -17,7 +23,8 @@ def surviving_rows(raw: DataFrame, *, collapse_keyless: bool = False) -> DataFra
     With `collapse_keyless`, only the declared key counts, so all keyless records become one.
     `files` then tells how many paths were folded into each row.
     """
-    copies = typed_copies(raw).withColumn("row", F.struct("path", "data", "metadata", "type", "day"))
+    row = F.struct("path", "data", "metadata", "type", "day")
+    copies = typed_copies(raw, ["type"]).withColumn("row", row)
     latest = [F.max("arrival").alias("arrival"), F.max_by("row", "arrival").alias("row")]
     counted = F.count("*").alias("copies")
     if collapse_keyless:
@@ -47,13 +54,14 @@ def write_typed_table(raw: DataFrame, folder: str, database: str | None = None)
     if database is None:
         written.createOrReplaceTempView("records")
     else:
-        spark = raw.sparkSession
+        spark, columns = raw.sparkSession, written.schema.toDDL()
         catalog.create_database(spark, database)
-        table = catalog.attach_run(spark, database, "records", written.schema.toDDL(), folder, "day")
+        table = catalog.attach_run(spark, database, "records", columns, folder, "day")
         catalog.replace_view(spark, database, "records", f"SELECT * FROM {table}")
     return written
 
 
+@reads("type", "blocks")
 def content_blocks(records: DataFrame) -> DataFrame:
     """One row per element of a record's content array, numbered from 0 by `pos`."""
     block = F.col("block")
@@ -71,4 +79,4 @@ def content_blocks(records: DataFrame) -> DataFrame:
 
 def write_block_table(raw: DataFrame, folder: str) -> DataFrame:
     """Publish the content blocks of the latest copy of each record."""
-    return publish(content_blocks(typed_records(raw)), folder)
+    return publish(content_blocks(typed_records(raw, content_blocks.fields)), folder)

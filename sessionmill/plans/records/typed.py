@@ -2,15 +2,19 @@
 
 Raw rows have `path`, `data` (the record's JSON text), `metadata` (the loader's JSON tags) and
 `arrival`, any sortable value that is higher for rows stored later. Defaults are applied here and
-nowhere else: absent text is '', absent numbers are 0 and unreadable times are null. Catalyst prunes
-the view, so a job extracts and shuffles only the fields that it names.
+nowhere else: absent text is '', absent numbers are 0 and unreadable times are null.
+
+Parsing is most of any job's cost, and Catalyst cannot narrow a parser's schema. An analysis
+therefore declares its fields with `reads`, and each record is parsed once, for those members only.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +26,14 @@ from sessionmill.functions.json_fields import (
     as_objects,
     as_string,
     as_text,
-    objects_in,
     or_empty,
-    read_members,
-    with_members,
+    parse_object,
+    unless_null,
 )
 from sessionmill.functions.paths import in_subagent_folder, project_of
 from sessionmill.functions.times import parse_time
 from sessionmill.operators.ranking import latest_per_key
+from sessionmill.session import configure
 
 # Rows with the same key are copies of one record. The most selective column comes first, because
 # Spark sorts on a prefix of it.
@@ -60,104 +64,137 @@ NUMBER_MEMBERS = {
     "duration_ms": "durationMs",
     "pr_number": "prNumber",
 }
+CONTENT = "message.content"
 TAG_MEMBERS = {"user_name": "user", "team": "team"}
 TOOL_ARGUMENTS = ("command", "description", "file_path", "pattern", "subagent_type", "prompt")
 
 
-def keyed_copies(raw: DataFrame) -> DataFrame:
-    """The raw rows that hold one JSON object, with their identity, `ts` and `day`.
+class _Field(NamedTuple):
+    value: Column
+    members: Sequence[str] = ()
+
+
+def reads[Analysis: Callable[..., DataFrame]](*fields: str) -> Callable[[Analysis], Analysis]:
+    """Declare, as its attribute `fields`, what a function of typed records reads from them."""
+
+    def declare(analysis: Analysis) -> Analysis:
+        analysis.fields = fields
+        return analysis
+
+    return declare
 
-    All copies of a record share its `ts`, since the time's text is part of the key.
+
+def typed_copies(raw: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """The raw rows that hold one JSON object, with the given typed fields, by default all.
+
+    The identity, `ts` and `day` are always added. All copies of a record share them, since the
+    time's text is part of the key.
     """
-    return _keyed(raw, ()).drop("record")
+    configure(raw.sparkSession)
+    known = _fields()
+    wanted = known if fields is None else {name: known[name] for name in fields}
+    members = chain(KEY_MEMBERS.values(), *[field.members for field in wanted.values()])
+    rows = raw.withColumn("record", _record(_schema_of(members)))
+    if wanted.keys() & TAG_MEMBERS:
+        rows = rows.withColumn("tags", _tags())
+    values = {name: field.value for name, field in wanted.items()}
+    return rows.withColumns(_key_columns() | values).drop("record", "tags")
 
 
-def typed_copies(raw: DataFrame) -> DataFrame:
-    """Every copy of every record, with all typed fields."""
-    tagged = with_members(raw, "metadata", "tags", _as_strings(TAG_MEMBERS.values()))
-    records = _keyed(tagged, [*TEXT_MEMBERS.values(), *NUMBER_MEMBERS.values()])
-    content, fields = _field_columns()
-    return records.withColumn("content", content).withColumns(fields).drop("record", "tags", "content")
+def keyed_copies(raw: DataFrame) -> DataFrame:
+    """The raw rows that hold one JSON object, with just their identity, `ts` and `day`."""
+    return typed_copies(raw, ())
 
 
-def typed_records(raw: DataFrame, *, collapse_keyless: bool = False) -> DataFrame:
-    """The latest copy of each record, with all typed fields.
+def typed_records(
+    raw: DataFrame, fields: Iterable[str] | None = None, *, collapse_keyless: bool = False
+) -> DataFrame:
+    """The latest copy of each record, with the given typed fields, by default all.
 
     With `collapse_keyless`, only the declared key counts, so that one keyless record survives.
     """
     key = DECLARED_KEY if collapse_keyless else IDENTITY
-    return latest_per_key(typed_copies(raw), key, "arrival")
-
-
-def _keyed(raw: DataFrame, further_members: Iterable[str]) -> DataFrame:
-    members = _as_strings([*KEY_MEMBERS.values(), *further_members])
-    parsed = objects_in(raw, "data", "record", members)
-    key, derived = _key_columns()
-    return parsed.withColumns(key).withColumns(derived)
+    return latest_per_key(typed_copies(raw, fields), key, "arrival")
 
 
-def _as_strings(paths: Iterable[str]) -> str:
-    """The DDL that reads the members at these dotted paths as strings."""
+def _schema_of(paths: Iterable[str]) -> str:
+    """The DDL for the members at these dotted paths: content as a variant, others as text."""
     below = defaultdict(list)
     for path in paths:
         name, _, rest = path.partition(".")
         below[name] += [rest] if rest else []
-    return ", ".join(
-        f"{name}: struct<{_as_strings(inner)}>" if inner else f"{name}: string"
-        for name, inner in below.items()
-    )
+
+    def type_of(name: str) -> str:
+        if below[name]:
+            return f"struct<{_schema_of(below[name])}>"
+        return "variant" if name == "content" else "string"
+
+    return ", ".join(f"{name}: {type_of(name)}" for name in below)
+
+
+def _member(path: str) -> Column:
+    return F.col(f"record.{path}")
 
 
 # Expressions are immutable, and building these takes thousands of calls into the JVM.
 @cache
-def _key_columns() -> tuple[dict[str, Column], dict[str, Column]]:
-    key = {name: or_empty(F.col(f"record.{path}")) for name, path in KEY_MEMBERS.items()}
+def _record(schema: str) -> Column:
+    return unless_null(parse_object(F.col("data"), schema))
+
+
+@cache
+def _tags() -> Column:
+    return parse_object(F.col("metadata"), _schema_of(TAG_MEMBERS.values()))
+
+
+@cache
+def _key_columns() -> dict[str, Column]:
+    key = {name: or_empty(_member(path)) for name, path in KEY_MEMBERS.items()}
+    keyless = (key["uuid"] == "") & (key["ts_text"] == "") & (key["session_id"] == "")
     whole_text = F.btrim("data", F.lit(JSON_WHITE_SPACE))
-    fingerprint = F.sha2(F.concat(F.sha2("path", 256), whole_text), 256)
-    keyless = (F.col("uuid") == "") & (F.col("ts_text") == "") & (F.col("session_id") == "")
-    ts = parse_time(F.col("ts_text"))
-    return key, {"keyless_id": F.when(keyless, fingerprint).otherwise(""), "ts": ts, "day": F.to_date(ts)}
+    fingerprint = F.when(keyless, F.sha2(F.concat(F.sha2("path", 256), whole_text), 256))
+    ts = parse_time(key["ts_text"])
+    return key | {"keyless_id": or_empty(fingerprint), "ts": ts, "day": F.to_date(ts)}
 
 
 @cache
-def _field_columns() -> tuple[Column, dict[str, Column]]:
-    fields = {name: or_empty(F.col(f"record.{path}")) for name, path in TEXT_MEMBERS.items()}
-    fields |= {name: or_empty(F.col(f"tags.{path}")) for name, path in TAG_MEMBERS.items()}
+def _fields() -> dict[str, _Field]:
+    fields = {name: _Field(or_empty(_member(path)), [path]) for name, path in TEXT_MEMBERS.items()}
+    fields |= {name: _Field(or_empty(F.col("tags")[tag])) for name, tag in TAG_MEMBERS.items()}
     for name, path in NUMBER_MEMBERS.items():
         value = F.try_variant_get(F.try_parse_json("data"), f"$.{path}", "variant")
-        fields[name] = as_long(F.col(f"record.{path}"), value)
-
-    block = _as_strings(["id", "name", *[f"input.{name}" for name in TOOL_ARGUMENTS]])
-    text = _message_text()
-    fields |= {
-        "project": project_of(F.col("path")),
-        "by_subagent": in_subagent_folder(F.col("path")),
-        "text": text,
-        "has_text": text != "",
-        "opening": F.when(fields["parent_uuid"] == "", as_text(F.col("content"))).otherwise(""),
-        "blocks": as_objects(F.col("content"), f"type: string, {block}"),
-        "tool_calls": _blocks_of_type("tool_use", block),
-        "tools": F.transform(_blocks_of_type("tool_use", "name: string")["name"], or_empty),
-        "tool_events": _tool_events(fields["type"]),
+        fields[name] = _Field(as_long(_member(path), value), [path])
+
+    block = _schema_of(["id", "name", *[f"input.{name}" for name in TOOL_ARGUMENTS]])
+    kind, parent, text = fields["type"], fields["parent_uuid"], _message_text()
+    opening = F.when(parent.value == "", as_text(_member(CONTENT))).otherwise("")
+    tools = F.transform(_blocks_of_type("tool_use", "name: string")["name"], or_empty)
+    return fields | {
+        "project": _Field(project_of(F.col("path"))),
+        "by_subagent": _Field(in_subagent_folder(F.col("path"))),
+        "text": _Field(text, [CONTENT]),
+        "has_text": _Field(text != "", [CONTENT]),
+        "opening": _Field(opening, [CONTENT, *parent.members]),
+        "blocks": _Field(as_objects(_member(CONTENT), f"type: string, {block}"), [CONTENT]),
+        "tool_calls": _Field(_blocks_of_type("tool_use", block), [CONTENT]),
+        "tools": _Field(tools, [CONTENT]),
+        "tool_events": _Field(_tool_events(kind.value), [CONTENT, *kind.members]),
     }
-    # Content is most of a record. It has a parse of its own, which jobs that ignore it never run.
-    content = read_members(F.col("data"), "message: struct<content: variant>")["message"]["content"]
-    return F.when(F.col("record.message").isNotNull(), content), fields
 
 
 def _blocks_of_type(block_type: str, members: str) -> Column:
-    blocks = as_objects(F.col("content"), f"type: string, {members}")
+    blocks = as_objects(_member(CONTENT), f"type: string, {members}")
     return F.coalesce(F.filter(blocks, lambda block: block["type"] == block_type), F.array())
 
 
 def _message_text() -> Column:
-    blocks = as_objects(F.col("content"), "type: string, text: string")
+    blocks = as_objects(_member(CONTENT), "type: string, text: string")
     spoken = F.filter(blocks, lambda block: (block["type"] == "text") & (block["text"] != ""))
-    return F.coalesce(F.array_join(spoken["text"], "\n"), as_string(F.col("content")), F.lit(""))
+    return F.coalesce(F.array_join(spoken["text"], "\n"), as_string(_member(CONTENT)), F.lit(""))
 
 
 def _tool_events(record_type: Column) -> Column:
-    """The agent's calls or the results that it was given, in one shape so that they can be matched."""
+    """The agent's calls, or the results given to it, in one shape so that they can be matched."""
     calls = F.transform(
         _blocks_of_type("tool_use", "id: string, name: string"),
         lambda call: _tool_event(True, call["id"], call["name"], F.lit(False)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.plans.ingest.scans import load_scans
 from sessionmill.plans.records.typed import typed_records
-from sessionmill.plans.reports.standard import activity
+from sessionmill.plans.reports.standard import activity, daily_activity
 from sessionmill.sources.scratch import materialize
 from sessionmill.sources.tables import KeyedTable, Layout
 
@@ -25,7 +25,7 @@ def open_daily_report(raw: KeyedTable, name: str = "daily_activity") -> KeyedTab
     """The report table beside a raw table. One that is new is filled from all stored records."""
     report = KeyedTable(raw.spark, raw.database, name, DAILY_ACTIVITY)
     if report.history().isEmpty():
-        report.upsert_revision(activity(typed_records(raw.history()), "day"), 0)
+        report.upsert_revision(_days_of(raw.history()), 0)
     return report
 
 
@@ -43,6 +43,10 @@ def refresh_daily_report(
     touched = materialize(loads.join(scans, "scan_id", "left_semi").select("day").distinct())
     # One value per partition of the table, which is what lets the scan prune the others.
     days = [row.day for row in touched.collect()]
-    fresh = activity(typed_records(stored.where(raw.in_partitions(days))), "day")
+    fresh = _days_of(stored.where(raw.in_partitions(days)))
     rows = touched.toDF("touched").join(fresh, F.col("touched").eqNullSafe(F.col("day")), "left")
     return report.upsert_revision(rows.withColumn("day", F.col("touched")).fillna(0))
+
+
+def _days_of(raw: DataFrame) -> DataFrame:
+    return activity(typed_records(raw, daily_activity.fields), "day")

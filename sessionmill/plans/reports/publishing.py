@@ -15,9 +15,6 @@ from sessionmill.sources.filesystem import escape_glob
 from sessionmill.sources.outputs import new_run, read_published
 from sessionmill.sources.scratch import materialize
 
-# Fields that no report reads and that are costly to extract or to store.
-_UNUSED = ("data", "metadata", "user_name", "team", "text", "has_text", "blocks", "tool_events")
-
 
 def refresh_reports(raw: DataFrame, folder: str, concurrency: int = 8) -> DataFrame:
     """Write one table per report under `folder`; return each `report` with its `row_count`.
@@ -26,7 +23,9 @@ def refresh_reports(raw: DataFrame, folder: str, concurrency: int = 8) -> DataFr
     seeing the previous reports until all the new ones are written.
     """
     spark = raw.sparkSession
-    records = materialize(typed_records(raw).drop(*_UNUSED).sortWithinPartitions("type"))
+    fields = sorted({field for report in REPORTS for field in report.fields})
+    needed = typed_records(raw, fields).select("session_id", "path", "ts", "day", *fields)
+    records = materialize(needed.sortWithinPartitions("type"))
     with new_run(spark, folder) as run, ThreadPoolExecutor(concurrency) as pool:
 
         def write(report: Callable[[DataFrame], DataFrame]) -> None:

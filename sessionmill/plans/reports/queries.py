@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.plans.ingest.queries import stored_raw_table
-from sessionmill.plans.records.queries import load_raw, load_records
+from sessionmill.plans.records.queries import load_raw, over_records
 from sessionmill.plans.reports import incremental, publishing, standard
 from sessionmill.sources.datasets import read_datasets
 from sessionmill.sources.scratch import scratch_folder
@@ -14,117 +14,117 @@ from sessionmill.sources.scratch import scratch_folder
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals over the whole log."""
-    return standard.overview(load_records(spark, data_dir))
+    return over_records(standard.overview, spark, data_dir)
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, sessions and output tokens per day."""
-    return standard.daily_activity(load_records(spark, data_dir))
+    return over_records(standard.daily_activity, spark, data_dir)
 
 
 def project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, sessions and output tokens per project."""
-    return standard.project_activity(load_records(spark, data_dir))
+    return over_records(standard.project_activity, spark, data_dir)
 
 
 def model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, tokens and sessions per model."""
-    return standard.model_usage(load_records(spark, data_dir))
+    return over_records(standard.model_usage, spark, data_dir)
 
 
 def tool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and sessions per tool."""
-    return standard.tool_usage(load_records(spark, data_dir))
+    return over_records(standard.tool_usage, spark, data_dir)
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per hour of the day."""
-    return standard.hourly_activity(load_records(spark, data_dir))
+    return over_records(standard.hourly_activity, spark, data_dir)
 
 
 def tokens_per_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and largest token use of an answer, per model."""
-    return standard.tokens_per_turn(load_records(spark, data_dir))
+    return over_records(standard.tokens_per_turn, spark, data_dir)
 
 
 def longest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 sessions that span the most time."""
-    return standard.longest_sessions(load_records(spark, data_dir))
+    return over_records(standard.longest_sessions, spark, data_dir)
 
 
 def top_sessions_by_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 sessions with the most output tokens."""
-    return standard.top_sessions_by_tokens(load_records(spark, data_dir))
+    return over_records(standard.top_sessions_by_tokens, spark, data_dir)
 
 
 def first_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 latest questions that opened a thread."""
-    return standard.first_questions(load_records(spark, data_dir))
+    return over_records(standard.first_questions, spark, data_dir)
 
 
 def slowest_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 turns that took longest."""
-    return standard.slowest_turns(load_records(spark, data_dir))
+    return over_records(standard.slowest_turns, spark, data_dir)
 
 
 def turn_duration_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and longest turn per project."""
-    return standard.turn_duration_by_project(load_records(spark, data_dir))
+    return over_records(standard.turn_duration_by_project, spark, data_dir)
 
 
 def weekly_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens per week."""
-    return standard.weekly_tokens(load_records(spark, data_dir))
+    return over_records(standard.weekly_tokens, spark, data_dir)
 
 
 def pr_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pull request link, newest first."""
-    return standard.pr_links(load_records(spark, data_dir))
+    return over_records(standard.pr_links, spark, data_dir)
 
 
 def session_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session summary with its project."""
-    return standard.session_summaries(load_records(spark, data_dir))
+    return over_records(standard.session_summaries, spark, data_dir)
 
 
 def git_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 branches with the most user messages."""
-    return standard.git_branches(load_records(spark, data_dir))
+    return over_records(standard.git_branches, spark, data_dir)
 
 
 def client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last use of each client version."""
-    return standard.client_versions(load_records(spark, data_dir))
+    return over_records(standard.client_versions, spark, data_dir)
 
 
 def cache_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of cached tokens that were read rather than created."""
-    return standard.cache_hit_ratio(load_records(spark, data_dir))
+    return over_records(standard.cache_hit_ratio, spark, data_dir)
 
 
 def shell_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 shell commands run most."""
-    return standard.shell_commands(load_records(spark, data_dir))
+    return over_records(standard.shell_commands, spark, data_dir)
 
 
 def files_touched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most frequent pairs of file and file tool."""
-    return standard.files_touched(load_records(spark, data_dir))
+    return over_records(standard.files_touched, spark, data_dir)
 
 
 def search_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 patterns searched for most."""
-    return standard.search_patterns(load_records(spark, data_dir))
+    return over_records(standard.search_patterns, spark, data_dir)
 
 
 def subagent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most frequent subagent tasks."""
-    return standard.subagent_usage(load_records(spark, data_dir))
+    return over_records(standard.subagent_usage, spark, data_dir)
 
 
 def prompt_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 latest entries of the prompt history."""
-    return standard.prompt_history(load_records(spark, data_dir))
+    return over_records(standard.prompt_history, spark, data_dir)
 
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from sessionmill.plans.records.kinds import (
     time_span,
     tool_calls,
 )
+from sessionmill.plans.records.typed import reads
 
 # How many characters the reports show of a question, a subagent's task and a history entry.
 QUESTION_PREVIEW = 150
@@ -28,6 +29,7 @@ TASK_PREVIEW = 100
 HISTORY_PREVIEW = 200
 
 
+@reads("type", "project")
 def overview(records: DataFrame) -> DataFrame:
     """One row of totals. The empty session id and each path outside a project count as one."""
     return records.agg(
@@ -46,16 +48,19 @@ def activity(records: DataFrame, per: str) -> DataFrame:
     return groups.agg(*message_counts(), session_count(), *sums("output_tokens"))
 
 
+@reads("type", "output_tokens")
 def daily_activity(records: DataFrame) -> DataFrame:
     """Messages, sessions and output tokens per day; messages without a time come last."""
     return activity(records, "day").orderBy(F.asc_nulls_last("day"))
 
 
+@reads("type", "project", "output_tokens")
 def project_activity(records: DataFrame) -> DataFrame:
     """Messages, sessions and output tokens per project, busiest first."""
     return descending(activity(records, "project"), "user_msgs")
 
 
+@reads("type", "model", *TOKEN_COLUMNS)
 def model_usage(records: DataFrame) -> DataFrame:
     """Messages, tokens and sessions per real model, most used first."""
     models = records.where(is_model_answer()).groupBy("model")
@@ -63,19 +68,22 @@ def model_usage(records: DataFrame) -> DataFrame:
     return descending(usage, "messages")
 
 
+@reads("type", "tools")
 def tool_usage(records: DataFrame) -> DataFrame:
     """Calls and sessions per tool, most called first."""
-    calls = records.where(is_assistant()).select("session_id", F.explode("tools").alias("tool_name"))
+    calls = records.where(is_assistant()).withColumn("tool_name", F.explode("tools"))
     usage = calls.groupBy("tool_name").agg(F.count("*").alias("calls"), session_count())
     return descending(usage, "calls")
 
 
+@reads("type")
 def hourly_activity(records: DataFrame) -> DataFrame:
     """Messages per hour of the day, over all days."""
     hours = records.where(is_message()).groupBy(F.hour("ts").alias("hour"))
     return hours.agg(*message_counts()).orderBy(F.asc_nulls_last("hour"))
 
 
+@reads("type", "model", "input_tokens", "output_tokens", "cache_read")
 def tokens_per_turn(records: DataFrame) -> DataFrame:
     """Mean and largest token use of an answer per real model. Missing usage counts as 0."""
     return (
@@ -91,6 +99,7 @@ def tokens_per_turn(records: DataFrame) -> DataFrame:
     )
 
 
+@reads("type", "project", "output_tokens")
 def longest_sessions(records: DataFrame, limit: int = 20) -> DataFrame:
     """The sessions whose messages span the most time, idle time included."""
     duration = seconds_between(F.min("ts"), F.max("ts")).alias("duration_sec")
@@ -99,6 +108,7 @@ def longest_sessions(records: DataFrame, limit: int = 20) -> DataFrame:
     return descending(spans, "duration_sec", limit)
 
 
+@reads("type", "project", "output_tokens")
 def top_sessions_by_tokens(records: DataFrame, limit: int = 20) -> DataFrame:
     """The sessions with the most output tokens."""
     sessions = records.where(is_message()).groupBy("session_id", "project")
@@ -106,6 +116,7 @@ def top_sessions_by_tokens(records: DataFrame, limit: int = 20) -> DataFrame:
     return descending(totals, "output_tokens", limit)
 
 
+@reads("type", "project", "opening")
 def first_questions(records: DataFrame, limit: int = 30) -> DataFrame:
     """The latest user messages that opened a thread. A session can have several."""
     openers = records.where(is_user() & (F.col("opening") != ""))
@@ -113,6 +124,7 @@ def first_questions(records: DataFrame, limit: int = 30) -> DataFrame:
     return descending(openers.select("session_id", "project", "ts", question), "ts", limit)
 
 
+@reads("type", "subtype", "project", "duration_ms")
 def slowest_turns(records: DataFrame, limit: int = 20) -> DataFrame:
     """The agent turns that took longest."""
     duration = (F.col("duration_ms") / 1000).alias("duration_sec")
@@ -120,6 +132,7 @@ def slowest_turns(records: DataFrame, limit: int = 20) -> DataFrame:
     return descending(turns, "duration_sec", limit)
 
 
+@reads("type", "subtype", "project", "duration_ms")
 def turn_duration_by_project(records: DataFrame) -> DataFrame:
     """Mean and longest turn per project, slowest first. A missing duration counts as 0."""
     projects = records.where(is_turn_timing()).groupBy("project")
@@ -131,24 +144,28 @@ def turn_duration_by_project(records: DataFrame) -> DataFrame:
     return descending(durations, "avg_sec")
 
 
+@reads("type", *TOKEN_COLUMNS)
 def weekly_tokens(records: DataFrame) -> DataFrame:
     """Tokens of all assistant records per week, starting on Monday."""
     weeks = records.where(is_assistant()).groupBy(week_of("ts").alias("week"))
     return weeks.agg(*sums(*TOKEN_COLUMNS)).orderBy(F.asc_nulls_last("week"))
 
 
+@reads("type", "pr_repo", "pr_number", "pr_url")
 def pr_links(records: DataFrame) -> DataFrame:
     """Every pull request link that a session recorded, newest first."""
     links = records.where(F.col("type") == "pr-link").select("pr_repo", "pr_number", "pr_url", "ts")
     return descending(links.toDF("repo", "pr", "url", "ts"), "ts")
 
 
+@reads("type", "project", "summary")
 def session_summaries(records: DataFrame) -> DataFrame:
     """Every session summary with its project, in the order of their files."""
     summaries = records.where((F.col("type") == "summary") & (F.col("summary") != ""))
     return summaries.orderBy("path", "summary").select("summary", "project")
 
 
+@reads("type", "project", "git_branch")
 def git_branches(records: DataFrame, limit: int = 30) -> DataFrame:
     """The branches, per project, with the most user messages."""
     branches = (
@@ -159,6 +176,7 @@ def git_branches(records: DataFrame, limit: int = 30) -> DataFrame:
     return descending(branches, "user_msgs", limit)
 
 
+@reads("type", "version")
 def client_versions(records: DataFrame) -> DataFrame:
     """When users were first and last seen on each client version, oldest first."""
     return (
@@ -169,6 +187,7 @@ def client_versions(records: DataFrame) -> DataFrame:
     )
 
 
+@reads("type", "cache_read", "cache_creation")
 def cache_hit_ratio(records: DataFrame) -> DataFrame:
     """Per day, the percentage of cached tokens that were read rather than created."""
     read, created = F.col("cache_read"), F.col("cache_created")
@@ -186,24 +205,28 @@ def _most_frequent(calls: DataFrame, limit: int) -> DataFrame:
     return descending(counts, "times", limit)
 
 
+@reads("type", "tool_calls")
 def shell_commands(records: DataFrame, limit: int = 30) -> DataFrame:
     """The shell commands, with their descriptions, that the agent runs most."""
     calls = tool_calls(records, "Bash").select("command", "description")
     return _most_frequent(calls.toDF("cmd", "descr"), limit)
 
 
+@reads("type", "tool_calls")
 def files_touched(records: DataFrame, limit: int = 30) -> DataFrame:
     """The files that the agent reads, edits or writes most, per tool."""
     calls = tool_calls(records, "Read", "Edit", "Write")
     return _most_frequent(calls.select(F.col("file_path").alias("file"), "tool"), limit)
 
 
+@reads("type", "tool_calls")
 def search_patterns(records: DataFrame, limit: int = 30) -> DataFrame:
     """The patterns that the agent searches for most."""
     patterns = tool_calls(records, "Grep").groupBy("pattern")
     return descending(patterns.agg(F.count("*").alias("times"), session_count()), "times", limit)
 
 
+@reads("type", "tool_calls")
 def subagent_usage(records: DataFrame, limit: int = 30) -> DataFrame:
     """The most frequent subagent tasks; tasks that open alike count as the same."""
     tasks = tool_calls(records, "Task").select(
@@ -213,6 +236,7 @@ def subagent_usage(records: DataFrame, limit: int = 30) -> DataFrame:
     return _most_frequent(tasks, limit)
 
 
+@reads("history_project", "display")
 def prompt_history(records: DataFrame, limit: int = 20) -> DataFrame:
     """The latest entries of the prompt history, which name their own project."""
     entries = records.where(F.col("path").endswith("history.jsonl")).select(

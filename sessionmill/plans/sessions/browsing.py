@@ -20,6 +20,7 @@ from sessionmill.plans.records.kinds import (
     sums,
     time_span,
 )
+from sessionmill.plans.records.typed import reads
 from sessionmill.plans.reports.standard import QUESTION_PREVIEW
 from sessionmill.sources.outputs import publish, read_published
 
@@ -27,6 +28,7 @@ from sessionmill.sources.outputs import publish, read_published
 TRANSCRIPT_SHARDS = 32
 
 
+@reads("type", "project", "output_tokens", "text")
 def session_index(records: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per session with messages: project, span, size, opening question and flags."""
     sessions = (
@@ -43,6 +45,7 @@ def session_index(records: DataFrame, labels: DataFrame) -> DataFrame:
     return sessions.join(labels.select("session_id", *FLAGS), "session_id", "left")
 
 
+@reads("type", "text", "tools")
 def write_transcripts(records: DataFrame, folder: str) -> DataFrame:
     """Publish every message with `seq`, its place in its session from 1, and its `tools`.
 
@@ -78,9 +81,11 @@ def _shard_of(session_id: Column) -> Column:
     return F.pmod(F.xxhash64(session_id), F.lit(TRANSCRIPT_SHARDS)).cast("int")
 
 
+@reads("type", "text")
 def search_sessions(records: DataFrame, phrase: str) -> DataFrame:
     """Per session, the messages whose text contains `phrase`; the case of A to Z is ignored."""
-    hits = records.where(is_message() & in_session() & F.col("text").rlike(f"(?i){re.escape(phrase)}"))
+    mentions = F.col("text").rlike(f"(?i){re.escape(phrase)}")
+    hits = records.where(is_message() & in_session() & mentions)
     return hits.groupBy("session_id").agg(
         F.count_if(is_user()).alias("user_hits"),
         F.count_if(is_assistant()).alias("assistant_hits"),
@@ -88,11 +93,12 @@ def search_sessions(records: DataFrame, phrase: str) -> DataFrame:
     )
 
 
+@reads("project", "user_name", "team")
 def flagged_sessions(records: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per stored session and raised flag, with the reason and whom to ask about it."""
     verdicts = [
-        F.struct(F.lit(flag).alias("flag"), F.col(reason).alias("detail"), F.col(flag).alias("raised"))
-        for flag, reason in FLAG_REASONS.items()
+        F.struct(F.lit(flag).alias("flag"), F.col(why).alias("detail"), F.col(flag).alias("raised"))
+        for flag, why in FLAG_REASONS.items()
     ]
     owner = F.max_by(F.struct("user_name", "team", "project"), "arrival")
     sessions = (

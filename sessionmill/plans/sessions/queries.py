@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.labelling.queries import load_labels
-from sessionmill.plans.records.queries import load_records
+from sessionmill.plans.records.queries import over_records
 from sessionmill.plans.sessions import browsing, sharing
 from sessionmill.sources.outputs import publish
 from sessionmill.sources.scratch import scratch_folder
@@ -13,26 +13,26 @@ from sessionmill.sources.scratch import scratch_folder
 
 def session_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the list of sessions with their spans, sizes, opening questions and flags."""
-    index = browsing.session_index(load_records(spark, data_dir), load_labels(spark, data_dir))
+    index = over_records(browsing.session_index, spark, data_dir, load_labels(spark, data_dir))
     return publish(index, scratch_folder(spark))
 
 
 def session_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every session's messages, numbered in reading order."""
-    return browsing.write_transcripts(load_records(spark, data_dir), scratch_folder(spark))
+    return over_records(browsing.write_transcripts, spark, data_dir, scratch_folder(spark))
 
 
 def search_sessions(spark: SparkSession, data_dir: str, phrase: str = "roll back") -> DataFrame:
     """The sessions whose dialogue mentions a phrase."""
-    return browsing.search_sessions(load_records(spark, data_dir), phrase)
+    return over_records(browsing.search_sessions, spark, data_dir, phrase)
 
 
 def flagged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sessions that carry a flag, with reason, owner and project."""
-    return browsing.flagged_sessions(load_records(spark, data_dir), load_labels(spark, data_dir))
+    return over_records(browsing.flagged_sessions, spark, data_dir, load_labels(spark, data_dir))
 
 
 def export_shareable_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sessions that are safe to share, and account for all others."""
-    records, labels = load_records(spark, data_dir), load_labels(spark, data_dir)
-    return sharing.export_shareable_sessions(records, labels, scratch_folder(spark))
+    labels, folder = load_labels(spark, data_dir), scratch_folder(spark)
+    return over_records(sharing.export_shareable_sessions, spark, data_dir, labels, folder)

@@ -1,4 +1,4 @@
-"""Exporting sessions for others to see. Logs quote arbitrary files, so the default is to hold back."""
+"""Exporting sessions for others. Logs quote arbitrary files, so the default is to hold back."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.json_fields import read_members
 from sessionmill.plans.records.kinds import in_session
-from sessionmill.plans.records.typed import KEY_MEMBERS
+from sessionmill.plans.records.typed import KEY_MEMBERS, reads
 from sessionmill.sources.filesystem import escape_glob
 from sessionmill.sources.outputs import new_run
 from sessionmill.sources.scratch import materialize
 
 
+@reads()
 def export_shareable_sessions(records: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Publish as JSONL the whole records of the sessions labelled free of sensitive information.
 

@@ -4,7 +4,8 @@ WITH verdicts AS (
         session_id,
         unnest(['remarkable', 'user_corrected_agent', 'agent_was_right', 'sensitive_info']) AS flag,
         unnest([remarkable, user_corrected_agent, agent_was_right, sensitive_info]) AS raised,
-        unnest([remarkable_reason, correction_detail, agent_right_detail, sensitive_detail]) AS detail
+        unnest([remarkable_reason, correction_detail, agent_right_detail, sensitive_detail])
+            AS detail
     FROM load_classification
 ),
 owners AS (

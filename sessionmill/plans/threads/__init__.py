@@ -1 +1 @@
-"""The structure that parent links give to records: threads, their branches, and session families."""
+"""The structure that parent links give to records: threads, branches and session families."""

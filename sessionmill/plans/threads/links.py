@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from sessionmill.operators.components import connected_components
 from sessionmill.operators.forest import Forest, resolve_forest
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ranking import latest_per_key
 from sessionmill.plans.records.kinds import in_session, is_message
+from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
 
 def _threads(records: DataFrame, *columns: str) -> Forest:
-    """A node is the last record with its session and uuid, so earlier copies need not be removed."""
+    """A node is the last row with its session and uuid, so `records` may still hold copies."""
     named = records.where(in_session() & (F.col("uuid") != ""))
     nodes = latest_per_key(named, ["uuid", "session_id"], "arrival").select(
         F.col("session_id").alias("scope"),
@@ -25,6 +27,7 @@ def _threads(records: DataFrame, *columns: str) -> Forest:
     return resolve_forest(nodes, nearness="ts")
 
 
+@reads("parent_uuid")
 def thread_roots(records: DataFrame) -> DataFrame:
     """Each record's `root_uuid`, its `depth` below it, and the `status` of its chain of parents.
 
@@ -36,6 +39,7 @@ def thread_roots(records: DataFrame) -> DataFrame:
     return placed.toDF("session_id", "uuid", "root_uuid", "depth", "status")
 
 
+@reads("parent_uuid", "type", "output_tokens")
 def abandoned_branches(records: DataFrame) -> DataFrame:
     """Per session, the messages and tokens that do not lead to the last message of their thread."""
     lateness = F.when(is_message(), F.struct("ts", "arrival"))
@@ -53,6 +57,7 @@ def abandoned_branches(records: DataFrame) -> DataFrame:
     )
 
 
+@reads("parent_uuid")
 def session_families(records: DataFrame) -> DataFrame:
     """Each session's family: all sessions resumed or forked from one another, at any remove.
 
@@ -70,9 +75,11 @@ def session_families(records: DataFrame) -> DataFrame:
         )
         .where("links")
     )
-    members = connected_components(named.join(shared, "id").select("session_id", "least").distinct())
+    ties = join_summary(named, shared, ["id"]).select("session_id", "least").distinct()
+    members = connected_components(ties)
     sizes = members.groupBy("least").agg((F.count("*") + 1).alias("family_size"))
-    families = members.join(sizes, "least").unionByName(sizes.withColumn("member", F.col("least")))
+    founders = sizes.withColumn("member", F.col("least"))
+    families = join_summary(members, sizes, ["least"]).unionByName(founders)
     sessions = mentions.select("session_id").distinct()
     return sessions.join(families, F.col("session_id") == F.col("member"), "left").select(
         "session_id",

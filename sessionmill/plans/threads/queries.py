@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmill.plans.records.queries import load_raw, load_records
+from sessionmill.plans.records.queries import load_raw, over_records
 from sessionmill.plans.records.typed import typed_copies
 from sessionmill.plans.threads import links
 
 
 def thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's thread and depth, with broken and circular chains marked."""
-    return links.thread_roots(typed_copies(load_raw(spark, data_dir)))
+    copies = typed_copies(load_raw(spark, data_dir), links.thread_roots.fields)
+    return links.thread_roots(copies)
 
 
 def abandoned_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, what was lost when the user went back and continued from an earlier point."""
-    return links.abandoned_branches(typed_copies(load_raw(spark, data_dir)))
+    copies = typed_copies(load_raw(spark, data_dir), links.abandoned_branches.fields)
+    return links.abandoned_branches(copies)
 
 
 def session_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions grouped into the pieces of work that they continue."""
-    return links.session_families(load_records(spark, data_dir))
+    return over_records(links.session_families, spark, data_dir)

@@ -5,7 +5,8 @@ WITH RECURSIVE spoken AS (
 ascent (session_id, insert_no, parent_uuid) AS (
     SELECT session_id, insert_no, parent_uuid
     FROM spoken
-    QUALIFY row_number() OVER (PARTITION BY session_id, root_uuid ORDER BY ts DESC, insert_no DESC) = 1
+    WINDOW thread AS (PARTITION BY session_id, root_uuid ORDER BY ts DESC, insert_no DESC)
+    QUALIFY row_number() OVER thread = 1
     UNION ALL
     SELECT parent.session_id, parent.insert_no, parent.parent_uuid
     FROM ascent

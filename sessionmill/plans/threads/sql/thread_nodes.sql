@@ -9,10 +9,12 @@ WITH RECURSIVE nodes AS MATERIALIZED (
 descent (session_id, uuid, root_uuid, depth, status) AS (
     SELECT session_id, uuid, uuid, 0::BIGINT, if(parent_uuid = '', 'rooted', 'orphaned')
     FROM nodes AS child
-    ANTI JOIN nodes AS parent ON parent.session_id = child.session_id AND parent.uuid = child.parent_uuid
+    ANTI JOIN nodes AS parent
+        ON parent.session_id = child.session_id AND parent.uuid = child.parent_uuid
     UNION ALL
     SELECT child.session_id, child.uuid, root_uuid, depth + 1, status
     FROM descent
-    JOIN nodes AS child ON child.session_id = descent.session_id AND child.parent_uuid = descent.uuid
+    JOIN nodes AS child
+        ON child.session_id = descent.session_id AND child.parent_uuid = descent.uuid
 )
 FROM nodes LEFT JOIN descent USING (session_id, uuid)

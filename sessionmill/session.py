@@ -11,24 +11,33 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# These change only the speed, and a deployment's own choice wins over them.
+PREFERRED_SETTINGS = {
+    # One bot's session can hold much of the log, so splitting its key is worth a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Nothing in the streams expires, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise a small cached micro-batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that the caller owns."""
+    """Apply the settings to a session that the caller owns."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     # By default Spark lists many paths with one task each, and logs are many small files.
-    prefer(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+    listing = {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}
+    for name, value in (PREFERRED_SETTINGS | listing).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
-def prefer(spark: SparkSession, name: str, value: str) -> None:
-    """Apply a setting unless the deployment has made its own choice."""
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
-
-
 def build_session(
     app_name: str = "sessionmill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

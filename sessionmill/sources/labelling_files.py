@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmill.sources.filesystem import escape_glob
+from sessionmill.sources.datasets import SCHEMAS, empty_rows
+from sessionmill.sources.filesystem import escape_glob, has_match
 from sessionmill.sources.log_files import read_matching
 from sessionmill.sources.outputs import current_run, new_run, next_numbered
 
@@ -18,7 +19,7 @@ _BATCH_NUMBER = r"(\d+)(?:/part-[^/]*)?\.txt\z"
 
 
 def write_digests(digests: DataFrame, folder: str) -> None:
-    """Publish digests as JSON lines, which unlike one JSON array are written and read in parallel."""
+    """Publish digests as JSON lines, which unlike one array are written and read in parallel."""
     with new_run(digests.sparkSession, folder) as run:
         digests.write.json(run)
 
@@ -68,18 +69,16 @@ def write_prompt_files(prompts: DataFrame, folder: str) -> None:
 
 
 def read_prompt_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`batch_id` and `prompt` of what `write_prompt_files` wrote, or of files like `part_007.txt`."""
-    files = spark.read.text(
-        escape_glob(current_run(spark, folder) or folder),
-        wholetext=True,
-        pathGlobFilter="*.txt",
-        recursiveFileLookup=True,
-    )
-    texts = files.select(_batch_number(F.col("_metadata.file_path")), F.col("value").alias("prompt"))
+    """`batch_id` and `prompt` from `write_prompt_files`, or from files like `batch_007.txt`."""
+    glob = escape_glob(current_run(spark, folder) or folder)
+    if not has_match(spark, glob):
+        return empty_rows(spark, SCHEMAS["prompt_files"])
+    files = spark.read.text(glob, wholetext=True, pathGlobFilter="*.txt", recursiveFileLookup=True)
+    texts = files.select(_batch_number(F.col("_metadata.file_path")), "value")
     # An empty file yields no row, so the numbers come from the listing that the read has made.
     listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
     numbers = listed.select(_batch_number(F.col("path"))).dropna().distinct()
-    return numbers.join(texts.hint("merge"), "batch_id", "left").fillna({"prompt": ""})
+    return numbers.join(texts, "batch_id", "left").fillna("").toDF("batch_id", "prompt")
 
 
 def _batch_number(path: Column) -> Column:

@@ -37,7 +37,7 @@ def family_glob(log_root: str, family: Family) -> str:
 
 
 def read_lines(spark: SparkSession, globs: Sequence[str]) -> DataFrame:
-    """Each `line` of the matching files with its `path`; (`block_start`, `line_no`) is its order."""
+    """Each `line` of the matching files with its `path`, ordered by (`block_start`, `line_no`)."""
     text = configure(spark).read.options(**_TEXT_OPTIONS).text(list(globs))
     return with_line_order(_located(text))
 
@@ -59,22 +59,28 @@ def present_families(
     return [family for family in families if has_match(spark, family_glob(log_root, family))]
 
 
-def read_logs(spark: SparkSession, log_root: str, families: Iterable[Family] = FAMILIES) -> DataFrame:
+def read_logs(
+    spark: SparkSession, log_root: str, families: Iterable[Family] = FAMILIES
+) -> DataFrame:
     """The lines of the root's log files, each with its `family`. Absent families are skipped."""
     parts = [
         _as_family(read_lines(spark, [family_glob(log_root, family)]), family)
         for family in present_families(spark, log_root, families)
     ]
-    return reduce(DataFrame.unionByName, parts, empty_rows(spark, f"{_LINE_COLUMNS}, family string"))
+    nothing = empty_rows(spark, f"{_LINE_COLUMNS}, family string")
+    return reduce(DataFrame.unionByName, parts, nothing)
 
 
 def stream_logs(spark: SparkSession, log_root: str) -> DataFrame:
     """The lines of each log file, once, as it is when first seen. Lines have no `line_no` yet."""
     reader = configure(spark).readStream.options(**_TEXT_OPTIONS)
-    # The braces make each path a glob, which may match nothing yet or a single file.
-    globs = [family_glob(log_root, family).removesuffix(".jsonl") + ".{jsonl}" for family in FAMILIES]
-    parts = [_as_family(_located(reader.text(glob)), item) for glob, item in zip(globs, FAMILIES)]
-    return reduce(DataFrame.unionByName, parts)
+
+    def lines_of(family: Family) -> DataFrame:
+        # The braces make the path a glob, which may match nothing yet or a single file.
+        glob = family_glob(log_root, family).removesuffix(".jsonl") + ".{jsonl}"
+        return _as_family(_located(reader.text(glob)), family)
+
+    return reduce(DataFrame.unionByName, map(lines_of, FAMILIES))
 
 
 def list_logs(spark: SparkSession, log_root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionmill.operators.ranking import latest_per_key
 from sessionmill.sources import catalog, outputs
 
 
@@ -89,10 +90,16 @@ class KeyedTable:
         self.upsert(rows.withColumn("revision", F.lit(revision)))
         return revision
 
-    def compact(self) -> None:
-        """Write the current rows to a new run folder and point the table's name at that."""
+    def resolved(self, history: DataFrame) -> DataFrame:
+        """The rows that would be current if the table held only this part of its history."""
+        layout = self.layout
+        return latest_per_key(history, layout.key, layout.order).where(layout.present)
+
+    def compact(self, history: DataFrame | None = None) -> None:
+        """Move the table to a new run folder that holds only the current rows of its history."""
+        rows = self._in_file_order(self.current() if history is None else self.resolved(history))
         with outputs.new_run(self.spark, self.folder) as run:
-            self._in_file_order(self.current()).write.parquet(run, partitionBy=self.layout.partition)
+            rows.write.parquet(run, partitionBy=self.layout.partition)
         self._attach()
 
     def in_partitions(self, values: Collection) -> Column:

@@ -19,7 +19,6 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmill.operators.ranking import latest_per_key
 from sessionmill.plans.records.typed import IDENTITY, typed_records
 from sessionmill.sources.datasets import empty_rows, spread
 from sessionmill.sources.tables import KeyedTable, Layout
@@ -41,6 +40,10 @@ class Revision(ExitStack):
         self.callback(rows.unpersist)
         return rows.persist()
 
+    def earlier(self, table: KeyedTable) -> DataFrame:
+        """The table's history without what an unfinished attempt at this batch has left."""
+        return table.history().where(F.col("revision") < self.number)
+
     def stored(self, table: KeyedTable, keys: DataFrame) -> DataFrame:
         """The table's rows from before this batch that match a row of `keys` in all its columns.
 
@@ -49,7 +52,7 @@ class Revision(ExitStack):
         layout = table.layout
         if self.number == 0:
             return empty_rows(table.spark, layout.columns).drop("revision")
-        earlier = table.history().where(F.col("revision") < self.number)
+        earlier = self.earlier(table)
         if layout.partition in keys.columns:
             sizes = dict(keys.groupBy(layout.partition).count().collect())
             earlier, size = earlier.where(table.in_partitions(sizes)), sum(sizes.values())
@@ -59,13 +62,15 @@ class Revision(ExitStack):
         wanted = keys.select(key_hash.alias("_wanted")).distinct()
         wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_KEYS else wanted
         matching = earlier.join(wanted, key_hash == F.col("_wanted"), "left_semi")
-        return latest_per_key(matching, layout.key, "revision").where(layout.present).drop("revision")
+        return table.resolved(matching).drop("revision")
 
     def write(self, table: KeyedTable, rows: DataFrame) -> None:
         """Upsert rows under this batch's number."""
         table.upsert_revision(rows, self.number)
 
-    def added_to(self, table: KeyedTable, deltas: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    def added_to(
+        self, table: KeyedTable, deltas: DataFrame, scope: Sequence[str] = ()
+    ) -> DataFrame:
         """The table's new totals after adding `deltas`, and the old ones in the struct `before`.
 
         With a `scope`, all rows that share those key columns with a delta are included.
@@ -73,7 +78,8 @@ class Revision(ExitStack):
         key = table.layout.key
         measures = [name for name in deltas.columns if name not in key]
         stored = self.stored(table, deltas.select(*(scope or key))).withColumn("old", F.lit(True))
-        old = [F.sum(F.when(F.col("old"), F.col(name)).otherwise(0)).alias(name) for name in measures]
+        is_old = F.col("old")
+        old = [F.sum(F.when(is_old, F.col(name)).otherwise(0)).alias(name) for name in measures]
         return (
             deltas.unionByName(stored, allowMissingColumns=True)
             .groupBy(*key)
@@ -96,16 +102,22 @@ class LiveReport(ABC):
     name: ClassVar[str]
     fields: ClassVar[tuple[str, ...]]
     layout: ClassVar[Layout]
+    # Every batch adds small files and replaced rows. At ten minutes a batch, this is once a week.
+    batches_per_compaction = 1008
 
     def __init__(self, spark: SparkSession, database: str) -> None:
         self.table = KeyedTable(spark, database, self.name, self.layout)
+        self._tables = [self.table]
         columns = [f"{name} string" for name in IDENTITY] + ["arrival bigint", "ts timestamp"]
         seen = ", ".join([*columns, *self.fields, "revision bigint", "day date"])
-        self.records = self.helper_table("records", Layout(seen, (*IDENTITY, "day"), partition="day"))
+        layout = Layout(seen, key=(*IDENTITY, "day"), partition="day")
+        self.records = self.helper_table("records", layout)
 
     def helper_table(self, suffix: str, layout: Layout) -> KeyedTable:
         """A table beside the report's own, for state that the report is derived from."""
-        return KeyedTable(self.table.spark, self.table.database, f"{self.name}_{suffix}", layout)
+        table = KeyedTable(self.table.spark, self.table.database, f"{self.name}_{suffix}", layout)
+        self._tables.append(table)
+        return table
 
     def follow(self, raw: DataFrame, schedule: Schedule | None = None) -> None:
         """Keep the report current from a stream of raw rows with a numeric `arrival`."""
@@ -113,9 +125,13 @@ class LiveReport(ABC):
 
     def absorb(self, raw: DataFrame, number: int) -> None:
         """Apply micro-batch `number`. Numbers start at 0 and only the latest may be repeated."""
-        columns = [name for name in self.records.history().columns if name != "revision"]
+        fields = [field.split()[0] for field in self.fields]
+        records = typed_records(spread(raw, "arrival"), fields)
         with Revision(number) as revision:
-            arrived = revision.keep(typed_records(spread(raw, "arrival")).select(*columns))
+            if number and number % self.batches_per_compaction == 0:
+                for table in self._tables:
+                    table.compact(revision.earlier(table))
+            arrived = revision.keep(records.select(*IDENTITY, "arrival", "ts", "day", *fields))
             stored = revision.stored(self.records, arrived.select(*self.records.layout.key))
             changes = _changes(arrived, stored)
             changes = revision.keep(changes) if number else changes
@@ -133,7 +149,8 @@ class LiveReport(ABC):
 
 def _changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     def signed(rows: DataFrame, name: str, sign: int) -> DataFrame:
-        return rows.select(*IDENTITY, F.struct(*arrived.columns, F.lit(sign).alias("sign")).alias(name))
+        row = F.struct(*arrived.columns, F.lit(sign).alias("sign"))
+        return rows.select(*IDENTITY, row.alias(name))
 
     pairs = signed(arrived, "new", 1).join(signed(stored, "old", -1), list(IDENTITY), "left")
     winning = pairs.where(F.col("old").isNull() | (F.col("old.arrival") < F.col("new.arrival")))

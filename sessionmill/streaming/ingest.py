@@ -49,7 +49,7 @@ def follow_finished_logs(
     metadata: str = "{}",
     schedule: Schedule | None = None,
 ) -> None:
-    """Load each file once, for archives to which logs are copied after their sessions have ended."""
+    """Load each file once, for archives that receive logs after their sessions have ended."""
     check_metadata(metadata)
     raw = open_raw_table(spark, database, table)
 

@@ -1,4 +1,4 @@
-"""Follows a labelling run. Nothing here is ever taken back, so Spark's own state store does the work."""
+"""Follows a labelling run. Nothing is ever taken back here, so Spark's state store suffices."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ BATCH_PROGRESS = Layout(
 def follow_label_log(
     spark: SparkSession, log: DataFrame, database: str, schedule: Schedule | None = None
 ) -> KeyedTable:
-    """Keep `live_classification` at each session's highest-numbered label from a stream of lines."""
+    """Keep `live_classification` at each session's highest-numbered label in a stream of lines."""
     table = KeyedTable(spark, database, "live_classification", LIVE_CLASSIFICATION)
     sessions = (
         label_lines(log)
@@ -48,7 +48,7 @@ def follow_replies(
     database: str,
     schedule: Schedule | None = None,
 ) -> KeyedTable:
-    """Keep `batch_progress` at each prompt's asked and answered sessions from a stream of replies."""
+    """Keep `batch_progress` at each prompt's asked and answered sessions as replies come in."""
     table = KeyedTable(spark, database, "batch_progress", BATCH_PROGRESS)
     batches = materialize(prompts.select("batch_id", F.array_remove(marked_ids(), "").alias("ids")))
     batches = batches.withColumn("asked", F.size("ids"))

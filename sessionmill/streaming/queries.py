@@ -27,8 +27,9 @@ def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     table = empty_raw_table(spark)
     lines = stream_dataset(spark, data_dir, "log_lines")
     ingest.follow_scans(table, lines, lambda: read_dataset(spark, data_dir, "log_scans"), _ONCE)
-    origin = ["session_id", "ts_text", "uuid", "path", "arrival.scan_id"]
-    return typed_records(table.history()).select(*origin, "type", "user_name", "team", "output_tokens")
+    fields = ["type", "user_name", "team", "output_tokens"]
+    records = typed_records(table.history(), fields)
+    return records.select("session_id", "ts_text", "uuid", "path", "arrival.scan_id", *fields)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

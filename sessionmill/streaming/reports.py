@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionmill.functions.times import millis_between, slot_of
+from sessionmill.operators.joins import join_summary
 from sessionmill.plans.records.kinds import (
     TOKEN_COLUMNS,
     has_time,
@@ -129,7 +130,7 @@ class SessionTotals(LiveReport):
 
     @staticmethod
     def _summed(changes: DataFrame) -> DataFrame:
-        """Per session: net totals, the extremes of what came, and in `lost` those that only went."""
+        """Per session: net totals, the extremes that came, and in `lost` those that only went."""
         on_branch = has_time() & (F.col("git_branch") != "")
         extremes = {
             "started": (F.min, F.col("ts")),
@@ -184,8 +185,8 @@ class WorkPeriods(LiveReport):
         )
         # A stored period that was joined to an earlier one is deleted by its row of no records.
         both = periods.unionByName(stored.withColumn("records", F.lit(0)))
-        settled = both.groupBy("session_id", "started").agg(F.max("ended").alias("ended"), *sums("records"))
-        revision.write(self.table, settled)
+        starts = both.groupBy("session_id", "started")
+        revision.write(self.table, starts.agg(F.max("ended").alias("ended"), *sums("records")))
 
 
 class UnansweredCalls(LiveReport):
@@ -228,7 +229,8 @@ class UnansweredCalls(LiveReport):
             .withColumn("day", F.explode(F.array_distinct(F.array("day", other_day))))
             .select(*self.events.layout.key, F.col("sign").alias("copies"))
         )
-        events = revision.keep(revision.added_to(self.events, deltas, ("call_id", "session_id", "day")))
+        scope = ("call_id", "session_id", "day")
+        events = revision.keep(revision.added_to(self.events, deltas, scope))
         waiting = self._unanswered(events.where(F.col("copies") > 0))
         # A call that was reported and is not waiting any more is deleted by its row of no copies.
         reported = revision.stored(self.table, events.where("is_call").select(*self.layout.key))
@@ -261,5 +263,6 @@ class UnansweredCalls(LiveReport):
         answered = (F.col("last_here") >= F.col("ts")) | (
             millis_between("ts", "first_next") <= self.patience_ms
         )
-        calls = slotted.where("is_call").join(results, ["call_id", "session_id", "slot"], "left")
+        key = ["call_id", "session_id", "slot"]
+        calls = join_summary(slotted.where("is_call"), results, key, "left")
         return calls.where(~answered.eqNullSafe(True)).select(*self.layout.key, "copies")

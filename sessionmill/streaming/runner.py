@@ -11,14 +11,10 @@ from threading import Event
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from sessionmill.session import prefer
 from sessionmill.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -48,8 +44,6 @@ def feed(
     the unfinished batch comes again with the same rows and number.
     """
     schedule = schedule or Schedule()
-    # Nothing in these streams expires, so their state belongs on disk and not on the heap.
-    prefer(stream.sparkSession, _STATE_STORE, _ROCKSDB)
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.folder}/checkpoints/{name}")

@@ -66,7 +66,8 @@ def _key(random: Random) -> dict:
 
 def _uuid(random: Random, session: str) -> str:
     owner = random.choice(_SESSIONS) if random.random() < 0.01 else session
-    return "" if random.random() < 0.1 else f"{owner}-{random.randrange(20 * _SESSIONS.count(owner))}"
+    pool = 20 * _SESSIONS.count(owner)
+    return "" if random.random() < 0.1 else f"{owner}-{random.randrange(pool)}"
 
 
 def _record(random: Random, key: dict) -> dict:
@@ -82,10 +83,12 @@ def _record(random: Random, key: dict) -> dict:
             "type": "tool_use",
             "id": call_id,
             "name": pick(["Bash", "bash", "Edit", "Edit", "Write", "Grep", "Task", None]),
-            "input": pick([None, *[arguments | {"file_path": f"f{random.randrange(15)}"}] * 4]),
+            "input": pick([None, *[arguments | {"file_path": f"f{random.randrange(6)}"}] * 4]),
         }
-        result = {"type": "tool_result", "tool_use_id": call_id, "is_error": pick([True, "true", 0])}
-        return pick([call, call, result, {"type": "text", "text": pick(_TEXTS)}, "stray", None])
+        is_error = pick([True, "true", 0])
+        result = {"type": "tool_result", "tool_use_id": call_id, "is_error": is_error}
+        text = {"type": "text", "text": pick(_TEXTS)}
+        return pick([call, call, call, call, result, result, text, "stray", None])
 
     tokens = ("input", "output", "cache_read_input", "cache_creation_input")
     message = {
@@ -93,8 +96,9 @@ def _record(random: Random, key: dict) -> dict:
         "usage": pick(["none", *[{f"{name}_tokens": number() for name in tokens}] * 6]),
         "content": pick([pick(_TEXTS), [block() for _ in range(random.randrange(5))]]),
     }
+    other_types = ["system", "progress", "pr-link", "summary", None]
     return key | {
-        "type": pick([*["user", "assistant"] * 4, "system", "progress", "pr-link", "summary", None]),
+        "type": pick(["user", "assistant"] * 4 + other_types),
         "parentUuid": _uuid(random, key.get("sessionId", "")),
         "subtype": pick(["turn_duration", "turn_duration", "retry"]),
         "gitBranch": pick(["main", "fix", "", None]),

@@ -9,8 +9,8 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
-import pyarrow.parquet as pq
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.records.typed import typed_records
@@ -38,7 +38,9 @@ def write_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def record(kind: str, uuid: str, time: str | int | None = "2024-01-08T10:00:00Z", **members) -> dict:
+def record(
+    kind: str, uuid: str, time: str | int | None = "2024-01-08T10:00:00Z", **members
+) -> dict:
     """A log record of session s1, unless `members` say otherwise."""
     return {"type": kind, "sessionId": "s1", "uuid": uuid, "timestamp": time} | members
 

@@ -23,11 +23,13 @@ def data_dir(request) -> str:
 
 
 def test_active_sessions_are_within_five_percent(spark, data_dir):
-    seen = {row for row in select(data_dir, "ts::DATE, session_id, user_name", "messages") if row[0]}
+    messages = select(data_dir, "ts::DATE, session_id, user_name", "messages")
+    seen = {row for row in messages if row[0]}
+    windows = [(1, 1), (1, 7), (1, 28), (2, 28)]
     result = rows_of(queries.approx_active_sessions(spark, data_dir))
     assert sorted(row[0] for row in result) == sorted({row[0] for row in seen})
     for day, *counts in result:
-        for estimate, (column, days) in zip(counts, [(1, 1), (1, 7), (1, 28), (2, 28)], strict=True):
+        for estimate, (column, days) in zip(counts, windows, strict=True):
             exact = len({row[column] for row in seen if 0 <= (day - row[0]).days < days} - {""})
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
@@ -69,7 +71,8 @@ def test_frequent_commands_among_more_rare_ones_than_the_sketch_holds(spark):
     )
     data = F.format_string(template, "id", command.otherwise(F.col("id").cast("string")))
     raw = spark.range(200_000).select("id", F.lit(""), data, F.lit("{}"))
-    result = estimates.frequent_commands(typed_records(raw.toDF("arrival", "path", "data", "metadata")))
+    records = typed_records(raw.toDF("arrival", "path", "data", "metadata"))
+    result = estimates.frequent_commands(records)
     exact = Counter({"at the limit": 1000, "below it": 600, "common": 58_400})
     exact.update(str(number) for number in range(200_000) if number % 1000 >= 300)
     assert_frequent(dict(rows_of(result)), exact)

@@ -9,13 +9,18 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sessionmill.functions.json_fields import is_json, with_members
+from sessionmill.functions.json_fields import is_json, parse_object
 from tests.support import frame, rows_of
 
 MEMBERS = "a: string, inner: struct<b: string>"
 NOT_JSON = object()
 
 
+def parsed(spark, texts):
+    rows = frame(spark, enumerate(texts), "n bigint, text string")
+    return rows.withColumn("v", parse_object(F.col("text"), MEMBERS))
+
+
 def parsed_by_python(text: str) -> object:
     def reject(constant: str) -> None:
         raise ValueError(constant)
@@ -27,19 +32,20 @@ def parsed_by_python(text: str) -> object:
 
 
 def assert_judged_like_python(spark, texts) -> None:
-    rows = with_members(frame(spark, [(text,) for text in texts], "text string"), "text", "v", MEMBERS)
-    judged = rows.select("text", is_json(F.col("text")), F.col("v").isNotNull())
+    judged = parsed(spark, texts).select("text", is_json(F.col("text")), F.col("v").isNotNull())
     for text, valid, is_object in rows_of(judged):
         value = parsed_by_python(text)
         assert (valid, is_object) == (value is not NOT_JSON, isinstance(value, dict)), repr(text)
 
 
 def test_only_one_whole_strict_value_passes(spark):
-    whole = ["{}", " { } ", '{"a":1}\r', '\t{"a":1}\n', '{"inner":"text"}', "null", "42", '"x"', "[{}]"]
-    trailing = ['{"a":1}x', '{"a":1}{"a":2}', '{"a":1}}', '{"a":1}]', '{"a":1},0]', '{"a":1},"b":{}']
+    whole = ["{}", " { } ", '{"a":1}\r', '\t{"a":1}\n', '{"inner":"text"}']
+    whole += ["null", "42", '"x"', "[{}]"]
+    trailing = ['{"a":1}' + rest for rest in ("x", '{"a":2}', "}", "]", ",0]", ',"b":{}')]
     torn = ["", " ", "}", '{"a":1', '{"a":{"b":1}', '{"a":"}', '[{"a":1}', '{"a":[{"b":1}']
     lenient = ["{'a':1}", "{a:1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"x":"\t"}', '{"x":"\\q"}']
-    sly = ['{"_seal":1}', '{"_unfit":"x"}', '{"_seal":1} {}', "﻿{}", "{}\x0c", '{"a":[tru 1]}']
+    sly = ['{"_seal":1}', '{"_unfit":"x"}', '{"_seal":1} {}', '{"a":[tru 1]}']
+    sly += ["\ufeff{}", "{}\x0c"]
     assert_judged_like_python(spark, whole + trailing + torn + lenient + sly)
 
 
@@ -73,9 +79,9 @@ def test_any_json_value_is_accepted(spark, values):
 
 
 def test_the_last_of_two_like_named_members_counts(spark):
-    texts = ['{"a":1,"a":2}', '{"a":1,"a":null}', '{"inner":{"b":1},"inner":0}', '{"inner":0,"inner":{"b":3}}']
-    rows = with_members(frame(spark, enumerate(texts), "n bigint, text string"), "text", "v", MEMBERS)
-    assert rows_of(rows.orderBy("n").select("v.a", "v.inner.b")) == [
+    texts = ['{"a":1,"a":2}', '{"a":1,"a":null}']
+    texts += ['{"inner":{"b":1},"inner":0}', '{"inner":0,"inner":{"b":3}}']
+    assert rows_of(parsed(spark, texts).orderBy("n").select("v.a", "v.inner.b")) == [
         ("2", None),
         (None, None),
         (None, None),

@@ -12,7 +12,7 @@ from sessionmill.plans.labelling.model import cue_model, dry_run_model
 from sessionmill.sources import labelling_files
 from sessionmill.sources.datasets import read_datasets
 from sessionmill.sources.outputs import current_run
-from tests.support import frame, record, records_of, rows_of, values_of, write_lines
+from tests.support import frame, raw_of, record, rows_of, values_of, write_lines
 
 TALK = "user: " + "please look at the failing build " * 2
 
@@ -59,14 +59,14 @@ def test_the_instructions_ask_for_all_nine_fields():
 
 
 def test_exported_digests_feed_prompt_preparation(spark, tmp_path):
-    records = records_of(
+    raw = raw_of(
         spark,
         record("assistant", "u0", None, message={"content": "undated"}),
         record("assistant", "u1", "2024-01-08T11:00:00Z", message={"content": "later"}),
         record("user", "u2", message={"content": TALK}),
         {"type": "summary", "summary": "Build"},
     )
-    digests.export_digests(records, str(tmp_path / "digests"))
+    digests.export_digests(raw, str(tmp_path / "digests"))
     paths = [str(tmp_path / name) for name in ("digests", "no log", "prompts")]
     assert values_of(prompts.prepare_prompts(spark, *paths), "body") == [
         "=== SESSION s1 ===\nProject: shop\nSummary: Build\nUser messages: 1\n"
@@ -83,10 +83,12 @@ def test_the_manifest_reads_a_folder_of_numbered_files_with_empty_ones(spark, tm
 
 
 def test_appended_labels_come_after_a_log_that_was_there_before(spark, tmp_path, database):
-    write_lines(tmp_path / "old.jsonl", {"session_id": "a", "remarkable": False}, {"session_id": "b"})
+    old = [{"session_id": "a", "remarkable": False}, {"session_id": "b"}]
+    write_lines(tmp_path / "old.jsonl", *old)
     table = labels.open_classification(spark, database)
     labels.load_label_log(table, labelling_files.read_label_log(spark, str(tmp_path)))
-    new = labels.label_lines(frame(spark, [(1, '{"session_id":"a","remarkable":true}')], "label_log"))
+    line = '{"session_id":"a","remarkable":true}'
+    new = labels.label_lines(frame(spark, [(1, line)], "label_log"))
     labels.store_labels(new, table, str(tmp_path))
     for _ in range(2):
         assert values_of(table.current(), "remarkable", "session_id") == [True, None]

@@ -1,4 +1,4 @@
-"""The learned results, judged on held-out sessions. Hand-built records are made up for the tests."""
+"""The learned results on held-out sessions. Hand-built records are made up for the tests."""
 
 from __future__ import annotations
 
@@ -46,7 +46,8 @@ def test_flag_scores_rank_held_out_sessions_well(spark, large_dir):
 
 
 def test_held_out_labels_do_not_influence_the_scores(spark, sample_dir):
-    digests, labels = read_dataset(spark, sample_dir, "session_digests"), load_labels(spark, sample_dir)
+    digests = read_dataset(spark, sample_dir, "session_digests")
+    labels = load_labels(spark, sample_dir)
     held_out = split_of("session_id") == "test"
     flipped = labels.withColumns({flag: F.col(flag) != held_out for flag in FLAGS})
     first, second = (flags.score_flags(digests, given).drop("label") for given in (labels, flipped))
@@ -55,8 +56,9 @@ def test_held_out_labels_do_not_influence_the_scores(spark, sample_dir):
 
 def test_expected_durations_beat_the_median_on_held_out_turns(spark, large_dir):
     turns = queries.predict_turn_duration(spark, large_dir).toPandas()
-    timed = f"FROM ({statement('timed_turns')}) WHERE session_id <> '' AND duration_ms > 0"
-    expected = run_sql(large_dir, f"SELECT insert_no, session_id, duration_ms {timed} AND ts NOTNULL")
+    timed = f"SELECT insert_no, session_id, duration_ms FROM ({statement('timed_turns')})"
+    usable = "session_id <> '' AND duration_ms > 0 AND ts IS NOT NULL"
+    expected = run_sql(large_dir, f"{timed} WHERE {usable}")
     assert_same_rows(turns[expected[0]].itertuples(index=False), expected[1])
     assert np.isfinite(turns["expected_ms"]).all() and (turns["expected_ms"] > 0).all()
     train, test = (turns[turns["split"] == split] for split in ("train", "test"))
@@ -83,25 +85,32 @@ def pair_similarity(questions: pd.Series) -> tuple[float, int]:
     for words in word_sets:
         total.update({word: len(words) ** -0.5 for word in words})
     with_themselves = sum(map(bool, word_sets))
-    return sum(x * x for x in total.values()) - with_themselves, len(questions) * (len(questions) - 1)
+    count = len(questions)
+    return sum(x * x for x in total.values()) - with_themselves, count * (count - 1)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
 def test_topics_are_balanced_and_hold_similar_questions(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = queries.question_topics(spark, data_dir).toPandas()
-    openings = f"SELECT session_id, question FROM ({statement('session_index')}) WHERE question NOTNULL"
-    assert_same_rows(zip(rows["session_id"], rows["question"].str[:150]), run_sql(data_dir, openings)[1])
-    assert rows["topic"].between(0, 7).all() and rows.groupby("question")["topic"].nunique().max() == 1
+    index = f"SELECT session_id, question FROM ({statement('session_index')})"
+    _, openings = run_sql(data_dir, f"{index} WHERE question IS NOT NULL")
+    assert_same_rows(zip(rows["session_id"], rows["question"].str[:150]), openings)
+    assert rows["topic"].between(0, 7).all()
+    assert rows.groupby("question")["topic"].nunique().max() == 1
     assert rows["topic"].value_counts(normalize=True).max() < 0.4
-    within = np.sum([pair_similarity(group) for _, group in rows.groupby("topic")["question"]], axis=0)
+    groups = rows.groupby("topic")["question"]
+    within = np.sum([pair_similarity(questions) for _, questions in groups], axis=0)
     overall = pair_similarity(rows["question"])
     assert within[0] / within[1] > 1.3 * overall[0] / overall[1]
 
 
 def test_topics_for_fewer_questions_than_topics_and_for_wordless_ones(spark):
     texts = ["?!", "?!", "fix it"]
-    entries = [record("user", "u", sessionId=f"s{n}", message={"content": t}) for n, t in enumerate(texts)]
+    entries = [
+        record("user", "u", sessionId=f"s{number}", message={"content": text})
+        for number, text in enumerate(texts)
+    ]
     rows = topics.question_topics(records_of(spark, *entries)).orderBy("session_id").collect()
     assert [row.question for row in rows] == texts and rows[0].topic == rows[1].topic
 
@@ -117,7 +126,8 @@ def test_runaway_sessions_rank_first_with_their_reason(spark):
         ]
 
     usual = [entry for number in range(60) for entry in session(f"s{number}", 100 + number)]
-    odd = session("wordy", tokens=10**6) + session("failing", failed=True) + session("web", tool="Fetch")
+    odd = session("wordy", tokens=10**6) + session("failing", failed=True)
+    odd += session("web", tool="Fetch")
     ranked = outliers.unusual_sessions(records_of(spark, *usual, *odd)).orderBy("rank").collect()
     assert [row.rank for row in ranked] == list(range(1, 64))
     reasons = {row.session_id: row.reason for row in ranked[:3]}

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from sessionmill.operators.components import connected_components
 from sessionmill.operators.cooccurrence import repeated_pairs
 from sessionmill.operators.forest import resolve_forest
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ordered import Following, Preceding, RunningTotal, along_groups
+from sessionmill.session import configure
 from tests.support import assert_same_rows, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_pieces")
@@ -28,7 +30,8 @@ def test_calculations_along_groups_carry_across_slices(spark, group):
     ]
     expected = []
     for name, place, value in rows:
-        known = sorted(row[1:] for row in rows if row[2] is not None and (row[0] == name or not group))
+        peers = [row for row in rows if row[0] == name or not group]
+        known = sorted(row[1:] for row in peers if row[2] is not None)
         before = [item for at, item in known if at < place]
         after = [item for at, item in known if at > place]
         total = sum(before) + (value or 0)
@@ -51,6 +54,20 @@ def test_a_group_that_holds_all_rows_is_spread_over_the_tasks(spark):
     assert max(row.size for row in sizes.collect()) < 2000
 
 
+def test_a_hot_key_is_split_when_rows_are_joined_to_their_summary(spark, capsys):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    rows = session.range(100_000, numPartitions=8).withColumn("key", key)
+    counts = rows.groupBy("key").count()
+    joined = join_summary(rows, counts, ["key"]).agg(F.max("count"), F.max("id"))
+    assert rows_of(joined) == [(90_001, 99_999)]
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def chain_of(node, parents: dict) -> list | None:
     """The node and its ancestors, or None if they never end."""
     chain = [node]
@@ -107,7 +124,8 @@ def test_components_of_a_long_path_a_hub_and_scattered_links(spark):
         joined = reach[a] | reach[b]
         reach |= dict.fromkeys(joined, joined)
     expected = [(node, min(others)) for node, others in reach.items() if node != min(others)]
-    assert_same_rows(rows_of(connected_components(frame(spark, edges, "a string, b string"))), expected)
+    members = connected_components(frame(spark, edges, "a string, b string"))
+    assert_same_rows(rows_of(members), expected)
 
 
 def test_repeated_pairs_are_exact_with_huge_baskets_and_ubiquitous_items(spark):

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from sessionmill.plans.ingest.raw_table import import_rows, open_raw_table
-from sessionmill.plans.records.queries import load_raw, load_records
+from sessionmill.plans.records.queries import load_raw, load_records, over_records
 from sessionmill.plans.reports import standard
 from sessionmill.plans.sessions import browsing
 from tests.support import values_of
@@ -26,17 +26,18 @@ def plan_of(spark, capsys):
 def test_a_report_scans_once_stays_in_the_jvm_and_thins_copies_before_the_shuffle(
     spark, sample_dir, plan_of, report
 ):
-    plan = plan_of(report(load_records(spark, sample_dir)))
-    assert re.findall("ReadSchema: (.*)", plan) == ["struct<insert_no:bigint,path:string,data:string>"]
+    plan = plan_of(over_records(report, spark, sample_dir))
+    scans = re.findall("ReadSchema: (.*)", plan)
+    assert scans == ["struct<insert_no:bigint,path:string,data:string>"]
     assert not re.search("Python|InPandas|InArrow|Join|Cartesian", plan)
     assert "row_number(), 1, Partial" in plan
-    assert plan.count('"_seal":') == 1
+    assert plan.count("transform(array(from_json(") == 1
 
 
-def test_content_is_parsed_only_for_reports_that_read_it(spark, sample_dir, plan_of):
-    records = load_records(spark, sample_dir)
-    assert "StructField(content" not in plan_of(standard.daily_activity(records))
-    assert plan_of(standard.shell_commands(records)).count("StructField(content") == 1
+def test_only_the_members_that_a_report_reads_are_parsed(spark, sample_dir, plan_of):
+    plan = plan_of(over_records(standard.hourly_activity, spark, sample_dir))
+    parsed = set(re.findall(r"StructField\(([a-zA-Z]\w*)", plan))
+    assert parsed == {"sessionId", "timestamp", "uuid", "type"}
 
 
 def test_a_top_list_needs_no_full_sort(spark, sample_dir, plan_of):

@@ -19,9 +19,10 @@ def test_times_are_read_from_iso_text_and_epoch_milliseconds(spark):
         ("2024-01-08", datetime(2024, 1, 8)),
         (1704671998900, datetime(2024, 1, 7, 23, 59, 58, 900000)),
         ("2024", datetime(1970, 1, 1, 0, 0, 2, 24000)),
-        *[(unreadable, None) for unreadable in (None, "", "now", "10:00", "2024-02-30", -5, 10**30)],
+        *[(junk, None) for junk in (None, "", "now", "10:00", "2024-02-30", -5, 10**30)],
     ]
-    records = records_of(spark, *[record("user", f"u{n}", time) for n, (time, _) in enumerate(cases)])
+    entries = [record("user", f"u{n}", time) for n, (time, _) in enumerate(cases)]
+    records = records_of(spark, *entries)
     assert values_of(records, "ts", "arrival") == [expected for _, expected in cases]
 
 
@@ -64,7 +65,7 @@ def test_a_later_copy_replaces_an_earlier_one_whatever_its_file(spark):
         ("/other.jsonl", record("progress", "u1")),
         record("user", "u1", "2024-01-08T10:00:00+00:00"),
     )
-    assert rows_of(records.orderBy("arrival").select("arrival", "type")) == [(1, "progress"), (2, "user")]
+    assert dict(rows_of(records.select("arrival", "type"))) == {1: "progress", 2: "user"}
 
 
 def test_keyless_records_are_told_apart_by_file_and_text_unless_collapsed(spark):
@@ -97,7 +98,8 @@ def test_the_typed_table_serves_sql_and_reports_and_follows_a_rerun(spark, tmp_p
 def test_the_census_is_not_misled_by_names_and_strings_that_look_like_json(spark):
     text = r'{"type":"t", "k1\":" : "\": 5, \\", "é":[-1e-3,"7",[null],{"2":true}],"d":1,"d":{}}'
     long_escapes = {"type": "t", "d": "\n" * 200_000}
-    assert sorted(rows_of(json_path_census(raw_of(spark, text, long_escapes)).drop("record_type"))) == [
+    census = json_path_census(raw_of(spark, text, long_escapes))
+    assert sorted(rows_of(census.drop("record_type"))) == [
         ("d", "object", 1, 1),
         ("d", "string", 1, 1),
         ('k1":', "string", 1, 1),

@@ -1,4 +1,4 @@
-"""The standard reports against answers worked out by hand. The dialogue is made up for the tests."""
+"""The standard reports against answers worked out by hand. The dialogue is made up for them."""
 
 from __future__ import annotations
 
@@ -103,8 +103,9 @@ def test_the_stored_daily_report_changes_on_touched_days_only(spark, database):
     scanned = [days[1] | {"type": "progress"}, days[2] | {"uuid": "u2"}]
     scans = frame(spark, [(1, "/r", ASKED, None)], "log_scans")
     lines = [(1, "/r/projects/p/s.jsonl", n, as_line(entry)) for n, entry in enumerate(scanned)]
+    delivered = scans, frame(spark, lines, "log_lines")
     for _ in range(2):
-        revision = incremental.refresh_daily_report(report, raw, scans, frame(spark, lines, "log_lines"))
+        revision = incremental.refresh_daily_report(report, raw, *delivered)
         assert sorted(rows_of(report.current())) == [
             (date(2024, 1, 1), 1, 0, 1, 0, 0),
             (date(2024, 1, 3), 2, 0, 1, 0, revision),

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 from random import Random
+from threading import current_thread, main_thread
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,7 +45,7 @@ def deliver(spark, awkward_dir, tmp_path: Path, monkeypatch):
 
         def write_then_fail(table, new_rows):
             upsert(table, new_rows)
-            if table.name == last_write:
+            if table.name == last_write and current_thread() is not main_thread():
                 raise OSError("connection lost")
 
         for part in range(3):
@@ -65,6 +66,8 @@ def deliver(spark, awkward_dir, tmp_path: Path, monkeypatch):
 def test_live_reports(spark, awkward_dir, database, deliver, kind):
     def follow(raw):
         report = kind(spark, database)
+        # Compacting before every batch must not disturb the one that is repeated.
+        report.batches_per_compaction = 1 if kind is reports.DailyActivity else 1000
         report.follow(raw.withColumnRenamed("insert_no", "arrival"), ONCE)
         return report.rows()
 
@@ -103,7 +106,8 @@ def at(clock: str) -> str:
 
 def test_a_late_record_unites_two_work_periods(spark, database):
     report = reports.WorkPeriods(spark, database)
-    report.absorb(raw_of(spark, record("user", "a", at("10:00:00")), record("user", "b", at("11:00:00"))), 0)
+    apart = record("user", "a", at("10:00:00")), record("user", "b", at("11:00:00"))
+    report.absorb(raw_of(spark, *apart), 0)
     assert report.rows().count() == 2
     report.absorb(raw_of(spark, record("progress", "c", at("10:30:00"))), 1)
     assert rows_of(report.rows()) == [("s1", datetime(2024, 1, 8, 10), datetime(2024, 1, 8, 11), 3)]
