@@ -21,7 +21,7 @@ from sessionmill.plans.ingest.quality import error_budget
 from sessionmill.plans.ingest.raw_table import open_raw_table, raw_rows
 from sessionmill.sources import log_files
 from sessionmill.sources.filesystem import escape_glob
-from sessionmill.sources.scratch import materialize
+from sessionmill.sources.scratch import materialized
 from sessionmill.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -102,19 +102,22 @@ def ingest_changed(
     with _logged_pass(log_root) as report:
         scan = {"scan_id": F.lit(report.scan_id), "log_root": F.lit(log_root)}
         listing = log_files.list_logs(spark, log_root).withColumns(scan)
-        compared = materialize(
-            file_state.compare_listings(spark.range(1).withColumns(scan), listing, state)
-        )
-        for family in FAMILIES:
-            wanted = file_state.to_read(compared).where(F.col("family") == family.name)
-            for some in batched(wanted.select("path").toLocalIterator(), _FILES_PER_READ):
-                with _family_step(report, family):
-                    lines = log_files.read_lines(spark, [escape_glob(row.path) for row in some])
-                    _store(raw, lines.withColumn("family", F.lit(family.name)), metadata, report)
-        file_state.advance(state, compared)
+        this_pass = spark.range(1).withColumns(scan)
+        with materialized(file_state.compare_listings(this_pass, listing, state)) as compared:
+            _load_listed(raw, file_state.to_read(compared), metadata, report)
+            file_state.advance(state, compared)
     return report
 
 
+def _load_listed(raw: KeyedTable, files: DataFrame, metadata: str, report: PassReport) -> None:
+    for family in FAMILIES:
+        paths = files.where(F.col("family") == family.name).select("path")
+        for some in batched(paths.toLocalIterator(), _FILES_PER_READ):
+            with _family_step(report, family):
+                lines = log_files.read_lines(raw.spark, [escape_glob(row.path) for row in some])
+                _store(raw, lines.withColumn("family", F.lit(family.name)), metadata, report)
+
+
 def _load_whole(
     raw: KeyedTable, log_root: str, families: Sequence[Family], metadata: str | None, strict: bool
 ) -> PassReport:

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from sessionmill.functions.json_fields import is_blank, is_json, opens_object
 from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ranking import first_per_key
-from sessionmill.plans.ingest.raw_table import raw_rows
-from sessionmill.plans.ingest.scans import accepted, is_accepted, log_files, log_lines, with_family
+from sessionmill.plans.ingest.scans import (
+    accepted,
+    is_accepted,
+    loadable_rows,
+    log_files,
+    log_lines,
+    with_family,
+)
 from sessionmill.plans.records.kinds import has_time
 from sessionmill.plans.records.typed import DECLARED_KEY, keyed_copies
 from sessionmill.sources.outputs import publish
@@ -91,7 +97,7 @@ def ingest_lag(
 ) -> DataFrame:
     """Per machine, how long the records that `raw` lacks waited for the pass that took them."""
     lag = F.unix_micros("started_at") - F.unix_micros("ts")
-    loaded = raw_rows(log_lines(lines, accepted(scans))).where(has_time())
+    loaded = loadable_rows(scans, lines).where(has_time())
     scanned = loaded.select(*DECLARED_KEY, "arrival", "log_root", lag.alias("lag_us"))
     stored = keyed_copies(raw).select(*DECLARED_KEY)
     sightings = scanned.unionByName(stored, allowMissingColumns=True)

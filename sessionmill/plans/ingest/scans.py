@@ -46,16 +46,21 @@ def log_lines(lines: DataFrame, scans: DataFrame) -> DataFrame:
     return log_files(lines, scans).withColumn("block_start", F.lit(0))
 
 
+def loadable_rows(scans: DataFrame, lines: DataFrame) -> DataFrame:
+    """The valid log lines of the accepted scans, as rows for the raw table."""
+    return raw_rows(log_lines(lines, accepted(scans)))
+
+
 def load_scans(table: KeyedTable, scans: DataFrame, lines: DataFrame) -> None:
     """Store the valid log lines of the accepted scans. Loading a scan again changes no record."""
-    _store(table, log_lines(lines, accepted(scans)))
+    _store(table, loadable_rows(scans, lines))
 
 
 def upload_current_files(table: KeyedTable, scans: DataFrame, lines: DataFrame) -> None:
     """Store each machine's sessions and history as of its last scan, without metadata."""
     current = latest_per_key(scans, ["log_root"], "scan_id")
     untagged = current.withColumn("metadata", F.lit(None).cast("string"))
-    _store(table, log_lines(lines, untagged).where(F.col("family") != SUBAGENT.name))
+    _store(table, raw_rows(log_lines(lines, untagged).where(F.col("family") != SUBAGENT.name)))
 
 
 def load_changed_files(
@@ -66,7 +71,8 @@ def load_changed_files(
     state = file_state.open_file_state(table)
     compared = materialize(file_state.compare_listings(scans, log_files(files, scans), state))
     wanted = file_state.to_read(compared).select("scan_id", "path", "family", "metadata")
-    _store(table, lines.join(wanted, ["scan_id", "path"]).withColumn("block_start", F.lit(0)))
+    read = lines.join(wanted, ["scan_id", "path"]).withColumn("block_start", F.lit(0))
+    _store(table, raw_rows(read))
     file_state.advance(state, compared)
     return compared.where(F.col("action") != "gone").select("scan_id", "path", "action")
 
@@ -82,10 +88,10 @@ def with_yield(files: DataFrame, table: KeyedTable) -> DataFrame:
     return files.fillna(0, list(counted))
 
 
-def _store(table: KeyedTable, lines: DataFrame) -> None:
+def _store(table: KeyedTable, rows: DataFrame) -> None:
     started, outcome = time.monotonic(), "failed"
     try:
-        table.upsert(raw_rows(lines))
+        table.upsert(rows)
         outcome = "complete"
     finally:
         logger.info("load of %s %s after %.1f s", table.name, outcome, time.monotonic() - started)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from sessionmill.sources.filesystem import escape_glob, has_match
 from sessionmill.sources.outputs import current_run, run_number
 
 
@@ -38,7 +39,7 @@ def attach_run(
         return name
     partitioned = f"PARTITIONED BY ({quoted(partition)})" if partition else ""
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} {_location(run)}")
-    if partition:
+    if partition and has_match(spark, f"{escape_glob(run)}/{partition}=*"):
         spark.catalog.recoverPartitions(name)
     return name
 

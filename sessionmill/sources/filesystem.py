@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +38,25 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that disappears again when this application ends."""
-    filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location) or not filesystem.mkdirs(location):
-        raise OSError(f"cannot create a new folder at {path}")
+def make_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in `parent` that disappears again when this application ends."""
+    filesystem, location = _new_folder(spark, parent)
     filesystem.deleteOnExit(location)
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in `parent` that disappears again when the block ends."""
+    filesystem, location = _new_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        filesystem.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str):
+    filesystem, location = _resolve(spark, f"{parent}/sessionmill-{uuid.uuid4().hex}")
+    if filesystem.exists(location) or not filesystem.mkdirs(location):
+        raise OSError(f"cannot create a new folder in {parent}")
+    return filesystem, location

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _workspace(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark).rstrip('/')}/sessionmill-{uuid.uuid4().hex}"
-    filesystem.make_transient_folder(spark, folder)
-    return folder
+    return filesystem.make_transient_folder(spark, shared_folder(spark))
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -50,7 +50,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     no recomputation. It also gives the optimizer true sizes, where the estimates that
     `checkpoint()` carries along would multiply with every join of a loop.
     """
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize` for the length of a block, so that a stream's copies do not pile up."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))

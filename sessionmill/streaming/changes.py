@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.plans.records.typed import IDENTITY, typed_records
 from sessionmill.sources.datasets import empty_rows, spread
+from sessionmill.sources.scratch import materialized
 from sessionmill.sources.tables import KeyedTable, Layout
 from sessionmill.streaming.runner import Schedule, feed
 
@@ -29,16 +30,15 @@ MAX_BROADCAST_KEYS = 20_000_000
 
 
 class Revision(ExitStack):
-    """One micro-batch's view of the tables. Leaving the block frees what it has cached."""
+    """One micro-batch's view of the tables. Leaving the block frees what it has kept."""
 
     def __init__(self, number: int) -> None:
         super().__init__()
         self.number = number
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that the batch uses more than once. They can still be recomputed."""
-        self.callback(rows.unpersist)
-        return rows.persist()
+        """Materialize rows that the batch uses more than once."""
+        return self.enter_context(materialized(rows))
 
     def earlier(self, table: KeyedTable) -> DataFrame:
         """The table's history without what an unfinished attempt at this batch has left."""

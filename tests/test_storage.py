@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from sessionmill.sources import catalog, outputs, scratch
+from sessionmill.sources import catalog, filesystem, outputs, scratch
 from sessionmill.sources.tables import KeyedTable, Layout
 from tests.support import frame, rows_of, values_of
 
@@ -84,6 +84,12 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_temporary_copy_is_gone_after_its_block(spark):
+    with scratch.materialized(spark.range(5)) as copy:
+        assert copy.count() == 5
+    assert not any(filesystem.has_match(spark, path) for path in copy.inputFiles())
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
