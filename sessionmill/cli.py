@@ -12,27 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.ingest import loader
 from sessionmill.plans.ingest.raw_table import open_raw_table
+from sessionmill.plans.insights import attribution, estimates, tools, usage
 from sessionmill.plans.labelling import digests, labels, prompts
-from sessionmill.plans.labelling.run import label_sessions
+from sessionmill.plans.labelling.run import label_records
+from sessionmill.plans.learning import outliers, topics
 from sessionmill.plans.records.storage import write_typed_table
 from sessionmill.plans.records.typed import typed_records
+from sessionmill.plans.reports import standard
 from sessionmill.plans.reports.publishing import refresh_reports
-from sessionmill.plans.reports.standard import REPORTS
 from sessionmill.plans.sessions.sharing import export_shareable_sessions
+from sessionmill.plans.threads import links
 from sessionmill.session import build_session
 from sessionmill.sources.labelling_files import read_label_log, read_prompt_files
-from sessionmill.sources.scratch import materialize
 from sessionmill.streaming.ingest import watch_logs
+from sessionmill.streaming.reports import LIVE_REPORTS
 from sessionmill.streaming.runner import Schedule
 
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], object]
 
-_REPORTS = {report.__name__: report for report in REPORTS}
+_ANALYSES = {
+    name: function
+    for module in (standard, usage, tools, attribution, estimates, links, outliers, topics)
+    for name, function in vars(module).items()
+    if hasattr(function, "fields")
+}
+_LIVE_REPORTS = {kind.name: kind for kind in LIVE_REPORTS}
 _OPTIONS = {
     "log_root": {"help": "the agent's log folder; * covers many machines"},
     "output": {"help": "the folder to write to"},
-    "name": {"choices": _REPORTS, "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": _ANALYSES, "metavar": "name", "help": "one of: %(choices)s"},
+    "live_name": {"choices": _LIVE_REPORTS, "metavar": "name", "help": "one of: %(choices)s"},
     "digests": {"help": "a JSON array of digests, or the output of the digests command"},
     "label_log": {"help": "a JSONL file or folder of labels"},
     "folder": {"help": "a folder of numbered prompt files"},
@@ -61,6 +71,10 @@ def _analysed(analysis: Callable, spark: SparkSession, args: Arguments, *more: o
     return analysis(typed_records(_raw(spark, args), analysis.fields), *more)
 
 
+def _schedule(args: Arguments) -> Schedule:
+    return Schedule(timedelta(seconds=args.interval), once=args.once)
+
+
 @_command("ingest", "log_root", "--metadata", "--strict")
 def _ingest(spark: SparkSession, args: Arguments) -> object:
     """Load all log files under a root."""
@@ -78,8 +92,14 @@ def _upload(spark: SparkSession, args: Arguments) -> object:
 @_command("watch", "log_root", "--metadata", "--interval", "--once")
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Load new and changed log files at an interval."""
-    schedule = Schedule(timedelta(seconds=args.interval), once=args.once)
-    watch_logs(spark, args.log_root, args.database, args.table, args.metadata, schedule)
+    watch_logs(spark, args.log_root, args.database, args.table, args.metadata, _schedule(args))
+
+
+@_command("live", "live_name", "--interval", "--once")
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live report's table current from the raw table."""
+    raw = open_raw_table(spark, args.database, args.table)
+    _LIVE_REPORTS[args.live_name].follow_table(raw, _schedule(args))
 
 
 @_command("compact")
@@ -96,8 +116,8 @@ def _records(spark: SparkSession, args: Arguments) -> None:
 
 @_command("report", "name")
 def _report(spark: SparkSession, args: Arguments) -> object:
-    """Show one standard report."""
-    return _analysed(_REPORTS[args.name], spark, args)
+    """Show one report or analysis."""
+    return _analysed(_ANALYSES[args.name], spark, args)
 
 
 @_command("reports", "output")
@@ -136,9 +156,8 @@ def _load_labels(spark: SparkSession, args: Arguments) -> None:
 def _label(spark: SparkSession, args: Arguments) -> object:
     """Have a model label the stored sessions that the classification table lacks."""
     model = pkgutil.resolve_name(args.model)
-    sessions = materialize(_analysed(digests.build_digests, spark, args))
     table = labels.open_classification(spark, args.database)
-    return label_sessions(sessions, model, table, args.output)
+    return _analysed(label_records, spark, args, model, table, args.output)
 
 
 @_command("export", "output")

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.paths import family_rank
 from sessionmill.plans.records.typed import IDENTITY, keyed_copies
+from sessionmill.sources.datasets import stream_files
+from sessionmill.sources.filesystem import escape_glob
 from sessionmill.sources.tables import KeyedTable, Layout
 
 # Load order is a property of the line itself, not of the moment at which it is written. The same
 # copy of a record therefore wins however loads are cut, reordered or repeated.
-_ARRIVAL = "struct<scan_id bigint, family int, path string, block_start bigint, line_no bigint>"
+ARRIVAL_TYPE = "struct<scan_id bigint, family int, path string, block_start bigint, line_no bigint>"
 
 RAW = Layout(
     columns=(
-        f"path string, data string, metadata string, arrival {_ARRIVAL}, "
+        f"path string, data string, metadata string, arrival {ARRIVAL_TYPE}, "
         "session_id string, ts_text string, uuid string, keyless_id string, day date"
     ),
     key=(*IDENTITY, "day"),
@@ -29,10 +31,16 @@ def open_raw_table(spark: SparkSession, database: str, table: str = "raw") -> Ke
     return KeyedTable(spark, database, table, RAW)
 
 
+def stream_raw_table(table: KeyedTable) -> DataFrame:
+    """The table's rows as a stream. A compaction delivers the current ones again, as copies."""
+    schema = table.history().select("path", "data", "metadata", "arrival").schema
+    return stream_files(table.spark, schema, f"{escape_glob(table.folder)}/run-*")
+
+
 def load_order() -> Column:
     """Where a line stands in load order: by scan, family, path and place in the file."""
     family = family_rank(F.col("family")).alias("family")
-    return F.struct("scan_id", family, "path", "block_start", "line_no").cast(_ARRIVAL)
+    return F.struct("scan_id", family, "path", "block_start", "line_no").cast(ARRIVAL_TYPE)
 
 
 def raw_rows(lines: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def raw_rows(lines: DataFrame) -> DataFrame:
 def import_rows(table: KeyedTable, raw: DataFrame) -> None:
     """Take over raw rows with a numeric `arrival` from another store. They precede every scan."""
     unset = F.lit(None)
-    arrival = F.struct(unset, unset, unset, unset, "arrival").cast(_ARRIVAL)
+    arrival = F.struct(unset, unset, unset, unset, "arrival").cast(ARRIVAL_TYPE)
     table.upsert(keyed_copies(raw.withColumn("arrival", arrival)))
 
 

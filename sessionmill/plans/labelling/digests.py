@@ -1,13 +1,23 @@
-"""Digests: one row per session, with its whole dialogue as text for a model to read."""
+"""Digests: each session with its whole dialogue as text, for a model to read."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.functions.json_fields import or_empty
 from sessionmill.operators.joins import join_summary
+from sessionmill.operators.ordered import RunningTotal, along_groups
 from sessionmill.operators.ranking import latest_per_key
-from sessionmill.plans.records.kinds import in_session, is_message, is_user, reading_order
+from sessionmill.plans.records.kinds import (
+    in_session,
+    is_message,
+    message_counts,
+    reading_order,
+    sums,
+)
 from sessionmill.plans.records.typed import reads, typed_records
 from sessionmill.sources.labelling_files import read_digests, write_digests
 from sessionmill.sources.scratch import materialize
@@ -16,6 +26,22 @@ from sessionmill.sources.scratch import materialize
 TRIVIAL_LENGTH = 50
 
 
+class DigestSize(NamedTuple):
+    """How much of a conversation, in bytes, one row may hold.
+
+    Attributes:
+        whole_up_to: longer conversations are cut, between messages, into parts.
+        part: the size that parts have, give or take one message.
+    """
+
+    whole_up_to: int
+    part: int
+
+
+# A Spark value ends at 2 GB. Only what would not safely fit one row, and one task, is cut.
+DEFAULT_SIZE = DigestSize(whole_up_to=2**29, part=2**20)
+
+
 def meaningful(digests: DataFrame, longer_than: int = TRIVIAL_LENGTH) -> DataFrame:
     """The digests whose conversation is long enough to be worth labelling."""
     return digests.where(F.length("conversation") > longer_than)
@@ -27,13 +53,12 @@ def latest_digests(digests: DataFrame) -> DataFrame:
 
 
 @reads("type", "project", "summary", "text")
-def build_digests(records: DataFrame) -> DataFrame:
+def build_digests(records: DataFrame, size: DigestSize = DEFAULT_SIZE) -> DataFrame:
     """Each session's `project`, `summary`, `user_msgs` and `conversation`.
 
     The conversation has a line `<type>: <text>` per message with text, and nothing is cut off.
-    Messages are sorted and joined hour by hour across the cluster; only the finished pieces meet
-    in the session's row. That row must fit one Spark value (2 GB). For anything larger, use the
-    transcripts, which keep one row per message.
+    A session has one row with a null `part`, unless it is too long for one: then it has a row for
+    each part, and their conversations in the order of `part` make up the whole.
     """
     is_title = (F.col("type") == "summary") & (F.col("summary") != "")
     line = F.when(F.col("text") != "", F.concat_ws(": ", "type", "text")).alias("line")
@@ -42,33 +67,38 @@ def build_digests(records: DataFrame) -> DataFrame:
             "session_id", "type", "path", "project", "summary", "ts", "uuid", "arrival", line
         )
     )
-    messages = relevant.where(is_message())
-    hours = messages.groupBy("session_id", F.date_trunc("hour", "ts").alias("hour")).agg(
-        F.min("project").alias("project"),
-        F.count_if(is_user()).alias("user_msgs"),
-        _joined(F.col("line"), *reading_order()).alias("piece"),
-    )
-    sessions = hours.groupBy("session_id").agg(
-        F.min("project").alias("project"),
-        F.sum("user_msgs").alias("user_msgs"),
-        _joined(F.col("piece"), F.col("hour").isNull(), F.col("hour")).alias("conversation"),
-    )
+    messages = relevant.where(is_message()).withColumn("bytes", F.octet_length("line"))
+    files = messages.groupBy("session_id", "path", "project").agg(*message_counts(), *sums("bytes"))
     # A summary names no session. It belongs to the sessions that have messages in its file.
     greatest = F.max("summary").alias("summary")
     titles = relevant.where(is_title).groupBy("path").agg(greatest)
-    files = messages.select("session_id", "path").distinct()
-    summaries = join_summary(files, titles, ["path"]).groupBy("session_id").agg(greatest)
-    digests = sessions.join(summaries, "session_id", "left")
-    return digests.select("session_id", "project", "summary", "user_msgs", "conversation")
+    sessions = materialize(
+        join_summary(files, titles, ["path"], "left")
+        .groupBy("session_id")
+        .agg(F.min("project").alias("project"), greatest, *sums("user_msgs", "bytes"))
+    )
+
+    too_long = sessions.where(F.col("bytes") > size.whole_up_to).select("session_id")
+    lines = _in_parts(messages.where(F.col("line").isNotNull()), too_long, size.part)
+    in_order = F.sort_array(F.collect_list(F.struct(*reading_order(), "line")))["line"]
+    texts = lines.groupBy("session_id", "part").agg(F.array_join(in_order, "\n").alias("text"))
+    conversation = or_empty(F.col("text")).alias("conversation")
+    digests = sessions.join(texts, "session_id", "left")
+    return digests.select("session_id", "project", "summary", "user_msgs", conversation, "part")
 
 
-def export_digests(raw: DataFrame, folder: str) -> DataFrame:
+def export_digests(raw: DataFrame, folder: str, size: DigestSize = DEFAULT_SIZE) -> DataFrame:
     """Publish the digests as JSON for prompt preparation, and return them as written."""
-    write_digests(build_digests(typed_records(raw, build_digests.fields)), folder)
+    write_digests(build_digests(typed_records(raw, build_digests.fields), size), folder)
     return read_digests(raw.sparkSession, folder).drop("digest_no")
 
 
-def _joined(text: Column, *order: Column) -> Column:
-    """Aggregate: the non-empty texts in the given order, separated by line feeds."""
-    parts = F.collect_list(F.when(text != "", F.struct(*order, text.alias("text"))))
-    return F.array_join(F.sort_array(parts)["text"], "\n")
+def _in_parts(lines: DataFrame, too_long: DataFrame, part_bytes: int) -> DataFrame:
+    """Number the lines of the sessions in `too_long` by the stretch of bytes that they start in."""
+    whole = lines.withColumn("part", F.lit(None).cast("bigint"))
+    if too_long.isEmpty():
+        return whole
+    long = lines.join(too_long, "session_id", "left_semi")
+    placed = along_groups(long, ["session_id"], reading_order(), end=RunningTotal(F.col("bytes")))
+    parts = placed.withColumn("part", F.floor((F.col("end") - F.col("bytes")) / part_bytes))
+    return whole.join(too_long, "session_id", "left_anti").unionByName(parts.drop("end"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.labelling import digests, labels, prompts, rates, replies
 from sessionmill.plans.labelling.model import Model, ask_model, cue_model, dry_run_model
-from sessionmill.plans.labelling.run import label_sessions
+from sessionmill.plans.labelling.run import label_records, label_sessions
 from sessionmill.plans.records.queries import load_raw, over_records
 from sessionmill.sources.datasets import read_dataset, read_datasets
 from sessionmill.sources.labelling_files import read_label_log, read_prompt_files
@@ -137,11 +137,9 @@ def label_sessions_end_to_end(
     spark: SparkSession, data_dir: str, model: Model = dry_run_model
 ) -> DataFrame:
     """Go from stored records to stored labels, and return the flags of the sessions labelled."""
-    sessions = materialize(over_records(digests.build_digests, spark, data_dir))
     table = stored_classification(spark, data_dir)
-    labelled = label_sessions(sessions, model, table, scratch_folder(spark))
-    shown = ["session_id", "batch_id", "user_msgs", *labels.FLAGS]
-    return labelled.join(sessions, "session_id").select(*shown)
+    labelled = over_records(label_records, spark, data_dir, model, table, scratch_folder(spark))
+    return labelled.select("session_id", "batch_id", "user_msgs", *labels.FLAGS)
 
 
 def classify_sessions_with_model(

@@ -7,15 +7,20 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionmill.plans.labelling.labels import LABEL_FIELDS, store_labels
+from sessionmill.plans.labelling.digests import DEFAULT_SIZE, DigestSize, build_digests
+from sessionmill.plans.labelling.labels import FLAG_REASONS, LABEL_FIELDS, store_labels
 from sessionmill.plans.labelling.model import Model, ask_model
 from sessionmill.plans.labelling.prompts import INSTRUCTIONS, render_batches, write_prompts
 from sessionmill.plans.labelling.replies import last_word, reply_labels
+from sessionmill.plans.records.typed import reads
 from sessionmill.sources.outputs import current_run, publish, read_published
+from sessionmill.sources.scratch import materialize
 from sessionmill.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
+LABEL_LOG = "label_log"
+
 
 def label_sessions(
     digests: DataFrame,
@@ -36,7 +41,7 @@ def label_sessions(
     leaves out stay pending for the next run.
     """
     spark = table.spark
-    replies_folder, log_folder = f"{folder}/replies", f"{folder}/label_log"
+    replies_folder, log_folder = f"{folder}/replies", f"{folder}/{LABEL_LOG}"
     if current_run(spark, replies_folder):
         last_wave = _accepted(read_published(spark, replies_folder))
         store_labels(last_wave.join(table.current(), "session_id", "left_anti"), table, log_folder)
@@ -54,6 +59,52 @@ def label_sessions(
     return asked.join(table.current(), "session_id").select("session_id", "batch_id", *LABEL_FIELDS)
 
 
+@reads(*build_digests.fields)
+def label_records(
+    records: DataFrame,
+    model: Model,
+    table: KeyedTable,
+    folder: str,
+    size: DigestSize = DEFAULT_SIZE,
+    **options: object,
+) -> DataFrame:
+    """Digest the records' sessions and label them as `label_sessions` does, with its options.
+
+    The parts of a long session are judged, and resumed, one by one as `<session_id> part <n>`.
+    The session gets its own label once all have theirs. The result also has `user_msgs`.
+    """
+    unlabelled = build_digests(records, size).join(table.current(), "session_id", "left_anti")
+    entry = F.concat_ws(" part ", "session_id", F.col("part").cast("string"))
+    digests = materialize(unlabelled.withColumn("entry", entry))
+    entries = digests.withColumn("session_id", F.col("entry"))
+    judged = label_sessions(entries, model, table, folder, **options)
+
+    parts = digests.where(F.col("part").isNotNull())
+    if not parts.isEmpty():
+        store_labels(_merged(parts, table.current()), table, f"{folder}/{LABEL_LOG}")
+    sessions = (
+        digests.join(judged.select(F.col("session_id").alias("entry"), "batch_id"), "entry")
+        .groupBy("session_id")
+        .agg(F.min("batch_id").alias("batch_id"), F.max("user_msgs").alias("user_msgs"))
+    )
+    return sessions.join(table.current().drop("revision"), "session_id")
+
+
+def _merged(parts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The sessions whose parts all have a label. A flag is true if any is, false if all are."""
+    fields = []
+    for flag, reason in FLAG_REASONS.items():
+        all_known = F.count(flag) == F.count("*")
+        fields.append(F.when(F.bool_or(flag), True).when(all_known, False).alias(flag))
+        fields.append(F.max(F.when(F.col(flag), F.col(reason)).otherwise("")).alias(reason))
+    return (
+        parts.join(labels.withColumnRenamed("session_id", "entry"), "entry", "left")
+        .groupBy("session_id")
+        .agg(*fields, F.bool_and(F.col("revision").isNotNull()).alias("complete"))
+        .where("complete")
+    )
+
+
 def _accepted(replies: DataFrame) -> DataFrame:
     # A conversation can quote a marker line, so ids are checked against the batch's own list.
     labels = reply_labels(replies.withColumn("reply_id", F.col("batch_id")))

@@ -28,6 +28,7 @@ SCHEMAS = {
 
 # The datasets whose JSON is costly to parse, with columns that spread their rows evenly.
 _SPREAD_BY = {"raw_records": ("insert_no",), "log_lines": ("scan_id", "path", "line_no")}
+_STREAM_BYTES_PER_CORE = 2**28
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,14 +43,17 @@ def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataF
     return [read_dataset(spark, data_dir, name) for name in names]
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 2**38
-) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset as a stream of its files, those added later included."""
     # The braces make the path a glob, the only way in which a stream accepts a single file.
-    pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    return stream_files(spark, SCHEMAS[name], f"{escape_glob(data_dir)}/{{{name}.parquet}}")
+
+
+def stream_files(spark: SparkSession, schema: StructType | str, glob: str) -> DataFrame:
+    """Stream the Parquet files under a glob. A backlog is taken in batches that fit the cluster."""
+    limit = _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = configure(spark).readStream.schema(schema).option("maxBytesPerTrigger", limit)
+    return reader.parquet(glob, recursiveFileLookup=True)
 
 
 def spread(scan: DataFrame, *columns: str) -> DataFrame:

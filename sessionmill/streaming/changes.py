@@ -14,11 +14,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import ExitStack
-from typing import ClassVar
+from dataclasses import replace
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionmill.plans.ingest.raw_table import ARRIVAL_TYPE, stream_raw_table
 from sessionmill.plans.records.typed import IDENTITY, typed_records
 from sessionmill.sources.datasets import empty_rows, spread
 from sessionmill.sources.scratch import materialized
@@ -27,6 +29,8 @@ from sessionmill.streaming.runner import Schedule, feed
 
 # Up to this many 8-byte key hashes are broadcast to filter a table; more are joined by shuffle.
 MAX_BROADCAST_KEYS = 20_000_000
+# In a layout, the order of arrival. Its type is that of the stream that the report follows.
+ARRIVAL = "arrival <type>"
 
 
 class Revision(ExitStack):
@@ -96,31 +100,37 @@ class LiveReport(ABC):
     """A report that is kept in the table `database.<name>` while raw rows arrive.
 
     A subclass names the typed `fields` that it needs besides a record's key and time, as DDL, and
-    says how signed changes update its table.
+    says how signed changes update its table. It may keep finer state in a `detail` table.
     """
 
     name: ClassVar[str]
     fields: ClassVar[tuple[str, ...]]
     layout: ClassVar[Layout]
+    detail_layout: ClassVar[Layout | None] = None
     # Every batch adds small files and replaced rows. At ten minutes a batch, this is once a week.
     batches_per_compaction = 1008
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
-        self.table = KeyedTable(spark, database, self.name, self.layout)
-        self._tables = [self.table]
-        columns = [f"{name} string" for name in IDENTITY] + ["arrival bigint", "ts timestamp"]
-        seen = ", ".join([*columns, *self.fields, "revision bigint", "day date"])
-        layout = Layout(seen, key=(*IDENTITY, "day"), partition="day")
-        self.records = self.helper_table("records", layout)
-
-    def helper_table(self, suffix: str, layout: Layout) -> KeyedTable:
-        """A table beside the report's own, for state that the report is derived from."""
-        table = KeyedTable(self.table.spark, self.table.database, f"{self.name}_{suffix}", layout)
-        self._tables.append(table)
-        return table
+    def __init__(self, spark: SparkSession, database: str, arrival_type: str = "bigint") -> None:
+        def opened(name: str, layout: Layout) -> KeyedTable:
+            columns = layout.columns.replace(ARRIVAL, f"arrival {arrival_type}")
+            return KeyedTable(spark, database, name, replace(layout, columns=columns))
+
+        key = [f"{name} string" for name in IDENTITY]
+        seen = [*key, ARRIVAL, "ts timestamp", *self.fields, "revision bigint", "day date"]
+        records = Layout(", ".join(seen), key=(*IDENTITY, "day"), partition="day")
+        self.table = opened(self.name, self.layout)
+        self.records = opened(f"{self.name}_records", records)
+        self.detail = self.detail_layout and opened(f"{self.name}_detail", self.detail_layout)
+
+    @classmethod
+    def follow_table(cls, raw: KeyedTable, schedule: Schedule | None = None) -> Self:
+        """Keep the report current beside a raw table, from what is loaded into that."""
+        report = cls(raw.spark, raw.database, ARRIVAL_TYPE)
+        report.follow(stream_raw_table(raw), schedule)
+        return report
 
     def follow(self, raw: DataFrame, schedule: Schedule | None = None) -> None:
-        """Keep the report current from a stream of raw rows with a numeric `arrival`."""
+        """Keep the report current from a stream of raw rows."""
         feed(self.table, raw, self.absorb, schedule)
 
     def absorb(self, raw: DataFrame, number: int) -> None:
@@ -129,7 +139,7 @@ class LiveReport(ABC):
         records = typed_records(spread(raw, "arrival"), fields)
         with Revision(number) as revision:
             if number and number % self.batches_per_compaction == 0:
-                for table in self._tables:
+                for table in filter(None, [self.table, self.records, self.detail]):
                     table.compact(revision.earlier(table))
             arrived = revision.keep(records.select(*IDENTITY, "arrival", "ts", "day", *fields))
             stored = revision.stored(self.records, arrived.select(*self.records.layout.key))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmill.functions.times import millis_between, slot_of
@@ -20,7 +20,7 @@ from sessionmill.plans.records.kinds import (
 )
 from sessionmill.plans.reports.incremental import DAILY_ACTIVITY
 from sessionmill.sources.tables import Layout
-from sessionmill.streaming.changes import LiveReport, Revision, signed_sum
+from sessionmill.streaming.changes import ARRIVAL, LiveReport, Revision, signed_sum
 
 _ACTIVITY = ("user_msgs", "assistant_msgs", "output_tokens")
 _ACTIVITY_COLUMNS = ", ".join(f"{name} bigint" for name in _ACTIVITY)
@@ -42,15 +42,13 @@ class DailyActivity(LiveReport):
     name = "live_daily_activity"
     fields = ("type string", "output_tokens bigint")
     layout = DAILY_ACTIVITY
-
-    def __init__(self, spark: SparkSession, database: str) -> None:
-        super().__init__(spark, database)
-        columns = f"session_id string, day date, {_ACTIVITY_COLUMNS}, revision bigint"
-        self.sessions = self.helper_table("sessions", Layout(columns, ("session_id", "day")))
+    detail_layout = Layout(
+        f"session_id string, day date, {_ACTIVITY_COLUMNS}, revision bigint", ("session_id", "day")
+    )
 
     def update(self, changes: DataFrame, revision: Revision) -> None:
         deltas = changes.where(is_message()).groupBy("session_id", "day").agg(*_activity_changes())
-        sessions = revision.keep(revision.added_to(self.sessions, deltas))
+        sessions = revision.keep(revision.added_to(self.detail, deltas))
         active = F.col("user_msgs") + F.col("assistant_msgs") > 0
         was_active = F.col("before.user_msgs") + F.col("before.assistant_msgs") > 0
         days = sessions.groupBy("day").agg(
@@ -58,7 +56,7 @@ class DailyActivity(LiveReport):
             *[F.sum(F.col(name) - F.col("before")[name]).alias(name) for name in _ACTIVITY],
         )
         revision.write(self.table, revision.added_to(self.table, days))
-        revision.write(self.sessions, sessions)
+        revision.write(self.detail, sessions)
 
 
 class HourlyTokens(LiveReport):
@@ -97,7 +95,7 @@ class SessionTotals(LiveReport):
     fields = ("type string", "output_tokens bigint", "git_branch string")
     layout = Layout(
         f"session_id string, started timestamp, ended timestamp, {_ACTIVITY_COLUMNS}, "
-        "branch struct<ts: timestamp, arrival: bigint, git_branch: string>, revision bigint",
+        f"branch struct<ts timestamp, {ARRIVAL}, git_branch string>, revision bigint",
         key=("session_id",),
         present="user_msgs + assistant_msgs > 0",
     )
@@ -207,18 +205,14 @@ class UnansweredCalls(LiveReport):
         key=("call_id", "session_id", "uuid", "ts", "tool_name"),
         present="copies > 0",
     )
+    detail_layout = Layout(
+        f"{_CALL}, is_call boolean, copies bigint, revision bigint, day date",
+        key=(*layout.key, "is_call", "day"),
+        partition="day",
+        present="copies > 0",
+    )
     patience_ms = 10 * 60_000
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
-        super().__init__(spark, database)
-        events = Layout(
-            f"{self._CALL}, is_call boolean, copies bigint, revision bigint, day date",
-            key=(*self.layout.key, "is_call", "day"),
-            partition="day",
-            present="copies > 0",
-        )
-        self.events = self.helper_table("events", events)
-
     def update(self, changes: DataFrame, revision: Revision) -> None:
         earliest_call = F.timestamp_millis(F.unix_millis("ts") - self.patience_ms)
         other_day = F.when(F.col("is_call"), F.col("day")).otherwise(F.to_date(earliest_call))
@@ -227,17 +221,17 @@ class UnansweredCalls(LiveReport):
             .select("*", F.inline("tool_events"))
             .where(F.col("call_id") != "")
             .withColumn("day", F.explode(F.array_distinct(F.array("day", other_day))))
-            .select(*self.events.layout.key, F.col("sign").alias("copies"))
+            .select(*self.detail.layout.key, F.col("sign").alias("copies"))
         )
         scope = ("call_id", "session_id", "day")
-        events = revision.keep(revision.added_to(self.events, deltas, scope))
+        events = revision.keep(revision.added_to(self.detail, deltas, scope))
         waiting = self._unanswered(events.where(F.col("copies") > 0))
         # A call that was reported and is not waiting any more is deleted by its row of no copies.
         reported = revision.stored(self.table, events.where("is_call").select(*self.layout.key))
         checked = reported.join(events.where("is_call"), list(self.layout.key), "left_semi")
         both = waiting.unionByName(checked.withColumn("copies", F.lit(0)))
         revision.write(self.table, both.groupBy(*self.layout.key).agg(*sums("copies")))
-        revision.write(self.events, events.where(F.col("copies") != F.col("before.copies")))
+        revision.write(self.detail, events.where(F.col("copies") != F.col("before.copies")))
 
     def rows(self) -> DataFrame:
         repeats = F.explode(F.sequence(F.lit(1), "copies"))
@@ -266,3 +260,6 @@ class UnansweredCalls(LiveReport):
         key = ["call_id", "session_id", "slot"]
         calls = join_summary(slotted.where("is_call"), results, key, "left")
         return calls.where(~answered.eqNullSafe(True)).select(*self.layout.key, "copies")
+
+
+LIVE_REPORTS = (DailyActivity, HourlyTokens, SessionTotals, WorkPeriods, UnansweredCalls)

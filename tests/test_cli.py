@@ -25,7 +25,10 @@ def test_from_logs_to_reports_labels_and_a_safe_export(spark, tmp_path, database
 
     run("ingest", tmp_path / "logs", "--metadata", '{"user": "ann"}')
     run("watch", tmp_path / "logs", "--once")
-    run("compact")
+    for _ in range(2):
+        run("live", "live_session_totals", "--once")
+        assert values_of(spark.table(f"{database}.live_session_totals"), "user_msgs") == [1, 1]
+        run("compact")
     assert "|shop|2|0|2|0|" in run("report", "project_activity")
 
     run("digests", tmp_path / "digests")

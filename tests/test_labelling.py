@@ -12,7 +12,7 @@ from sessionmill.plans.labelling.model import cue_model, dry_run_model
 from sessionmill.sources import labelling_files
 from sessionmill.sources.datasets import read_datasets
 from sessionmill.sources.outputs import current_run
-from tests.support import frame, raw_of, record, rows_of, values_of, write_lines
+from tests.support import frame, raw_of, record, records_of, rows_of, values_of, write_lines
 
 TALK = "user: " + "please look at the failing build " * 2
 
@@ -138,6 +138,30 @@ def test_replies_that_were_kept_before_a_stop_are_not_paid_for_again(
     assert table.current().count() == 3
 
 
+def test_a_session_too_long_for_one_row_is_kept_whole_in_parts(spark, tmp_path, database):
+    def model_that_fails_once(prompt: str) -> str | None:
+        return None if "short" in prompt else cue_model(prompt)
+
+    texts = [f"{TALK}{number}" for number in range(60)]
+    texts[31] += " with my api key"
+    entries = [record("user", f"u{n:02d}", message={"content": t}) for n, t in enumerate(texts)]
+    short = record("user", "u", sessionId="short", message={"content": TALK})
+    records, size = records_of(spark, *entries, short), digests.DigestSize(1000, 200)
+
+    parts = digests.build_digests(records, size).where("session_id = 's1'")
+    pieces = values_of(parts, "conversation", "part")
+    assert "\n".join(pieces) == "\n".join(f"user: {text}" for text in texts)
+    assert len(pieces) > 20 and max(map(len, pieces)) < 300
+
+    table = labels.open_classification(spark, database)
+    assert run.label_records(records, model_that_fails_once, table, str(tmp_path), size).isEmpty()
+    labelled = run.label_records(records, cue_model, table, str(tmp_path), size)
+    assert sorted(rows_of(labelled.select("session_id", "sensitive_info", "remarkable"))) == [
+        ("s1", True, False),
+        ("short", False, False),
+    ]
+
+
 def test_the_cue_model_judges_each_session_by_its_own_text():
     prompt = f"{prompts.INSTRUCTIONS}=== SESSION a ===\nMy mistake.\n=== SESSION b ===\nDone.\n"
     answers = [json.loads(line) for line in cue_model(prompt).split("\n")]
