@@ -11,11 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 JSON_WHITE_SPACE = " \t\r\n"
+LONGEST_STRING = 2**31 - 1
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    "maxStringLen": str(LONGEST_STRING),
     "columnNameOfCorruptRecord": "_unfit",
 }
 

@@ -13,7 +13,7 @@ from sessionmill.operators.ranking import first_per_key
 from sessionmill.plans.ingest.scans import (
     accepted,
     is_accepted,
-    loadable_rows,
+    loadable_keys,
     log_files,
     log_lines,
     with_family,
@@ -97,7 +97,7 @@ def ingest_lag(
 ) -> DataFrame:
     """Per machine, how long the records that `raw` lacks waited for the pass that took them."""
     lag = F.unix_micros("started_at") - F.unix_micros("ts")
-    loaded = loadable_rows(scans, lines).where(has_time())
+    loaded = loadable_keys(scans, lines).where(has_time())
     scanned = loaded.select(*DECLARED_KEY, "arrival", "log_root", lag.alias("lag_us"))
     stored = keyed_copies(raw).select(*DECLARED_KEY)
     sightings = scanned.unionByName(stored, allowMissingColumns=True)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sessionmill.plans.ingest import quality, scans
 from sessionmill.plans.ingest.raw_table import import_rows, merge_outcome, open_raw_table
 from sessionmill.plans.records.queries import load_raw
-from sessionmill.plans.records.typed import typed_copies
 from sessionmill.sources.datasets import read_dataset, read_datasets
 from sessionmill.sources.scratch import scratch_database, scratch_folder
 from sessionmill.sources.tables import KeyedTable
@@ -35,9 +34,9 @@ def ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every scan into a new raw table and list the rows that were appended."""
     table = empty_raw_table(spark)
     scans.load_scans(table, *read_datasets(spark, data_dir, "log_scans", "log_lines"))
-    fields = ["type", "user_name", "team"]
-    appended = typed_copies(table.history(), fields)
-    return appended.select("arrival.scan_id", "path", "session_id", "ts_text", "uuid", *fields)
+    return table.history().select(
+        "arrival.scan_id", "path", "session_id", "ts_text", "uuid", "type", "user_name", "team"
+    )
 
 
 def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +50,8 @@ def merge_scans_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the scans into the stored records, and say what that did to each record."""
     table = stored_raw_table(spark, data_dir)
     scans.load_scans(table, *read_datasets(spark, data_dir, "log_scans", "log_lines"))
-    fields = ["type", "team", "output_tokens"]
-    copies = typed_copies(table.history(), fields)
-    return merge_outcome(copies, "session_id", "ts_text", "uuid", "path", *fields)
+    shown = ["session_id", "ts_text", "uuid", "path", "type", "team", "output_tokens"]
+    return merge_outcome(table.history(), *shown)
 
 
 def manual_upload(spark: SparkSession, data_dir: str) -> DataFrame:

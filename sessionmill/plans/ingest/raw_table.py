@@ -1,12 +1,18 @@
-"""The raw table: every loaded record, whole, with its file and its loader's tags."""
+"""The raw table: every loaded record, whole, with its file and its loader's tags.
+
+A line has to be parsed to be validated, so its light fields are stored as columns beside it. Jobs
+that need no message content then never read or parse the JSON again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.functions.paths import family_rank
-from sessionmill.plans.records.typed import IDENTITY, keyed_copies
+from sessionmill.plans.records.typed import IDENTITY, LIGHT_FIELDS, typed_copies
 from sessionmill.sources.datasets import stream_files
 from sessionmill.sources.filesystem import escape_glob
 from sessionmill.sources.tables import KeyedTable, Layout
@@ -14,11 +20,13 @@ from sessionmill.sources.tables import KeyedTable, Layout
 # Load order is a property of the line itself, not of the moment at which it is written. The same
 # copy of a record therefore wins however loads are cut, reordered or repeated.
 ARRIVAL_TYPE = "struct<scan_id bigint, family int, path string, block_start bigint, line_no bigint>"
+_LIGHT_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in LIGHT_FIELDS.items())
 
 RAW = Layout(
     columns=(
         f"path string, data string, metadata string, arrival {ARRIVAL_TYPE}, "
-        "session_id string, ts_text string, uuid string, keyless_id string, day date"
+        "session_id string, ts_text string, uuid string, keyless_id string, ts timestamp, "
+        f"{_LIGHT_COLUMNS}, day date"
     ),
     key=(*IDENTITY, "day"),
     order="arrival",
@@ -33,8 +41,9 @@ def open_raw_table(spark: SparkSession, database: str, table: str = "raw") -> Ke
 
 def stream_raw_table(table: KeyedTable) -> DataFrame:
     """The table's rows as a stream. A compaction delivers the current ones again, as copies."""
-    schema = table.history().select("path", "data", "metadata", "arrival").schema
-    return stream_files(table.spark, schema, f"{escape_glob(table.folder)}/run-*")
+    schema = table.history().drop("day").schema
+    rows = stream_files(table.spark, schema, f"{escape_glob(table.folder)}/run-*")
+    return rows.withColumn("day", F.to_date("ts"))
 
 
 def load_order() -> Column:
@@ -43,19 +52,20 @@ def load_order() -> Column:
     return F.struct("scan_id", family, "path", "block_start", "line_no").cast(ARRIVAL_TYPE)
 
 
-def raw_rows(lines: DataFrame) -> DataFrame:
+def raw_rows(lines: DataFrame, fields: Iterable[str] = LIGHT_FIELDS) -> DataFrame:
     """The lines that are exactly one JSON object, as rows for the raw table.
 
     Lines have `scan_id`, `metadata`, `family`, `path`, `block_start`, `line_no` and `line`.
     """
-    return keyed_copies(lines.withColumnRenamed("line", "data").withColumn("arrival", load_order()))
+    raw = lines.withColumnRenamed("line", "data").withColumn("arrival", load_order())
+    return typed_copies(raw, fields)
 
 
 def import_rows(table: KeyedTable, raw: DataFrame) -> None:
     """Take over raw rows with a numeric `arrival` from another store. They precede every scan."""
     unset = F.lit(None)
     arrival = F.struct(unset, unset, unset, unset, "arrival").cast(ARRIVAL_TYPE)
-    table.upsert(keyed_copies(raw.withColumn("arrival", arrival)))
+    table.upsert(typed_copies(raw.withColumn("arrival", arrival), LIGHT_FIELDS))
 
 
 def merge_outcome(copies: DataFrame, *columns: str) -> DataFrame:

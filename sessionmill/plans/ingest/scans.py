@@ -46,14 +46,14 @@ def log_lines(lines: DataFrame, scans: DataFrame) -> DataFrame:
     return log_files(lines, scans).withColumn("block_start", F.lit(0))
 
 
-def loadable_rows(scans: DataFrame, lines: DataFrame) -> DataFrame:
-    """The valid log lines of the accepted scans, as rows for the raw table."""
-    return raw_rows(log_lines(lines, accepted(scans)))
+def loadable_keys(scans: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that `load_scans` stores, parsed just for their identity and time."""
+    return raw_rows(log_lines(lines, accepted(scans)), fields=())
 
 
 def load_scans(table: KeyedTable, scans: DataFrame, lines: DataFrame) -> None:
     """Store the valid log lines of the accepted scans. Loading a scan again changes no record."""
-    _store(table, loadable_rows(scans, lines))
+    _store(table, raw_rows(log_lines(lines, accepted(scans))))
 
 
 def upload_current_files(table: KeyedTable, scans: DataFrame, lines: DataFrame) -> None:

@@ -39,7 +39,7 @@ class DigestSize(NamedTuple):
 
 
 # A Spark value ends at 2 GB. Only what would not safely fit one row, and one task, is cut.
-DEFAULT_SIZE = DigestSize(whole_up_to=2**29, part=2**20)
+DEFAULT_SIZE = DigestSize(whole_up_to=2**29, part=2**16)
 
 
 def meaningful(digests: DataFrame, longer_than: int = TRIVIAL_LENGTH) -> DataFrame:

@@ -68,6 +68,13 @@ CONTENT = "message.content"
 TAG_MEMBERS = {"user_name": "user", "team": "team"}
 TOOL_ARGUMENTS = ("command", "description", "file_path", "pattern", "subagent_type", "prompt")
 
+# The fields that are small and that do not come from a message's content, with their SQL types.
+LIGHT_FIELDS = (
+    dict.fromkeys([*TEXT_MEMBERS, *TAG_MEMBERS, "project"], "string")
+    | dict.fromkeys(NUMBER_MEMBERS, "bigint")
+    | {"by_subagent": "boolean"}
+)
+
 
 class _Field(NamedTuple):
     value: Column
@@ -88,11 +95,16 @@ def typed_copies(raw: DataFrame, fields: Iterable[str] | None = None) -> DataFra
     """The raw rows that hold one JSON object, with the given typed fields, by default all.
 
     The identity, `ts` and `day` are always added. All copies of a record share them, since the
-    time's text is part of the key.
+    time's text is part of the key. Rows that were typed before, such as those of the raw table,
+    are parsed only if they lack one of the fields.
     """
     configure(raw.sparkSession)
     known = _fields()
-    wanted = known if fields is None else {name: known[name] for name in fields}
+    present = set(raw.columns) if _key_columns().keys() <= set(raw.columns) else set()
+    names = known if fields is None else fields
+    wanted = {name: known[name] for name in names if name not in present}
+    if present and not wanted:
+        return raw
     members = chain(KEY_MEMBERS.values(), *[field.members for field in wanted.values()])
     rows = raw.withColumn("record", _record(_schema_of(members)))
     if wanted.keys() & TAG_MEMBERS:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionmill.plans.ingest.scans import load_scans, loadable_rows
+from sessionmill.plans.ingest.scans import load_scans, loadable_keys
 from sessionmill.plans.records.typed import typed_records
 from sessionmill.plans.reports.standard import activity, daily_activity
 from sessionmill.sources.scratch import materialize
@@ -38,7 +38,7 @@ def refresh_daily_report(
     that is left without messages drops out. If the refresh stops, run it again with the same scans.
     """
     load_scans(raw, scans, lines)
-    touched = materialize(loadable_rows(scans, lines).select("day").distinct())
+    touched = materialize(loadable_keys(scans, lines).select("day").distinct())
     # One value per partition of the table, which is what lets the scan prune the others.
     days = [row.day for row in touched.collect()]
     fresh = _days_of(raw.history().where(raw.in_partitions(days)))

@@ -27,7 +27,12 @@ SCHEMAS = {
 }
 
 # The datasets whose JSON is costly to parse, with columns that spread their rows evenly.
-_SPREAD_BY = {"raw_records": ("insert_no",), "log_lines": ("scan_id", "path", "line_no")}
+_SPREAD_BY = {
+    "raw_records": ("insert_no",),
+    "log_lines": ("scan_id", "path", "line_no"),
+    "label_log": ("line_no",),
+    "model_replies": ("reply_id",),
+}
 _STREAM_BYTES_PER_CORE = 2**28
 
 

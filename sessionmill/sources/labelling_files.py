@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionmill.functions.json_fields import LONGEST_STRING
 from sessionmill.sources.datasets import SCHEMAS, empty_rows
 from sessionmill.sources.filesystem import escape_glob, has_match
 from sessionmill.sources.log_files import read_matching
@@ -27,10 +28,12 @@ def write_digests(digests: DataFrame, folder: str) -> None:
 def read_digests(spark: SparkSession, path: str) -> DataFrame:
     """Digests from `write_digests`, or from files that each hold a JSON array of them.
 
-    `digest_no` sorts them in file order.
+    `digest_no` sorts them in file order. An export that cannot be read fails the job, so that no
+    session goes missing unnoticed.
     """
     run = current_run(spark, path)
-    digests = spark.read.schema(DIGEST_COLUMNS).json(escape_glob(run or path), multiLine=not run)
+    reader = spark.read.schema(DIGEST_COLUMNS).options(mode="FAILFAST", maxStringLen=LONGEST_STRING)
+    digests = reader.json(escape_glob(run or path), multiLine=not run)
     place = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",

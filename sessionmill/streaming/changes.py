@@ -20,15 +20,17 @@ from typing import ClassVar, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionmill.operators.joins import join_summary
+from sessionmill.operators.ranking import latest_per_key
 from sessionmill.plans.ingest.raw_table import ARRIVAL_TYPE, stream_raw_table
-from sessionmill.plans.records.typed import IDENTITY, typed_records
+from sessionmill.plans.records.typed import IDENTITY, typed_copies
 from sessionmill.sources.datasets import empty_rows, spread
 from sessionmill.sources.scratch import materialized
 from sessionmill.sources.tables import KeyedTable, Layout
 from sessionmill.streaming.runner import Schedule, feed
 
 # Up to this many 8-byte key hashes are broadcast to filter a table; more are joined by shuffle.
-MAX_BROADCAST_KEYS = 20_000_000
+MAX_BROADCAST_KEYS = 5_000_000
 # In a layout, the order of arrival. Its type is that of the stream that the report follows.
 ARRIVAL = "arrival <type>"
 
@@ -63,10 +65,13 @@ class Revision(ExitStack):
         else:
             size = keys.count()
         key_hash = F.xxhash64(*keys.columns)
-        wanted = keys.select(key_hash.alias("_wanted")).distinct()
-        wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_KEYS else wanted
-        matching = earlier.join(wanted, key_hash == F.col("_wanted"), "left_semi")
-        return table.resolved(matching).drop("revision")
+        hashed = earlier.withColumn("_hash", key_hash)
+        wanted = keys.select(key_hash.alias("_hash")).distinct()
+        if size <= MAX_BROADCAST_KEYS:
+            matching = hashed.join(F.broadcast(wanted), "_hash", "left_semi")
+        else:
+            matching = join_summary(hashed, wanted, ["_hash"], "left_semi")
+        return table.resolved(matching).drop("revision", "_hash")
 
     def write(self, table: KeyedTable, rows: DataFrame) -> None:
         """Upsert rows under this batch's number."""
@@ -126,7 +131,7 @@ class LiveReport(ABC):
     def follow_table(cls, raw: KeyedTable, schedule: Schedule | None = None) -> Self:
         """Keep the report current beside a raw table, from what is loaded into that."""
         report = cls(raw.spark, raw.database, ARRIVAL_TYPE)
-        report.follow(stream_raw_table(raw), schedule)
+        report.follow(report._narrowed(stream_raw_table(raw)), schedule)
         return report
 
     def follow(self, raw: DataFrame, schedule: Schedule | None = None) -> None:
@@ -135,13 +140,12 @@ class LiveReport(ABC):
 
     def absorb(self, raw: DataFrame, number: int) -> None:
         """Apply micro-batch `number`. Numbers start at 0 and only the latest may be repeated."""
-        fields = [field.split()[0] for field in self.fields]
-        records = typed_records(spread(raw, "arrival"), fields)
+        copies = self._narrowed(spread(raw, "arrival"))
         with Revision(number) as revision:
             if number and number % self.batches_per_compaction == 0:
                 for table in filter(None, [self.table, self.records, self.detail]):
                     table.compact(revision.earlier(table))
-            arrived = revision.keep(records.select(*IDENTITY, "arrival", "ts", "day", *fields))
+            arrived = revision.keep(latest_per_key(copies, IDENTITY, "arrival"))
             stored = revision.stored(self.records, arrived.select(*self.records.layout.key))
             changes = _changes(arrived, stored)
             changes = revision.keep(changes) if number else changes
@@ -156,6 +160,10 @@ class LiveReport(ABC):
         """The report as it stands."""
         return self.table.current().drop("revision")
 
+    def _narrowed(self, raw: DataFrame) -> DataFrame:
+        fields = [field.split()[0] for field in self.fields]
+        return typed_copies(raw, fields).select(*IDENTITY, "arrival", "ts", "day", *fields)
+
 
 def _changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     def signed(rows: DataFrame, name: str, sign: int) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.ingest.queries import empty_raw_table
-from sessionmill.plans.records.typed import typed_records
 from sessionmill.sources.datasets import read_dataset, stream_dataset
 from sessionmill.sources.scratch import scratch_database
 from sessionmill.streaming import ingest, labelling, reports
@@ -27,9 +26,8 @@ def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     table = empty_raw_table(spark)
     lines = stream_dataset(spark, data_dir, "log_lines")
     ingest.follow_scans(table, lines, lambda: read_dataset(spark, data_dir, "log_scans"), _ONCE)
-    fields = ["type", "user_name", "team", "output_tokens"]
-    records = typed_records(table.history(), fields)
-    return records.select("session_id", "ts_text", "uuid", "path", "arrival.scan_id", *fields)
+    origin = ["session_id", "ts_text", "uuid", "path", "arrival.scan_id"]
+    return table.current().select(*origin, "type", "user_name", "team", "output_tokens")
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

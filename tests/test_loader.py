@@ -65,6 +65,16 @@ def test_a_root_without_logs_or_with_only_bad_ones_loads_nothing(spark, root, da
     assert (report.lines_loaded, report.bad_lines, stored(spark, database)) == (0, 1, [])
 
 
+def test_extreme_times_and_a_huge_record_are_stored_whole(spark, root, database):
+    times = ["0001-01-01T00:00:00.000Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-05:00", 0]
+    entries = [record("user", f"u{number}", time) for number, time in enumerate(times)]
+    huge = record("user", "v", message={"content": "x" * 21_000_000})
+    write_lines(root / "projects/p/a.jsonl", *entries, huge)
+    loader.ingest_once(spark, str(root), database)
+    records = typed_records(open_raw_table(spark, database).history(), ["text"])
+    assert rows_of(records.selectExpr("count(day)", "sum(length(text))")) == [(5, 21_000_000)]
+
+
 @pytest.mark.parametrize("metadata", ["", "{user: x}", '{"a":NaN}', "{} {}"])
 @pytest.mark.parametrize("job", [loader.ingest_once, loader.ingest_changed, streams.watch_logs])
 def test_invalid_metadata_is_rejected_before_any_write(spark, root, database, job, metadata):

@@ -8,6 +8,7 @@ import pytest
 
 from sessionmill.plans.ingest.raw_table import import_rows, open_raw_table
 from sessionmill.plans.records.queries import load_raw, load_records, over_records
+from sessionmill.plans.records.typed import typed_records
 from sessionmill.plans.reports import standard
 from sessionmill.plans.sessions import browsing
 from tests.support import values_of
@@ -45,11 +46,15 @@ def test_a_top_list_needs_no_full_sort(spark, sample_dir, plan_of):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_a_filter_on_the_day_prunes_the_raw_table(spark, sample_dir, database, plan_of):
-    import_rows(open_raw_table(spark, database), load_raw(spark, sample_dir))
+def test_the_raw_table_is_pruned_by_day_and_serves_reports_without_its_json(
+    spark, sample_dir, database, plan_of
+):
+    raw = open_raw_table(spark, database)
+    import_rows(raw, load_raw(spark, sample_dir))
     plan = plan_of(spark.sql(f"SELECT uuid FROM {database}.raw WHERE day = DATE '2025-12-01'"))
     assert re.search(r"PartitionFilters: .*day#\d+ = 2025-12-01", plan)
-    assert "data:string" not in plan
+    plan = plan_of(standard.model_usage(typed_records(raw.history(), standard.model_usage.fields)))
+    assert "data:string" not in plan and "from_json" not in plan
 
 
 def test_a_transcript_page_is_found_by_pruning(spark, sample_dir, tmp_path, plan_of):
