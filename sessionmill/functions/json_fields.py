@@ -1,18 +1,21 @@
 """Strict JSON parsing, and typed access to the members of schemaless values.
 
 Spark's parsers stop after the first value, so on their own they accept glued records and trailing
-junk. Here a text is sealed before it is parsed: its hash is added as a last element or member. No
-text contains its own hash, so the parser gets to the seal only if the text is one whole value.
+junk. Here a text is sealed before it is parsed: a number that it cannot know is added as a last
+element or member. The parser gets as far as the seal only if the text is one whole value.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 JSON_WHITE_SPACE = " \t\r\n"
 LONGEST_STRING = 2**31 - 1
 
+_SEAL = secrets.randbits(63)
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,10 +26,9 @@ _OPTIONS = {
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one strict JSON value, with any white space around it."""
-    seal = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    values = F.from_json(framed, "array<variant>", _OPTIONS)
-    return F.get(values, 1).try_cast("bigint").eqNullSafe(seal)
+    sealed = F.concat(F.lit("["), text, F.lit(f",{_SEAL}]"))
+    values = F.from_json(sealed, "array<variant>", _OPTIONS)
+    return F.get(values, 1).try_cast("bigint").eqNullSafe(_SEAL)
 
 
 def opens_object(text: Column) -> Column:
@@ -50,8 +52,8 @@ def read_members(text: Column, members: str) -> Column:
 
 def parse_object(text: Column, members: str) -> Column:
     """The given members of `text` as a struct; null unless it is exactly one strict JSON object."""
-    schema, seal = f"{members}, _seal: bigint, _unfit: string", F.xxhash64(text)
-    ending = F.concat(F.lit(',"_seal":'), seal.cast("string"), F.lit("}"))
+    schema = f"{members}, _seal: bigint, _unfit: string"
+    ending = F.lit(f',"_seal":{_SEAL}}}')
     # Cutting off the last byte is the quick way for the usual text, which ends in its brace.
     reopened = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
     sealed = F.when(text.endswith("}"), F.concat(reopened, ending)).otherwise(
@@ -63,7 +65,7 @@ def parse_object(text: Column, members: str) -> Column:
 
     def checked(attempt: Column) -> Column:
         retried = F.when(attempt["_unfit"].isNotNull(), read_members(normalised, schema))
-        return retried.when(attempt["_seal"] == seal, attempt)
+        return retried.when(attempt["_seal"] == _SEAL, attempt)
 
     # As a lambda's argument the parse runs once, however often `checked` names it.
     return F.transform(F.array(read_members(sealed, schema)), checked)[0]

@@ -8,6 +8,7 @@ group and slice, and carried over.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -21,12 +22,28 @@ _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
-class RunningTotal:
-    """The sum of `value` up to and including the row."""
+class Calculation(ABC):
+    """A fold of `value` over the rows that come before a row, or after it if `backwards`."""
 
     value: Column
     backwards: ClassVar[bool] = False
 
+    @abstractmethod
+    def of_slice(self, position: Column) -> Column:
+        """Aggregate: the one value that can stand for all of a group's rows in a slice."""
+
+    @abstractmethod
+    def of_passed(self, values: Column, passed: WindowSpec) -> Column:
+        """The fold over a window, whether of rows or of the values that stand for slices."""
+
+    @abstractmethod
+    def combined(self, local: Column, carried: Column) -> Column:
+        """A row's result from the folds over its own slice and over the other slices."""
+
+
+class RunningTotal(Calculation):
+    """The sum of `value` up to and including the row."""
+
     def of_slice(self, position: Column) -> Column:
         return F.sum(self.value)
 
@@ -37,13 +54,9 @@ class RunningTotal:
         return self.value + F.coalesce(local, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
 
-@dataclass(frozen=True)
-class Preceding:
+class Preceding(Calculation):
     """The nearest non-null `value` before the row."""
 
-    value: Column
-    backwards: ClassVar[bool] = False
-
     def of_slice(self, position: Column) -> Column:
         at_edge = F.min_by if self.backwards else F.max_by
         return at_edge(self.value, F.when(self.value.isNotNull(), position))
@@ -65,7 +78,7 @@ def along_groups(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column],
-    **calculations: RunningTotal | Preceding,
+    **calculations: Calculation,
 ) -> DataFrame:
     """Add one column per calculation, taken along each group in ascending `order`, nulls first.
 
@@ -107,7 +120,7 @@ def _carries(
     sliced: DataFrame,
     group: Sequence[str],
     position: Column,
-    calculations: dict[str, RunningTotal | Preceding],
+    calculations: dict[str, Calculation],
 ) -> DataFrame:
     summaries = sliced.groupBy(_SLICE, *group).agg(
         *[item.of_slice(position).alias(name) for name, item in calculations.items()]

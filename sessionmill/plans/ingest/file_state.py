@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmill.sources.tables import KeyedTable, Layout
@@ -20,30 +20,30 @@ def open_file_state(table: KeyedTable) -> KeyedTable:
     return KeyedTable(table.spark, table.database, f"{table.name}_files", FILE_STATE)
 
 
-def compare_listings(scans: DataFrame, files: DataFrame, state: KeyedTable) -> DataFrame:
-    """Give each listed file an `action` against the previous scan of its root.
+def compare_with_state(
+    listing: DataFrame, log_root: str, scan_id: int, state: KeyedTable
+) -> DataFrame:
+    """Give each file in one pass's listing of a root an `action` against the stored state.
 
-    It is 'new', 'changed' or 'unchanged'; a file that has vanished gets a row with 'gone'. Each
-    root's first scan is compared with the stored state. Times are compared for equality and not
-    against a cut-off, so a file restored with an old time is still loaded.
+    It is 'new', 'changed' or 'unchanged'; a file that has vanished gets a row with 'gone'. Times
+    are compared for equality and not against a cut-off, so a file restored with an old time is
+    still loaded.
     """
+    stored = state.current().where(F.col("log_root") == log_root).select("path", _look())
+    compared = _compared(listing, stored, ["path"])
+    return compared.withColumns({"log_root": F.lit(log_root), "scan_id": F.lit(scan_id)})
+
+
+def compare_scans(scans: DataFrame, files: DataFrame, state: KeyedTable) -> DataFrame:
+    """The same for many passes at once: each against its root's previous one, or the state."""
     # A root has one row per pass here, so this window grows with time and not with the logs.
     in_turn = Window.partitionBy("log_root").orderBy("scan_id")
     passes = scans.select("scan_id", "log_root", F.lag("scan_id").over(in_turn).alias("previous"))
-    look = F.struct("modified_at", "size_bytes")
-    listed = files.select(F.col("scan_id").alias("previous"), "path", look.alias("was"))
-    stored = state.current().select("log_root", "path", look.alias("was"))
-    before = passes.join(listed, "previous").unionByName(
-        passes.where(F.col("previous").isNull()).join(stored, "log_root")
-    )
-    action = (
-        F.when(F.col("size_bytes").isNull(), "gone")
-        .when(F.col("was").isNull(), "new")
-        .when(F.col("was") != look, "changed")
-        .otherwise("unchanged")
-    )
-    compared = files.join(before, ["scan_id", "log_root", "path"], "full")
-    return compared.withColumn("action", action).drop("previous", "was")
+    listed = files.select(F.col("scan_id").alias("previous"), "path", _look())
+    stored = state.current().select("log_root", "path", _look())
+    first_passes = passes.where(F.col("previous").isNull())
+    before = passes.join(listed, "previous").unionByName(first_passes.join(stored, "log_root"))
+    return _compared(files, before.drop("previous"), ["scan_id", "log_root", "path"])
 
 
 def to_read(compared: DataFrame) -> DataFrame:
@@ -54,3 +54,17 @@ def to_read(compared: DataFrame) -> DataFrame:
 def advance(state: KeyedTable, compared: DataFrame) -> None:
     """Record the differences. Call this only once the files' records are stored."""
     state.upsert(compared.where(F.col("action") != "unchanged"))
+
+
+def _look() -> Column:
+    return F.struct("modified_at", "size_bytes").alias("was")
+
+
+def _compared(files: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
+    action = (
+        F.when(F.col("size_bytes").isNull(), "gone")
+        .when(F.col("was").isNull(), "new")
+        .when(F.col("was") != _look(), "changed")
+        .otherwise("unchanged")
+    )
+    return files.join(before, key, "full").withColumn("action", action).drop("was")

@@ -100,10 +100,9 @@ def ingest_changed(
     raw = open_raw_table(spark, database, table)
     state = file_state.open_file_state(raw)
     with _logged_pass(log_root) as report:
-        scan = {"scan_id": F.lit(report.scan_id), "log_root": F.lit(log_root)}
-        listing = log_files.list_logs(spark, log_root).withColumns(scan)
-        this_pass = spark.range(1).withColumns(scan)
-        with materialized(file_state.compare_listings(this_pass, listing, state)) as compared:
+        listing = log_files.list_logs(spark, log_root)
+        actions = file_state.compare_with_state(listing, log_root, report.scan_id, state)
+        with materialized(actions) as compared:
             _load_listed(raw, file_state.to_read(compared), metadata, report)
             file_state.advance(state, compared)
     return report

@@ -69,7 +69,7 @@ def load_changed_files(
     """Store only the new and changed files of the accepted scans; return each file's `action`."""
     scans = accepted(scans)
     state = file_state.open_file_state(table)
-    compared = materialize(file_state.compare_listings(scans, log_files(files, scans), state))
+    compared = materialize(file_state.compare_scans(scans, log_files(files, scans), state))
     wanted = file_state.to_read(compared).select("scan_id", "path", "family", "metadata")
     read = lines.join(wanted, ["scan_id", "path"]).withColumn("block_start", F.lit(0))
     _store(table, raw_rows(read))

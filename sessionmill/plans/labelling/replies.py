@@ -9,6 +9,7 @@ from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ranking import first_per_key
 from sessionmill.plans.labelling.labels import LABEL_FIELDS, label_lines, store_labels
 from sessionmill.plans.labelling.prompts import asked_sessions
+from sessionmill.sources.scratch import materialize
 from sessionmill.sources.tables import KeyedTable
 
 _QUESTION = ["batch_id", "session_id"]
@@ -63,7 +64,7 @@ def unanswered_sessions(prompts: DataFrame, replies: DataFrame, log: DataFrame)
     'omitted' if the model answered about other sessions only.
     """
     asked = asked_sessions(prompts).where(F.col("session_id") != "")
-    answers = reply_labels(replies).select(*_QUESTION).distinct()
+    answers = materialize(reply_labels(replies).select(*_QUESTION).distinct())
     answered = answers.join(asked, _QUESTION, "left_semi").select("session_id")
     labelled = answered.union(label_lines(log).select("session_id")).distinct()
     batches = (
