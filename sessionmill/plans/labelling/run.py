@@ -53,7 +53,10 @@ def label_sessions(
         wave = prompts.where(F.col("batch_id").between(first, first + batches_per_wave - 1))
         replies = publish(ask_model(wave, model, concurrency), replies_folder)
         store_labels(_accepted(replies), table, log_folder)
-        logger.info("%d of %d batches answered", min(first + batches_per_wave, total), total)
+        sent, answered = replies.agg(F.count("*"), F.count("reply")).first()
+        logger.info("%d of %d batches sent", first + sent, total)
+        if answered < sent:
+            logger.warning("%d calls failed; the executors' logs say why", sent - answered)
 
     asked = prompts.select(F.explode("session_ids").alias("session_id"), "batch_id")
     return asked.join(table.current(), "session_id").select("session_id", "batch_id", *LABEL_FIELDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Callable
 
@@ -57,7 +58,9 @@ def follow_finished_logs(
         tags = {"scan_id": F.lit(time.time_ns() // 1000), "metadata": F.lit(metadata)}
         raw.upsert(raw_rows(with_line_order(lines).withColumns(tags)))
 
-    feed(raw, stream_logs(spark, log_root), load, schedule, name="finished")
+    # The checkpoint remembers the files that were seen, so each root has its own.
+    name = f"finished-{hashlib.sha256(log_root.encode()).hexdigest()}"
+    feed(raw, stream_logs(spark, log_root), load, schedule, name)
 
 
 def follow_scans(

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmill.plans.labelling.labels import LABEL_COLUMNS, LABEL_FIELDS, label_lines
+from sessionmill.plans.labelling.labels import LABEL_FIELDS, label_lines, open_classification
 from sessionmill.plans.labelling.prompts import marked_ids
 from sessionmill.plans.labelling.replies import reply_labels
-from sessionmill.sources.scratch import materialize
+from sessionmill.sources.scratch import materialize, materialized
 from sessionmill.sources.tables import KeyedTable, Layout
 from sessionmill.streaming.runner import Schedule, feed
 
-LIVE_CLASSIFICATION = Layout(
-    f"session_id string, line_no bigint, {LABEL_COLUMNS}, times_labelled bigint, revision bigint",
-    key=("session_id",),
+LABEL_COUNTS = Layout(
+    "session_id string, line_no bigint, times_labelled bigint, revision bigint", key=("session_id",)
 )
 BATCH_PROGRESS = Layout(
     "batch_id bigint, asked bigint, replies bigint, answered bigint, complete boolean, "
@@ -25,9 +24,14 @@ BATCH_PROGRESS = Layout(
 
 def follow_label_log(
     spark: SparkSession, log: DataFrame, database: str, schedule: Schedule | None = None
-) -> KeyedTable:
-    """Keep `live_classification` at each session's highest-numbered label in a stream of lines."""
-    table = KeyedTable(spark, database, "live_classification", LIVE_CLASSIFICATION)
+) -> DataFrame:
+    """Keep the classification table at each session's highest-numbered label in a stream of lines.
+
+    The table `label_counts` says which line that is and how many the session has. Returns the two
+    joined, as they stand when the stream ends.
+    """
+    labels = open_classification(spark, database)
+    counts = KeyedTable(spark, database, "label_counts", LABEL_COUNTS)
     sessions = (
         label_lines(log)
         .groupBy("session_id")
@@ -37,8 +41,15 @@ def follow_label_log(
         )
         .select("session_id", "label.*", "times_labelled")
     )
-    feed(table, sessions, table.upsert_revision, schedule)
-    return table
+
+    def store(changed: DataFrame, number: int) -> None:
+        with materialized(changed) as rows:
+            labels.upsert_revision(rows)
+            counts.upsert_revision(rows, number)
+
+    feed(counts, sessions, store, schedule)
+    joined = labels.current().join(counts.current(), "session_id")
+    return joined.select("session_id", "line_no", *LABEL_FIELDS, "times_labelled")
 
 
 def follow_replies(
@@ -47,8 +58,11 @@ def follow_replies(
     prompts: DataFrame,
     database: str,
     schedule: Schedule | None = None,
-) -> KeyedTable:
-    """Keep `batch_progress` at each prompt's asked and answered sessions as replies come in."""
+) -> DataFrame:
+    """Keep `batch_progress` at each prompt's asked and answered sessions as replies come in.
+
+    Returns that table as it stands when the stream ends.
+    """
     table = KeyedTable(spark, database, "batch_progress", BATCH_PROGRESS)
     batches = materialize(prompts.select("batch_id", F.array_remove(marked_ids(), "").alias("ids")))
     batches = batches.withColumn("asked", F.size("ids"))
@@ -57,15 +71,14 @@ def follow_replies(
     table.upsert_revision(untouched.withColumn("complete", complete), -1)
 
     # Each distinct reply and each distinct answer is one fact, however often it is delivered.
-    known = replies.join(batches, "batch_id")
-    answers = reply_labels(known).where(F.array_contains("ids", F.col("session_id")))
-    facts = known.select("batch_id", "asked", "reply_id").unionByName(
-        answers.select("batch_id", "asked", "session_id"), allowMissingColumns=True
-    )
+    questions = batches.select("batch_id", "asked", F.explode("ids").alias("session_id"))
+    arrivals = replies.join(batches, "batch_id").select("batch_id", "asked", "reply_id")
+    answers = reply_labels(replies).join(questions, ["batch_id", "session_id"])
+    facts = arrivals.unionByName(answers.select(*questions.columns), allowMissingColumns=True)
     progress = (
         facts.dropDuplicates()
         .groupBy("batch_id", "asked")
         .agg(F.count("reply_id").alias("replies"), F.count("session_id").alias("answered"))
     )
     feed(table, progress.withColumn("complete", complete), table.upsert_revision, schedule)
-    return table
+    return table.current().drop("revision")

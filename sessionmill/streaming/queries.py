@@ -58,13 +58,11 @@ def stream_unanswered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_label_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's latest label, kept current from the stream of label lines."""
     log = stream_dataset(spark, data_dir, "label_log")
-    table = labelling.follow_label_log(spark, log, scratch_database(spark), _ONCE)
-    return table.current().drop("revision")
+    return labelling.follow_label_log(spark, log, scratch_database(spark), _ONCE)
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each prompt is answered, kept current from the stream of replies."""
     replies = stream_dataset(spark, data_dir, "model_replies")
     prompts = read_dataset(spark, data_dir, "prompt_files")
-    table = labelling.follow_replies(spark, replies, prompts, scratch_database(spark), _ONCE)
-    return table.current().drop("revision")
+    return labelling.follow_replies(spark, replies, prompts, scratch_database(spark), _ONCE)

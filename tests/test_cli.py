@@ -20,6 +20,7 @@ def test_from_logs_to_reports_labels_and_a_safe_export(spark, tmp_path, database
 
     talk = "Please find out why the nightly build has been red all week. "
     safe = record("user", "u1", sessionId="safe", message={"content": talk})
+    # Made up for the test; there is no real key here.
     secret = record("user", "u2", sessionId="secret", message={"content": talk + "My API key is x"})
     write_lines(tmp_path / "logs/projects/shop/a.jsonl", safe, secret, {"type": "summary"})
 

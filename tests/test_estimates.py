@@ -63,6 +63,7 @@ def test_frequent_commands(spark, data_dir):
 
 
 def test_frequent_commands_among_more_rare_ones_than_the_sketch_holds(spark):
+    # The calls are made up for the test.
     slot = F.col("id") % 1000
     command = F.when(slot < 5, "at the limit").when(slot < 8, "below it").when(slot < 300, "common")
     template = (

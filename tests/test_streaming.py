@@ -1,4 +1,7 @@
-"""Streams must end in the batch result however their input is ordered, cut and interrupted."""
+"""Streams must end in the batch result however their input is ordered, cut and interrupted.
+
+All records here are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -87,7 +90,7 @@ def test_label_lines(spark, awkward_dir, database, deliver):
     def follow(log):
         return labelling.follow_label_log(spark, log, database, ONCE)
 
-    result = deliver("label_log", follow, "live_classification").current().drop("revision")
+    result = deliver("label_log", follow, "classification")
     assert_same_rows(rows_of(result), run_sql(awkward_dir, statement("stream_label_upserts"))[1])
 
 
@@ -96,7 +99,7 @@ def test_replies(spark, awkward_dir, database, deliver):
         prompts = read_dataset(spark, awkward_dir, "prompt_files")
         return labelling.follow_replies(spark, replies, prompts, database, ONCE)
 
-    result = deliver("model_replies", follow, "batch_progress").current().drop("revision")
+    result = deliver("model_replies", follow, "batch_progress")
     assert_same_rows(rows_of(result), run_sql(awkward_dir, statement("stream_batch_progress"))[1])
 
 
