@@ -18,7 +18,7 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_records(
-    spark: SparkSession, data_dir: str, fields: Iterable[str] | None = None
+    spark: SparkSession, data_dir: str, fields: Iterable[str] = typed.FIELDS
 ) -> DataFrame:
     """The folder's typed records, with the given fields or all."""
     return typed.typed_records(load_raw(spark, data_dir), fields)

@@ -66,6 +66,7 @@ NUMBER_MEMBERS = {
 }
 CONTENT = "message.content"
 TAG_MEMBERS = {"user_name": "user", "team": "team"}
+PATH_FIELDS = {"project": project_of, "by_subagent": in_subagent_folder}
 TOOL_ARGUMENTS = ("command", "description", "file_path", "pattern", "subagent_type", "prompt")
 
 # The fields that are small and that do not come from a message's content, with their SQL types.
@@ -74,6 +75,16 @@ LIGHT_FIELDS = (
     | dict.fromkeys(NUMBER_MEMBERS, "bigint")
     | {"by_subagent": "boolean"}
 )
+CONTENT_FIELDS = (
+    "text",  # the content if it is a string, else its text blocks on a line each
+    "has_text",
+    "opening",  # the whole content as text if the record starts a thread, else ''
+    "blocks",  # every element of the content, with type, id, name and tool arguments
+    "tool_calls",  # the same for just the blocks that call a tool
+    "tools",  # just the names of those calls
+    "tool_events",  # calls and results as is_call, call_id, tool_name and failed
+)
+FIELDS = (*LIGHT_FIELDS, *CONTENT_FIELDS)
 
 
 class _Field(NamedTuple):
@@ -91,7 +102,7 @@ def reads[Analysis: Callable[..., DataFrame]](*fields: str) -> Callable[[Analysi
     return declare
 
 
-def typed_copies(raw: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+def typed_copies(raw: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
     """The raw rows that hold one JSON object, with the given typed fields, by default all.
 
     The identity, `ts` and `day` are always added. All copies of a record share them, since the
@@ -99,10 +110,8 @@ def typed_copies(raw: DataFrame, fields: Iterable[str] | None = None) -> DataFra
     are parsed only if they lack one of the fields.
     """
     configure(raw.sparkSession)
-    known = _fields()
     present = set(raw.columns) if _key_columns().keys() <= set(raw.columns) else set()
-    names = known if fields is None else fields
-    wanted = {name: known[name] for name in names if name not in present}
+    wanted = {name: _field(name) for name in fields if name not in present}
     if present and not wanted:
         return raw
     members = chain(KEY_MEMBERS.values(), *[field.members for field in wanted.values()])
@@ -119,7 +128,7 @@ def keyed_copies(raw: DataFrame) -> DataFrame:
 
 
 def typed_records(
-    raw: DataFrame, fields: Iterable[str] | None = None, *, collapse_keyless: bool = False
+    raw: DataFrame, fields: Iterable[str] = FIELDS, *, collapse_keyless: bool = False
 ) -> DataFrame:
     """The latest copy of each record, with the given typed fields, by default all.
 
@@ -170,28 +179,41 @@ def _key_columns() -> dict[str, Column]:
 
 
 @cache
-def _fields() -> dict[str, _Field]:
-    fields = {name: _Field(or_empty(_member(path)), [path]) for name, path in TEXT_MEMBERS.items()}
-    fields |= {name: _Field(or_empty(F.col("tags")[tag])) for name, tag in TAG_MEMBERS.items()}
-    for name, path in NUMBER_MEMBERS.items():
+def _field(name: str) -> _Field:
+    if path := TEXT_MEMBERS.get(name):
+        return _Field(or_empty(_member(path)), [path])
+    if path := NUMBER_MEMBERS.get(name):
         value = F.try_variant_get(F.try_parse_json("data"), f"$.{path}", "variant")
-        fields[name] = _Field(as_long(_member(path), value), [path])
-
-    block = _schema_of(["id", "name", *[f"input.{name}" for name in TOOL_ARGUMENTS]])
-    kind, parent, text = fields["type"], fields["parent_uuid"], _message_text()
-    opening = F.when(parent.value == "", as_text(_member(CONTENT))).otherwise("")
-    tools = F.transform(_blocks_of_type("tool_use", "name: string")["name"], or_empty)
-    return fields | {
-        "project": _Field(project_of(F.col("path"))),
-        "by_subagent": _Field(in_subagent_folder(F.col("path"))),
-        "text": _Field(text, [CONTENT]),
-        "has_text": _Field(text != "", [CONTENT]),
-        "opening": _Field(opening, [CONTENT, *parent.members]),
-        "blocks": _Field(as_objects(_member(CONTENT), f"type: string, {block}"), [CONTENT]),
-        "tool_calls": _Field(_blocks_of_type("tool_use", block), [CONTENT]),
-        "tools": _Field(tools, [CONTENT]),
-        "tool_events": _Field(_tool_events(kind.value), [CONTENT, *kind.members]),
-    }
+        return _Field(as_long(_member(path), value), [path])
+    if tag := TAG_MEMBERS.get(name):
+        return _Field(or_empty(F.col("tags")[tag]))
+    if derive := PATH_FIELDS.get(name):
+        return _Field(derive(F.col("path")))
+    return _content_field(name)
+
+
+def _content_field(name: str) -> _Field:
+    block = _schema_of(["id", "name", *[f"input.{argument}" for argument in TOOL_ARGUMENTS]])
+    match name:
+        case "text":
+            return _Field(_message_text(), [CONTENT])
+        case "has_text":
+            return _Field(_field("text").value != "", [CONTENT])
+        case "opening":
+            parent = _field("parent_uuid")
+            opening = F.when(parent.value == "", as_text(_member(CONTENT))).otherwise("")
+            return _Field(opening, [CONTENT, *parent.members])
+        case "blocks":
+            return _Field(as_objects(_member(CONTENT), f"type: string, {block}"), [CONTENT])
+        case "tool_calls":
+            return _Field(_blocks_of_type("tool_use", block), [CONTENT])
+        case "tools":
+            names = _blocks_of_type("tool_use", "name: string")["name"]
+            return _Field(F.transform(names, or_empty), [CONTENT])
+        case "tool_events":
+            kind = _field("type")
+            return _Field(_tool_events(kind.value), [CONTENT, *kind.members])
+    raise ValueError(f"records have no field {name!r}; they have {', '.join(FIELDS)}")
 
 
 def _blocks_of_type(block_type: str, members: str) -> Column:

@@ -29,7 +29,8 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
     """Digests from `write_digests`, or from files that each hold a JSON array of them.
 
     `digest_no` sorts them in file order. An export that cannot be read fails the job, so that no
-    session goes missing unnoticed.
+    session goes missing unnoticed. An array cannot be split between tasks, so a large export
+    should come as many files.
     """
     run = current_run(spark, path)
     reader = spark.read.schema(DIGEST_COLUMNS).options(mode="FAILFAST", maxStringLen=LONGEST_STRING)

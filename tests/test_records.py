@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from sessionmill.plans.records import storage
 from sessionmill.plans.records.census import json_path_census
 from sessionmill.plans.records.typed import typed_records
@@ -46,6 +48,11 @@ def test_text_comes_from_a_string_or_from_text_blocks(spark):
     assert values_of(records_of(spark, *entries), "text", "arrival") == [text for _, text in cases]
 
 
+def test_an_unknown_field_is_named_in_the_error(spark):
+    with pytest.raises(ValueError, match="no field 'colour'"):
+        typed_records(raw_of(spark), ["colour"])
+
+
 def test_the_project_is_the_last_folder_under_a_projects_folder(spark):
     cases = {
         "/projects/a/x/projects/b/s.jsonl": "b",
