@@ -14,7 +14,7 @@ from sessionmill.plans.records.typed import (
     typed_records,
 )
 from sessionmill.sources import catalog
-from sessionmill.sources.outputs import publish
+from sessionmill.sources.outputs import current_run, publish
 
 
 def surviving_rows(raw: DataFrame, *, collapse_keyless: bool = False) -> DataFrame:
@@ -56,7 +56,8 @@ def write_typed_table(raw: DataFrame, folder: str, database: str | None = None)
     else:
         spark, columns = raw.sparkSession, written.schema.toDDL()
         catalog.create_database(spark, database)
-        table = catalog.attach_run(spark, database, "records", columns, folder, "day")
+        run = current_run(spark, folder)
+        table = catalog.attach_run(spark, database, "records", columns, run, "day")
         catalog.replace_view(spark, database, "records", f"SELECT * FROM {table}")
     return written
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from sessionmill.sources.filesystem import escape_glob, has_match
-from sessionmill.sources.outputs import current_run, run_number
+from sessionmill.sources.outputs import run_number
 
 
 def quoted(*parts: str) -> str:
@@ -26,19 +26,18 @@ def create_database(spark: SparkSession, database: str, folder: str | None = Non
 
 
 def attach_run(
-    spark: SparkSession, database: str, stem: str, columns: str, folder: str, partition: str | None
+    spark: SparkSession, database: str, stem: str, columns: str, run: str, partition: str | None
 ) -> str:
-    """Make the current run in `folder` the external table `<stem>_<run number>`; return its name.
+    """Make a run folder the external table `<stem>_<run number>`, and return its name.
 
-    This also restores the table in a catalog that does not outlive the application.
+    The folder is the truth: a catalog that has lost the table, or lacks partitions that another
+    application wrote, is brought up to date.
     """
-    run = current_run(spark, folder)
     name = quoted(database, f"{stem}_{run_number(run)}")
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        return name
     partitioned = f"PARTITIONED BY ({quoted(partition)})" if partition else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} {_location(run)}")
+    storage = f"USING parquet {partitioned} {_location(run)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
+    spark.catalog.refreshTable(name)
     if partition and has_match(spark, f"{escape_glob(run)}/{partition}=*"):
         spark.catalog.recoverPartitions(name)
     return name

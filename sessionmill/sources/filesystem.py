@@ -32,6 +32,12 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder, at any depth."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getFileCount()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it is there already."""
     filesystem, location = _resolve(spark, path)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.operators.ranking import latest_per_key
-from sessionmill.sources import catalog, outputs
+from sessionmill.sources import catalog, filesystem, outputs
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,10 @@ class Layout:
     present: str = "true"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A write and a compaction overlapped. The one that raises this has to be repeated."""
+
+
 class KeyedTable:
     """The table `database.name`. Opening it creates the database and the table if missing."""
 
@@ -47,7 +51,7 @@ class KeyedTable:
         self.database = database
         self.name = name
         self.layout = layout
-        self.folder = f"{catalog.create_database(spark, database)}/{name}"
+        self.folder = f"{catalog.create_database(spark, database)}/{name.lower()}"
         if outputs.current_run(spark, self.folder) is None:
             with outputs.new_run(spark, self.folder):
                 pass
@@ -55,8 +59,9 @@ class KeyedTable:
 
     def _attach(self) -> None:
         spark, layout, stem = self.spark, self.layout, f"{self.name}_history"
+        self._run = outputs.current_run(spark, self.folder)
         self._history = catalog.attach_run(
-            spark, self.database, stem, layout.columns, self.folder, layout.partition
+            spark, self.database, stem, layout.columns, self._run, layout.partition
         )
         latest = f"""
             SELECT * EXCEPT (recency)
@@ -70,6 +75,10 @@ class KeyedTable:
         """
         catalog.replace_view(spark, self.database, self.name, latest)
 
+    def _has_moved(self) -> bool:
+        """Whether someone else has compacted the table since it was attached here."""
+        return outputs.current_run(self.spark, self.folder) != self._run
+
     def current(self) -> DataFrame:
         """The latest row of every key that is present."""
         return self.spark.table(catalog.quoted(self.database, self.name))
@@ -80,8 +89,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows. Each replaces the rows of its key that are lower in the table's order."""
+        if self._has_moved():
+            self._attach()
         self._in_file_order(rows).write.insertInto(self._history)
         self.spark.catalog.refreshTable(self._history)
+        if self._has_moved():
+            raise ConcurrentWriteError(f"{self.name} was compacted during a write; write again")
 
     def upsert_revision(self, rows: DataFrame, revision: int | None = None) -> int:
         """Store rows under a revision number, by default the next one, and return that number."""
@@ -95,11 +108,16 @@ class KeyedTable:
         layout = self.layout
         return latest_per_key(history, layout.key, layout.order).where(layout.present)
 
-    def compact(self, history: DataFrame | None = None) -> None:
-        """Move the table to a new run folder that holds only the current rows of its history."""
-        rows = self._in_file_order(self.current() if history is None else self.resolved(history))
+    def compact(self, considered: Column | str = "true") -> None:
+        """Move the table to a new run folder with only the current ones of the considered rows."""
+        old = outputs.current_run(self.spark, self.folder)
+        files = filesystem.count_files(self.spark, old)
+        self._attach()
+        rows = self._in_file_order(self.resolved(self.history().where(considered)))
         with outputs.new_run(self.spark, self.folder) as run:
             rows.write.parquet(run, partitionBy=self.layout.partition)
+            if filesystem.count_files(self.spark, old) != files:
+                raise ConcurrentWriteError(f"{self.name} was written to, so it stays as it was")
         self._attach()
 
     def in_partitions(self, values: Collection) -> Column:

@@ -46,9 +46,9 @@ class Revision(ExitStack):
         """Materialize rows that the batch uses more than once."""
         return self.enter_context(materialized(rows))
 
-    def earlier(self, table: KeyedTable) -> DataFrame:
-        """The table's history without what an unfinished attempt at this batch has left."""
-        return table.history().where(F.col("revision") < self.number)
+    def is_earlier(self) -> Column:
+        """A condition that leaves out what an unfinished attempt at this batch has written."""
+        return F.col("revision") < self.number
 
     def stored(self, table: KeyedTable, keys: DataFrame) -> DataFrame:
         """The table's rows from before this batch that match a row of `keys` in all its columns.
@@ -58,7 +58,7 @@ class Revision(ExitStack):
         layout = table.layout
         if self.number == 0:
             return empty_rows(table.spark, layout.columns).drop("revision")
-        earlier = self.earlier(table)
+        earlier = table.history().where(self.is_earlier())
         if layout.partition in keys.columns:
             sizes = dict(keys.groupBy(layout.partition).count().collect())
             earlier, size = earlier.where(table.in_partitions(sizes)), sum(sizes.values())
@@ -144,7 +144,7 @@ class LiveReport(ABC):
         with Revision(number) as revision:
             if number and number % self.batches_per_compaction == 0:
                 for table in filter(None, [self.table, self.records, self.detail]):
-                    table.compact(revision.earlier(table))
+                    table.compact(revision.is_earlier())
             arrived = revision.keep(latest_per_key(copies, IDENTITY, "arrival"))
             stored = revision.stored(self.records, arrived.select(*self.records.layout.key))
             changes = _changes(arrived, stored)

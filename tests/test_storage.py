@@ -5,9 +5,10 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sessionmill.sources import catalog, filesystem, outputs, scratch
-from sessionmill.sources.tables import KeyedTable, Layout
+from sessionmill.sources.tables import ConcurrentWriteError, KeyedTable, Layout
 from tests.support import frame, rows_of, values_of
 
 STOCK = Layout(
@@ -53,6 +54,26 @@ def test_compaction_keeps_the_content_and_the_table_stays_writable(spark, table)
     assert len(outputs.superseded_runs(spark, table.folder)) == 1
 
 
+def test_a_writer_follows_a_compaction_made_by_someone_else(spark, table):
+    KeyedTable(spark, table.database, "stock", STOCK).compact()
+    table.upsert_revision(stock(spark, ("e", "z", 7)))
+    assert amounts(table) == {"a": 1, "b": 5, "d": 4, "e": 7}
+
+
+def test_a_compaction_that_overlaps_a_write_gives_way(spark, table, monkeypatch):
+    writer = KeyedTable(spark, table.database, "stock", STOCK)
+    write_parquet = DataFrameWriter.parquet
+
+    def copy_then_get_written_to(*arguments, **options):
+        write_parquet(*arguments, **options)
+        writer.upsert_revision(stock(spark, ("e", "z", 7)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", copy_then_get_written_to)
+    with pytest.raises(ConcurrentWriteError):
+        table.compact()
+    assert amounts(table) == {"a": 1, "b": 5, "d": 4, "e": 7}
+
+
 def test_a_table_is_found_again_by_a_catalog_that_has_forgotten_it(spark, table):
     spark.sql(f"DROP VIEW {table.database}.stock")
     spark.sql(f"DROP TABLE {table.database}.stock_history_1")
