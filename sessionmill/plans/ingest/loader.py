@@ -110,10 +110,10 @@ def ingest_changed(
 
 def _load_listed(raw: KeyedTable, files: DataFrame, metadata: str, report: PassReport) -> None:
     for family in FAMILIES:
-        paths = files.where(F.col("family") == family.name).select("path")
-        for some in batched(paths.toLocalIterator(), _FILES_PER_READ):
+        uris = files.where(F.col("family") == family.name).select("uri")
+        for some in batched(uris.toLocalIterator(), _FILES_PER_READ):
             with _family_step(report, family):
-                lines = log_files.read_lines(raw.spark, [escape_glob(row.path) for row in some])
+                lines = log_files.read_lines(raw.spark, [escape_glob(row.uri) for row in some])
                 _store(raw, lines.withColumn("family", F.lit(family.name)), metadata, report)
 
 

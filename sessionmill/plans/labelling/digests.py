@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionmill.functions.json_fields import or_empty
 from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ordered import RunningTotal, along_groups
 from sessionmill.operators.ranking import latest_per_key
@@ -43,8 +42,9 @@ DEFAULT_SIZE = DigestSize(whole_up_to=2**29, part=2**16)
 
 
 def meaningful(digests: DataFrame, longer_than: int = TRIVIAL_LENGTH) -> DataFrame:
-    """The digests whose conversation is long enough to be worth labelling."""
-    return digests.where(F.length("conversation") > longer_than)
+    """The digests whose conversation is long enough to be worth labelling, or is part of one."""
+    is_part = F.col("part").isNotNull() if "part" in digests.columns else F.lit(False)
+    return digests.where((F.length("conversation") > longer_than) | is_part)
 
 
 def latest_digests(digests: DataFrame) -> DataFrame:
@@ -79,12 +79,14 @@ def build_digests(records: DataFrame, size: DigestSize = DEFAULT_SIZE) -> DataFr
     )
 
     too_long = sessions.where(F.col("bytes") > size.whole_up_to).select("session_id")
-    lines = _in_parts(messages.where(F.col("line").isNotNull()), too_long, size.part)
-    in_order = F.sort_array(F.collect_list(F.struct(*reading_order(), "line")))["line"]
-    texts = lines.groupBy("session_id", "part").agg(F.array_join(in_order, "\n").alias("text"))
-    conversation = or_empty(F.col("text")).alias("conversation")
-    digests = sessions.join(texts, "session_id", "left")
-    return digests.select("session_id", "project", "summary", "user_msgs", conversation, "part")
+    lines = F.collect_list(F.when(F.col("line").isNotNull(), F.struct(*reading_order(), "line")))
+    return (
+        _in_parts(messages, too_long, size.part)
+        .groupBy("session_id", "part")
+        .agg(F.array_join(F.sort_array(lines)["line"], "\n").alias("conversation"))
+        .join(sessions, "session_id")
+        .select("session_id", "project", "summary", "user_msgs", "conversation", "part")
+    )
 
 
 def export_digests(raw: DataFrame, folder: str, size: DigestSize = DEFAULT_SIZE) -> DataFrame:
@@ -93,12 +95,12 @@ def export_digests(raw: DataFrame, folder: str, size: DigestSize = DEFAULT_SIZE)
     return read_digests(raw.sparkSession, folder).drop("digest_no")
 
 
-def _in_parts(lines: DataFrame, too_long: DataFrame, part_bytes: int) -> DataFrame:
+def _in_parts(messages: DataFrame, too_long: DataFrame, part_bytes: int) -> DataFrame:
     """Number the lines of the sessions in `too_long` by the stretch of bytes that they start in."""
-    whole = lines.withColumn("part", F.lit(None).cast("bigint"))
+    whole = messages.withColumn("part", F.lit(None).cast("bigint"))
     if too_long.isEmpty():
         return whole
-    long = lines.join(too_long, "session_id", "left_semi")
+    long = messages.dropna(subset="line").join(too_long, "session_id", "left_semi")
     placed = along_groups(long, ["session_id"], reading_order(), end=RunningTotal(F.col("bytes")))
     parts = placed.withColumn("part", F.floor((F.col("end") - F.col("bytes")) / part_bytes))
     return whole.join(too_long, "session_id", "left_anti").unionByName(parts.drop("end"))

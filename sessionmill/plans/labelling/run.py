@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.operators.joins import join_summary
 from sessionmill.plans.labelling.digests import DEFAULT_SIZE, DigestSize, build_digests
 from sessionmill.plans.labelling.labels import FLAG_REASONS, LABEL_FIELDS, store_labels
 from sessionmill.plans.labelling.model import Model, ask_model
@@ -76,7 +77,8 @@ def label_records(
     The parts of a long session are judged, and resumed, one by one as `<session_id> part <n>`.
     The session gets its own label once all have theirs. The result also has `user_msgs`.
     """
-    unlabelled = build_digests(records, size).join(table.current(), "session_id", "left_anti")
+    built = build_digests(records, size)
+    unlabelled = join_summary(built, table.current(), ["session_id"], "left_anti")
     entry = F.concat_ws(" part ", "session_id", F.col("part").cast("string"))
     digests = materialize(unlabelled.withColumn("entry", entry))
     entries = digests.withColumn("session_id", F.col("entry"))

@@ -13,8 +13,8 @@ from sessionmill.plans.records.kinds import in_session, is_message, sums, time_s
 from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
-# The 10th and 90th percentiles of a normal distribution lie this many deviations apart.
-_DECILE_RANGE = 2.563
+# The 90th percentile of a normal distribution lies this many deviations above the median.
+_TOP_DECILE = 1.282
 # A trait in which nearly all sessions agree must not turn the smallest difference into an outlier.
 _LEAST_SPREAD = 0.1
 # Rates are taken as if each session had this many more ordinary calls, so one call proves little.
@@ -25,8 +25,9 @@ _ORDINARY_CALLS = 5
 def unusual_sessions(records: DataFrame) -> DataFrame:
     """Every session's measures with a `score`, its `rank` from 1, and the `reason` for it.
 
-    Each trait is measured in robust deviations from its median, so that the outliers do not set
-    the scale. The score is the length of that vector and the reason is its largest part.
+    Each trait is measured in robust deviations above its median, so that the outliers do not set
+    the scale and sessions that barely began do not crowd the top. The score is the length of that
+    vector and the reason is its largest part.
     """
     sessions = materialize(_measures(records))
     calls = F.col("tool_calls")
@@ -38,18 +39,15 @@ def unusual_sessions(records: DataFrame) -> DataFrame:
         "tool_mix": F.col("tool_divergence") * calls / (calls + _ORDINARY_CALLS),
     }
     usual = sessions.agg(
-        *[F.percentile_approx(trait, [0.1, 0.5, 0.9]).alias(name) for name, trait in traits.items()]
+        *[F.percentile_approx(trait, [0.5, 0.9]).alias(name) for name, trait in traits.items()]
     ).first()
     departures = {name: _departure(trait, usual[name]) for name, trait in traits.items()}
     named = [
         F.struct(far.alias("far"), F.lit(name).alias("trait")) for name, far in departures.items()
     ]
-    scored = sessions.withColumns(
-        {
-            "score": F.sqrt(sum(far**2 for far in departures.values())),
-            "reason": F.greatest(*named)["trait"],
-        }
-    )
+    score = F.sqrt(sum(far**2 for far in departures.values()))
+    reason = F.when(score > 0, F.greatest(*named)["trait"]).otherwise("none")
+    scored = sessions.withColumns({"score": score, "reason": reason})
     order = [-F.col("score"), F.col("session_id")]
     return along_groups(scored, [], order, rank=RunningTotal(F.lit(1)))
 
@@ -88,6 +86,7 @@ def _measures(records: DataFrame) -> DataFrame:
     )
 
 
-def _departure(trait: Column, deciles: list[float] | None) -> Column:
-    low, median, high = deciles or (0.0, 0.0, 0.0)
-    return F.abs(trait - median) / max((high - low) / _DECILE_RANGE, _LEAST_SPREAD)
+def _departure(trait: Column, quantiles: list[float] | None) -> Column:
+    median, high = quantiles or (0.0, 0.0)
+    spread = max((high - median) / _TOP_DECILE, _LEAST_SPREAD)
+    return F.greatest(trait - median, F.lit(0.0)) / spread

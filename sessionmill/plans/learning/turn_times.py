@@ -43,9 +43,10 @@ def expected_durations(records: DataFrame, kinds_of_work: int = 48) -> DataFrame
     common = [row.kind for row in descending(kinds, "count", kinds_of_work).collect()]
     amount = F.col("amount")
     amounts = [F.sum(F.when(F.col("kind") == kind, amount).otherwise(0)) for kind in common]
+    any_work = (F.count("kind") > 0).cast("double")
     turns = materialize(
         work.groupBy("turn")
-        .agg(F.array(F.lit(0.0), *map(F.log1p, amounts)).alias("work"))
+        .agg(F.array(any_work, *map(F.log1p, amounts)).alias("work"))
         .select("turn.*", split_of("turn.session_id").alias("split"), "work")
     )
     estimate = _fit(turns.where(F.col("split") == "train"))

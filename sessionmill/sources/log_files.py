@@ -19,7 +19,7 @@ from sessionmill.sources.datasets import empty_rows
 from sessionmill.sources.filesystem import escape_glob, has_match
 
 _LINE_COLUMNS = "path string, block_start bigint, line string, line_no bigint"
-_FILE_COLUMNS = "path string, modified_at timestamp, size_bytes bigint, family string"
+_FILE_COLUMNS = "path string, modified_at timestamp, size_bytes bigint, uri string, family string"
 # Lines end at line feeds only, and folder names are never taken for partition columns.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -84,12 +84,17 @@ def stream_logs(spark: SparkSession, log_root: str) -> DataFrame:
 
 
 def list_logs(spark: SparkSession, log_root: str) -> DataFrame:
-    """`path`, `modified_at`, `size_bytes` and `family` of the root's non-empty log files."""
+    """`path`, `modified_at`, `size_bytes` and `family` of the root's non-empty log files.
+
+    `uri` names the file together with its file system, which need not be the default one.
+    """
     reader = configure(spark).read.format("binaryFile").option("recursiveFileLookup", "true")
     listing = empty_rows(spark, _FILE_COLUMNS)
     for family in present_families(spark, log_root):
         files = reader.load(family_glob(log_root, family))
-        described = files.select(source_path().alias("path"), "modificationTime", "length")
+        described = files.select(
+            source_path().alias("path"), "modificationTime", "length", F.col("path").alias("uri")
+        )
         listing = listing.union(_as_family(described, family))
     return listing
 

@@ -144,6 +144,7 @@ def test_a_session_too_long_for_one_row_is_kept_whole_in_parts(spark, tmp_path,
 
     texts = [f"{TALK}{number}" for number in range(60)]
     texts[31] += " with my api key"
+    texts += ["x" * 194, "bye"]
     entries = [record("user", f"u{n:02d}", message={"content": t}) for n, t in enumerate(texts)]
     short = record("user", "u", sessionId="short", message={"content": TALK})
     records, size = records_of(spark, *entries, short), digests.DigestSize(1000, 200)
@@ -151,7 +152,8 @@ def test_a_session_too_long_for_one_row_is_kept_whole_in_parts(spark, tmp_path,
     parts = digests.build_digests(records, size).where("session_id = 's1'")
     pieces = values_of(parts, "conversation", "part")
     assert "\n".join(pieces) == "\n".join(f"user: {text}" for text in texts)
-    assert len(pieces) > 20 and max(map(len, pieces)) < 300
+    assert len(pieces) > 20 and max(map(len, pieces[:-2])) < 300
+    assert pieces[-1] == "user: bye"
 
     table = labels.open_classification(spark, database)
     assert run.label_records(records, model_that_fails_once, table, str(tmp_path), size).isEmpty()

@@ -104,7 +104,7 @@ def test_a_manual_upload_has_no_metadata_and_no_subagents(spark, root, database)
 
 
 def test_only_new_and_changed_files_are_read(spark, root, database):
-    growing, restored = root / "projects/p/a.jsonl", root / "projects/p/old.jsonl"
+    growing, restored = root / "projects/p/a.jsonl", root / "projects/a b+50%25/old.jsonl"
     first, second = record("user", "u1"), as_line(record("user", "u2"))
     write_lines(growing, first, second[:20], end="")
     write_lines(root / "history.jsonl", record("user", "u3"))
