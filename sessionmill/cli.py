@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmill.plans.ingest import loader
+from sessionmill.plans.ingest import file_state, loader
 from sessionmill.plans.ingest.raw_table import open_raw_table
 from sessionmill.plans.insights import attribution, estimates, tools, usage
 from sessionmill.plans.labelling import digests, labels, prompts
@@ -106,8 +106,10 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 
 @_command("compact")
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the raw table without its replaced copies."""
-    open_raw_table(spark, args.database, args.table).compact()
+    """Rewrite the raw table and its file state without their replaced rows."""
+    raw = open_raw_table(spark, args.database, args.table)
+    raw.compact()
+    file_state.open_file_state(raw).compact()
 
 
 @_command("records", "output")

@@ -53,7 +53,9 @@ def to_read(compared: DataFrame) -> DataFrame:
 
 def advance(state: KeyedTable, compared: DataFrame) -> None:
     """Record the differences. Call this only once the files' records are stored."""
-    state.upsert(compared.where(F.col("action") != "unchanged"))
+    differences = compared.where(F.col("action") != "unchanged")
+    if not differences.isEmpty():
+        state.upsert(differences)
 
 
 def _look() -> Column:

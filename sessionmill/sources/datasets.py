@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sessionmill.session import configure
@@ -55,10 +56,17 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, schema: StructType | str, glob: str) -> DataFrame:
-    """Stream the Parquet files under a glob. A backlog is taken in batches that fit the cluster."""
+    """Stream the Parquet files under a glob."""
+    return file_stream(spark).schema(schema).parquet(glob, recursiveFileLookup=True)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes a backlog in batches that fit the cluster, and files of any age.
+
+    By default Spark would ignore a new file whose time is a week behind the newest one's.
+    """
     limit = _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = configure(spark).readStream.schema(schema).option("maxBytesPerTrigger", limit)
-    return reader.parquet(glob, recursiveFileLookup=True)
+    return configure(spark).readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
 
 
 def spread(scan: DataFrame, *columns: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.paths import FAMILIES, Family
 from sessionmill.session import configure
-from sessionmill.sources.datasets import empty_rows
+from sessionmill.sources.datasets import empty_rows, file_stream
 from sessionmill.sources.filesystem import escape_glob, has_match
 
 _LINE_COLUMNS = "path string, block_start bigint, line string, line_no bigint"
@@ -73,7 +73,7 @@ def read_logs(
 
 def stream_logs(spark: SparkSession, log_root: str) -> DataFrame:
     """The lines of each log file, once, as it is when first seen. Lines have no `line_no` yet."""
-    reader = configure(spark).readStream.options(**_TEXT_OPTIONS)
+    reader = file_stream(spark).options(**_TEXT_OPTIONS)
 
     def lines_of(family: Family) -> DataFrame:
         # The braces make the path a glob, which may match nothing yet or a single file.

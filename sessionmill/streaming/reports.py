@@ -18,6 +18,7 @@ from sessionmill.plans.records.kinds import (
     sums,
     time_span,
 )
+from sessionmill.plans.records.typed import IDENTITY
 from sessionmill.plans.reports.incremental import DAILY_ACTIVITY
 from sessionmill.sources.tables import Layout
 from sessionmill.streaming.changes import ARRIVAL, LiveReport, Revision, signed_sum
@@ -117,8 +118,9 @@ class SessionTotals(LiveReport):
         stale = merged.where(is_stale).select("session_id")
         if not stale.isEmpty():
             earlier = revision.stored(self.records, stale).withColumn("sign", F.lit(1))
-            taken_back = changes.where(F.col("sign") < 0).select("arrival")
-            standing = earlier.unionByName(changes).join(taken_back, "arrival", "left_anti")
+            copy = [*IDENTITY, "arrival"]
+            taken_back = changes.where(F.col("sign") < 0).select(*copy)
+            standing = earlier.unionByName(changes).join(taken_back, copy, "left_anti")
             rebuilt = self._summed(standing.join(stale, "session_id", "left_semi"))
             merged = merged.where(~is_stale).unionByName(rebuilt)
         revision.write(self.table, merged)

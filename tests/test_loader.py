@@ -161,8 +161,10 @@ def test_watching_retries_a_failed_pass_and_sees_appended_lines(spark, root, dat
     assert stored(spark, database) == ["u1", "u2"]
 
 
-def test_finished_files_are_loaded_once_across_restarts(spark, root, database):
-    for number, name in enumerate(["projects/p/a.jsonl", "history.jsonl"]):
+def test_finished_files_are_loaded_once_across_restarts_however_old(spark, root, database):
+    for number, name in enumerate(["projects/p/a.jsonl", "history.jsonl", "projects/p/old.jsonl"]):
         write_lines(root / name, record("user", f"u{number}"))
+        if "old" in name:
+            os.utime(root / name, (1000, 1000))
         streams.follow_finished_logs(spark, str(root), database, schedule=Schedule(once=True))
-    assert values_of(open_raw_table(spark, database).history(), "uuid") == ["u0", "u1"]
+    assert values_of(open_raw_table(spark, database).history(), "uuid") == ["u0", "u1", "u2"]

@@ -5,6 +5,7 @@ All records here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
@@ -38,6 +39,7 @@ def deliver(spark, awkward_dir, tmp_path: Path, monkeypatch):
     """Deliver a dataset in three shuffled parts, starting the stream anew for each.
 
     The second part's batch fails once, just after it has written to the table named `last_write`.
+    The third part's file carries a time from long ago, as a restored one would.
     """
 
     def deliver(name: str, follow: Callable, last_write: str):
@@ -52,7 +54,10 @@ def deliver(spark, awkward_dir, tmp_path: Path, monkeypatch):
                 raise OSError("connection lost")
 
         for part in range(3):
-            pq.write_table(rows.take(order[part::3]), tmp_path / f"{name}.parquet/{part}.parquet")
+            file = tmp_path / f"{name}.parquet/{part}.parquet"
+            pq.write_table(rows.take(order[part::3]), file)
+            if part == 2:
+                os.utime(file, (1000, 1000))
             stream = stream_dataset(spark, str(tmp_path), name)
             if part == 1:
                 with monkeypatch.context() as patch:
