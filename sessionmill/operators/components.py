@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.operators.joins import join_summary
 from sessionmill.operators.shipping import ship_with_tasks
-from sessionmill.sources.scratch import materialize
+from sessionmill.sources.scratch import iterate
 
 ship_with_tasks(__name__)
 
@@ -24,14 +24,25 @@ ship_with_tasks(__name__)
 def connected_components(edges: DataFrame) -> DataFrame:
     """`member` and `least`, the smallest node of its component, for all other linked nodes.
 
-    `edges` has two columns of non-null strings. Direction, repeats and loops do not matter.
+    `edges` has two non-null columns of one type. Direction, repeats and loops do not matter.
     """
     # From here on every edge points from a node to a smaller one.
     edges = edges.toDF("member", "least")
-    edges = materialize(edges.mapInPandas(_stars_in_batches, edges.schema))
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    stars = edges.mapInPandas(_stars_in_batches, edges.schema)
+    return iterate(stars, lambda rows: _small_star(_large_star(rows)), _only_stars)
+
+
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges that fit in memory: each node but a component's smallest, and that smallest."""
+    codes, names = pd.factorize(np.concatenate([left, right]), sort=True)
+    ends = codes.reshape(2, -1)
+    label = np.arange(len(names))
+    while (label[ends[0]] != label[ends[1]]).any():
+        np.minimum.at(label, label[ends].max(axis=0), label[ends].min(axis=0))
+        while (label[label] != label).any():
+            label = label[label]
+    members = np.flatnonzero(label != np.arange(len(names)))
+    return names[members], names[label[members]]
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -59,12 +70,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _stars_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch's edges by stars with the same connectivity, which saves steps."""
     for batch in batches:
-        codes, names = pd.factorize(pd.concat([batch["member"], batch["least"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        label = np.arange(len(names))
-        while (label[ends[0]] != label[ends[1]]).any():
-            np.minimum.at(label, label[ends].max(axis=0), label[ends].min(axis=0))
-            while (label[label] != label).any():
-                label = label[label]
-        members = np.flatnonzero(label != np.arange(len(names)))
-        yield pd.DataFrame({"member": names[members], "least": names[label[members]]})
+        member, least = spanning_stars(batch["member"].to_numpy(), batch["least"].to_numpy())
+        yield pd.DataFrame({"member": member, "least": least})

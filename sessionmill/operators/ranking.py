@@ -15,7 +15,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFr
     one row per input task. Unlike an aggregate over a struct, this lets unused columns be pruned.
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    name = "_place".ljust(max(map(len, rows.columns)) + 1, "_")  # Longer than any of theirs.
+    return rows.withColumn(name, place).where(F.col(name) == 1).drop(name)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -15,6 +15,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # One bot's session can hold much of the log, so splitting its key is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of text may be long, and a Python task holds several copies of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Nothing in the streams expires, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -44,25 +44,35 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+class OwnFolder:
+    """A new folder in `parent`. Having made it is the only way to get to remove a folder."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        name = f"{parent}/sessionmill-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, name)
+        if self._filesystem.exists(self._location) or not self._filesystem.mkdirs(self._location):
+            raise OSError(f"cannot create a new folder in {parent}")
+        self.path: str = self._location.toString()
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._filesystem.deleteOnExit(self._location)
+
+
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder in `parent` that disappears again when this application ends."""
-    filesystem, location = _new_folder(spark, parent)
-    filesystem.deleteOnExit(location)
-    return location.toString()
+    folder = OwnFolder(spark, parent)
+    folder.remove_at_exit()
+    return folder.path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a new folder in `parent` that disappears again when the block ends."""
-    filesystem, location = _new_folder(spark, parent)
+    folder = OwnFolder(spark, parent)
     try:
-        yield location.toString()
+        yield folder.path
     finally:
-        filesystem.delete(location, True)
-
-
-def _new_folder(spark: SparkSession, parent: str):
-    filesystem, location = _resolve(spark, f"{parent}/sessionmill-{uuid.uuid4().hex}")
-    if filesystem.exists(location) or not filesystem.mkdirs(location):
-        raise OSError(f"cannot create a new folder in {parent}")
-    return filesystem, location
+        folder.remove()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -61,6 +61,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, f"{folder}/rows")
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` until the rows are `done`. Each result is stored and the one before is freed."""
+    spark = rows.sparkSession
+    folder = filesystem.OwnFolder(spark, _workspace(spark))
+    rows = _written(rows, f"{folder.path}/rows")
+    while not done(rows):
+        spent, folder = folder, filesystem.OwnFolder(spark, _workspace(spark))
+        rows = _written(step(rows), f"{folder.path}/rows")
+        spent.remove()
+    return rows
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
