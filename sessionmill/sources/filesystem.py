@@ -44,6 +44,17 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files that a job has just written to a folder, as Spark's writers name them."""
+    filesystem, location = _resolve(spark, folder)
+    for status in filesystem.listStatus(location):
+        path = status.getPath().toString()
+        if path.endswith(old):
+            _, target = _resolve(spark, path.removesuffix(old) + new)
+            if not filesystem.rename(status.getPath(), target):
+                raise OSError(f"cannot rename {path}")
+
+
 class OwnFolder:
     """A new folder in `parent`. Having made it is the only way to get to remove a folder."""
 
