@@ -10,6 +10,7 @@ from __future__ import annotations
 import operator
 from dataclasses import dataclass
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,14 +66,20 @@ def _bits(key: str) -> list[Column]:
     return [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
 
 
-def look_up(rows: DataFrame, entries: DataFrame, key: str, bits_per_key: int = 16) -> DataFrame:
-    """Left-join `rows` to `entries`, which has one row per `key`.
+def look_up(
+    rows: DataFrame,
+    entries: DataFrame,
+    key: str,
+    how: Literal["left", "inner"] = "left",
+    bits_per_key: int = 16,
+) -> DataFrame:
+    """Join `rows` to `entries`, which has one row per `key`.
 
     Possible hits go through an exact hash join, which weeds out the filter's false positives and
-    whose hot keys adaptive execution splits. All other rows stay where they are. `rows` is read
-    twice, so it should be cheap to compute and must give the same rows each time.
+    whose hot keys adaptive execution splits. All other rows stay where they are. A left join reads
+    `rows` twice, so they should be cheap to compute and must be the same each time.
     """
     entries = materialize(entries)
     possible, strangers = BlockedBloomFilter.of(entries, key, bits_per_key).split(rows, key)
-    checked = possible.join(entries.hint("shuffle_hash"), key, "left")
-    return strangers.unionByName(checked, allowMissingColumns=True)
+    checked = possible.join(entries.hint("shuffle_hash"), key, how)
+    return checked if how == "inner" else strangers.unionByName(checked, allowMissingColumns=True)

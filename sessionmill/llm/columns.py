@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,15 @@ def text_key(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, with a few megabytes of the column `text` at a time."""
+    for batch in batches:
+        start = 0
+        for part in slices(batch[text]):
+            yield batch.slice(start, len(part))
+            start += len(part)
+
+
 def per_text(
     text: Column | str, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
 ) -> Column:

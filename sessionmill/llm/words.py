@@ -20,6 +20,7 @@ ship_with_tasks(__name__)
 WORD = r"[^\x20\x09-\x0D]+"
 # The seed of Spark's own xxhash64, so that hashes made here can be reproduced in SQL.
 HASH_SEED = 42
+_ODD_MULTIPLIER = 0x2545F4914F6CDD1D
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +61,17 @@ def count_between(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(marked), bounds))
 
 
+def merge_spans(
+    starts: np.ndarray, stops: np.ndarray, fences: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The union of spans as sorted spans. Those that touch become one, except at a fence."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(stops[order])
+    begins = (starts > np.roll(reach, 1)) | np.isin(starts, fences)
+    begins[:1] = True
+    return starts[begins], reach[np.roll(begins, -1)]
+
+
 def dense_codes(values: pa.Array | np.ndarray) -> np.ndarray:
     """Numbers from 0 that are equal exactly where the values are."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
@@ -91,6 +103,17 @@ class Words:
         fitting = np.maximum(self.counts - length + 1, 0)
         return np.repeat(np.arange(len(fitting)), fitting), ranges(self.first[:-1], fitting)
 
+    def rolling_hashes(self, length: int) -> np.ndarray:
+        """A hash of the `length` words from each word on, regardless of where texts end."""
+        coded = self.array().dictionary_encode()
+        distinct = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+        single = distinct.view(np.int64)[coded.indices.to_numpy()]
+        hashes = np.zeros(max(len(single) - length + 1, 0), np.int64)
+        for step in range(length):
+            hashes *= _ODD_MULTIPLIER
+            hashes += single[step : step + len(hashes)]
+        return hashes
+
 
 class Phrases:
     """Runs of consecutive words, joined by single spaces."""
