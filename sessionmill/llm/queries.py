@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmill.llm import bpe, packing, quality, simhash
+from sessionmill.llm import bpe, embeddings, packing, quality, simhash, substrings, warc
 from sessionmill.llm.corpus import read_corpus
+from sessionmill.llm.secret_examples import starter_findings
+from sessionmill.llm.secret_scan import SecretForest, scan_secrets
 from sessionmill.llm.tokens import ID_TYPE, tokenizer_file
+from sessionmill.sources.scratch import materialize, scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
@@ -22,6 +25,44 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93 or more."""
+    return embeddings.embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the candidates, the secrets' places as `start+length`, and the redacted text."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "source")
+    forest = SecretForest.train(starter_findings(spark))
+    secrets = F.filter("findings", lambda finding: finding.is_secret)
+    places = F.transform(secrets, lambda found: F.concat_ws("+", found.start, found.length))
+    return scan_secrets(docs, forest, path="source", report="findings").select(
+        "doc_id",
+        F.size("findings").cast("bigint").alias("n_candidates"),
+        F.size(secrets).cast("bigint").alias("n_secrets"),
+        F.array_join(places, " ").alias("secret_spans"),
+        F.sha2("text", 256).alias("redacted_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as deduplicated archives, and list the records that these then hold."""
+    folder = scratch_folder(spark)
+    warc.write_archives(warc.html_captures(read_corpus(spark, data_dir, "pages")), folder)
+    size = F.length("payload").cast("bigint").alias("payload_bytes")
+    records = warc.read_archives(spark, folder)
+    headers = materialize(records.select("page_id", size, "payload_digest", "record_type"))
+    return warc.resolve_revisits(headers, "payload_bytes").drop("resolved")
+
+
+def removed_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words, and a digest of the other words."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
+    return substrings.remove_repeats(docs, report="counts").select("doc_id", "counts.*", digest)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
