@@ -50,7 +50,6 @@ _OPTIONS = {
     "--metadata": {"default": "{}", "help": "JSON tags for every row, such as user and team"},
     "--interval": {"type": float, "default": 600, "help": "seconds between passes"},
     "--concurrency": {"type": int, "help": "model calls at once (default: one per core)"},
-    "--max-bytes": {"type": int, "help": "judge longer conversations in parts of this size"},
     "--once": {"action": "store_true", "help": "stop after one pass"},
     "--strict": {"action": "store_true", "help": "fail on a file with over a tenth bad lines"},
 }
@@ -156,15 +155,13 @@ def _load_labels(spark: SparkSession, args: Arguments) -> None:
     labels.load_label_log(table, read_label_log(spark, args.label_log))
 
 
-@_command("label", "model", "output", "--concurrency", "--max-bytes")
+@_command("label", "model", "output", "--concurrency")
 def _label(spark: SparkSession, args: Arguments) -> object:
     """Have a model label the stored sessions that the classification table lacks."""
     model = pkgutil.resolve_name(args.model)
     table = labels.open_classification(spark, args.database)
-    limit = args.max_bytes
-    size = digests.DigestSize(limit, limit) if limit else digests.DEFAULT_SIZE
     records = typed_records(_raw(spark, args), label_records.fields)
-    return label_records(records, model, table, args.output, size, concurrency=args.concurrency)
+    return label_records(records, model, table, args.output, concurrency=args.concurrency)
 
 
 @_command("export", "output")

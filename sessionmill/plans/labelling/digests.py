@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.operators.joins import join_summary
-from sessionmill.operators.ordered import RunningTotal, along_groups
 from sessionmill.operators.ranking import latest_per_key
 from sessionmill.plans.records.kinds import (
     in_session,
     is_message,
     message_counts,
     reading_order,
+    reading_slice,
     sums,
 )
 from sessionmill.plans.records.typed import reads, typed_records
@@ -23,28 +21,13 @@ from sessionmill.sources.scratch import materialize
 
 # A conversation must have more characters than this to be worth labelling.
 TRIVIAL_LENGTH = 50
-
-
-class DigestSize(NamedTuple):
-    """How much of a conversation, in bytes, one row may hold.
-
-    Attributes:
-        whole_up_to: longer conversations are cut, between messages, into parts.
-        part: the size that parts have, give or take one message.
-    """
-
-    whole_up_to: int
-    part: int
-
-
-# A Spark value ends at 2 GB. Only what would not safely fit one row, and one task, is cut.
-DEFAULT_SIZE = DigestSize(whole_up_to=2**29, part=2**16)
+# A Spark row ends at 2 GiB. This leaves some room for the other columns.
+LONGEST_TEXT_BYTES = 2**31 - 2**24
 
 
 def meaningful(digests: DataFrame, longer_than: int = TRIVIAL_LENGTH) -> DataFrame:
-    """The digests whose conversation is long enough to be worth labelling, or is part of one."""
-    is_part = F.col("part").isNotNull() if "part" in digests.columns else F.lit(False)
-    return digests.where((F.length("conversation") > longer_than) | is_part)
+    """The digests whose conversation is long enough to be worth labelling."""
+    return digests.where(F.length("conversation") > longer_than)
 
 
 def latest_digests(digests: DataFrame) -> DataFrame:
@@ -52,13 +35,20 @@ def latest_digests(digests: DataFrame) -> DataFrame:
     return latest_per_key(digests, ["session_id"], "digest_no")
 
 
+def merged_digests(digests: DataFrame) -> DataFrame:
+    """Each session's last digest, with all the different conversations listed for the session."""
+    versions = latest_per_key(digests, ["session_id", "conversation"], "digest_no")
+    last = [F.max_by(name, "digest_no").alias(name) for name in ("project", "summary", "user_msgs")]
+    conversation = _joined("conversation", F.col("digest_no")).alias("conversation")
+    return versions.groupBy("session_id").agg(*last, conversation)
+
+
 @reads("type", "project", "summary", "text")
-def build_digests(records: DataFrame, size: DigestSize = DEFAULT_SIZE) -> DataFrame:
-    """Each session's `project`, `summary`, `user_msgs` and `conversation`.
+def build_digests(records: DataFrame) -> DataFrame:
+    """One row per session with its `project`, `summary`, `user_msgs` and `conversation`.
 
     The conversation has a line `<type>: <text>` per message with text, and nothing is cut off.
-    A session has one row with a null `part`, unless it is too long for one: then it has a row for
-    each part, and their conversations in the order of `part` make up the whole.
+    One that no Spark value can hold raises a ValueError that names its session.
     """
     is_title = (F.col("type") == "summary") & (F.col("summary") != "")
     line = F.when(F.col("text") != "", F.concat_ws(": ", "type", "text")).alias("line")
@@ -67,7 +57,7 @@ def build_digests(records: DataFrame, size: DigestSize = DEFAULT_SIZE) -> DataFr
             "session_id", "type", "path", "project", "summary", "ts", "uuid", "arrival", line
         )
     )
-    messages = relevant.where(is_message()).withColumn("bytes", F.octet_length("line"))
+    messages = relevant.where(is_message()).withColumn("bytes", F.octet_length("line") + 1)
     files = messages.groupBy("session_id", "path", "project").agg(*message_counts(), *sums("bytes"))
     # A summary names no session. It belongs to the sessions that have messages in its file.
     greatest = F.max("summary").alias("summary")
@@ -77,30 +67,27 @@ def build_digests(records: DataFrame, size: DigestSize = DEFAULT_SIZE) -> DataFr
         .groupBy("session_id")
         .agg(F.min("project").alias("project"), greatest, *sums("user_msgs", "bytes"))
     )
+    if huge := sessions.where(F.col("bytes") > LONGEST_TEXT_BYTES).first():
+        raise ValueError(f"session {huge.session_id} has {huge.bytes} bytes, too many for a digest")
 
-    too_long = sessions.where(F.col("bytes") > size.whole_up_to).select("session_id")
-    lines = F.collect_list(F.when(F.col("line").isNotNull(), F.struct(*reading_order(), "line")))
+    # Many tasks sort a long session's messages, and the last one only joins their stretches.
     return (
-        _in_parts(messages, too_long, size.part)
-        .groupBy("session_id", "part")
-        .agg(F.array_join(F.sort_array(lines)["line"], "\n").alias("conversation"))
+        messages.groupBy("session_id", reading_slice().alias("slice"))
+        .agg(_joined("line", *reading_order()).alias("stretch"))
+        .groupBy("session_id")
+        .agg(F.coalesce(_joined("stretch", F.col("slice")), F.lit("")).alias("conversation"))
         .join(sessions, "session_id")
-        .select("session_id", "project", "summary", "user_msgs", "conversation", "part")
+        .select("session_id", "project", "summary", "user_msgs", "conversation")
     )
 
 
-def export_digests(raw: DataFrame, folder: str, size: DigestSize = DEFAULT_SIZE) -> DataFrame:
+def export_digests(raw: DataFrame, folder: str) -> DataFrame:
     """Publish the digests as JSON for prompt preparation, and return them as written."""
-    write_digests(build_digests(typed_records(raw, build_digests.fields), size), folder)
+    write_digests(build_digests(typed_records(raw, build_digests.fields)), folder)
     return read_digests(raw.sparkSession, folder).drop("digest_no")
 
 
-def _in_parts(messages: DataFrame, too_long: DataFrame, part_bytes: int) -> DataFrame:
-    """Number the lines of the sessions in `too_long` by the stretch of bytes that they start in."""
-    whole = messages.withColumn("part", F.lit(None).cast("bigint"))
-    if too_long.isEmpty():
-        return whole
-    long = messages.dropna(subset="line").join(too_long, "session_id", "left_semi")
-    placed = along_groups(long, ["session_id"], reading_order(), end=RunningTotal(F.col("bytes")))
-    parts = placed.withColumn("part", F.floor((F.col("end") - F.col("bytes")) / part_bytes))
-    return whole.join(too_long, "session_id", "left_anti").unionByName(parts.drop("end"))
+def _joined(text: str, *order: Column) -> Column:
+    """Aggregate: the non-null texts in order, with line feeds between them; null for nothing."""
+    texts = F.collect_list(F.when(F.col(text).isNotNull(), F.struct(*order, text)))
+    return F.nullif(F.array_join(F.sort_array(texts)[text], "\n"), F.lit(""))

@@ -18,7 +18,7 @@ from sessionmill.functions.json_fields import (
 from sessionmill.operators.ranking import latest_per_key
 from sessionmill.session import configure
 from sessionmill.sources.labelling_files import append_label_log
-from sessionmill.sources.scratch import materialize
+from sessionmill.sources.scratch import materialized
 from sessionmill.sources.tables import KeyedTable, Layout
 
 # The members of a label line besides session_id: four flags, each with the name of its reason.
@@ -72,10 +72,10 @@ def store_labels(labels: DataFrame, table: KeyedTable, log_folder: str) -> int:
 
     The log comes first, so that loading it always restores the table.
     """
-    labels = materialize(labels.select("session_id", *LABEL_FIELDS))
-    if not labels.isEmpty():
-        append_label_log(labels, log_folder)
-    return table.upsert_revision(labels)
+    with materialized(labels.select("session_id", *LABEL_FIELDS)) as kept:
+        if not kept.isEmpty():
+            append_label_log(kept, log_folder)
+        return table.upsert_revision(kept)
 
 
 def audit_label_log(log: DataFrame) -> DataFrame:

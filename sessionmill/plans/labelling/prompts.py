@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ordered import RunningTotal, along_groups
-from sessionmill.plans.labelling.digests import meaningful
+from sessionmill.plans.labelling.digests import LONGEST_TEXT_BYTES, meaningful
 from sessionmill.plans.labelling.labels import label_lines, labelled_ids
 from sessionmill.sources.datasets import spread
 from sessionmill.sources.labelling_files import read_digests, read_label_log, write_prompt_files
@@ -72,9 +72,17 @@ def render_batches(
 ) -> DataFrame:
     """The pending digests as rows of `batch_id`, `session_ids` and `body`.
 
-    Only the ids take part in choosing and numbering; the long texts are joined on afterwards.
+    Only the ids take part in choosing and numbering; the long texts are joined on afterwards. A batch
+    that no Spark value can hold fails the job before that, naming its longest session.
     """
-    places = assign_batches(pending(digests, labelled).select(order), order, size)
+    weight = F.struct(F.octet_length("conversation").alias("bytes"), "session_id").alias("weight")
+    numbered = assign_batches(pending(digests, labelled).select(order, weight), order, size)
+    batch = Window.partitionBy("batch_id")
+    longest = F.max("weight").over(batch)["session_id"]
+    refusal = F.raise_error(F.format_string("session %s makes its prompt too long", longest))
+    too_long = F.sum("weight.bytes").over(batch) > LONGEST_TEXT_BYTES
+    checked = F.when(too_long, refusal).otherwise(F.col("batch_id"))
+    places = numbered.select(order, "batch_pos", checked.alias("batch_id"))
     entry = F.struct("batch_pos", "session_id", session_text().alias("text"))
     return (
         digests.join(places, order)

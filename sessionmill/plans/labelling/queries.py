@@ -146,7 +146,7 @@ def classify_sessions_with_model(
     spark: SparkSession, data_dir: str, model: Model = cue_model
 ) -> DataFrame:
     """Have `model` judge the exported sessions that lack a label; return flags and reasons."""
-    sessions = materialize(digests.latest_digests(read_dataset(spark, data_dir, "session_digests")))
+    sessions = materialize(digests.merged_digests(meaningful_sessions(spark, data_dir)))
     table = stored_classification(spark, data_dir)
     return label_sessions(sessions, model, table, scratch_folder(spark))
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.operators.joins import join_summary
-from sessionmill.plans.labelling.digests import DEFAULT_SIZE, DigestSize, build_digests
-from sessionmill.plans.labelling.labels import FLAG_REASONS, LABEL_FIELDS, store_labels
+from sessionmill.plans.labelling.digests import build_digests
+from sessionmill.plans.labelling.labels import LABEL_FIELDS, store_labels
 from sessionmill.plans.labelling.model import Model, ask_model
 from sessionmill.plans.labelling.prompts import INSTRUCTIONS, render_batches, write_prompts
 from sessionmill.plans.labelling.replies import last_word, reply_labels
+from sessionmill.plans.records.kinds import is_message
 from sessionmill.plans.records.typed import reads
 from sessionmill.sources.outputs import current_run, publish, read_published
 from sessionmill.sources.scratch import materialize
@@ -23,6 +24,10 @@ logger = logging.getLogger(__name__)
 LABEL_LOG = "label_log"
 
 
+class ModelUnavailableError(RuntimeError):
+    """No call of a whole wave was answered. The labels of earlier waves are stored."""
+
+
 def label_sessions(
     digests: DataFrame,
     model: Model,
@@ -39,7 +44,8 @@ def label_sessions(
 
     Model calls cost money, so batches go out in waves, and a wave's replies are written before
     they are parsed. A stop loses at most the wave in flight. Sessions that the model fails on or
-    leaves out stay pending for the next run.
+    leaves out stay pending for the next run, and a wave without any answer ends the run with an
+    error.
     """
     spark = table.spark
     replies_folder, log_folder = f"{folder}/replies", f"{folder}/{LABEL_LOG}"
@@ -50,12 +56,17 @@ def label_sessions(
     batches = render_batches(digests, table.current(), order="session_id")
     prompts = write_prompts(batches, f"{folder}/prompts", instructions)
     total = prompts.count()
+    if total > batches_per_wave:
+        # Stored by range, each wave reads only its own files.
+        prompts = materialize(prompts.drop("body").repartitionByRange("batch_id"))
     for first in range(0, total, batches_per_wave):
         wave = prompts.where(F.col("batch_id").between(first, first + batches_per_wave - 1))
         replies = publish(ask_model(wave, model, concurrency), replies_folder)
         store_labels(_accepted(replies), table, log_folder)
         sent, answered = replies.agg(F.count("*"), F.count("reply")).first()
         logger.info("%d of %d batches sent", first + sent, total)
+        if not answered:
+            raise ModelUnavailableError(f"all {sent} calls failed; the executors' logs say why")
         if answered < sent:
             logger.warning("%d calls failed; the executors' logs say why", sent - answered)
 
@@ -65,49 +76,18 @@ def label_sessions(
 
 @reads(*build_digests.fields)
 def label_records(
-    records: DataFrame,
-    model: Model,
-    table: KeyedTable,
-    folder: str,
-    size: DigestSize = DEFAULT_SIZE,
-    **options: object,
+    records: DataFrame, model: Model, table: KeyedTable, folder: str, **options: object
 ) -> DataFrame:
-    """Digest the records' sessions and label them as `label_sessions` does, with its options.
+    """Digest the unlabelled sessions and label them as `label_sessions` does, with its options.
 
-    The parts of a long session are judged, and resumed, one by one as `<session_id> part <n>`.
-    The session gets its own label once all have theirs. The result also has `user_msgs`.
+    The result also has `user_msgs`.
     """
-    built = build_digests(records, size)
-    unlabelled = join_summary(built, table.current(), ["session_id"], "left_anti")
-    entry = F.concat_ws(" part ", "session_id", F.col("part").cast("string"))
-    digests = materialize(unlabelled.withColumn("entry", entry))
-    entries = digests.withColumn("session_id", F.col("entry"))
-    judged = label_sessions(entries, model, table, folder, **options)
-
-    parts = digests.where(F.col("part").isNotNull())
-    if not parts.isEmpty():
-        store_labels(_merged(parts, table.current()), table, f"{folder}/{LABEL_LOG}")
-    sessions = (
-        digests.join(judged.select(F.col("session_id").alias("entry"), "batch_id"), "entry")
-        .groupBy("session_id")
-        .agg(F.min("batch_id").alias("batch_id"), F.max("user_msgs").alias("user_msgs"))
-    )
-    return sessions.join(table.current().drop("revision"), "session_id")
-
-
-def _merged(parts: DataFrame, labels: DataFrame) -> DataFrame:
-    """The sessions whose parts all have a label. A flag is true if any is, false if all are."""
-    fields = []
-    for flag, reason in FLAG_REASONS.items():
-        all_known = F.count(flag) == F.count("*")
-        fields.append(F.when(F.bool_or(flag), True).when(all_known, False).alias(flag))
-        fields.append(F.max(F.when(F.col(flag), F.col(reason)).otherwise("")).alias(reason))
-    return (
-        parts.join(labels.withColumnRenamed("session_id", "entry"), "entry", "left")
-        .groupBy("session_id")
-        .agg(*fields, F.bool_and(F.col("revision").isNotNull()).alias("complete"))
-        .where("complete")
-    )
+    # Only messages are dropped: a summary also serves the other sessions of its file.
+    speaking = records.withColumn("speaker", F.when(is_message(), F.col("session_id")))
+    labelled = table.current().select(F.col("session_id").alias("speaker"))
+    digests = materialize(build_digests(join_summary(speaking, labelled, ["speaker"], "left_anti")))
+    judged = label_sessions(digests, model, table, folder, **options)
+    return judged.join(digests.select("session_id", "user_msgs"), "session_id")
 
 
 def _accepted(replies: DataFrame) -> DataFrame:

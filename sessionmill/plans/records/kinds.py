@@ -57,6 +57,19 @@ def reading_order() -> list[Column]:
     return [F.col("ts").isNull().alias("undated"), F.col("ts"), F.col("uuid"), F.col("arrival")]
 
 
+def reading_slice() -> Column:
+    """A key that cuts a session into consecutive stretches of its reading order.
+
+    A stretch is an hour's records, or the undated ones whose ids start alike.
+    """
+    undated = F.col("ts").isNull()
+    return F.struct(
+        undated.alias("undated"),
+        F.date_trunc("hour", "ts").alias("hour"),
+        F.when(undated, F.substring("uuid", 1, 3)).alias("uuid_start"),
+    )
+
+
 def first_question(text: Column) -> Column:
     """Aggregate: `text` of the first user record in reading order that has any text."""
     asks = is_user() & (F.col("text") != "")

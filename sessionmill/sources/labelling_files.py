@@ -28,9 +28,9 @@ def write_digests(digests: DataFrame, folder: str) -> None:
 def read_digests(spark: SparkSession, path: str) -> DataFrame:
     """Digests from `write_digests`, or from files that each hold a JSON array of them.
 
-    `digest_no` sorts them in file order. An export that cannot be read fails the job, so that no
-    session goes missing unnoticed. An array cannot be split between tasks, so a large export
-    should come as many files.
+    `digest_no` sorts them in file order. An export that cannot be read, or a digest without an id,
+    fails the job, so that no session goes missing unnoticed. An array cannot be split between
+    tasks, so a large export should come as many files.
     """
     run = current_run(spark, path)
     reader = spark.read.schema(DIGEST_COLUMNS).options(mode="FAILFAST", maxStringLen=LONGEST_STRING)
@@ -40,7 +40,9 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return digests.select(place.alias("digest_no"), "*").where(F.col("session_id").isNotNull())
+    unnamed = F.format_string("a digest in %s has no session_id", "digest_no.file_path")
+    named = F.coalesce("session_id", F.raise_error(unnamed))
+    return digests.select(place.alias("digest_no"), "*").withColumn("session_id", named)
 
 
 def read_label_log(spark: SparkSession, path: str) -> DataFrame:

@@ -138,30 +138,66 @@ def test_replies_that_were_kept_before_a_stop_are_not_paid_for_again(
     assert table.current().count() == 3
 
 
-def test_a_session_too_long_for_one_row_is_kept_whole_in_parts(spark, tmp_path, database):
-    def model_that_fails_once(prompt: str) -> str | None:
-        return None if "short" in prompt else cue_model(prompt)
-
-    texts = [f"{TALK}{number}" for number in range(60)]
-    texts[31] += " with my api key"
-    texts += ["x" * 194, "bye"]
-    entries = [record("user", f"u{n:02d}", message={"content": t}) for n, t in enumerate(texts)]
-    short = record("user", "u", sessionId="short", message={"content": TALK})
-    records, size = records_of(spark, *entries, short), digests.DigestSize(1000, 200)
-
-    parts = digests.build_digests(records, size).where("session_id = 's1'")
-    pieces = values_of(parts, "conversation", "part")
-    assert "\n".join(pieces) == "\n".join(f"user: {text}" for text in texts)
-    assert len(pieces) > 20 and max(map(len, pieces[:-2])) < 300
-    assert pieces[-1] == "user: bye"
+def test_a_session_over_many_slices_is_one_ordered_row_and_gets_one_label(
+    spark, tmp_path, database, many_pieces
+):
+    times = [f"2024-01-08T{number // 3:02d}:00:00Z" for number in range(60)] + [None] * 20
+    entries = [
+        record("user", f"u{number:02d}", time, message={"content": f"{TALK}{number}"})
+        for number, time in enumerate(times)
+    ]
+    records = records_of(spark, *reversed(entries), record("user", "mute", "2024-01-08T22:00:00Z"))
+    whole = "\n".join(f"user: {TALK}{number}" for number in range(80))
+    assert rows_of(digests.build_digests(records)) == [("s1", "shop", None, 81, whole)]
 
     table = labels.open_classification(spark, database)
-    assert run.label_records(records, model_that_fails_once, table, str(tmp_path), size).isEmpty()
-    labelled = run.label_records(records, cue_model, table, str(tmp_path), size)
-    assert sorted(rows_of(labelled.select("session_id", "sensitive_info", "remarkable"))) == [
-        ("s1", True, False),
-        ("short", False, False),
-    ]
+    run.label_records(records, cue_model, table, str(tmp_path))
+    log = labels.label_lines(labelling_files.read_label_log(spark, str(tmp_path / "label_log")))
+    assert values_of(table.history(), "session_id") == values_of(log, "session_id") == ["s1"]
+
+
+def test_text_that_no_row_can_hold_fails_by_name_unless_it_is_labelled(
+    spark, tmp_path, database, monkeypatch
+):
+    for module in (digests, prompts):
+        monkeypatch.setattr(module, "LONGEST_TEXT_BYTES", 1000)
+    bot = record("user", "u", sessionId="bot", message={"content": TALK * 20})
+    records = records_of(spark, bot, record("user", "u", message={"content": TALK}))
+    table = labels.open_classification(spark, database)
+    with pytest.raises(ValueError, match="session bot"):
+        digests.build_digests(records)
+    with pytest.raises(Exception, match="session s19 makes its prompt too long"):
+        prompts.render_batches(digest_rows(spark, 20), table.current(), "session_id").collect()
+
+    labels.load_label_log(table, frame(spark, [(1, '{"session_id": "bot"}')], "label_log"))
+    labelled = run.label_records(records, cue_model, table, str(tmp_path))
+    assert values_of(labelled, "session_id") == ["s1"]
+
+
+def test_a_dead_model_ends_the_run_after_one_wave_and_earlier_labels_stay(
+    spark, tmp_path, database
+):
+    def dying_model(prompt: str) -> str:
+        if "s20" in prompt:
+            raise ConnectionError
+        return dry_run_model(prompt)
+
+    table, sessions = labels.open_classification(spark, database), digest_rows(spark, 45)
+    with pytest.raises(run.ModelUnavailableError):
+        run.label_sessions(sessions, dying_model, table, str(tmp_path), batches_per_wave=1)
+    assert values_of(table.current(), "session_id") == values_of(sessions, "session_id")[:20]
+
+
+def test_a_digest_without_an_id_is_an_error(spark, tmp_path):
+    write_lines(tmp_path / "digests.json", json.dumps([{"conversation": TALK}]))
+    with pytest.raises(Exception, match="digests.json has no session_id"):
+        labelling_files.read_digests(spark, str(tmp_path / "digests.json")).collect()
+
+
+def test_a_session_listed_several_times_is_judged_on_all_its_conversations(spark):
+    listed = [(number, "s", f"p{number}", None, 1, talk) for number, talk in enumerate("aba")]
+    merged = digests.merged_digests(frame(spark, listed, "session_digests"))
+    assert rows_of(merged) == [("s", "p2", None, 1, "b\na")]
 
 
 def test_the_cue_model_judges_each_session_by_its_own_text():
@@ -173,8 +209,7 @@ def test_the_cue_model_judges_each_session_by_its_own_text():
 
 def test_classifying_labels_every_pending_session_with_reasons(spark, sample_dir):
     exported, log = read_datasets(spark, sample_dir, "session_digests", "label_log")
-    latest = {row.session_id: row.conversation for row in exported.orderBy("digest_no").collect()}
-    worth = {name for name, talk in latest.items() if len(talk or "") > 50}
+    worth = {row.session_id for row in exported.collect() if len(row.conversation or "") > 50}
     result = queries.classify_sessions_with_model(spark, sample_dir).collect()
     done = set(values_of(labels.labelled_ids(log), "session_id"))
     assert sorted(row.session_id for row in result) == sorted(worth - done)
