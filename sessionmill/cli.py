@@ -17,14 +17,16 @@ from sessionmill.plans.labelling import digests, labels, prompts
 from sessionmill.plans.labelling.run import label_records
 from sessionmill.plans.learning import outliers, topics
 from sessionmill.plans.records.storage import write_typed_table
-from sessionmill.plans.records.typed import typed_records
+from sessionmill.plans.records.typed import records_for
 from sessionmill.plans.reports import standard
 from sessionmill.plans.reports.publishing import refresh_reports
 from sessionmill.plans.sessions.sharing import export_shareable_sessions
 from sessionmill.plans.threads import links
 from sessionmill.session import build_session
+from sessionmill.sources.filesystem import escape_glob
 from sessionmill.sources.labelling_files import read_label_log, read_prompt_files
-from sessionmill.streaming.ingest import watch_logs
+from sessionmill.sources.outputs import read_published
+from sessionmill.streaming.ingest import watch_fleet, watch_logs
 from sessionmill.streaming.reports import LIVE_REPORTS
 from sessionmill.streaming.runner import Schedule
 
@@ -40,6 +42,7 @@ _ANALYSES = {
 _LIVE_REPORTS = {kind.name: kind for kind in LIVE_REPORTS}
 _OPTIONS = {
     "log_root": {"help": "the agent's log folder; * covers many machines"},
+    "roots": {"help": "a JSONL file or folder with each machine's log_root and metadata"},
     "output": {"help": "the folder to write to"},
     "name": {"choices": _ANALYSES, "metavar": "name", "help": "one of: %(choices)s"},
     "live_name": {"choices": _LIVE_REPORTS, "metavar": "name", "help": "one of: %(choices)s"},
@@ -50,6 +53,7 @@ _OPTIONS = {
     "--metadata": {"default": "{}", "help": "JSON tags for every row, such as user and team"},
     "--interval": {"type": float, "default": 600, "help": "seconds between passes"},
     "--concurrency": {"type": int, "help": "model calls at once (default: one per core)"},
+    "--records": {"help": "read this output of the records command, not the raw table"},
     "--once": {"action": "store_true", "help": "stop after one pass"},
     "--strict": {"action": "store_true", "help": "fail on a file with over a tenth bad lines"},
 }
@@ -68,10 +72,6 @@ def _raw(spark: SparkSession, args: Arguments) -> DataFrame:
     return open_raw_table(spark, args.database, args.table).history()
 
 
-def _analysed(analysis: Callable, spark: SparkSession, args: Arguments, *more: object) -> DataFrame:
-    return analysis(typed_records(_raw(spark, args), analysis.fields), *more)
-
-
 def _schedule(args: Arguments) -> Schedule:
     return Schedule(timedelta(seconds=args.interval), once=args.once)
 
@@ -96,6 +96,14 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     watch_logs(spark, args.log_root, args.database, args.table, args.metadata, _schedule(args))
 
 
+@_command("fleet", "roots", "--interval", "--once")
+def _fleet(spark: SparkSession, args: Arguments) -> None:
+    """Load many machines' new and changed log files at an interval, each with its own tags."""
+    reader = spark.read.schema("log_root string, metadata string").option("mode", "FAILFAST")
+    raw = open_raw_table(spark, args.database, args.table)
+    watch_fleet(raw, lambda: reader.json(escape_glob(args.roots)), _schedule(args))
+
+
 @_command("live", "live_name", "--interval", "--once")
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep a live report's table current from the raw table."""
@@ -117,16 +125,19 @@ def _records(spark: SparkSession, args: Arguments) -> None:
     write_typed_table(_raw(spark, args), args.output, args.database)
 
 
-@_command("report", "name")
+@_command("report", "name", "--records")
 def _report(spark: SparkSession, args: Arguments) -> object:
     """Show one report or analysis."""
-    return _analysed(_ANALYSES[args.name], spark, args)
+    analysis = _ANALYSES[args.name]
+    if args.records:
+        return analysis(read_published(spark, args.records))
+    return analysis(records_for(_raw(spark, args), analysis))
 
 
 @_command("reports", "output")
 def _reports(spark: SparkSession, args: Arguments) -> object:
     """Publish all standard reports."""
-    return refresh_reports(_raw(spark, args), args.output)
+    return refresh_reports(_raw(spark, args), args.output, args.database)
 
 
 @_command("digests", "output")
@@ -160,7 +171,7 @@ def _label(spark: SparkSession, args: Arguments) -> object:
     """Have a model label the stored sessions that the classification table lacks."""
     model = pkgutil.resolve_name(args.model)
     table = labels.open_classification(spark, args.database)
-    records = typed_records(_raw(spark, args), label_records.fields)
+    records = records_for(_raw(spark, args), label_records)
     return label_records(records, model, table, args.output, concurrency=args.concurrency)
 
 
@@ -168,7 +179,7 @@ def _label(spark: SparkSession, args: Arguments) -> object:
 def _export(spark: SparkSession, args: Arguments) -> object:
     """Export the sessions that are labelled free of sensitive information."""
     verdicts = labels.open_classification(spark, args.database).current()
-    decisions = _analysed(export_shareable_sessions, spark, args, verdicts, args.output)
+    decisions = export_shareable_sessions(_raw(spark, args), verdicts, args.output)
     return decisions.groupBy("decision").count()
 
 

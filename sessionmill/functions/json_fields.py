@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 JSON_WHITE_SPACE = " \t\r\n"
 LONGEST_STRING = 2**31 - 1
+# Spark builds variants by recursion, and overflowing the stack would end the executor. A deeper
+# line is counted and quarantined like any unreadable one.
+DEEPEST_NESTING = 2500
 
 _SEAL = secrets.randbits(63)
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(LONGEST_STRING),
+    "maxNumLen": str(LONGEST_STRING),
+    "maxNestingDepth": str(DEEPEST_NESTING),
     "columnNameOfCorruptRecord": "_unfit",
 }
 

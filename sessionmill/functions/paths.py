@@ -22,8 +22,9 @@ class Family(NamedTuple):
 
 
 # Where the agent writes its logs, in the order in which a pass loads them.
-SESSION = Family("session", "projects/*/*.jsonl")
-SUBAGENT = Family("subagent", "projects/*/*/subagents/*.jsonl")
+PROJECT_FOLDERS = "projects/*"
+SESSION = Family("session", f"{PROJECT_FOLDERS}/*.jsonl")
+SUBAGENT = Family("subagent", f"{PROJECT_FOLDERS}/*/subagents/*.jsonl")
 HISTORY = Family("history", "history.jsonl")
 FAMILIES = (SESSION, SUBAGENT, HISTORY)
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_8601 = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# The standard's other spellings: without dashes and colons, without seconds, or with a comma.
+_ANY_SPELLING = r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(?![\d:.])"
 # Nearly all times have this form, which is several times quicker to read without its "Z".
 _USUAL_FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 _END_OF_YEAR_9999_MS = 253_402_300_799_999
@@ -16,14 +18,13 @@ def parse_time(text: Column) -> Column:
 
     The pattern keeps out what only Spark's cast would read, such as a bare time of day.
     """
-    # Spark reads an offset only after seconds, so "10:00Z" gets a second try as "10:00:00Z".
-    with_seconds = F.regexp_replace(text, r"\A(.{16})(?=[Z+-])", "$1:00")
-    written = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    spelt_out = F.regexp_replace(text, _ANY_SPELLING, r"$1-$2-$3T$4:$5:$6.$7\0")
+    full = F.replace(spelt_out, F.lit(":.0"), F.lit(":00"))
     millis = F.regexp_extract(text, r"\A[0-9]+\z", 0).try_cast("bigint")
     return (
         F.when(text.rlike(_USUAL_FORM), F.substring_index(text, "Z", 1).try_cast("timestamp"))
-        .when(text.rlike(_ISO_8601), F.date_trunc("millisecond", written))
         .when(millis <= _END_OF_YEAR_9999_MS, F.timestamp_millis(millis))
+        .when(full.rlike(_ISO_8601), F.date_trunc("millisecond", full.try_cast("timestamp")))
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sessionmill.sources.tables import KeyedTable, Layout
 
 FILE_STATE = Layout(
-    "log_root string, path string, scan_id bigint, modified_at timestamp, size_bytes bigint",
+    "log_root string, path string, scan_id bigint, modified_at timestamp, size_bytes bigint, "
+    "metadata string",
     key=("path", "log_root"),
     order="scan_id",
     present="size_bytes IS NOT NULL",
@@ -21,17 +22,18 @@ def open_file_state(table: KeyedTable) -> KeyedTable:
 
 
 def compare_with_state(
-    listing: DataFrame, log_root: str, scan_id: int, state: KeyedTable
+    listing: DataFrame, roots: DataFrame, scan_id: int, state: KeyedTable
 ) -> DataFrame:
-    """Give each file in one pass's listing of a root an `action` against the stored state.
+    """Give each file in one pass's listing of some roots an `action` against the stored state.
 
     It is 'new', 'changed' or 'unchanged'; a file that has vanished gets a row with 'gone'. Times
     are compared for equality and not against a cut-off, so a file restored with an old time is
-    still loaded.
+    still loaded. New tags count as a change, so that they reach the file's old lines.
     """
-    stored = state.current().where(F.col("log_root") == log_root).select("path", _look())
-    compared = _compared(listing, stored, ["path"])
-    return compared.withColumns({"log_root": F.lit(log_root), "scan_id": F.lit(scan_id)})
+    stored = state.current().join(roots, "log_root", "left_semi")
+    before = stored.select("log_root", "path", _look("metadata"))
+    compared = _compared(listing, before, ["log_root", "path"], "metadata")
+    return compared.withColumn("scan_id", F.lit(scan_id))
 
 
 def compare_scans(scans: DataFrame, files: DataFrame, state: KeyedTable) -> DataFrame:
@@ -58,15 +60,15 @@ def advance(state: KeyedTable, compared: DataFrame) -> None:
         state.upsert(differences)
 
 
-def _look() -> Column:
-    return F.struct("modified_at", "size_bytes").alias("was")
+def _look(*more: str) -> Column:
+    return F.struct("modified_at", "size_bytes", *more).alias("was")
 
 
-def _compared(files: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
+def _compared(files: DataFrame, before: DataFrame, key: list[str], *more: str) -> DataFrame:
     action = (
         F.when(F.col("size_bytes").isNull(), "gone")
         .when(F.col("was").isNull(), "new")
-        .when(F.col("was") != _look(), "changed")
+        .when(F.col("was") != _look(*more), "changed")
         .otherwise("unchanged")
     )
     return files.join(before, key, "full").withColumn("action", action).drop("was")

@@ -8,46 +8,39 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import batched
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.functions.json_fields import is_blank
 from sessionmill.functions.paths import FAMILIES, HISTORY, SESSION, Family
-from sessionmill.plans.ingest import file_state
 from sessionmill.plans.ingest.quality import error_budget
 from sessionmill.plans.ingest.raw_table import open_raw_table, raw_rows
 from sessionmill.sources import log_files
-from sessionmill.sources.filesystem import escape_glob
 from sessionmill.sources.scratch import materialized
 from sessionmill.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
-# A reader takes its paths as a list, so changed files are read this many at a time.
-_FILES_PER_READ = 20_000
-
 
 @dataclass
 class PassReport:
     """What a pass has done. Its `scan_id` is its start in epoch microseconds."""
 
-    log_root: str
     scan_id: int = field(default_factory=lambda: time.time_ns() // 1000)
     families: list[str] = field(default_factory=list)
     lines_loaded: int = 0
     bad_lines: int = 0
     elapsed_sec: float = 0.0
     failed_family: str | None = None
+    failed_roots: dict[str, str] = field(default_factory=dict)
 
 
 class IngestError(RuntimeError):
-    """A pass stopped at a family that failed. The families before it stay loaded."""
+    """A pass stopped. The families that its report lists stay loaded."""
 
     def __init__(self, report: PassReport) -> None:
-        super().__init__(f"loading the {report.failed_family} files of {report.log_root} failed")
+        super().__init__(f"a pass failed: {report}")
         self.report = report
 
 
@@ -89,85 +82,63 @@ def manual_upload(
     return _load_whole(raw, log_root, (SESSION, HISTORY), metadata=None, strict=False)
 
 
-def ingest_changed(
-    spark: SparkSession, log_root: str, database: str, table: str = "raw", metadata: str = "{}"
-) -> PassReport:
-    """Load the files that are new or changed since the root's last successful pass.
+def families_in(files: DataFrame) -> list[str]:
+    """The names of the families that listed files belong to, in load order."""
+    present = {row.family for row in files.select("family").distinct().collect()}
+    return [family.name for family in FAMILIES if family.name in present]
+
+
+@contextmanager
+def counted_rows(lines: DataFrame, report: PassReport) -> Iterator[DataFrame]:
+    """Yield the lines as raw rows to be written once, and then note in the report what they held.
 
-    A changed file is read whole; its old lines replace their own earlier copies.
+    Adaptive execution discards the counters of a shuffle that turns out empty, so rows that may be
+    none must be written without one.
     """
-    check_metadata(metadata)
-    raw = open_raw_table(spark, database, table)
-    state = file_state.open_file_state(raw)
-    with _logged_pass(log_root) as report:
-        listing = log_files.list_logs(spark, log_root)
-        actions = file_state.compare_with_state(listing, log_root, report.scan_id, state)
-        with materialized(actions) as compared:
-            _load_listed(raw, file_state.to_read(compared), metadata, report)
-            file_state.advance(state, compared)
-    return report
+    read, kept = Observation(), Observation()
+    filled = F.count_if(~is_blank(F.col("line"))).alias("lines")
+    failed = F.collect_set(F.when(F.col("error").isNotNull(), F.col("log_root"))).alias("failed")
+    yield raw_rows(lines.observe(read, filled, failed)).observe(kept, F.count("*").alias("lines"))
+    report.lines_loaded += kept.get["lines"]
+    report.bad_lines += read.get["lines"] - kept.get["lines"]
+    report.failed_roots |= dict.fromkeys(read.get["failed"], "a listed file could not be read")
 
 
-def _load_listed(raw: KeyedTable, files: DataFrame, metadata: str, report: PassReport) -> None:
-    for family in FAMILIES:
-        uris = files.where(F.col("family") == family.name).select("uri")
-        for some in batched(uris.toLocalIterator(), _FILES_PER_READ):
-            with _family_step(report, family):
-                lines = log_files.read_lines(raw.spark, [escape_glob(row.uri) for row in some])
-                _store(raw, lines.withColumn("family", F.lit(family.name)), metadata, report)
+@contextmanager
+def logged_pass(raw: KeyedTable) -> Iterator[PassReport]:
+    """Yield the report of a new pass, and log it at the end. Any failure raises an IngestError."""
+    report, started = PassReport(), time.monotonic()
+    level, outcome = logging.ERROR, "failed"
+    try:
+        yield report
+        level, outcome = logging.WARNING if report.failed_roots else logging.INFO, "complete"
+    except Exception as error:
+        raise IngestError(report) from error
+    finally:
+        report.elapsed_sec = round(time.monotonic() - started, 3)
+        logger.log(level, "%s: pass %s: %s", raw.name, outcome, report)
 
 
 def _load_whole(
     raw: KeyedTable, log_root: str, families: Sequence[Family], metadata: str | None, strict: bool
 ) -> PassReport:
-    with _logged_pass(log_root) as report:
-        for family in log_files.present_families(raw.spark, log_root, families):
-            with _family_step(report, family):
-                lines = log_files.read_logs(raw.spark, log_root, [family])
-                if strict:
-                    _check_budget(lines.withColumn("scan_id", F.lit(report.scan_id)))
-                _store(raw, lines, metadata, report)
+    logs = log_files.list_logs(log_files.one_root(raw.spark, log_root, metadata))
+    with logged_pass(raw) as report, materialized(log_files.unless_failed(logs)) as listing:
+        files = listing.withColumn("scan_id", F.lit(report.scan_id))
+        for name in families_in(files.where(F.col("family").isin([name for name, _ in families]))):
+            report.failed_family = name
+            lines = log_files.read_lines(files.where(F.col("family") == name))
+            _append(raw, log_files.unless_failed(lines), report, strict)
+            report.families.append(name)
+        report.failed_family = None
     return report
 
 
-def _check_budget(lines: DataFrame) -> None:
-    if worst := error_budget(lines).where("over_budget").orderBy(F.desc("bad")).first():
+def _append(raw: KeyedTable, lines: DataFrame, report: PassReport, strict: bool) -> None:
+    if strict and (worst := error_budget(lines).where("over_budget").sort(F.desc("bad")).first()):
         raise ValueError(f"{worst.bad} of {worst.lines} lines are unreadable in {worst.path}")
-
-
-def _store(raw: KeyedTable, lines: DataFrame, metadata: str | None, report: PassReport) -> None:
-    read, kept = Observation(), Observation()
-    counted = F.count("*").alias("lines")
-    tags = {"scan_id": F.lit(report.scan_id), "metadata": F.lit(metadata).cast("string")}
-    filled = lines.where(~is_blank(F.col("line"))).observe(read, counted)
-    raw.upsert(raw_rows(filled.withColumns(tags)).observe(kept, counted))
-    try:
-        loaded, total = kept.get["lines"], read.get["lines"]
-    except Py4JJavaError:
-        # Adaptive execution discards a stage that turns out empty, and its counters with it.
-        loaded, total = 0, filled.count()
-    report.lines_loaded += loaded
-    report.bad_lines += total - loaded
-
-
-@contextmanager
-def _family_step(report: PassReport, family: Family) -> Iterator[None]:
-    try:
-        yield
-    except Exception as error:
-        report.failed_family = family.name
-        raise IngestError(report) from error
-    if family.name not in report.families:
-        report.families.append(family.name)
-
-
-@contextmanager
-def _logged_pass(log_root: str) -> Iterator[PassReport]:
-    report, started = PassReport(log_root), time.monotonic()
-    level, outcome = logging.ERROR, "failed"
-    try:
-        yield report
-        level, outcome = logging.INFO, "complete"
-    finally:
-        report.elapsed_sec = round(time.monotonic() - started, 3)
-        logger.log(level, "pass %s: %s", outcome, report)
+    if raw_rows(lines, fields=()).isEmpty():
+        report.bad_lines += lines.where(~is_blank(F.col("line"))).count()
+    else:
+        with counted_rows(lines, report) as rows:
+            raw.upsert(rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmill.plans.ingest import quality, scans
+from sessionmill.plans.ingest import fleet, quality, scans
 from sessionmill.plans.ingest.raw_table import import_rows, merge_outcome, open_raw_table
 from sessionmill.plans.records.queries import load_raw
 from sessionmill.sources.datasets import read_dataset, read_datasets
@@ -46,6 +46,12 @@ def ingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.with_yield(scans.load_changed_files(table, *delivered), table)
 
 
+def ingest_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the scans as passes over all machines, and total what each machine's user holds."""
+    delivered = read_datasets(spark, data_dir, "log_scans", "log_lines")
+    return fleet.fleet_totals(fleet.replay_fleet(empty_raw_table(spark), *delivered))
+
+
 def merge_scans_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the scans into the stored records, and say what that did to each record."""
     table = stored_raw_table(spark, data_dir)

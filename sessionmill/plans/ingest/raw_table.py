@@ -15,6 +15,7 @@ from sessionmill.functions.paths import family_rank
 from sessionmill.plans.records.typed import IDENTITY, LIGHT_FIELDS, typed_copies
 from sessionmill.sources.datasets import stream_files
 from sessionmill.sources.filesystem import escape_glob
+from sessionmill.sources.scratch import materialized
 from sessionmill.sources.tables import KeyedTable, Layout
 
 # Load order is a property of the line itself, not of the moment at which it is written. The same
@@ -31,6 +32,7 @@ RAW = Layout(
     key=(*IDENTITY, "day"),
     order="arrival",
     partition="day",
+    cluster="session_id",
 )
 
 
@@ -61,6 +63,20 @@ def raw_rows(lines: DataFrame, fields: Iterable[str] = LIGHT_FIELDS) -> DataFram
     return typed_copies(raw, fields)
 
 
+def store_changes(table: KeyedTable, rows: DataFrame) -> None:
+    """Store those rows of the newest pass that differ from their record's current copy.
+
+    A growing file is read again with all its old lines, which would otherwise pile up. A line is
+    compared with the copy that counts now, so it still displaces one from another file.
+    """
+    content = F.sha2(F.to_json(F.struct("arrival.family", "path", "metadata", "data")), 256)
+    with materialized(rows) as read:
+        stored = table.matching(read.select(*RAW.key)).withColumn("content", content)
+        latest = table.resolved(read.withColumn("content", content))
+        changed = latest.join(table.resolved(stored).select("content"), "content", "left_anti")
+        table.upsert(changed)
+
+
 def import_rows(table: KeyedTable, raw: DataFrame) -> None:
     """Take over raw rows with a numeric `arrival` from another store. They precede every scan."""
     unset = F.lit(None)

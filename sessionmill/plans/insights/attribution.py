@@ -71,7 +71,16 @@ def pr_effort(records: DataFrame) -> DataFrame:
     )
 
 
-@reads("type", "user_name", "text", "display")
+def _said(text: str) -> Column:
+    """A digest of who said a text, and the text."""
+    return F.unhex(F.sha2(F.concat(F.sha2("user_name", 256), text), 256))
+
+
+@reads(
+    *("type", "user_name", "text", "display"),
+    typed=lambda: F.when(F.col("path").endswith("/history.jsonl"), _said("display")),
+    sent=lambda: F.when(is_user() & (F.col("text") != ""), _said("text")),
+)
 def history_to_sessions(records: DataFrame, tolerance_ms: int = 60_000) -> DataFrame:
     """Per history entry, the session in which the same user sent the same text nearest in time.
 
@@ -79,12 +88,9 @@ def history_to_sessions(records: DataFrame, tolerance_ms: int = 60_000) -> DataF
     "continue" recurs endlessly, so entries are not joined to their candidates: both go on one
     timeline per user and text, where only an entry's two neighbours can be the nearest.
     """
-    as_entry = _sighting("display", entry=F.col("arrival"), session_id=F.lit(None))
-    as_message = _sighting("text", entry=F.lit(None), session_id=F.col("session_id"))
-    roles = F.array(
-        F.when(F.col("path").endswith("/history.jsonl"), as_entry),
-        F.when(is_user() & in_session() & has_time() & (F.col("text") != ""), as_message),
-    )
+    as_entry = _sighting("typed", entry=F.col("arrival"), session_id=F.lit(None))
+    as_message = _sighting("sent", entry=F.lit(None), session_id=F.col("session_id"))
+    roles = F.array(as_entry, F.when(in_session() & has_time(), as_message))
     timeline = (
         records.select("ts", F.inline(roles))
         .dropna(subset="said")
@@ -108,6 +114,5 @@ def history_to_sessions(records: DataFrame, tolerance_ms: int = 60_000) -> DataF
     return matched.select(F.col("entry").alias("arrival"), "nearest.session_id", "nearest.gap_ms")
 
 
-def _sighting(text: str, entry: Column, session_id: Column) -> Column:
-    said = F.sha2(F.concat(F.sha2("user_name", 256), text), 256)
-    return F.struct(said.alias("said"), entry.alias("entry"), session_id.alias("session_id"))
+def _sighting(said: str, entry: Column, session_id: Column) -> Column:
+    return F.struct(F.col(said).alias("said"), entry.alias("entry"), session_id.alias("session_id"))

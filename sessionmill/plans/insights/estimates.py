@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionmill.plans.records.kinds import has_time, is_message, is_turn_timing, tool_calls
+from sessionmill.plans.records.kinds import calls_to, has_time, is_message, is_turn_timing
 from sessionmill.plans.records.typed import reads
 
 # Output columns, with what each counts and over how many days.
@@ -59,17 +59,17 @@ def turn_percentiles(records: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
-@reads("type", "tool_calls")
+@reads("type", "tool_calls", commands=lambda: calls_to("Bash", command=None))
 def frequent_commands(records: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The shell commands with at least `min_share` of all calls, and their estimated `times`.
 
     No such command is missed and none below four fifths of that share is reported. Counts are off
-    by at most a tenth of that share. Rare commands are never shuffled.
+    by at most a tenth of that share. Only sketches are shuffled to count the commands.
     """
     # A sketch with k counters miscounts by less than 3.5 / k of the total.
     counters = int(35 / min_share)
     most = int(2 / min_share)
-    commands = tool_calls(records, "Bash").where(F.col("command") != "")
+    commands = records.select(F.inline("commands")).where(F.col("command") != "")
     groups = (
         commands.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")

@@ -9,7 +9,7 @@ from sessionmill.functions.times import millis_between
 from sessionmill.operators.cooccurrence import repeated_pairs
 from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ordered import Preceding, along_groups
-from sessionmill.plans.records.kinds import has_time, in_session, is_assistant, tool_calls
+from sessionmill.plans.records.kinds import calls_to, has_time, in_session, is_assistant
 from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
@@ -59,13 +59,14 @@ def tool_transitions(records: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("times")).withColumn("share", F.col("times") / leaving)
 
 
-@reads("type", "tool_calls")
+@reads("type", "tool_calls", edits=lambda: calls_to("Edit", "Write", file_path=None))
 def co_edited_files(records: DataFrame) -> DataFrame:
     """The pairs of files that two or more sessions both change.
 
     `overlap` is the sessions that change both, divided by those that change either.
     """
-    changes = tool_calls(records, "Edit", "Write").where(in_session() & (F.col("file_path") != ""))
+    edits = records.where(in_session()).select("session_id", F.inline("edits"))
+    changes = edits.where(F.col("file_path") != "")
     pairs = repeated_pairs(changes.select("session_id", "file_path").toDF("basket", "item"))
     scored = pairs.select("item_a", "item_b", "together", F.col("together") / F.col("either"))
     return scored.toDF("file_a", "file_b", "sessions", "overlap")

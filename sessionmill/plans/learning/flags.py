@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.functions.text import word_set
+from sessionmill.operators.joins import join_summary
 from sessionmill.plans.labelling.digests import latest_digests, meaningful
 from sessionmill.plans.labelling.labels import FLAGS
 from sessionmill.plans.learning.holdout import split_of
@@ -25,7 +26,7 @@ _UNITS = 1_000_000
 _EVERYWHERE = ""
 
 
-def score_flags(digests: DataFrame, labels: DataFrame, vocabulary_size: int = 50_000) -> DataFrame:
+def score_flags(digests: DataFrame, labels: DataFrame) -> DataFrame:
     """Per meaningful session and flag: its `split`, its `label`, and a `score` from 0 to 1.
 
     Only 'train' rows are learned from. The split is 'new' where there is no label yet. Scores
@@ -38,17 +39,16 @@ def score_flags(digests: DataFrame, labels: DataFrame, vocabulary_size: int = 50
         .select("session_id", *FLAGS, words.alias("words"))
     )
     terms = sessions.withColumn("word", F.explode("words")).withColumn("term", F.xxhash64("word"))
-    weights = _train(terms.where(split_of("session_id") == "train"), vocabulary_size)
-    # The model has at most `vocabulary_size` rows of five numbers.
+    weights = _train(terms.where(split_of("session_id") == "train"))
     scored = (
-        terms.join(F.broadcast(weights), "term", "left")
+        join_summary(terms, materialize(weights), ["term"], "left")
         .groupBy("session_id", *FLAGS)
         .agg(F.array(*map(_verdict, FLAGS)).alias("verdicts"))
     )
     return scored.select("session_id", F.inline("verdicts"))
 
 
-def _train(terms: DataFrame, vocabulary_size: int) -> DataFrame:
+def _train(terms: DataFrame) -> DataFrame:
     """One row per telling `term`, with its log odds ratio for each flag."""
     tallies = [
         F.struct(F.count_if(flag).alias("yes"), F.count_if(~F.col(flag)).alias("no")).alias(flag)
@@ -71,8 +71,7 @@ def _train(terms: DataFrame, vocabulary_size: int) -> DataFrame:
         weights.append((weight * _UNITS).cast("bigint").alias(f"{flag}_weight"))
         strengths.append(strength)
     telling = counts.where(is_prior | (F.greatest(*strengths) >= _SIGNIFICANT))
-    strongest = telling.orderBy(F.desc(is_prior), F.desc(F.greatest(*strengths)), "term")
-    return strongest.limit(vocabulary_size).select("term", *weights)
+    return telling.select("term", *weights)
 
 
 def _log_odds(times: Column, against: Column) -> Column:

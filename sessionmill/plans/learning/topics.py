@@ -2,37 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.functions.text import word_set
+from sessionmill.operators.features import sparse_vectors
+from sessionmill.operators.joins import join_summary
 from sessionmill.plans.records.kinds import first_question, in_session, is_user
 from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
+# K-means always comes to rest, so only its tolerance should stop it.
+_UNLIMITED = 2**31 - 1
+
 
 @reads("type", "text")
-def question_topics(
-    records: DataFrame, topics: int = 8, dimensions: int = 4096, seed: int = 0
-) -> DataFrame:
+def question_topics(records: DataFrame, topics: int = 8, seed: int = 0) -> DataFrame:
     """Each session's whole first `question` and its `topic`, from 0.
 
-    Topics are k-means clusters, by cosine, of the questions' words weighted by rarity.
+    Topics are k-means clusters, by cosine, of all the questions' words weighted by rarity.
     """
     asking = records.where(is_user() & in_session() & (F.col("text") != ""))
     questions = materialize(asking.groupBy("session_id").agg(first_question(F.col("text"))))
-    if questions.isEmpty():
+    total = questions.count()
+    if not total:
         return questions.withColumn("topic", F.lit(0))
+    words = questions.select("session_id", F.explode(word_set("question")).alias("word"))
+    rarities = words.groupBy("word").agg(F.log((total + 1) / (F.count("*") + 1)).alias("rarity"))
+    weighted = join_summary(words, rarities, ["word"]).select("session_id", "word", "rarity")
     # A cosine needs a direction, which a tiny constant gives to questions without words.
-    prepared = questions.withColumns({"words": word_set("question"), "constant": F.lit(1e-3)})
-    stages = [
-        HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True),
-        IDF(inputCol="present", outputCol="weighted", minDocFreq=3),
-        VectorAssembler(inputCols=["weighted", "constant"], outputCol="features"),
-        KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=seed, predictionCol="topic"),
-    ]
-    clustered = Pipeline(stages=stages).fit(prepared).transform(prepared)
-    return clustered.select("session_id", "question", "topic")
+    constant = questions.select("session_id", F.lit(""), F.lit(1e-3))
+    vectors = sparse_vectors(weighted.union(constant).toDF("example", "name", "value"))
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=_UNLIMITED, seed=seed).fit(vectors)
+    clustered = model.transform(vectors).select("example", "prediction")
+    return questions.join(clustered.toDF("session_id", "topic"), "session_id")

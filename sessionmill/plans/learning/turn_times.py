@@ -1,18 +1,17 @@
 """Learns how long a turn should take from the work in it, so that slow turns stand out.
 
 Durations spread over orders of magnitude, so the logarithm of the duration is regressed on the
-logarithms of the amounts of work. The normal equations solve that in one pass.
+logarithms of the amounts of work.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.operators.features import sparse_vectors
 from sessionmill.operators.ordered import Following, along_groups
-from sessionmill.operators.ranking import descending
 from sessionmill.plans.learning.holdout import split_of
 from sessionmill.plans.records.kinds import (
     has_time,
@@ -31,26 +30,18 @@ _UNINFORMED_MS = 10_000.0
 @reads(
     "type", "subtype", "has_text", "by_subagent", "duration_ms", "model", "output_tokens", "tools"
 )
-def expected_durations(records: DataFrame, kinds_of_work: int = 48) -> DataFrame:
+def expected_durations(records: DataFrame) -> DataFrame:
     """Each timed turn with its `split` and `expected_ms`, learned from 'train' turns only.
 
     A turn's work is the assistant records since the last prompt or turn: their number, their
-    output tokens and their tool calls, in total and for the most common models and tools.
+    output tokens and their tool calls, in total and for every model and tool.
     """
     work = materialize(_work_per_turn(records))
-    is_training = split_of("turn.session_id") == "train"
-    kinds = work.where(is_training & F.col("kind").isNotNull()).groupBy("kind").count()
-    common = [row.kind for row in descending(kinds, "count", kinds_of_work).collect()]
-    amount = F.col("amount")
-    amounts = [F.sum(F.when(F.col("kind") == kind, amount).otherwise(0)) for kind in common]
-    any_work = (F.count("kind") > 0).cast("double")
-    turns = materialize(
-        work.groupBy("turn")
-        .agg(F.array(any_work, *map(F.log1p, amounts)).alias("work"))
-        .select("turn.*", split_of("turn.session_id").alias("split"), "work")
-    )
-    estimate = _fit(turns.where(F.col("split") == "train"))
-    return turns.withColumn("expected_ms", estimate).drop("work")
+    amounts = work.dropna(subset="kind").select("turn", "kind", F.log1p("amount"))
+    any_work = work.groupBy("turn").agg(F.lit("any work"), F.sign(F.count("kind")))
+    examples = sparse_vectors(amounts.union(any_work).toDF("example", "name", "value"))
+    split = split_of("example.session_id").alias("split")
+    return _with_estimates(examples.select("example.*", split, "features")).drop("features")
 
 
 def _work_per_turn(records: DataFrame) -> DataFrame:
@@ -87,15 +78,12 @@ def _work_per_turn(records: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> Column:
-    """The fitted model as an expression over `work`, kept within the durations seen."""
+def _with_estimates(turns: DataFrame) -> DataFrame:
+    """Add `expected_ms`, kept within the durations that were learned from."""
+    training = turns.where(F.col("split") == "train").withColumn("label", F.log("duration_ms"))
     shortest, longest = training.agg(F.min("duration_ms"), F.max("duration_ms")).first()
     if shortest == longest:
-        return F.lit(float(shortest or _UNINFORMED_MS))
-    examples = training.select(
-        array_to_vector("work").alias("features"), F.log("duration_ms").alias("label")
-    )
-    model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
-    terms = [F.col("work")[at] * float(weight) for at, weight in enumerate(model.coefficients)]
-    estimate = F.exp(sum(terms, F.lit(model.intercept)))
-    return F.least(F.greatest(estimate, F.lit(shortest)), F.lit(longest))
+        return turns.withColumn("expected_ms", F.lit(float(shortest or _UNINFORMED_MS)))
+    model = LinearRegression(regParam=0.01, predictionCol="expected_ms").fit(training)
+    estimate = F.least(F.greatest(F.exp("expected_ms"), F.lit(shortest)), F.lit(longest))
+    return model.transform(turns).withColumn("expected_ms", estimate)

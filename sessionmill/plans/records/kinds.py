@@ -71,8 +71,8 @@ def reading_slice() -> Column:
 
 
 def first_question(text: Column) -> Column:
-    """Aggregate: `text` of the first user record in reading order that has any text."""
-    asks = is_user() & (F.col("text") != "")
+    """Aggregate: `text` of the first user record in reading order for which it is not empty."""
+    asks = is_user() & (text != "")
     first = F.min(F.when(asks, F.struct(*reading_order(), text.alias("text"))))
     return first["text"].alias("question")
 
@@ -106,8 +106,14 @@ def tool_arguments(block: Column) -> list[Column]:
     return [F.coalesce(member, F.lit("")).alias(name) for name, member in members.items()]
 
 
-def tool_calls(records: DataFrame, *tools: str) -> DataFrame:
-    """One row per call that the agent made to one of `tools`: session, tool and arguments."""
-    calls = records.where(is_assistant()).withColumn("call", F.explode("tool_calls"))
-    wanted = calls.where(F.col("call.name").isin(*tools))
-    return wanted.select("session_id", *tool_arguments(F.col("call")))
+def calls_to(*tools: str, **arguments: int | None) -> Column:
+    """A record's calls to `tools`: the `tool`, and these arguments, whole or cut to a length."""
+
+    def narrowed(call: Column) -> Column:
+        values = {name: F.coalesce(call["input"][name], F.lit("")) for name in arguments}
+        cut = {name: F.substring(values[name], 1, size) for name, size in arguments.items() if size}
+        named = {"tool": call["name"]} | values | cut
+        return F.struct(*[value.alias(name) for name, value in named.items()])
+
+    wanted = F.filter("tool_calls", lambda call: call["name"].isin(*tools))
+    return F.when(is_assistant(), F.transform(wanted, narrowed))

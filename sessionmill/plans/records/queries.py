@@ -28,7 +28,7 @@ def over_records(
     analysis: Callable[..., DataFrame], spark: SparkSession, data_dir: str, *arguments: object
 ) -> DataFrame:
     """Run an analysis on the folder's records, parsing only the fields that it declares."""
-    return analysis(load_records(spark, data_dir, analysis.fields), *arguments)
+    return analysis(typed.records_for(load_raw(spark, data_dir), analysis), *arguments)
 
 
 def with_insert_no(rows: DataFrame) -> DataFrame:

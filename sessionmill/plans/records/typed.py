@@ -11,8 +11,8 @@ therefore declares its fields with `reads`, and each record is parsed once, for
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from functools import cache
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, wraps
 from itertools import chain
 from typing import NamedTuple
 
@@ -92,12 +92,23 @@ class _Field(NamedTuple):
     members: Sequence[str] = ()
 
 
-def reads[Analysis: Callable[..., DataFrame]](*fields: str) -> Callable[[Analysis], Analysis]:
-    """Declare, as its attribute `fields`, what a function of typed records reads from them."""
+def reads[Analysis: Callable[..., DataFrame]](
+    *fields: str, **narrowed: Callable[[], Column]
+) -> Callable[[Analysis], Analysis]:
+    """Declare, as its attribute `fields`, what a function of typed records reads from them.
+
+    Of a wide field it may need only a small value. Such `narrowed` columns are computed per copy
+    by `records_for`, so that the field is never shuffled. Other records get them on the way in.
+    """
 
     def declare(analysis: Analysis) -> Analysis:
-        analysis.fields = fields
-        return analysis
+        @wraps(analysis)
+        def declared(records: DataFrame, *arguments: object, **options: object) -> DataFrame:
+            missing = {name: of() for name, of in narrowed.items() if name not in records.columns}
+            return analysis(_with(records, missing), *arguments, **options)
+
+        declared.fields, declared.narrowed = fields, narrowed
+        return declared
 
     return declare
 
@@ -128,14 +139,30 @@ def keyed_copies(raw: DataFrame) -> DataFrame:
 
 
 def typed_records(
-    raw: DataFrame, fields: Iterable[str] = FIELDS, *, collapse_keyless: bool = False
+    raw: DataFrame,
+    fields: Iterable[str] = FIELDS,
+    *,
+    collapse_keyless: bool = False,
+    **narrowed: Column,
 ) -> DataFrame:
     """The latest copy of each record, with the given typed fields, by default all.
 
     With `collapse_keyless`, only the declared key counts, so that one keyless record survives.
+    The `narrowed` columns are computed from the fields before the copies are shuffled.
     """
     key = DECLARED_KEY if collapse_keyless else IDENTITY
-    return latest_per_key(typed_copies(raw, fields), key, "arrival")
+    return latest_per_key(_with(typed_copies(raw, fields), narrowed), key, "arrival")
+
+
+def records_for(raw: DataFrame, *analyses: Callable[..., DataFrame]) -> DataFrame:
+    """The typed records with all that these analyses declare, and no other fields."""
+    fields = dict.fromkeys(field for analysis in analyses for field in analysis.fields)
+    narrowed = {name: of() for analysis in analyses for name, of in analysis.narrowed.items()}
+    return typed_records(raw, fields, **narrowed)
+
+
+def _with(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns(columns) if columns else rows
 
 
 def _schema_of(paths: Iterable[str]) -> str:

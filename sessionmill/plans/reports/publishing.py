@@ -8,32 +8,52 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sessionmill.plans.records.typed import typed_records
+from sessionmill.plans.records.typed import records_for
 from sessionmill.plans.reports.standard import REPORTS
+from sessionmill.sources import catalog
 from sessionmill.sources.filesystem import escape_glob
 from sessionmill.sources.outputs import new_run, read_published
 from sessionmill.sources.scratch import materialize
 
 
-def refresh_reports(raw: DataFrame, folder: str, concurrency: int = 8) -> DataFrame:
+def refresh_reports(
+    raw: DataFrame, folder: str, database: str | None = None, concurrency: int = 8
+) -> DataFrame:
     """Write one table per report under `folder`; return each `report` with its `row_count`.
 
-    The log is parsed and deduplicated once, and every report reads that snapshot. Readers keep
-    seeing the previous reports until all the new ones are written.
+    The log is parsed and deduplicated once, and every report reads that snapshot. For SQL each is
+    named `report_<name>`, in `database` or else in this session. The names keep showing the
+    previous reports until all the new ones are written.
     """
     spark = raw.sparkSession
-    fields = sorted({field for report in REPORTS for field in report.fields})
-    needed = typed_records(raw, fields).select("session_id", "path", "ts", "day", *fields)
-    records = materialize(needed.sortWithinPartitions("type"))
-    with new_run(spark, folder) as run, ThreadPoolExecutor(concurrency) as pool:
+    declared = {name for report in REPORTS for name in (*report.fields, *report.narrowed)}
+    # The reports read tool calls only through their narrowed columns.
+    columns = ["session_id", "path", "ts", "day", *sorted(declared - {"tool_calls"})]
+    records = materialize(records_for(raw, *REPORTS).select(columns).sortWithinPartitions("type"))
+    if database:
+        catalog.create_database(spark, database)
 
-        def write(report: Callable[[DataFrame], DataFrame]) -> None:
-            report(records).write.parquet(f"{run}/report={report.__name__}")
+    def write(report: Callable[[DataFrame], DataFrame]) -> tuple[str, StructType]:
+        rows = report(records)
+        rows.write.parquet(f"{run}/report={report.__name__}")
+        return report.__name__, rows.schema
 
-        writes = [pool.submit(inheritable_thread_target(spark)(write), item) for item in REPORTS]
-        for pending in writes:
-            pending.result()
+    def announce(report: str, schema: StructType) -> None:
+        name, part = f"report_{report}", f"report={report}"
+        if database:
+            table = catalog.attach_run(spark, database, name, schema.toDDL(), run, part=part)
+            catalog.replace_view(spark, database, name, f"SELECT * FROM {table}")
+        else:
+            rows = spark.read.schema(schema).parquet(escape_glob(f"{run}/{part}"))
+            rows.createOrReplaceTempView(name)
+
+    with ThreadPoolExecutor(concurrency) as pool:
+        with new_run(spark, folder) as run:
+            writes = [pool.submit(inheritable_thread_target(spark)(write), one) for one in REPORTS]
+            written = dict(pending.result() for pending in writes)
+        list(pool.map(announce, written, written.values()))
     return _row_counts(spark, run)
 
 

@@ -10,6 +10,7 @@ from sessionmill.functions.times import seconds_between, week_of
 from sessionmill.operators.ranking import descending
 from sessionmill.plans.records.kinds import (
     TOKEN_COLUMNS,
+    calls_to,
     is_assistant,
     is_message,
     is_model_answer,
@@ -19,7 +20,6 @@ from sessionmill.plans.records.kinds import (
     session_count,
     sums,
     time_span,
-    tool_calls,
 )
 from sessionmill.plans.records.typed import reads
 
@@ -205,35 +205,32 @@ def _most_frequent(calls: DataFrame, limit: int) -> DataFrame:
     return descending(counts, "times", limit)
 
 
-@reads("type", "tool_calls")
+@reads("type", "tool_calls", shell_calls=lambda: calls_to("Bash", command=None, description=None))
 def shell_commands(records: DataFrame, limit: int = 30) -> DataFrame:
     """The shell commands, with their descriptions, that the agent runs most."""
-    calls = tool_calls(records, "Bash").select("command", "description")
+    calls = records.select(F.inline("shell_calls")).select("command", "description")
     return _most_frequent(calls.toDF("cmd", "descr"), limit)
 
 
-@reads("type", "tool_calls")
+@reads("type", "tool_calls", file_calls=lambda: calls_to("Read", "Edit", "Write", file_path=None))
 def files_touched(records: DataFrame, limit: int = 30) -> DataFrame:
     """The files that the agent reads, edits or writes most, per tool."""
-    calls = tool_calls(records, "Read", "Edit", "Write")
+    calls = records.select(F.inline("file_calls"))
     return _most_frequent(calls.select(F.col("file_path").alias("file"), "tool"), limit)
 
 
-@reads("type", "tool_calls")
+@reads("type", "tool_calls", searches=lambda: calls_to("Grep", pattern=None))
 def search_patterns(records: DataFrame, limit: int = 30) -> DataFrame:
     """The patterns that the agent searches for most."""
-    patterns = tool_calls(records, "Grep").groupBy("pattern")
+    patterns = records.select("session_id", F.inline("searches")).groupBy("pattern")
     return descending(patterns.agg(F.count("*").alias("times"), session_count()), "times", limit)
 
 
-@reads("type", "tool_calls")
+@reads("type", "tool_calls", tasks=lambda: calls_to("Task", subagent_type=None, prompt=TASK_PREVIEW))
 def subagent_usage(records: DataFrame, limit: int = 30) -> DataFrame:
     """The most frequent subagent tasks; tasks that open alike count as the same."""
-    tasks = tool_calls(records, "Task").select(
-        F.col("subagent_type").alias("subagent"),
-        F.substring("prompt", 1, TASK_PREVIEW).alias("prompt_preview"),
-    )
-    return _most_frequent(tasks, limit)
+    tasks = records.select(F.inline("tasks")).select("subagent_type", "prompt")
+    return _most_frequent(tasks.toDF("subagent", "prompt_preview"), limit)
 
 
 @reads("history_project", "display")

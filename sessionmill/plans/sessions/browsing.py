@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionmill.operators.ordered import RunningTotal, along_groups
 from sessionmill.plans.labelling.labels import FLAG_REASONS, FLAGS
 from sessionmill.plans.records.kinds import (
     first_question,
@@ -17,10 +16,11 @@ from sessionmill.plans.records.kinds import (
     is_user,
     message_counts,
     reading_order,
+    reading_slice,
     sums,
     time_span,
 )
-from sessionmill.plans.records.typed import reads
+from sessionmill.plans.records.typed import reads, typed_records
 from sessionmill.plans.reports.standard import QUESTION_PREVIEW
 from sessionmill.sources.outputs import publish, read_published
 
@@ -28,7 +28,10 @@ from sessionmill.sources.outputs import publish, read_published
 TRANSCRIPT_SHARDS = 32
 
 
-@reads("type", "project", "output_tokens", "text")
+@reads(
+    *("type", "project", "output_tokens", "text"),
+    preview=lambda: F.substring("text", 1, QUESTION_PREVIEW),
+)
 def session_index(records: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per session with messages: project, span, size, opening question and flags."""
     sessions = (
@@ -39,7 +42,7 @@ def session_index(records: DataFrame, labels: DataFrame) -> DataFrame:
             *time_span(),
             *message_counts(),
             *sums("output_tokens"),
-            first_question(F.substring("text", 1, QUESTION_PREVIEW)),
+            first_question(F.col("preview")),
         )
     )
     return sessions.join(labels.select("session_id", *FLAGS), "session_id", "left")
@@ -50,15 +53,32 @@ def write_transcripts(records: DataFrame, folder: str) -> DataFrame:
     """Publish every message with `seq`, its place in its session from 1, and its `tools`.
 
     The files are sorted by session and place, so one page of even the longest session is found by
-    reading one folder's footers and a few pages of one file.
+    reading one folder's footers and a few pages of its files.
     """
     messages = records.where(is_message() & in_session()).select(
-        _shard_of(F.col("session_id")).alias("shard"),
+        reading_slice().alias("slice"),
         F.col("type").alias("role"),
         *["session_id", "ts", "uuid", "arrival", "text", "tools"],
     )
-    numbered = along_groups(
-        messages, ["shard", "session_id"], reading_order(), seq=RunningTotal(F.lit(1))
+    # Each slice of a session is numbered alone. One further row tells it how many came before.
+    count = F.count("*")
+    earlier = F.sum(count).over(Window.partitionBy("session_id").orderBy("slice")) - count
+    offsets = messages.groupBy("session_id", "slice").agg(earlier.alias("earlier"))
+
+    # A task serves one shard, and the slices of a long session are spread over that shard's tasks.
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_shard = partitions // TRANSCRIPT_SHARDS + 1
+    shard = _shard_of(F.col("session_id"))
+    task = shard * per_shard + F.pmod(F.hash("session_id", "slice"), F.lit(per_shard))
+    in_slice = Window.partitionBy("task", "session_id", "slice").orderBy(
+        F.asc_nulls_last("earlier"), *reading_order()
+    )
+    numbered = (
+        messages.unionByName(offsets, allowMissingColumns=True)
+        .withColumns({"shard": shard, "task": task})
+        .repartitionById(TRANSCRIPT_SHARDS * per_shard, "task")
+        .withColumn("seq", F.first("earlier").over(in_slice) + F.row_number().over(in_slice) - 1)
+        .where(F.col("earlier").isNull())
     )
     transcripts = numbered.select("session_id", "seq", "role", "ts", "text", "tools", "shard")
     in_order = transcripts.sortWithinPartitions("shard", "session_id", "seq")
@@ -81,11 +101,14 @@ def _shard_of(session_id: Column) -> Column:
     return F.pmod(F.xxhash64(session_id), F.lit(TRANSCRIPT_SHARDS)).cast("int")
 
 
-@reads("type", "text")
-def search_sessions(records: DataFrame, phrase: str) -> DataFrame:
-    """Per session, the messages whose text contains `phrase`; the case of A to Z is ignored."""
+def search_sessions(raw: DataFrame, phrase: str) -> DataFrame:
+    """Per session, the messages whose text contains `phrase`; the case of A to Z is ignored.
+
+    Every copy is searched where it lies, so that no text is shuffled.
+    """
     mentions = F.col("text").rlike(f"(?i){re.escape(phrase)}")
-    hits = records.where(is_message() & in_session() & mentions)
+    records = typed_records(raw, ["type", "text"], mentions=mentions)
+    hits = records.where(is_message() & in_session() & F.col("mentions"))
     return hits.groupBy("session_id").agg(
         F.count_if(is_user()).alias("user_hits"),
         F.count_if(is_assistant()).alias("assistant_hits"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.labelling.queries import load_labels
-from sessionmill.plans.records.queries import over_records
+from sessionmill.plans.records.queries import load_raw, over_records
 from sessionmill.plans.sessions import browsing, sharing
 from sessionmill.sources.outputs import publish
 from sessionmill.sources.scratch import scratch_folder
@@ -24,7 +24,7 @@ def session_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_sessions(spark: SparkSession, data_dir: str, phrase: str = "roll back") -> DataFrame:
     """The sessions whose dialogue mentions a phrase."""
-    return over_records(browsing.search_sessions, spark, data_dir, phrase)
+    return browsing.search_sessions(load_raw(spark, data_dir), phrase)
 
 
 def flagged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +35,4 @@ def flagged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_shareable_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sessions that are safe to share, and account for all others."""
     labels, folder = load_labels(spark, data_dir), scratch_folder(spark)
-    return over_records(sharing.export_shareable_sessions, spark, data_dir, labels, folder)
+    return sharing.export_shareable_sessions(load_raw(spark, data_dir), labels, folder)

@@ -7,41 +7,41 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.json_fields import read_members
 from sessionmill.plans.records.kinds import in_session
-from sessionmill.plans.records.typed import KEY_MEMBERS, reads
-from sessionmill.sources.filesystem import escape_glob
-from sessionmill.sources.outputs import new_run
+from sessionmill.plans.records.typed import KEY_MEMBERS, keyed_copies, typed_records
 from sessionmill.sources.scratch import materialize
+from sessionmill.sources.shards import rewrite_lines
 
+_RECORDS_PER_FILE = 200_000
 
-@reads()
-def export_shareable_sessions(records: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Publish as JSONL the whole records of the sessions labelled free of sensitive information.
+
+def export_shareable_sessions(raw: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+    """Write the whole records of the sessions labelled free of sensitive information as JSONL.
+
+    They go to `<folder>/sessions` and take the place of the last export there, so a session that
+    has been labelled sensitive since is in no file any more.
 
     Returns each session's `decision` ('exported', 'sensitive' or 'unreviewed'), its `records`,
     and its `exported_records`, which are counted in the written files.
     """
-    spark = records.sparkSession
     sensitive = F.col("sensitive_info")
-    verdicts = materialize(labels.select("session_id", sensitive))
-    stored = materialize(records.where(in_session()).select("session_id", "data"))
-    shareable = stored.join(verdicts.where(~sensitive), "session_id", "left_semi")
-    with new_run(spark, folder) as run:
-        # In valid JSON a line break can only be white space between tokens.
-        shareable.select(F.trim(F.regexp_replace("data", r"[\r\n]", " "))).write.text(run)
-
-    member = KEY_MEMBERS["session_id"]
-    session_id = read_members(F.col("value"), f"{member}: string")[member]
-    written = spark.read.text(escape_glob(run)).select(session_id, F.lit(True))
-    counts = (
-        stored.select("session_id", F.lit(False).alias("written"))
-        .union(written)
-        .groupBy("session_id")
-        .agg(
-            F.count_if(~F.col("written")).alias("records"),
-            F.count_if("written").alias("exported_records"),
-        )
-    )
     decision = F.when(sensitive, "sensitive").when(~sensitive, "exported").otherwise("unreviewed")
-    return counts.join(verdicts, "session_id", "left").select(
-        "session_id", decision.alias("decision"), "records", "exported_records"
+    copies = keyed_copies(raw).where(in_session())
+    sessions = materialize(
+        typed_records(copies, ())
+        .groupBy("session_id")
+        .agg(F.count("*").alias("records"))
+        .join(labels, "session_id", "left")
+        .select("session_id", decision.alias("decision"), "records")
     )
+    cleared = sessions.where(F.col("decision") == "exported")
+    files = (cleared.agg(F.sum("records")).first()[0] or 0) // _RECORDS_PER_FILE + 1
+    # All copies of a record name one session, so the others can go before the copies are compared.
+    shareable = typed_records(copies.join(cleared, "session_id", "left_semi"), ())
+    # In valid JSON a line break can only be white space between tokens.
+    lines = shareable.select(F.trim(F.regexp_replace("data", r"[\r\n]", " ")))
+    written = rewrite_lines(lines, f"{folder}/sessions", files)
+
+    member = KEY_MEMBERS["session_id"]
+    session_id = read_members(F.col("value"), f"{member}: string")[member].alias("session_id")
+    exported = written.groupBy(session_id).agg(F.count("*").alias("exported_records"))
+    return sessions.join(exported, "session_id", "left").fillna(0, ["exported_records"])

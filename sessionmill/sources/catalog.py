@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
+from sessionmill.session import is_local
 from sessionmill.sources.filesystem import escape_glob, has_match
 from sessionmill.sources.outputs import run_number
 
+# A page is the least that a reader can skip or must read.
+_SMALL_PAGES = "'parquet.page.row.count.limit' '2000'"
+
 
 def quoted(*parts: str) -> str:
     """A dotted SQL name whose parts are taken literally."""
@@ -20,22 +27,32 @@ def _location(folder: str) -> str:
 
 def create_database(spark: SparkSession, database: str, folder: str | None = None) -> str:
     """Create the database if it is missing, by default in the warehouse; return its folder."""
+    warehouse = unquote(spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not (folder or is_local(spark)) and warehouse == f"file:{Path.cwd()}/spark-warehouse":
+        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
     location = _location(folder) if folder else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {location}")
     return spark.catalog.getDatabase(database).locationUri
 
 
 def attach_run(
-    spark: SparkSession, database: str, stem: str, columns: str, run: str, partition: str | None
+    spark: SparkSession,
+    database: str,
+    stem: str,
+    columns: str,
+    run: str,
+    partition: str | None = None,
+    part: str = "",
 ) -> str:
-    """Make a run folder the external table `<stem>_<run number>`, and return its name.
+    """Make a run folder, or its subfolder `part`, the table `<stem>_<run number>`; return that.
 
     The folder is the truth: a catalog that has lost the table, or lacks partitions that another
     application wrote, is brought up to date.
     """
     name = quoted(database, f"{stem}_{run_number(run)}")
+    run = f"{run}/{part}".rstrip("/")
     partitioned = f"PARTITIONED BY ({quoted(partition)})" if partition else ""
-    storage = f"USING parquet {partitioned} {_location(run)}"
+    storage = f"USING parquet OPTIONS ({_SMALL_PAGES}) {partitioned} {_location(run)}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
     spark.catalog.refreshTable(name)
     if partition and has_match(spark, f"{escape_glob(run)}/{partition}=*"):

@@ -38,6 +38,17 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(location).getFileCount()
 
 
+def working_folder(spark: SparkSession) -> str:
+    """The folder, with its scheme, from which Spark resolves paths that name no store."""
+    return _resolve(spark, ".")[0].getWorkingDirectory().toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, and those above it, unless it is there already."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it is there already."""
     filesystem, location = _resolve(spark, path)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from sessionmill.functions.json_fields import LONGEST_STRING
 from sessionmill.sources.datasets import SCHEMAS, empty_rows
 from sessionmill.sources.filesystem import escape_glob, has_match
-from sessionmill.sources.log_files import read_matching
 from sessionmill.sources.outputs import current_run, new_run, next_numbered
 
 DIGEST_COLUMNS = (
@@ -35,11 +34,7 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
     run = current_run(spark, path)
     reader = spark.read.schema(DIGEST_COLUMNS).options(mode="FAILFAST", maxStringLen=LONGEST_STRING)
     digests = reader.json(escape_glob(run or path), multiLine=not run)
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
+    place = F.struct(*_file_order())
     unnamed = F.format_string("a digest in %s has no session_id", "digest_no.file_path")
     named = F.coalesce("session_id", F.raise_error(unnamed))
     return digests.select(place.alias("digest_no"), "*").withColumn("session_id", named)
@@ -50,9 +45,11 @@ def read_label_log(spark: SparkSession, path: str) -> DataFrame:
 
     `line_no` sorts the lines in the order in which they were appended.
     """
-    lines = read_matching(spark, escape_glob(path))
-    append = F.regexp_extract("path", r"/append-(\d+)/[^/]*\z", 1).alias("append")
-    return lines.select(F.struct(append, "path", "block_start", "line_no").alias("line_no"), "line")
+    if not has_match(spark, escape_glob(path)):
+        return empty_rows(spark, SCHEMAS["label_log"])
+    lines = spark.read.text(escape_glob(path), lineSep="\n", recursiveFileLookup=True)
+    append = F.regexp_extract("_metadata.file_path", r"/append-(\d+)/[^/]*\z", 1).alias("append")
+    return lines.select(F.struct(append, *_file_order()), "value").toDF("line_no", "line")
 
 
 def append_label_log(labels: DataFrame, folder: str) -> None:
@@ -87,5 +84,10 @@ def read_prompt_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbers.join(texts, "batch_id", "left").fillna("").toDF("batch_id", "prompt")
 
 
+def _file_order() -> list[Column]:
+    row = F.monotonically_increasing_id().alias("row")
+    return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), row]
+
+
 def _batch_number(path: Column) -> Column:
     return F.regexp_extract(path, _BATCH_NUMBER, 1).try_cast("bigint").alias("batch_id")

@@ -1,110 +1,192 @@
-"""Reading JSONL logs under a log root.
+"""Finding and reading the JSONL logs under log roots. The executors do both, whatever the names.
 
 A root is one machine's log folder. It may hold `*` to cover many machines in one job, as in
-`s3a://logs/*/agent`; every other character is literal. Like all Spark file sources, these skip
-files whose names start with an underscore or a dot.
+`s3a://logs/*/agent`; every other character is literal. A root that does not exist has no logs.
+
+A root or file that cannot be read gives a row with its `error` in place of its files or lines.
+`unless_failed` turns such rows into a failure of the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+import codecs
+import io
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileInfo
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sessionmill.functions.paths import FAMILIES, Family
+from sessionmill.functions.paths import FAMILIES, HISTORY, PROJECT_FOLDERS, Family, family_of
+from sessionmill.operators.shipping import ship_with_tasks
 from sessionmill.session import configure
-from sessionmill.sources.datasets import empty_rows, file_stream
-from sessionmill.sources.filesystem import escape_glob, has_match
+from sessionmill.sources.filesystem import working_folder
+from sessionmill.sources.stores import Store, Stores, split_location
 
-_LINE_COLUMNS = "path string, block_start bigint, line string, line_no bigint"
-_FILE_COLUMNS = "path string, modified_at timestamp, size_bytes bigint, uri string, family string"
-# Lines end at line feeds only, and folder names are never taken for partition columns.
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+ship_with_tasks(__name__)
 
+# A task reads a file in blocks of this size, and a longer file is shared between tasks.
+BLOCK_BYTES = 2**24
+_BATCH_ROWS = 10_000
+_ENTRY = (
+    "store string, machine string, path string, modified_ms bigint, size_bytes bigint, error string"
+)
+_IN_PROJECT = [family.glob.split("/")[2:] for family in FAMILIES if family != HISTORY]
 
-def source_path() -> Column:
-    """The path of the file that a row was read from, as plain text and not as an encoded URI."""
-    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.regexp_replace(F.url_decode(encoded), r"\Afile:/+", "/")
 
+def one_root(spark: SparkSession, log_root: str, metadata: str | None = None) -> DataFrame:
+    """A table of roots that has only this one."""
+    values = [F.lit(log_root).alias("log_root"), F.lit(metadata).cast("string").alias("metadata")]
+    return configure(spark).range(1, numPartitions=1).select(*values)
 
-def family_glob(log_root: str, family: Family) -> str:
-    """The glob of one family's files under a root."""
-    root = "*".join(escape_glob(part) for part in log_root.rstrip("/").split("*"))
-    return f"{root}/{family.glob}"
 
+def list_logs(roots: DataFrame) -> DataFrame:
+    """Per log under each `log_root`: `store`, `path`, `family`, `modified_at` and `size_bytes`.
 
-def read_lines(spark: SparkSession, globs: Sequence[str]) -> DataFrame:
-    """Each `line` of the matching files with its `path`, ordered by (`block_start`, `line_no`)."""
-    text = configure(spark).read.options(**_TEXT_OPTIONS).text(list(globs))
-    return with_line_order(_located(text))
+    Machines, and then their project folders, are dealt out over the cluster to be listed.
+    """
 
+    def in_machine(store: Store, entry: dict) -> Iterator[FileInfo]:
+        yield from store.find(entry["path"], PROJECT_FOLDERS.split("/"))
+        yield from store.find(entry["path"], [HISTORY.glob])
 
-def read_matching(spark: SparkSession, glob: str) -> DataFrame:
-    """The lines of the files and folders that match a glob, or none if nothing does."""
-    return read_lines(spark, [glob]) if has_match(spark, glob) else empty_rows(spark, _LINE_COLUMNS)
+    def in_project(store: Store, entry: dict) -> Iterator[FileInfo]:
+        return (file for names in _IN_PROJECT for file in store.find(entry["path"], names))
 
+    entries = _descend(_descend(_machines(roots), in_machine), in_project)
+    family = F.when(F.col("size_bytes").isNotNull(), family_of(F.col("path"), F.col("machine")))
+    described = {"family": family, "modified_at": F.timestamp_millis("modified_ms")}
+    logs = entries.withColumns(described).dropna(how="all", subset=["family", "error"])
+    return logs.drop("machine", "modified_ms")
 
-def with_line_order(lines: DataFrame) -> DataFrame:
-    """Add a `line_no` that rises within each block of a file, though not by one."""
-    return lines.withColumn("line_no", F.monotonically_increasing_id())
 
+def unless_failed(rows: DataFrame) -> DataFrame:
+    """The same files or lines, except that evaluating them fails on the first `error`."""
+    return rows.where(F.when(F.col("error").isNull(), True).otherwise(F.raise_error("error")))
 
-def present_families(
-    spark: SparkSession, log_root: str, families: Iterable[Family] = FAMILIES
-) -> list[Family]:
-    """The families that have a file under the root."""
-    return [family for family in families if has_match(spark, family_glob(log_root, family))]
+
+def read_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Each `line` of listed files, in the order of `block_start` and `line_no`.
+
+    Lines end at line feeds only. The files' other columns are repeated on every line.
+    """
+    last = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(block_bytes)))
+    blocks = files.drop("error").withColumn("block_start", starts)
+    added = StructType.fromDDL("lines array<binary>, error string")
+    schema = StructType([*blocks.schema, *added])
+    arrow_schema = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores, held, size = Stores(), [], 0
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                with stores[block["store"]].reader(block["path"]) as file:
+                    block["lines"] = _lines_from(file, block["block_start"], block_bytes)
+            except OSError as error:
+                block |= {"lines": [None], "error": str(error)}
+            held.append(block)
+            size += min(block["size_bytes"], block_bytes)
+            if size >= block_bytes or len(held) == _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    read_blocks = _dealt(blocks, "path", "block_start").mapInArrow(read, schema)
+    lines = read_blocks.select("*", F.posexplode("lines").alias("line_no", "line")).drop("lines")
+    return lines.withColumn("line", F.col("line").cast("string"))
 
 
 def read_logs(
     spark: SparkSession, log_root: str, families: Iterable[Family] = FAMILIES
 ) -> DataFrame:
-    """The lines of the root's log files, each with its `family`. Absent families are skipped."""
-    parts = [
-        _as_family(read_lines(spark, [family_glob(log_root, family)]), family)
-        for family in present_families(spark, log_root, families)
-    ]
-    nothing = empty_rows(spark, f"{_LINE_COLUMNS}, family string")
-    return reduce(DataFrame.unionByName, parts, nothing)
+    """The lines of the root's log files, each with its `path` and `family`."""
+    logs = unless_failed(list_logs(one_root(spark, log_root)))
+    wanted = logs.where(F.col("family").isin([family.name for family in families]))
+    return unless_failed(read_lines(wanted))
 
 
-def stream_logs(spark: SparkSession, log_root: str) -> DataFrame:
-    """The lines of each log file, once, as it is when first seen. Lines have no `line_no` yet."""
-    reader = file_stream(spark).options(**_TEXT_OPTIONS)
+def read_matching(spark: SparkSession, pattern: str) -> DataFrame:
+    """The lines of the files that match a pattern, and of all files in the folders that do."""
 
-    def lines_of(family: Family) -> DataFrame:
-        # The braces make the path a glob, which may match nothing yet or a single file.
-        glob = family_glob(log_root, family).removesuffix(".jsonl") + ".{jsonl}"
-        return _as_family(_located(reader.text(glob)), family)
+    def in_folder(store: Store, entry: dict) -> list[FileInfo]:
+        return store.children(entry["path"], recursive=True)
 
-    return reduce(DataFrame.unionByName, map(lines_of, FAMILIES))
+    entries = unless_failed(_descend(_machines(one_root(spark, pattern)), in_folder))
+    return unless_failed(read_lines(entries.dropna(subset="size_bytes")))
 
 
-def list_logs(spark: SparkSession, log_root: str) -> DataFrame:
-    """`path`, `modified_at`, `size_bytes` and `family` of the root's non-empty log files.
+def _lines_from(file: pa.NativeFile, start: int, length: int) -> list[bytes]:
+    """The whole lines that begin in the `length` bytes from `start` on."""
+    stream = io.BufferedReader(file)
+    if start:
+        stream.seek(start - 1)
+        stream.readline(length + 1)
+    wanted = max(min(start + length, file.size()) - stream.tell(), 0)
+    data = stream.read(wanted)
+    if data and not data.endswith(b"\n"):
+        data += stream.readline()
+    if not start:
+        data = data.removeprefix(codecs.BOM_UTF8)
+    return data.removesuffix(b"\n").split(b"\n") if data else []
 
-    `uri` names the file together with its file system, which need not be the default one.
-    """
-    reader = configure(spark).read.format("binaryFile").option("recursiveFileLookup", "true")
-    listing = empty_rows(spark, _FILE_COLUMNS)
-    for family in present_families(spark, log_root):
-        files = reader.load(family_glob(log_root, family))
-        described = files.select(
-            source_path().alias("path"), "modificationTime", "length", F.col("path").alias("uri")
-        )
-        listing = listing.union(_as_family(described, family))
-    return listing
-
-
-def _located(text: DataFrame) -> DataFrame:
-    located = text.select(source_path(), "_metadata.file_block_start", "value")
-    return located.toDF("path", "block_start", "line")
-
-
-def _as_family(rows: DataFrame, family: Family) -> DataFrame:
-    # A glob also matches folders that are named like logs; the files inside them are not logs.
-    logs = rows.where(F.col("path").rlike(rf"/{family.pattern}\z"))
-    return logs.withColumn("family", F.lit(family.name))
+
+def _machines(roots: DataFrame) -> DataFrame:
+    """One entry per folder, or file, that a root stands for."""
+    home = working_folder(roots.sparkSession)
+
+    def expand(stores: Stores, root: dict) -> Iterator[dict]:
+        name, pattern = split_location(root["log_root"], home)
+        names = [part for part in pattern.split("/") if part not in ("", ".")]
+        for found in stores[name].find("", names):
+            entry = _entry(stores[name], found)
+            yield entry | {"store": name, "machine": entry["path"]}
+
+    return _visit(roots, "log_root", StructType([*roots.schema, *StructType.fromDDL(_ENTRY)]), expand)
+
+
+def _descend(entries: DataFrame, inside: Callable[[Store, dict], Iterable[FileInfo]]) -> DataFrame:
+    """Replace each folder by what is wanted `inside` it. Files and errors stay."""
+
+    def expand(stores: Stores, entry: dict) -> Iterable[dict]:
+        if entry["error"] or entry["size_bytes"] is not None:
+            return [{}]
+        store = stores[entry["store"]]
+        return (_entry(store, found) for found in inside(store, entry))
+
+    return _visit(entries, "path", entries.schema, expand)
+
+
+def _visit(
+    rows: DataFrame, key: str, schema: StructType, expand: Callable[[Stores, dict], Iterable[dict]]
+) -> DataFrame:
+    """Repeat each row with every set of values that `expand` finds for it, or with its error."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        stores = Stores()
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                yield from (row | values for values in expand(stores, row))
+            except (OSError, ValueError) as error:
+                yield row | {"error": f"cannot list {row['log_root']}: {error}"}
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(found(batches), _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return _dealt(rows, key).mapInArrow(visit, schema)
+
+
+def _entry(store: Store, found: FileInfo) -> dict:
+    modified = found.mtime_ns // 10**6 if found.is_file else None
+    return {"path": store.path_of(found), "modified_ms": modified, "size_bytes": found.size}
+
+
+def _dealt(rows: DataFrame, *key: str) -> DataFrame:
+    """Small rows stand for much work here, so their partitions must not be merged by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -10,7 +9,9 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from sessionmill.session import is_local
 from sessionmill.sources import catalog, filesystem
 
 
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sessionmill-"))
     return context.getCheckpointDir()
@@ -43,14 +44,14 @@ def scratch_database(spark: SparkSession) -> str:
     return name
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to a scratch folder and read them back.
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Write `rows` to a scratch folder and read them back, by default with the same schema.
 
     This cuts the lineage, so several consumers share one evaluation and a lost executor costs
     no recomputation. It also gives the optimizer true sizes, where the estimates that
     `checkpoint()` carries along would multiply with every join of a loop.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    return _written(rows, scratch_folder(rows.sparkSession), schema)
 
 
 @contextmanager
@@ -75,6 +76,7 @@ def iterate(
     return rows
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, schema: StructType | None = None) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
+    reader = rows.sparkSession.read.schema(schema or rows.schema)
+    return reader.parquet(filesystem.escape_glob(folder))

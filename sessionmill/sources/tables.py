@@ -9,15 +9,22 @@ the replaced rows. Each table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ranking import latest_per_key
 from sessionmill.sources import catalog, filesystem, outputs
 
+# Up to this many values of a table's cluster column are looked up in the files' page indexes. More
+# would touch most pages anyway.
+MAX_SOUGHT_VALUES = 512
+# Up to this many 8-byte key hashes are broadcast to filter a table; more are joined by shuffle.
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -29,6 +36,7 @@ class Layout:
             on it reaches the files through the view.
         order: the column whose highest value marks a key's current row.
         partition: the column that the files are partitioned by.
+        cluster: a key column that each file is sorted by, so that a few keys are found quickly.
         present: a SQL condition; a key whose latest row fails it counts as deleted.
     """
 
@@ -36,6 +44,7 @@ class Layout:
     key: tuple[str, ...]
     order: str = "revision"
     partition: str | None = None
+    cluster: str | None = None
     present: str = "true"
 
 
@@ -87,6 +96,29 @@ class KeyedTable:
         """Every row written since the last compaction, replaced ones included."""
         return self.spark.table(self._history)
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The history's rows that match a row of `keys` in all its columns.
+
+        Only the partitions and pages that may hold such rows are read. Matching is by hash, so
+        the rows of some other key may come along, but then all of them.
+        """
+        layout, rows = self.layout, self.history()
+        if layout.partition in keys.columns:
+            sizes = dict(keys.groupBy(layout.partition).count().collect())
+            rows, size = rows.where(self.in_partitions(sizes)), sum(sizes.values())
+        else:
+            size = keys.count()
+        if layout.cluster in keys.columns:
+            sought = keys.select(layout.cluster).distinct().limit(MAX_SOUGHT_VALUES + 1).toArrow()
+            if 0 < len(sought) <= MAX_SOUGHT_VALUES:
+                rows = rows.where(_is_any(F.col(layout.cluster), sought[0].to_pylist()))
+        key_hash = F.xxhash64(*keys.columns)
+        hashed = rows.withColumn("_hash", key_hash)
+        wanted = keys.select(key_hash.alias("_hash")).distinct()
+        if size <= MAX_BROADCAST_KEYS:
+            return hashed.join(F.broadcast(wanted), "_hash", "left_semi").drop("_hash")
+        return join_summary(hashed, wanted, ["_hash"], "left_semi").drop("_hash")
+
     def upsert(self, rows: DataFrame) -> None:
         """Store rows. Each replaces the rows of its key that are lower in the table's order."""
         if self._has_moved():
@@ -127,6 +159,15 @@ class KeyedTable:
         return named | column.isNull() if None in values else named
 
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        partition, cluster = self.layout.partition, self.layout.cluster
         rows = rows.select(*self.history().columns)
         # Rebalancing gives a quiet partition one file and still splits a busy one over many tasks.
-        return rows.hint("rebalance", self.layout.partition) if self.layout.partition else rows
+        rows = rows.hint("rebalance", partition) if partition else rows
+        return rows.sortWithinPartitions(*filter(None, [partition, cluster])) if cluster else rows
+
+
+def _is_any(column: Column, values: Sequence) -> Column:
+    """A balanced tree of comparisons. Of a long IN list, page indexes would use only the range."""
+    if len(values) == 1:
+        return column.eqNullSafe(values[0])
+    return _is_any(column, values[::2]) | _is_any(column, values[1::2])

@@ -3,7 +3,7 @@
 Rows arrive weeks late and replace earlier copies, so a watermark would lose data and a plain
 streaming aggregate could not take a copy back. Each micro-batch is instead compared with a narrow
 table of the records seen so far. A winning copy becomes a row with `sign` +1, and the copy that it
-displaces a row with -1. Only the batch and the stored rows that it touches are shuffled.
+displaces a row with -1. Only the days and pages of state that the batch touches are read.
 
 Every table is written under the batch's number and read as it was before that number. A batch
 that is repeated after a stop therefore writes the same rows again, and nothing counts twice.
@@ -20,7 +20,6 @@ from typing import ClassVar, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmill.operators.joins import join_summary
 from sessionmill.operators.ranking import latest_per_key
 from sessionmill.plans.ingest.raw_table import ARRIVAL_TYPE, stream_raw_table
 from sessionmill.plans.records.typed import IDENTITY, typed_copies
@@ -29,8 +28,6 @@ from sessionmill.sources.scratch import materialized
 from sessionmill.sources.tables import KeyedTable, Layout
 from sessionmill.streaming.runner import Schedule, feed
 
-# Up to this many 8-byte key hashes are broadcast to filter a table; more are joined by shuffle.
-MAX_BROADCAST_KEYS = 5_000_000
 # In a layout, the order of arrival. Its type is that of the stream that the report follows.
 ARRIVAL = "arrival <type>"
 
@@ -51,27 +48,10 @@ class Revision(ExitStack):
         return F.col("revision") < self.number
 
     def stored(self, table: KeyedTable, keys: DataFrame) -> DataFrame:
-        """The table's rows from before this batch that match a row of `keys` in all its columns.
-
-        Matching is by hash, so the rows of some other key may come along, but then all of them.
-        """
-        layout = table.layout
+        """The table's rows from before this batch that are `matching` the keys."""
         if self.number == 0:
-            return empty_rows(table.spark, layout.columns).drop("revision")
-        earlier = table.history().where(self.is_earlier())
-        if layout.partition in keys.columns:
-            sizes = dict(keys.groupBy(layout.partition).count().collect())
-            earlier, size = earlier.where(table.in_partitions(sizes)), sum(sizes.values())
-        else:
-            size = keys.count()
-        key_hash = F.xxhash64(*keys.columns)
-        hashed = earlier.withColumn("_hash", key_hash)
-        wanted = keys.select(key_hash.alias("_hash")).distinct()
-        if size <= MAX_BROADCAST_KEYS:
-            matching = hashed.join(F.broadcast(wanted), "_hash", "left_semi")
-        else:
-            matching = join_summary(hashed, wanted, ["_hash"], "left_semi")
-        return table.resolved(matching).drop("revision", "_hash")
+            return empty_rows(table.spark, table.layout.columns).drop("revision")
+        return table.resolved(table.matching(keys).where(self.is_earlier())).drop("revision")
 
     def write(self, table: KeyedTable, rows: DataFrame) -> None:
         """Upsert rows under this batch's number."""
@@ -122,7 +102,7 @@ class LiveReport(ABC):
 
         key = [f"{name} string" for name in IDENTITY]
         seen = [*key, ARRIVAL, "ts timestamp", *self.fields, "revision bigint", "day date"]
-        records = Layout(", ".join(seen), key=(*IDENTITY, "day"), partition="day")
+        records = Layout(", ".join(seen), (*IDENTITY, "day"), partition="day", cluster="session_id")
         self.table = opened(self.name, self.layout)
         self.records = opened(f"{self.name}_records", records)
         self.detail = self.detail_layout and opened(f"{self.name}_detail", self.detail_layout)

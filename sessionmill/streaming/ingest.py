@@ -1,22 +1,30 @@
-"""Keeps the raw table current. A load that is repeated stores copies, which replace each other."""
+"""Keeps the raw table current. A load that is repeated after a stop changes no record."""
 
 from __future__ import annotations
 
-import hashlib
-import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sessionmill.plans.ingest.loader import check_metadata, ingest_changed
-from sessionmill.plans.ingest.raw_table import open_raw_table, raw_rows
+from sessionmill.plans.ingest.fleet import NEW_AND_CHANGED, ingest_changed, ingest_fleet
+from sessionmill.plans.ingest.loader import check_metadata
+from sessionmill.plans.ingest.raw_table import open_raw_table
 from sessionmill.plans.ingest.scans import load_scans
-from sessionmill.sources.log_files import stream_logs, with_line_order
 from sessionmill.sources.tables import KeyedTable
 from sessionmill.streaming.runner import Schedule, feed
 
 
+def watch_fleet(
+    raw: KeyedTable, read_roots: Callable[[], DataFrame], schedule: Schedule | None = None
+) -> None:
+    """Load new and growing files under many roots, by default every ten minutes.
+
+    The table of `log_root` and `metadata` is read afresh for each pass, so machines may come and
+    go. A root that is rejected or fails is logged, and the others go on.
+    """
+    _repeat(raw, lambda: ingest_fleet(raw, read_roots()), schedule)
+
+
 def watch_logs(
     spark: SparkSession,
     log_root: str,
@@ -24,22 +32,15 @@ def watch_logs(
     table: str = "raw",
     metadata: str = "{}",
     schedule: Schedule | None = None,
+    actions: Sequence[str] = NEW_AND_CHANGED,
 ) -> None:
-    """Load new files, and lines appended to known ones, by default every ten minutes.
-
-    Spark's file source never looks at a file twice, and live logs grow. So the stream only
-    supplies the trigger, and each pass compares the files with their stored state.
-    """
+    """The same for one root. A table takes one watcher, and a second one is refused."""
     check_metadata(metadata)
 
-    def load(*_: object) -> None:
-        ingest_changed(spark, log_root, database, table, metadata)
+    def load() -> None:
+        ingest_changed(spark, log_root, database, table, metadata, actions)
 
-    if schedule and schedule.once:
-        load()
-    else:
-        ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-        feed(open_raw_table(spark, database, table), ticks, load, schedule, name="watch")
+    _repeat(open_raw_table(spark, database, table), load, schedule)
 
 
 def follow_finished_logs(
@@ -51,16 +52,7 @@ def follow_finished_logs(
     schedule: Schedule | None = None,
 ) -> None:
     """Load each file once, for archives that receive logs after their sessions have ended."""
-    check_metadata(metadata)
-    raw = open_raw_table(spark, database, table)
-
-    def load(lines: DataFrame, _: int) -> None:
-        tags = {"scan_id": F.lit(time.time_ns() // 1000), "metadata": F.lit(metadata)}
-        raw.upsert(raw_rows(with_line_order(lines).withColumns(tags)))
-
-    # The checkpoint remembers the files that were seen, so each root has its own.
-    name = f"finished-{hashlib.sha256(log_root.encode()).hexdigest()}"
-    feed(raw, stream_logs(spark, log_root), load, schedule, name)
+    watch_logs(spark, log_root, database, table, metadata, schedule, actions=["new"])
 
 
 def follow_scans(
@@ -74,3 +66,13 @@ def follow_scans(
     The scans are read afresh for each batch; a collector delivers a scan's row before its lines.
     """
     feed(raw, lines, lambda batch, _: load_scans(raw, read_scans(), batch), schedule, name="scans")
+
+
+def _repeat(raw: KeyedTable, load: Callable[[], object], schedule: Schedule | None) -> None:
+    """Spark's file source never looks at a file twice, so a stream supplies only the trigger."""
+    if schedule and schedule.once:
+        load()
+    else:
+        source = raw.spark.readStream.format("rate-micro-batch")
+        ticks = source.load(rowsPerBatch=1, numPartitions=1)
+        feed(raw, ticks, lambda *_: load(), schedule, name="watch")

@@ -44,7 +44,10 @@ class DailyActivity(LiveReport):
     fields = ("type string", "output_tokens bigint")
     layout = DAILY_ACTIVITY
     detail_layout = Layout(
-        f"session_id string, day date, {_ACTIVITY_COLUMNS}, revision bigint", ("session_id", "day")
+        f"session_id string, {_ACTIVITY_COLUMNS}, revision bigint, day date",
+        key=("session_id", "day"),
+        partition="day",
+        cluster="session_id",
     )
 
     def update(self, changes: DataFrame, revision: Revision) -> None:
@@ -69,6 +72,7 @@ class HourlyTokens(LiveReport):
         f"hour_start timestamp, model string, messages bigint, {', '.join(_TOKEN_FIELDS)}, "
         "revision bigint",
         key=("hour_start", "model"),
+        cluster="hour_start",
         present="messages > 0",
     )
 
@@ -98,6 +102,7 @@ class SessionTotals(LiveReport):
         f"session_id string, started timestamp, ended timestamp, {_ACTIVITY_COLUMNS}, "
         f"branch struct<ts timestamp, {ARRIVAL}, git_branch string>, revision bigint",
         key=("session_id",),
+        cluster="session_id",
         present="user_msgs + assistant_msgs > 0",
     )
 
@@ -159,6 +164,7 @@ class WorkPeriods(LiveReport):
     layout = Layout(
         "session_id string, started timestamp, ended timestamp, records bigint, revision bigint",
         key=("session_id", "started"),
+        cluster="session_id",
         present="records > 0",
     )
     longest_pause_ms = 30 * 60_000
@@ -205,12 +211,14 @@ class UnansweredCalls(LiveReport):
     layout = Layout(
         f"{_CALL}, copies bigint, revision bigint",
         key=("call_id", "session_id", "uuid", "ts", "tool_name"),
+        cluster="session_id",
         present="copies > 0",
     )
     detail_layout = Layout(
         f"{_CALL}, is_call boolean, copies bigint, revision bigint, day date",
         key=(*layout.key, "is_call", "day"),
         partition="day",
+        cluster="session_id",
         present="copies > 0",
     )
     patience_ms = 10 * 60_000

@@ -41,11 +41,13 @@ def feed(
     """Pass each micro-batch and its number to `on_batch`, which writes to `table`.
 
     The checkpoint lies in the table's folder, so the two cannot get out of step. After a stop
-    the unfinished batch comes again with the same rows and number.
+    the unfinished batch comes again with the same rows and number. A stream that is already running
+    in this session is refused, and one that something else stops raises a RuntimeError.
     """
     schedule = schedule or Schedule()
     writer = (
         stream.writeStream.outputMode("update")
+        .queryName(f"{name} into {table.database}.{table.name}")
         .option("checkpointLocation", f"{table.folder}/checkpoints/{name}")
         .foreachBatch(on_batch)
     )
@@ -58,8 +60,8 @@ def feed(
         query = writer.trigger(processingTime=f"{round(pause * 1000)} milliseconds").start()
         try:
             while not schedule.stop.is_set():
-                if query.awaitTermination(1):
-                    return
+                if query.awaitTermination(1) and not schedule.stop.is_set():
+                    raise RuntimeError(f"the stream '{query.name}' was stopped from outside")
         except StreamingQueryException:
             logger.exception("a pass into %s failed; next try in %s", table.name, schedule.interval)
             schedule.stop.wait(pause)

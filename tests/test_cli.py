@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 from sessionmill.cli import main
-from sessionmill.sources.outputs import current_run
 from tests.support import record, values_of, write_lines
 
 
@@ -15,8 +14,8 @@ def test_from_logs_to_reports_labels_and_a_safe_export(spark, tmp_path, database
         return capsys.readouterr().out.replace(" ", "")
 
     def exported() -> list[dict]:
-        lines = spark.read.text(current_run(spark, str(tmp_path / "export")))
-        return [json.loads(line) for line in values_of(lines, "value")]
+        files = (tmp_path / "export").rglob("*.jsonl")
+        return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
     talk = "Please find out why the nightly build has been red all week. "
     safe = record("user", "u1", sessionId="safe", message={"content": talk})
@@ -26,11 +25,19 @@ def test_from_logs_to_reports_labels_and_a_safe_export(spark, tmp_path, database
 
     run("ingest", tmp_path / "logs", "--metadata", '{"user": "ann"}')
     run("watch", tmp_path / "logs", "--once")
+    machine = {"log_root": str(tmp_path / "logs"), "metadata": {"user": "bob"}}
+    write_lines(tmp_path / "roots.jsonl", machine)
+    run("fleet", tmp_path / "roots.jsonl", "--once")
+    assert values_of(spark.table(f"{database}.raw"), "user_name") == ["bob"] * 3
     for _ in range(2):
         run("live", "live_session_totals", "--once")
         assert values_of(spark.table(f"{database}.live_session_totals"), "user_msgs") == [1, 1]
         run("compact")
     assert "|shop|2|0|2|0|" in run("report", "project_activity")
+    run("records", tmp_path / "typed")
+    assert "|shop|2|0|2|0|" in run("report", "project_activity", "--records", tmp_path / "typed")
+    run("reports", tmp_path / "reports")
+    assert values_of(spark.table(f"{database}.report_project_activity"), "project") == ["shop"]
 
     run("digests", tmp_path / "digests")
     run("prompts", tmp_path / "digests", tmp_path / "no labels", tmp_path / "prompts")

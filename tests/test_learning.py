@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ from sessionmill.plans.learning import flags, outliers, queries, topics, turn_ti
 from sessionmill.plans.learning.holdout import split_of
 from sessionmill.plans.records.queries import load_records
 from sessionmill.sources.datasets import read_dataset
-from tests.support import assert_same_rows, record, records_of, rows_of, run_sql
+from tests.support import assert_same_rows, frame, record, records_of, rows_of, run_sql
 
 LEARNED = [
     queries.learn_session_flags,
@@ -78,6 +80,33 @@ def test_held_out_durations_do_not_influence_the_estimates(spark, sample_dir):
     assert np.allclose(first, second)
 
 
+def test_the_weakest_of_very_many_telling_words_still_counts(spark):
+    strong = " ".join(map("".join, product("abc", *[ascii_lowercase] * 3)))
+    talks = {f"yes{n}f": strong + " weak" * (n > 0) for n in range(10)}
+    talks |= {f"no{n}f": "plain " * 10 for n in range(10)}
+    talks |= {"with": "other " * 10 + "weak", "without": "other " * 10}
+    digests = frame(spark, [(1, name, "", "", 1, talk) for name, talk in talks.items()], "session_digests")
+    labelled = digests.where(F.col("session_id").endswith("f")).select("session_id")
+    labels = labelled.withColumns(dict.fromkeys(FLAGS, F.col("session_id").startswith("yes")))
+    scores = {row.session_id: row.score for row in flags.score_flags(digests, labels).collect()}
+    assert scores["with"] > 0.9 and scores["without"] == 0.5
+
+
+def test_the_rarest_of_many_tools_still_moves_the_estimate(spark):
+    def turn(session: str, tool: str, duration: int) -> list[dict]:
+        call = {"content": [{"type": "tool_use", "name": tool}]}
+        timing = {"subtype": "turn_duration", "durationMs": duration}
+        return [
+            record("assistant", "a", sessionId=session, message=call),
+            record("system", "b", sessionId=session, **timing),
+        ]
+
+    usual = [entry for n in range(180) for entry in turn(f"{n}f", f"tool{n % 60}", 1000)]
+    expected = turn_times.expected_durations(records_of(spark, *usual, *turn("rare", "zip", 60_000)))
+    slowest, following = expected.orderBy(F.desc("expected_ms")).take(2)
+    assert slowest.session_id == "rare" and slowest.expected_ms > 30 * following.expected_ms
+
+
 def pair_similarity(questions: pd.Series) -> tuple[float, int]:
     """The summed cosine of the word sets over all ordered pairs, and the number of pairs."""
     word_sets = [set(re.findall("[a-z]+", question.lower())) for question in questions]

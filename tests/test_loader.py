@@ -11,13 +11,15 @@ from pathlib import Path
 
 import pytest
 
-from sessionmill.plans.ingest import loader
+from sessionmill.plans.ingest import fleet, loader
 from sessionmill.plans.ingest.raw_table import open_raw_table
 from sessionmill.plans.records.typed import typed_records
+from sessionmill.sources import log_files
+from sessionmill.sources.stores import split_location
 from sessionmill.sources.tables import KeyedTable
 from sessionmill.streaming import ingest as streams
 from sessionmill.streaming.runner import Schedule
-from tests.support import as_line, record, rows_of, values_of, write_lines
+from tests.support import as_line, frame, record, rows_of, values_of, write_lines
 
 
 @pytest.fixture
@@ -76,7 +78,7 @@ def test_extreme_times_and_a_huge_record_are_stored_whole(spark, root, database)
 
 
 @pytest.mark.parametrize("metadata", ["", "{user: x}", '{"a":NaN}', "{} {}"])
-@pytest.mark.parametrize("job", [loader.ingest_once, loader.ingest_changed, streams.watch_logs])
+@pytest.mark.parametrize("job", [loader.ingest_once, fleet.ingest_changed, streams.watch_logs])
 def test_invalid_metadata_is_rejected_before_any_write(spark, root, database, job, metadata):
     with pytest.raises(ValueError, match="metadata"):
         job(spark, str(root), database, metadata=metadata)
@@ -108,13 +110,13 @@ def test_only_new_and_changed_files_are_read(spark, root, database):
     first, second = record("user", "u1"), as_line(record("user", "u2"))
     write_lines(growing, first, second[:20], end="")
     write_lines(root / "history.jsonl", record("user", "u3"))
-    assert loader.ingest_changed(spark, str(root), database).lines_loaded == 2
-    assert loader.ingest_changed(spark, str(root), database).lines_loaded == 0
+    assert fleet.ingest_changed(spark, str(root), database).lines_loaded == 2
+    assert fleet.ingest_changed(spark, str(root), database).lines_loaded == 0
 
     write_lines(growing, first, second)
     write_lines(restored, record("user", "u4"))
     os.utime(restored, (1000, 1000))
-    assert loader.ingest_changed(spark, str(root), database).lines_loaded == 3
+    assert fleet.ingest_changed(spark, str(root), database).lines_loaded == 3
     assert stored(spark, database) == ["u1", "u2", "u3", "u4"]
 
 
@@ -145,7 +147,7 @@ def test_watching_retries_a_failed_pass_and_sees_appended_lines(spark, root, dat
         if len(attempts) == 1:
             raise OSError("store unreachable")
         if not schedule.stop.is_set():
-            loader.ingest_changed(*arguments)
+            fleet.ingest_changed(*arguments)
             write_lines(log, record("user", "u1"), record("user", "u2"))
         if len(attempts) == 3:
             schedule.stop.set()
@@ -168,3 +170,108 @@ def test_finished_files_are_loaded_once_across_restarts_however_old(spark, root,
             os.utime(root / name, (1000, 1000))
         streams.follow_finished_logs(spark, str(root), database, schedule=Schedule(once=True))
     assert values_of(open_raw_table(spark, database).history(), "uuid") == ["u0", "u1", "u2"]
+
+
+def follow_once(spark, log_root: str, database: str) -> None:
+    streams.follow_finished_logs(spark, log_root, database, schedule=Schedule(once=True))
+
+
+@pytest.mark.parametrize(
+    "job", [loader.ingest_once, loader.manual_upload, fleet.ingest_changed, follow_once]
+)
+def test_names_that_sparks_own_reader_refuses_are_loaded(spark, root, database, job):
+    sessions = ["C:-work/a", "_p/.c", "p/10:00", "p/_b", "p/a\\{b}?", "p/line\nbreak"]
+    subagents = ["p/.s/subagents/_f"]
+    for name in sessions + subagents:
+        write_lines(root / f"projects/{name}.jsonl", record("user", name))
+    write_lines(root / "projects/p/notes 10:00.txt", record("user", "no log"))
+    write_lines(root / "projects/p/history.jsonl/a.jsonl", record("user", "no log"))
+    job(spark, f"file:{root.parents[1]}/*/.agent/", database)
+    expected = sessions if job is loader.manual_upload else sessions + subagents
+    assert stored(spark, database) == sorted(expected)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 3, 7, 1000])
+def test_blocks_of_any_size_give_each_line_once(spark, root, block_bytes):
+    lines = ["é", "", "abcdef\r", "x" * 30, "", "", "🙂🙂", "last"]
+    write_lines(root / "history.jsonl", "\ufeff" + lines[0], *lines[1:], end="")
+    files = log_files.list_logs(log_files.one_root(spark, str(root)))
+    read = log_files.read_lines(files, block_bytes).select("block_start", "line_no", "line")
+    assert [row.line for row in sorted(read.collect())] == lines
+
+
+def test_locations_name_their_store():
+    assert split_location("s3a://logs/a:b/", "file:/home") == ("s3a://logs", "/a:b")
+    assert split_location("file:///a", "hdfs://nn/user") == ("file://", "/a")
+    assert split_location("/a", "hdfs://nn/user") == ("hdfs://nn", "/a")
+    assert split_location("c:-work", "file:/home") == ("file://", "/home/c:-work")
+
+
+def test_a_fleet_keeps_each_roots_tags_and_outlives_bad_roots(spark, tmp_path, database):
+    def tagged(**tags: str):
+        rows = [(str(tmp_path / name), metadata) for name, metadata in tags.items()]
+        return frame(spark, [*rows, ("nowhere://x/y", None)], "log_root string, metadata string")
+
+    for name in ("ann", "bob", "cat"):
+        write_lines(tmp_path / name / "history.jsonl", record("user", name))
+    roots = tagged(ann='{"user": "ann"}', bob='{"user": "bob"}', cat="{broken")
+    report = fleet.ingest_fleet(open_raw_table(spark, database), roots)
+    assert report.failed_roots.keys() == {str(tmp_path / "cat"), "nowhere://x/y"}
+    assert stored(spark, database, "user_name") == ["ann", "bob"]
+
+    write_lines(tmp_path / "ann/history.jsonl", record("user", "ann"), record("user", "ann 2"))
+    roots = tagged(ann='{"user": "ann"}', bob='{"user": "robert"}', cat='{"user": "cat"}')
+    streams.watch_fleet(open_raw_table(spark, database), lambda: roots, Schedule(once=True))
+    assert stored(spark, database, "user_name") == ["ann", "ann", "robert", "cat"]
+
+
+def test_a_file_that_vanishes_after_the_listing_fails_only_its_root(
+    spark, tmp_path, database, monkeypatch
+):
+    for name in ("ann", "bob"):
+        write_lines(tmp_path / name / "history.jsonl", record("user", name))
+    rows = [(str(tmp_path / name), None) for name in ("ann", "bob")]
+    roots, raw = frame(spark, rows, "log_root string, metadata string"), open_raw_table(spark, database)
+    read_lines = log_files.read_lines
+
+    def read_without_bobs_file(files):
+        return read_lines(files.replace(str(tmp_path / "bob/history.jsonl"), "/gone", "path"))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(log_files, "read_lines", read_without_bobs_file)
+        assert list(fleet.ingest_fleet(raw, roots).failed_roots) == [str(tmp_path / "bob")]
+    assert fleet.ingest_fleet(raw, roots).lines_loaded == 1
+    assert stored(spark, database) == ["ann", "bob"]
+
+
+def test_a_growing_file_stores_each_record_once_and_still_displaces_other_copies(
+    spark, root, database
+):
+    entries = [record("own", f"u{number:03d}") for number in range(103)]
+    for size in (100, 101, 102):
+        write_lines(root / "projects/p/a.jsonl", *entries[:size])
+        if size == 101:
+            write_lines(root / "projects/p/b.jsonl", record("other", "u000"))
+        fleet.ingest_changed(spark, str(root), database)
+        assert stored(spark, database, "type")[0] == ("other" if size == 101 else "own")
+    assert open_raw_table(spark, database).history().count() == 102 + 2
+
+
+def test_a_second_watcher_is_refused_and_a_stop_from_outside_is_an_error(
+    spark, root, database, monkeypatch
+):
+    monkeypatch.setattr(streams, "ingest_changed", lambda *_: None)
+    schedule = Schedule()
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(streams.watch_logs, spark, str(root), database, schedule=schedule)
+        try:
+            while not spark.streams.active and not watching.done():
+                time.sleep(0.1)
+            with pytest.raises(Exception, match="already active"):
+                streams.watch_logs(spark, "/another/root", database, schedule=schedule)
+            (first,) = spark.streams.active
+            first.stop()
+            with pytest.raises(RuntimeError, match="stopped from outside"):
+                watching.result(timeout=60)
+        finally:
+            schedule.stop.set()

@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sessionmill.plans.ingest.raw_table import import_rows, open_raw_table
+from sessionmill.plans.insights import attribution, estimates, tools
+from sessionmill.plans.labelling.queries import load_labels
 from sessionmill.plans.records.queries import load_raw, load_records, over_records
-from sessionmill.plans.records.typed import typed_records
+from sessionmill.plans.records.typed import records_for, typed_records
 from sessionmill.plans.reports import standard
 from sessionmill.plans.sessions import browsing
-from tests.support import values_of
+from tests.support import raw_of, record, rows_of, values_of
 
 
 @pytest.fixture
@@ -65,3 +68,50 @@ def test_a_transcript_page_is_found_by_pruning(spark, sample_dir, tmp_path, plan
     plan = plan_of(page)
     assert re.search(r"PartitionFilters: .*shard#\d+ = \d+", plan)
     assert f"EqualTo(session_id,{longest.session_id})" in plan
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        standard.shell_commands,
+        standard.files_touched,
+        standard.search_patterns,
+        standard.subagent_usage,
+        estimates.frequent_commands,
+        tools.co_edited_files,
+        attribution.history_to_sessions,
+        browsing.session_index,
+        browsing.search_sessions,
+    ],
+)
+def test_wide_fields_are_narrowed_before_copies_are_shuffled(
+    spark, sample_dir, plan_of, monkeypatch, analysis
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    if analysis is browsing.search_sessions:
+        result = analysis(load_raw(spark, sample_dir), "phrase")
+    else:
+        labels = [load_labels(spark, sample_dir)] if analysis is browsing.session_index else []
+        result = over_records(analysis, spark, sample_dir, *labels)
+    by_identity = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(uuid"
+    shuffled = re.findall(by_identity, "".join([*plans, plan_of(result)]))
+    assert shuffled and not re.search(r"\b(text|tool_calls|display|data)#", "".join(shuffled))
+
+
+def test_a_later_copy_that_no_longer_matches_hides_an_earlier_one_that_does(spark):
+    def answer(tool: str, text: str) -> dict:
+        call = {"type": "tool_use", "name": tool, "input": {"command": "ls"}}
+        return record("assistant", "u", message={"content": [call, {"type": "text", "text": text}]})
+
+    old, new = answer("Bash", "roll back"), answer("Read", "carry on")
+    for copies, found in (((old, new), 0), ((new, old), 1)):
+        raw = raw_of(spark, *copies)
+        commands = standard.shell_commands(records_for(raw, standard.shell_commands))
+        assert rows_of(commands) == [("ls", "", 1)] * found
+        assert browsing.search_sessions(raw, "roll back").count() == found

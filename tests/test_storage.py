@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -115,3 +116,39 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cluster_must_name_its_warehouse():
+    settings = {"spark.sql.warehouse.dir": f"file:{Path.cwd()}/spark-warehouse"}
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=settings)
+    with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
+        catalog.create_database(session, "logs")
+
+
+def test_a_loop_keeps_only_its_last_step(spark):
+    steps = []
+
+    def done(rows) -> bool:
+        steps.append(rows.inputFiles()[0])
+        return len(steps) == 3
+
+    last = scratch.iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), done)
+    assert rows_of(last) == [(2,)]
+    assert [filesystem.has_match(spark, file) for file in steps] == [False, False, True]
+
+
+def test_a_few_keys_cost_about_the_same_in_a_table_ten_times_as_large(spark, database):
+    layout = Layout("item string, revision bigint", key=("item",), cluster="item")
+
+    def items(count: int):
+        return spark.range(count, numPartitions=1).selectExpr("md5(string(id)) AS item")
+
+    def rows_read(size: int) -> int:
+        table = KeyedTable(spark, database, f"items_{size}", layout)
+        table.upsert_revision(items(size))
+        found = table.matching(items(15))
+        assert len(found.collect()) == 15
+        plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+        return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert rows_read(1_000_000) <= 1.5 * rows_read(100_000) <= 1.5 * 30_000

@@ -18,9 +18,10 @@ from pyspark.errors import StreamingQueryException
 
 from sessionmill.plain_sql import statement
 from sessionmill.plans.ingest.raw_table import open_raw_table
+from sessionmill.sources import tables
 from sessionmill.sources.datasets import read_dataset, stream_dataset
 from sessionmill.sources.tables import KeyedTable
-from sessionmill.streaming import changes, ingest, labelling, reports
+from sessionmill.streaming import ingest, labelling, reports
 from sessionmill.streaming.runner import Schedule
 from tests.support import assert_same_rows, raw_of, record, rows_of, run_sql
 
@@ -112,9 +113,9 @@ def at(clock: str) -> str:
     return f"2024-01-08T{clock}Z"
 
 
-@pytest.mark.parametrize("broadcast_limit", [changes.MAX_BROADCAST_KEYS, 0])
+@pytest.mark.parametrize("broadcast_limit", [tables.MAX_BROADCAST_KEYS, 0])
 def test_a_late_record_unites_two_work_periods(spark, database, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(changes, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
     report = reports.WorkPeriods(spark, database)
     apart = record("user", "a", at("10:00:00")), record("user", "b", at("11:00:00"))
     report.absorb(raw_of(spark, *apart), 0)
