@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 JSON_WHITE_SPACE = " \t\r\n"
 LONGEST_STRING = 2**31 - 1
-# Spark builds variants by recursion, and overflowing the stack would end the executor. A deeper
-# line is counted and quarantined like any unreadable one.
-DEEPEST_NESTING = 2500
 
 _SEAL = secrets.randbits(63)
 _OPTIONS = {
@@ -24,7 +21,9 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(LONGEST_STRING),
     "maxNumLen": str(LONGEST_STRING),
-    "maxNestingDepth": str(DEEPEST_NESTING),
+    # Spark prints variants by recursion, which can overflow an executor's stack at 1,100 levels.
+    # A deeper record is counted and reported like any other that cannot be read.
+    "maxNestingDepth": "1000",
     "columnNameOfCorruptRecord": "_unfit",
 }
 

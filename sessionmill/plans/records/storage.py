@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.functions.json_fields import parse_object
 from sessionmill.plans.records.kinds import tool_arguments
 from sessionmill.plans.records.typed import (
     DECLARED_KEY,
@@ -62,6 +63,11 @@ def write_typed_table(raw: DataFrame, folder: str, database: str | None = None)
     return written
 
 
+def unreadable_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that the typed records leave out: no JSON object, or over 1,000 levels deep."""
+    return raw.where(parse_object(F.col("data"), "type: string").isNull())
+
+
 @reads("type", "blocks")
 def content_blocks(records: DataFrame) -> DataFrame:
     """One row per element of a record's content array, numbered from 0 by `pos`."""

@@ -123,10 +123,15 @@ def test_the_census_is_not_misled_by_names_and_strings_that_look_like_json(spark
 
 def test_rare_spellings_of_times_and_extreme_json_are_read(spark):
     times = ["20260112T100000Z", "2026-01-12T10:00:00,5Z", "20260112T1130+0130", "2026-01-12T10:0"]
-    deep = '{"uuid": "v", "message": {"content": ' + "[" * 2400 + "]" * 2400 + "}}"
+    deep, too_deep = (
+        '{"uuid": "v", "message": {"content": ' + "[" * depth + "]" * depth + "}}"
+        for depth in (900, 5000)
+    )
     huge = '{"uuid": "w", "durationMs": ' + "9" * 1200 + "}"
     entries = [record("user", f"u{number}", time) for number, time in enumerate(times)]
     ten = datetime(2026, 1, 12, 10)
     expected = [ten, ten.replace(microsecond=500_000), ten, None, None, None]
-    records = records_of(spark, *entries, deep, huge)
+    records = records_of(spark, *entries, deep, huge, too_deep)
     assert [row.ts for row in records.orderBy("uuid").collect()] == expected
+    left_out = storage.unreadable_rows(raw_of(spark, deep, huge, too_deep))
+    assert values_of(left_out, "data") == [too_deep]
