@@ -56,8 +56,8 @@ def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048."""
     configure(spark)
     packed = pack(cut_pieces(docs.select("doc_id", "text"), tokenizer_file(TOKENIZER)))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    piece = ["doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")]
+    return packed.select(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [
