@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmill.plans.ingest import fleet, quality, scans
+from sessionmill.plans.ingest import fleet, quality, scans, silence
 from sessionmill.plans.ingest.raw_table import import_rows, merge_outcome, open_raw_table
 from sessionmill.plans.records.queries import load_raw
 from sessionmill.sources.datasets import read_dataset, read_datasets
@@ -109,6 +109,11 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingest_lag(load_raw(spark, data_dir), *delivered)
 
 
+def silent_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines that have had no pass accepted for over a day, and why."""
+    return silence.silent_machines(read_dataset(spark, data_dir, "log_scans"))
+
+
 def imported_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a database and raw table, import the stored rows, and count each day's rows."""
     created = stored_raw_table(spark, data_dir)

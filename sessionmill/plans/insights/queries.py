@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmill.plans.insights import attribution, estimates, tools, usage
+from sessionmill.plans.insights import attribution, delegation, estimates, tools, usage, waste
 from sessionmill.plans.records.queries import over_records, with_insert_no
 
 
@@ -43,6 +43,21 @@ def co_edited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_records(tools.co_edited_files, spark, data_dir)
 
 
+def retry_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs in which the agent repeated a failing call, with the tokens that they cost."""
+    return with_insert_no(over_records(waste.retry_loops, spark, data_dir))
+
+
+def cache_misses_after_idle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cache tokens a turn has to create again, by the pause before it."""
+    return over_records(waste.cache_misses_after_idle, spark, data_dir)
+
+
+def subagent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subagent log with its cost, the call that started it, and whether that failed."""
+    return over_records(delegation.subagent_runs, spark, data_dir)
+
+
 def prompt_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages, tool calls and tokens that each prompt set off."""
     return with_insert_no(over_records(attribution.prompt_costs, spark, data_dir))

@@ -14,6 +14,15 @@ from sessionmill.plans.records.typed import reads
 from sessionmill.sources.scratch import materialize
 
 
+def call_results(events: DataFrame) -> DataFrame:
+    """Per session and call id among tool events: when it was first answered, and `any_failed`."""
+    return (
+        events.where(~F.col("is_call") & (F.col("call_id") != ""))
+        .groupBy("session_id", "call_id")
+        .agg(F.min("ts").alias("answered_at"), F.bool_or("failed").alias("any_failed"))
+    )
+
+
 @reads("tool_events")
 def tool_outcomes(records: DataFrame) -> DataFrame:
     """Per tool: its calls, those answered, those that failed, and the wait for the first result.
@@ -21,11 +30,7 @@ def tool_outcomes(records: DataFrame) -> DataFrame:
     A result answers the calls with its id in its session. Unknown and negative waits are left out.
     """
     events = materialize(records.select("session_id", "ts", F.inline("tool_events")))
-    results = (
-        events.where(~F.col("is_call") & (F.col("call_id") != ""))
-        .groupBy("session_id", "call_id")
-        .agg(F.min("ts").alias("answered_at"), F.bool_or("failed").alias("any_failed"))
-    )
+    results = call_results(events)
     elapsed = millis_between("ts", "answered_at")
     wait = F.when(elapsed >= 0, elapsed)
     return (

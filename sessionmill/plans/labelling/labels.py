@@ -32,7 +32,12 @@ FLAGS = tuple(FLAG_REASONS)
 LABEL_FIELDS = tuple(name for pair in FLAG_REASONS.items() for name in pair)
 LABEL_COLUMNS = ", ".join(f"{flag} boolean, {why} string" for flag, why in FLAG_REASONS.items())
 
-CLASSIFICATION = Layout(f"session_id string, {LABEL_COLUMNS}, revision bigint", key=("session_id",))
+# A label always has its reasons, if only as ''. A row without them withdraws the session's label.
+CLASSIFICATION = Layout(
+    f"session_id string, {LABEL_COLUMNS}, revision bigint",
+    key=("session_id",),
+    present="sensitive_detail IS NOT NULL",
+)
 
 
 def label_lines(lines: DataFrame) -> DataFrame:
@@ -78,6 +83,12 @@ def store_labels(labels: DataFrame, table: KeyedTable, log_folder: str) -> int:
         return table.upsert_revision(kept)
 
 
+def withdraw_labels(table: KeyedTable, sessions: DataFrame) -> None:
+    """Make the table treat these sessions as unlabelled until they get a new label."""
+    nothing = dict.fromkeys(LABEL_FIELDS, F.lit(None))
+    table.upsert_revision(sessions.select("session_id").withColumns(nothing))
+
+
 def audit_label_log(log: DataFrame) -> DataFrame:
     """How many `lines` are 'current', 'superseded', 'blank', 'malformed' or have 'no_id'."""
     fault = (

@@ -72,8 +72,8 @@ def render_batches(
 ) -> DataFrame:
     """The pending digests as rows of `batch_id`, `session_ids` and `body`.
 
-    Only the ids take part in choosing and numbering; the long texts are joined on afterwards. A batch
-    that no Spark value can hold fails the job before that, naming its longest session.
+    Only the ids take part in choosing and numbering; the long texts are joined on afterwards. A
+    batch that no Spark value can hold fails the job before that, naming its longest session.
     """
     weight = F.struct(F.octet_length("conversation").alias("bytes"), "session_id").alias("weight")
     numbered = assign_batches(pending(digests, labelled).select(order, weight), order, size)

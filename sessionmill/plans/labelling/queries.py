@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmill.plans.labelling import digests, labels, prompts, rates, replies
+from sessionmill.plans.ingest.queries import stored_raw_table
+from sessionmill.plans.ingest.scans import loadable_rows
+from sessionmill.plans.labelling import digests, labels, prompts, rates, replies, requeue
 from sessionmill.plans.labelling.model import Model, ask_model, cue_model, dry_run_model
 from sessionmill.plans.labelling.run import label_records, label_sessions
 from sessionmill.plans.records.queries import load_raw, over_records
@@ -151,6 +153,13 @@ def classify_sessions_with_model(
     return label_sessions(sessions, model, table, scratch_folder(spark))
 
 
+def requeue_changed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the scans into the stored records, and queue the sessions whose dialogue changes."""
+    rows = loadable_rows(*read_datasets(spark, data_dir, "log_scans", "log_lines"))
+    raw, table = stored_raw_table(spark, data_dir), stored_classification(spark, data_dir)
+    return requeue.merge_and_requeue(raw, rows, table, scratch_folder(spark))
+
+
 def label_rates_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project, how far labelling has come and how many sessions carry each flag."""
     exported = read_dataset(spark, data_dir, "session_digests")

@@ -51,7 +51,8 @@ def label_sessions(
     replies_folder, log_folder = f"{folder}/replies", f"{folder}/{LABEL_LOG}"
     if current_run(spark, replies_folder):
         last_wave = _accepted(read_published(spark, replies_folder))
-        store_labels(last_wave.join(table.current(), "session_id", "left_anti"), table, log_folder)
+        # The history also knows the labels that were stored and have been withdrawn since.
+        store_labels(last_wave.join(table.history(), "session_id", "left_anti"), table, log_folder)
 
     batches = render_batches(digests, table.current(), order="session_id")
     prompts = write_prompts(batches, f"{folder}/prompts", instructions)

@@ -82,6 +82,7 @@ CONTENT_FIELDS = (
     "blocks",  # every element of the content, with type, id, name and tool arguments
     "tool_calls",  # the same for just the blocks that call a tool
     "tools",  # just the names of those calls
+    "call_inputs",  # the calls as pos, call_id, tool_name and a digest of the input's value
     "tool_events",  # calls and results as is_call, call_id, tool_name and failed
 )
 FIELDS = (*LIGHT_FIELDS, *CONTENT_FIELDS)
@@ -237,6 +238,8 @@ def _content_field(name: str) -> _Field:
         case "tools":
             names = _blocks_of_type("tool_use", "name: string")["name"]
             return _Field(F.transform(names, or_empty), [CONTENT])
+        case "call_inputs":
+            return _Field(_call_inputs(), [CONTENT])
         case "tool_events":
             kind = _field("type")
             return _Field(_tool_events(kind.value), [CONTENT, *kind.members])
@@ -254,6 +257,28 @@ def _message_text() -> Column:
     return F.coalesce(F.array_join(spoken["text"], "\n"), as_string(_member(CONTENT)), F.lit(""))
 
 
+def _call_inputs() -> Column:
+    """A variant prints its members in one order, so equal inputs have one digest.
+
+    The `description` only comments on a call, and is left out.
+    """
+
+    def described(block: Column, pos: Column) -> Column:
+        members = block["input"].try_cast("map<string, variant>")
+        essential = F.to_json(F.map_filter(members, lambda name, _: name != "description"))
+        value = F.coalesce(essential, F.to_json(block["input"]), F.lit("null"))
+        call = F.struct(
+            pos.alias("pos"),
+            or_empty(block["id"]).alias("call_id"),
+            or_empty(block["name"]).alias("tool_name"),
+            F.unhex(F.sha2(value, 256)).alias("input_digest"),
+        )
+        return F.when(block["type"] == "tool_use", call)
+
+    blocks = as_objects(_member(CONTENT), "type: string, id: string, name: string, input: variant")
+    return F.array_compact(F.transform(blocks, described))
+
+
 def _tool_events(record_type: Column) -> Column:
     """The agent's calls, or the results given to it, in one shape so that they can be matched."""
     calls = F.transform(

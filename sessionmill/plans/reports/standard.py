@@ -226,7 +226,9 @@ def search_patterns(records: DataFrame, limit: int = 30) -> DataFrame:
     return descending(patterns.agg(F.count("*").alias("times"), session_count()), "times", limit)
 
 
-@reads("type", "tool_calls", tasks=lambda: calls_to("Task", subagent_type=None, prompt=TASK_PREVIEW))
+@reads(
+    "type", "tool_calls", tasks=lambda: calls_to("Task", subagent_type=None, prompt=TASK_PREVIEW)
+)
 def subagent_usage(records: DataFrame, limit: int = 30) -> DataFrame:
     """The most frequent subagent tasks; tasks that open alike count as the same."""
     tasks = records.select(F.inline("tasks")).select("subagent_type", "prompt")

@@ -146,7 +146,8 @@ def _machines(roots: DataFrame) -> DataFrame:
             entry = _entry(stores[name], found)
             yield entry | {"store": name, "machine": entry["path"]}
 
-    return _visit(roots, "log_root", StructType([*roots.schema, *StructType.fromDDL(_ENTRY)]), expand)
+    schema = StructType([*roots.schema, *StructType.fromDDL(_ENTRY)])
+    return _visit(roots, "log_root", schema, expand)
 
 
 def _descend(entries: DataFrame, inside: Callable[[Store, dict], Iterable[FileInfo]]) -> DataFrame:

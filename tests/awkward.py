@@ -29,6 +29,13 @@ _LOGS = [
 _OTHER_FILES = ["projects/x.jsonl", "projects/shop/a.JSONL", "old/history.jsonl"]
 _BROKEN = ["", " \r", "42", "null", "[{}]", '{"type":"user"', "{} {}", '{"a":1}]', "{'a':1}", "ok"]
 _METADATA = [None, "{}", '{"user":"ann","team":"a"}', '{"user":"bo"}', '{"user":7}', "3", "", "{x"]
+# Chance alone hardly repeats a failed call. These differ only in how they spell their input.
+_CALLS = [{"type": "tool_use", "id": "r"}, {"type": "tool_use", "id": "r", "input": None}]
+_FAILURE = [{"type": "tool_result", "tool_use_id": "r", "is_error": True}]
+_RETRY = [
+    (1, {"type": "assistant", "sessionId": "r", "timestamp": 1, "message": {"content": _CALLS}}),
+    (2, {"type": "user", "sessionId": "r", "message": {"content": _FAILURE}}),
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -46,6 +53,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         (number * 3, f"/m/{random.choice(_LOGS)}", line(), random.choice(_METADATA))
         for number in range(1200)
     ]
+    raw += [(number, "/m/history.jsonl", json.dumps(entry), None) for number, entry in _RETRY]
     random.shuffle(raw)
     return {"raw_records": raw} | _scans(random, line) | _labelling(random)
 
@@ -122,6 +130,7 @@ def _scans(random: Random, line) -> dict[str, list[tuple]]:
             files.append((scan_id, path, _START, random.choice([1, 1, 2])))
             lines += [(scan_id, path, number + 1, line()) for number in range(random.randrange(7))]
     lines.append((999, "/m/history.jsonl", 1, "{}"))
+    scans.append((0, "/retired", _START - timedelta(days=2), None))
     return {"log_scans": scans, "log_files": files, "log_lines": lines}
 
 

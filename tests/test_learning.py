@@ -85,7 +85,9 @@ def test_the_weakest_of_very_many_telling_words_still_counts(spark):
     talks = {f"yes{n}f": strong + " weak" * (n > 0) for n in range(10)}
     talks |= {f"no{n}f": "plain " * 10 for n in range(10)}
     talks |= {"with": "other " * 10 + "weak", "without": "other " * 10}
-    digests = frame(spark, [(1, name, "", "", 1, talk) for name, talk in talks.items()], "session_digests")
+    digests = frame(
+        spark, [(1, name, "", "", 1, talk) for name, talk in talks.items()], "session_digests"
+    )
     labelled = digests.where(F.col("session_id").endswith("f")).select("session_id")
     labels = labelled.withColumns(dict.fromkeys(FLAGS, F.col("session_id").startswith("yes")))
     scores = {row.session_id: row.score for row in flags.score_flags(digests, labels).collect()}
@@ -102,7 +104,9 @@ def test_the_rarest_of_many_tools_still_moves_the_estimate(spark):
         ]
 
     usual = [entry for n in range(180) for entry in turn(f"{n}f", f"tool{n % 60}", 1000)]
-    expected = turn_times.expected_durations(records_of(spark, *usual, *turn("rare", "zip", 60_000)))
+    expected = turn_times.expected_durations(
+        records_of(spark, *usual, *turn("rare", "zip", 60_000))
+    )
     slowest, following = expected.orderBy(F.desc("expected_ms")).take(2)
     assert slowest.session_id == "rare" and slowest.expected_ms > 30 * following.expected_ms
 

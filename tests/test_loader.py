@@ -231,7 +231,8 @@ def test_a_file_that_vanishes_after_the_listing_fails_only_its_root(
     for name in ("ann", "bob"):
         write_lines(tmp_path / name / "history.jsonl", record("user", name))
     rows = [(str(tmp_path / name), None) for name in ("ann", "bob")]
-    roots, raw = frame(spark, rows, "log_root string, metadata string"), open_raw_table(spark, database)
+    roots = frame(spark, rows, "log_root string, metadata string")
+    raw = open_raw_table(spark, database)
     read_lines = log_files.read_lines
 
     def read_without_bobs_file(files):

@@ -18,7 +18,9 @@ def everything_in(folder: Path) -> str:
 
 
 def verdicts(spark, **sensitive: bool):
-    lines = [json.dumps({"session_id": name, "sensitive_info": it}) for name, it in sensitive.items()]
+    lines = [
+        json.dumps({"session_id": name, "sensitive_info": it}) for name, it in sensitive.items()
+    ]
     return labels.latest_labels(frame(spark, enumerate(lines), "label_log"))
 
 
@@ -26,7 +28,9 @@ def test_a_secret_anywhere_in_a_long_session_holds_it_back(spark, tmp_path, data
     def session(name: str, **odd: str) -> list[dict]:
         texts = [odd.get(f"at_{number}", f"step {number} of {name}") for number in range(24)]
         return [
-            record("user", "u", f"2024-01-08T{hour:02d}:00Z", sessionId=name, message={"content": text})
+            record(
+                "user", "u", f"2024-01-08T{hour:02d}:00Z", sessionId=name, message={"content": text}
+            )
             for hour, text in enumerate(texts)
         ]
 
