@@ -39,12 +39,7 @@ def find_repeats(
     found = suspect_passages(docs.select(F.col(text).alias("text")), min_words)
     keyed = found.withColumn("passage_key", text_key(F.col("passage").cast("string")))
     with materialized(keyed) as passages:
-        # The copies of a passage enter the trees once, with their number.
-        distinct = materialize(
-            passages.groupBy("minimizer", "passage_key", "passage")
-            .agg(F.count("*").alias("copies"))
-            .withColumn("passage_id", F.monotonically_increasing_id())
-        )
+        distinct = materialize(_distinct_passages(passages))
         places = materialize(passages.select("passage_key", "text_key", "start").distinct())
     starts = F.flatten(F.collect_list("starts")).alias("starts")
     spans = (
@@ -82,6 +77,18 @@ def remove_repeats(
     return result.withColumns({text: F.col(cut).text, **counts}).drop(key, spans, cut)
 
 
+def _distinct_passages(passages: DataFrame) -> DataFrame:
+    """Each passage once, with its `copies`, and beside those that it likely shares suffixes with."""
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        passages.groupBy("minimizer", "passage_key", "passage")
+        .agg(F.count("*").alias("copies"))
+        .repartitionByRange(tasks, "minimizer", "passage_key")
+        .sortWithinPartitions("minimizer", "passage_key")
+        .withColumn("passage_id", F.monotonically_increasing_id())
+    )
+
+
 def _chained(starts: Column | str, length: int) -> Column:
     """The spans of the windows at `starts`, with those at consecutive words joined into one."""
 

@@ -10,7 +10,6 @@ depth: the leaves under the nodes that are still open are the places where repea
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,8 @@ ship_with_tasks(__name__)
 
 # At most this many prefixes of one length are extended, which bounds what every task is sent.
 _MAX_CROWDED_PREFIXES = 2**22
-_LEAF = np.dtype([("passage_id", "<i8"), ("start", "<i4"), ("repeated", "?")])
+_LEAF = np.dtype([("passage_id", "<i8"), ("start", "<i4"), ("label", "<i4"), ("repeated", "?")])
+_BLOCK = pa.struct({"group": pa.int64(), "leaves": pa.binary(), "labels": pa.binary()})
 
 
 def deep_leaves(passages: DataFrame, depth: int, group_size: int = 2**15) -> DataFrame:
@@ -96,7 +96,7 @@ def _prefixes(
 def _deal(
     rows: pa.RecordBatch, depth: int, crowded: Sequence[np.ndarray], n_groups: int
 ) -> pa.RecordBatch:
-    """One row per group, with its suffixes' places and first `depth` words."""
+    """One row per group, with its suffixes' places and their distinct labels of `depth` words."""
     words = Words(rows["passage"])
     phrases = Phrases(words)
     owner, first = words.windows(depth)
@@ -112,34 +112,36 @@ def _deal(
 
     order = np.argsort(prefix % n_groups, kind="stable")
     groups, bounds = np.unique(prefix[order] % n_groups, return_index=True)
-    members = [order[start:stop] for start, stop in pairwise([*bounds, len(order)])]
     compress = zstandard.ZstdCompressor(level=1).compress
-    labels = (b" ".join(phrases.texts(first[part], first[part] + depth)) for part in members)
-    return pa.record_batch(
-        {
-            "group": groups,
-            "leaves": pa.array([compress(leaves[part].tobytes()) for part in members], pa.binary()),
-            "labels": pa.array(map(compress, labels), pa.binary()),
-        }
-    )
+    blocks = []
+    for group, members in zip(groups.tolist(), np.split(order, bounds[1:])):
+        numbers: dict[bytes, int] = {}
+        own = leaves[members]
+        labels = phrases.texts(first[members], first[members] + depth)
+        own["label"] = [numbers.setdefault(label, len(numbers)) for label in labels]
+        blocks.append((group, compress(own.tobytes()), compress(b" ".join(numbers))))
+    return pa.RecordBatch.from_struct_array(pa.array(blocks, _BLOCK))
 
 
 def _build_subtrees(group: pa.Table, depth: int) -> pa.Table:
     """Grow a group's trees a word at a time, closing every branch that has a single leaf."""
     expand = zstandard.ZstdDecompressor().decompress
-    leaves = np.frombuffer(b"".join(map(expand, group["leaves"].to_pylist())), _LEAF)
-    labels = pa.array(map(expand, group["labels"].to_pylist()), pa.large_binary())
-    symbols = dense_codes(Words(labels).array()).reshape(len(leaves), depth)
-    weights = leaves["repeated"] + 1
-
-    below = np.arange(len(leaves))
-    node = np.zeros(len(leaves), np.int64)
+    blocks = [np.frombuffer(expand(block), _LEAF) for block in group["leaves"].to_pylist()]
+    words = Words(pa.array(map(expand, group["labels"].to_pylist()), pa.large_binary()))
+    symbols = dense_codes(words.array()).reshape(-1, depth)
+    leaves = np.concatenate(blocks)
+    label = leaves["label"] + np.repeat(words.first[:-1] // depth, list(map(len, blocks)))
+    weights = np.bincount(label, leaves["repeated"] + 1)
+
+    below = np.arange(len(symbols))
+    node = np.zeros(len(symbols), np.int64)
     for symbol in symbols.T:
         child = dense_codes(node * symbols.size + symbol[below])
         internal = np.bincount(child, weights[below])[child] > 1
         below, node = below[internal], child[internal]
 
-    deep = leaves[below][np.argsort(leaves["passage_id"][below])]
+    deep = leaves[np.isin(label, below)]
+    deep = deep[np.argsort(deep["passage_id"])]
     passages, bounds = np.unique(deep["passage_id"], return_index=True)
     starts = pa.ListArray.from_arrays(np.append(bounds, len(deep)), deep["start"].copy())
     return pa.table({"passage_id": passages, "starts": starts})
