@@ -21,6 +21,7 @@ from sessionmill.llm.columns import row_slices, text_key
 from sessionmill.llm.words import Phrases, Words, merge_spans
 from sessionmill.operators.joins import join_summary
 from sessionmill.operators.shipping import ship_with_tasks
+from sessionmill.sources.scratch import materialized
 
 ship_with_tasks(__name__)
 
@@ -41,13 +42,13 @@ def suspect_passages(texts: DataFrame, window: int) -> DataFrame:
 
     # Short hashes will do here, since a collision can only let more suffixes through.
     texts = texts.select(F.xxhash64("text").alias("owner"), "text")
-    runs = texts.mapInArrow(sign, "minimizer bigint, places int, owner bigint, first int, stop int")
-    recurring = runs.groupBy("minimizer").agg(F.sum("places").alias("places")).where("places > 1")
-    suspects = join_summary(runs, recurring.select("minimizer"), ["minimizer"], "left_semi")
-    per_text = suspects.groupBy("owner").agg(
-        F.collect_set(F.struct("first", "stop", "minimizer")).alias("runs")
-    )
-    located = look_up(texts, per_text, "owner", "inner")
+    signed = texts.mapInArrow(sign, "minimizer bigint, places int, owner bigint, first int, stop int")
+    with materialized(signed) as runs:
+        totals = runs.groupBy("minimizer").agg(F.sum("places").alias("places"))
+        recurring = totals.where(F.col("places") > 1).select("minimizer")
+        suspects = join_summary(runs, recurring, ["minimizer"], "left_semi")
+        own_runs = F.collect_set(F.struct("first", "stop", "minimizer")).alias("runs")
+        located = look_up(texts, suspects.groupBy("owner").agg(own_runs), "owner", "inner")
     return located.select(text_key("text").alias("text_key"), "text", "runs").mapInArrow(
         cut, "text_key binary, start bigint, minimizer bigint, passage binary"
     )
