@@ -11,10 +11,13 @@ columns pass through, except that the result's columns replace any of the same n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.llm.bloom import look_up
@@ -36,25 +39,12 @@ def find_repeats(
     These are spans from a `start` word up to a `stop`. Each is a maximal repeat, or several that
     follow one another word by word.
     """
-    found = suspect_passages(docs.select(F.col(text).alias("text")), min_words)
-    keyed = found.withColumn("passage_key", text_key(F.col("passage").cast("string")))
-    with materialized(keyed) as passages:
-        distinct = materialize(_distinct_passages(passages))
-        places = materialize(passages.select("passage_key", "text_key", "start").distinct())
-    starts = F.flatten(F.collect_list("starts")).alias("starts")
-    spans = (
-        deep_leaves(distinct, min_words, group_size)
-        .groupBy("passage_id")
-        .agg(starts)
-        .select("passage_id", _chained("starts", min_words).alias("spans"))
-        .join(distinct.select("passage_id", "passage_key"), "passage_id")
-    )
-
-    def shifted(span: Column) -> Column:
-        return F.struct(*[(F.col("start") + span[end]).alias(end) for end in ("start", "stop")])
-
-    repeats = F.array_sort(F.flatten(F.collect_list(F.transform("spans", shifted))))
-    return places.join(spans, "passage_key").groupBy("text_key").agg(repeats.alias("repeats"))
+    with _freeing_shuffles(docs.sparkSession):
+        found = suspect_passages(docs.select(F.col(text).alias("text")), min_words)
+        keyed = found.withColumn("passage_key", text_key(F.col("passage").cast("string")))
+        with materialized(keyed) as passages, materialized(_distinct_passages(passages)) as distinct:
+            leaves = deep_leaves(distinct, min_words, group_size)
+            return materialize(_repeats_per_text(passages, distinct, leaves, min_words))
 
 
 def remove_repeats(
@@ -77,6 +67,37 @@ def remove_repeats(
     return result.withColumns({text: F.col(cut).text, **counts}).drop(key, spans, cut)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each step's shuffle files removed when it has stored its result, not at some later GC."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _repeats_per_text(
+    passages: DataFrame, distinct: DataFrame, leaves: DataFrame, min_words: int
+) -> DataFrame:
+    places = passages.select("passage_key", "text_key", "start").distinct()
+    starts = F.flatten(F.collect_list("starts")).alias("starts")
+    spans = (
+        leaves.groupBy("passage_id")
+        .agg(starts)
+        .select("passage_id", _chained("starts", min_words).alias("spans"))
+        .join(distinct.select("passage_id", "passage_key"), "passage_id")
+    )
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*[(F.col("start") + span[end]).alias(end) for end in ("start", "stop")])
+
+    repeats = F.array_sort(F.flatten(F.collect_list(F.transform("spans", shifted))))
+    return places.join(spans, "passage_key").groupBy("text_key").agg(repeats.alias("repeats"))
+
+
 def _distinct_passages(passages: DataFrame) -> DataFrame:
     """Each passage once, with its `copies`, and beside those that it likely shares suffixes with."""
     tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
