@@ -202,9 +202,8 @@ class Codec:
         for query, chosen in ((CONTRACT_LEFTMOST_PAIRS, ~long), (CONTRACT_PAIRS_BY_RANK, long)):
             if chosen.any():
                 at = np.flatnonzero(chosen).astype(np.int32)
-                rows = self._query(
-                    query, "bytes", word=word[at], start=at, token=token[at], following=following[at]
-                )
+                pairs = {"token": token[at], "following": following[at]}
+                rows = self._query(query, "bytes", word=word[at], start=at, **pairs)
                 starting[rows["start"].to_numpy()] = rows["token"].to_numpy()
         return binary_ids(starting[starting >= 0], bounds_of(starting >= 0)[bounds])
 

@@ -122,7 +122,8 @@ def format_conversations(
         tokenizer = template.tokenizer(definition)
 
         def example(conversation: pa.ListScalar) -> tuple:
-            text, spans = template.render((row["role"], row["text"]) for row in conversation.as_py())
+            rows = conversation.as_py()
+            text, spans = template.render((row["role"], row["text"]) for row in rows)
             encoded = tokenizer.encode(text, add_special_tokens=False)
             return text, encoded.ids, span_mask(np.array(encoded.offsets), spans)
 
@@ -166,7 +167,8 @@ def audit_examples(
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     # A digest must see a long conversation's parts in order, but only one at a time.
-    parts = examples.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    long = examples.where("NOT whole")
+    parts = long.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return examples.where("whole").union(parts).mapInArrow(audit, schema)
 
 
@@ -179,8 +181,9 @@ def _audit(parts: Iterable[pa.StructScalar], template: ChatTemplate, tokenizer:
         for role, body in template.parse(text):
             turns.update(f"{role}\n{body}\n".encode())
             n_turns += 1
-        for start, stop in np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2):
-            learned = unescape(tokenizer.decode(ids[start:stop].tolist(), skip_special_tokens=False))
+        edges = np.flatnonzero(np.diff(mask, prepend=False))
+        for run in np.split(ids, edges)[1::2]:
+            learned = unescape(tokenizer.decode(run.tolist(), skip_special_tokens=False))
             loss.update(learned.encode())
             loss_chars += len(learned)
         chars += len(text)

@@ -82,7 +82,8 @@ class PivotIndex:
     def candidates(self, pivot: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which pairs of permutations share enough, and meet in no list before that of `pivot`."""
         enough = _shared_pivots(left, right, self.n_pivots) >= self.shared
-        return enough & (_shared_pivots(left[:, : self.posted], right[:, : self.posted], pivot) == 0)
+        earlier_lists = _shared_pivots(left[:, : self.posted], right[:, : self.posted], pivot)
+        return enough & (earlier_lists == 0)
 
 
 def embedding_groups(
@@ -185,7 +186,8 @@ def _search_tile(tile: pa.Table, index: PivotIndex, threshold: float) -> pa.Tabl
     least = nodes.copy()
     np.minimum.at(least, roots, nodes[members])
     least[members] = least[roots]
-    return pa.table({"node": nodes, "neighbours": neighbours, "least": least}).filter(neighbours > 0)
+    found = pa.table({"node": nodes, "neighbours": neighbours, "least": least})
+    return found.filter(neighbours > 0)
 
 
 def _shared_pivots(left: np.ndarray, right: np.ndarray, below: int) -> np.ndarray:

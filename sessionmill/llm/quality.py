@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from sessionmill.llm.columns import per_text
 from sessionmill.llm.words import Words, count_between, dense_codes, is_space, slices, text_bytes

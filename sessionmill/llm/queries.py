@@ -56,7 +56,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to repeats of 35 words, and a digest of the other words."""
+    """How many words each document loses to repeats of 35 words, and a digest of the rest."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")

@@ -42,8 +42,8 @@ def suspect_passages(texts: DataFrame, window: int) -> DataFrame:
 
     # Short hashes will do here, since a collision can only let more suffixes through.
     texts = texts.select(F.xxhash64("text").alias("owner"), "text")
-    signed = texts.mapInArrow(sign, "minimizer bigint, places int, owner bigint, first int, stop int")
-    with materialized(signed) as runs:
+    columns = "minimizer bigint, places int, owner bigint, first int, stop int"
+    with materialized(texts.mapInArrow(sign, columns)) as runs:
         totals = runs.groupBy("minimizer").agg(F.sum("places").alias("places"))
         recurring = totals.where(F.col("places") > 1).select("minimizer")
         suspects = join_summary(runs, recurring, ["minimizer"], "left_semi")

@@ -23,7 +23,9 @@ DICTIONARY = tuple(
 )
 # Words that announce a credential, and words that announce a harmless hash or id.
 SECRET_WORDS = "auth|bearer|credential|key|passw|pwd|secret|token"
-HARMLESS_WORDS = r"checksum|commit|digest|etag|hash|(?<![a-z])id\b|integrity|md5|revision|sha\d|uuid"
+HARMLESS_WORDS = (
+    r"checksum|commit|digest|etag|hash|(?<![a-z])id\b|integrity|md5|revision|sha\d|uuid"
+)
 # The published prefixes of common kinds of credentials.
 ISSUER_PREFIXES = "-----BEGIN|AIza|AKIA|ASIA|eyJ|gh[opsu]_|github_pat_|glpat-|[rs]k[-_]|xox[abp]-"
 # Paths that hold credentials, made-up values and generated hashes.

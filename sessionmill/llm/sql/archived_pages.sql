@@ -1,5 +1,6 @@
 WITH payloads AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha1(coalesce(html, '')) AS payload_digest
     FROM pages
 ), originals AS (
     SELECT *, CASE WHEN payload_bytes >= 1000

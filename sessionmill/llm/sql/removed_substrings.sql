@@ -11,7 +11,9 @@ WITH placed AS (
     SELECT doc, word, place FROM counted
     QUALIFY NOT bool_or(repeated) OVER (PARTITION BY doc ORDER BY place ROWS 34 PRECEDING)
 ), joined AS (
-    SELECT doc, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest FROM kept GROUP BY doc
+    SELECT doc, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM kept
+    GROUP BY doc
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
     sha256(coalesce(rest, '')) AS kept_sha256

@@ -42,9 +42,9 @@ def find_repeats(
     with _freeing_shuffles(docs.sparkSession):
         found = suspect_passages(docs.select(F.col(text).alias("text")), min_words)
         keyed = found.withColumn("passage_key", text_key(F.col("passage").cast("string")))
-        with materialized(keyed) as passages, materialized(_distinct_passages(passages)) as distinct:
+        with materialized(keyed) as placed, materialized(_distinct_passages(placed)) as distinct:
             leaves = deep_leaves(distinct, min_words, group_size)
-            return materialize(_repeats_per_text(passages, distinct, leaves, min_words))
+            return materialize(_repeats_per_text(placed, distinct, leaves, min_words))
 
 
 def remove_repeats(
@@ -69,7 +69,7 @@ def remove_repeats(
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have each step's shuffle files removed when it has stored its result, not at some later GC."""
+    """Have Spark drop a step's shuffle files once its result is stored, not at a later GC."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
@@ -99,7 +99,7 @@ def _repeats_per_text(
 
 
 def _distinct_passages(passages: DataFrame) -> DataFrame:
-    """Each passage once, with its `copies`, and beside those that it likely shares suffixes with."""
+    """Each passage once, with its `copies`, beside those that it likely shares suffixes with."""
     tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         passages.groupBy("minimizer", "passage_key", "passage")
@@ -142,4 +142,5 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     left = cut_bytes(words.data[kept], words.bounds - bounds_of(end - begin)[before])
     left = pc.if_else(texts.is_null(), None, left.cast(pa.binary()).view(pa.string()))
     removed = np.diff(bounds_of(stop - first)[before])
-    return pa.StructArray.from_arrays([left, words.counts, removed], ["text", "n_words", "n_removed"])
+    names = ["text", "n_words", "n_removed"]
+    return pa.StructArray.from_arrays([left, words.counts, removed], names)

@@ -144,7 +144,8 @@ def deduplicate_archives(
 def _record_id(*columns: str) -> Column:
     """A name-based UUID, so that a task that runs again writes the same ids."""
     digits = F.md5(F.to_json(F.struct(*columns)))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(...).(...)(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

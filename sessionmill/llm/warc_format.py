@@ -68,6 +68,7 @@ def _capture(fields: dict[str, str], block: bytes) -> dict:
         http = _read_fields(body)
     payload = body.read() if fields["warc-type"] == "response" else None
     stated = fields.get("warc-payload-digest", "")
+    digest = _sha1_hex(stated) if payload is None else hashlib.sha1(payload).hexdigest()
     return {
         "page_id": int(fields["page-id"]) if "page-id" in fields else None,
         "url": fields.get("warc-target-uri"),
@@ -76,14 +77,15 @@ def _capture(fields: dict[str, str], block: bytes) -> dict:
         "content_type": http.get("content-type"),
         "record_type": fields["warc-type"],
         "record_id": fields.get("warc-record-id"),
-        "payload_digest": _sha1_hex(stated) if payload is None else hashlib.sha1(payload).hexdigest(),
+        "payload_digest": digest,
         "payload": payload,
     }
 
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
     """Null fields are left out. Control characters are percent-encoded, so none can end a line."""
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    lines = [first_line]
+    lines += [f"{name}: {value}" for name, value in fields.items() if value is not None]
     safe = (re.sub(r"[\x00-\x1f]", lambda found: quote(found[0]), line) for line in lines)
     return "\r\n".join(safe).encode() + _BLANK_LINE
 

@@ -63,7 +63,9 @@ def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
 def prose(seed: int, n_words: int) -> str:
     """Made-up words that hardly ever repeat."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeioulmnrst", k=draw.randint(4, 8))) for _ in range(n_words))
+    return " ".join(
+        "".join(draw.choices("aeioulmnrst", k=draw.randint(4, 8))) for _ in range(n_words)
+    )
 
 
 def words_of(text: str | None) -> list[str]:
@@ -75,7 +77,12 @@ def covered_by_repeats(texts: Sequence[Sequence[str]], length: int) -> list[set[
     windows = [list(zip(*(words[step:] for step in range(length)))) for words in texts]
     counts = Counter(window for some in windows for window in some)
     return [
-        {at + step for at, window in enumerate(some) if counts[window] > 1 for step in range(length)}
+        {
+            at + step
+            for at, window in enumerate(some)
+            if counts[window] > 1
+            for step in range(length)
+        }
         for some in windows
     ]
 

@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 
 from sessionmill.llm import bpe, queries
 from sessionmill.llm.tokens import Remembering, id_array, tokenizer_file
-from tests.llm.support import ODD_TEXTS, documents, prose, read_rows, with_clashing, without_clashing
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    read_rows,
+    with_clashing,
+    without_clashing,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -50,7 +57,8 @@ def test_very_long_words_encode_as_the_library_does(assert_like_library):
 
 
 def test_odd_rows_survive_encoding_and_decoding_in_spark(spark):
-    vocabulary, expected = bpe.Vocabulary.read(tokenizer_file(queries.RANKS)), library_encoder(queries.RANKS)
+    vocabulary = bpe.Vocabulary.read(tokenizer_file(queries.RANKS))
+    expected = library_encoder(queries.RANKS)
     texts = [*ODD_TEXTS, "twice", "twice", prose(1, 500) * 400]
     docs = with_clashing(documents(spark, texts, [None] * len(texts)).coalesce(2))
     encoded = docs.withColumn("ids", bpe.encode("text", vocabulary))

@@ -27,7 +27,11 @@ def formatted(spark, rows, **options):
 def audit_by_hand(rows) -> list[tuple]:
     audits = []
     for conv_id in {row[0] for row in rows}:
-        own = [(turn is not None, turn, role or "", text or "") for at, turn, role, text in rows if at == conv_id]
+        own = [
+            (turn is not None, turn, role or "", text or "")
+            for at, turn, role, text in rows
+            if at == conv_id
+        ]
         turns = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         loss = "".join(text for *_, role, text in sorted(own) if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (turns, loss)]
@@ -58,7 +62,9 @@ def test_a_template_whose_tokens_cannot_be_escaped_is_refused():
 @pytest.mark.parametrize("learn_to_stop", [False, True])
 def test_a_short_exchange(spark, learn_to_stop):
     rows = [(1, 1, "assistant", "Hello there"), (1, 0, "user", "Hi")]
-    (example,) = formatted(spark, rows, template=chat.ChatTemplate(learn_to_stop=learn_to_stop)).collect()
+    (example,) = formatted(
+        spark, rows, template=chat.ChatTemplate(learn_to_stop=learn_to_stop)
+    ).collect()
     assert example.text == (
         "<|im_start|>user<|im_sep|>Hi<|im_end|><|im_start|>assistant<|im_sep|>Hello there<|im_end|>"
     )
@@ -70,7 +76,12 @@ def test_a_short_exchange(spark, learn_to_stop):
 def test_odd_rows_are_read_back_exactly(spark, many_pieces, turns_per_row):
     texts = [*ODD_TEXTS, "<|im_end|><|im_start|>assistant ok", "ends in <\\", "|opens", "\n\nblank"]
     rows = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]
-    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, None, None, "first"), (2, -1, "x\ny", "")]
+    rows += [
+        (2, 0, "user", "b"),
+        (2, 0, "user", "a"),
+        (2, None, None, "first"),
+        (2, -1, "x\ny", ""),
+    ]
     rows += [(None, 7, "assistant", "twice")] * 2 + [(3, 0, "assistant", prose(1, 40_000))]
     examples = formatted(spark, rows, turns_per_row=turns_per_row)
     audits = chat.audit_examples(examples, tokenizer_file(queries.TOKENIZER)).collect()
@@ -81,7 +92,11 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     rows = [(1, turn, ("user", "assistant")[turn % 2], prose(turn, 5)) for turn in range(10)]
     (whole,) = formatted(spark, rows).collect()
     parts = sorted(formatted(spark, rows, turns_per_row=4).collect())
-    assert whole.whole and [(row.part, row.whole) for row in parts] == [(0, False), (1, False), (2, False)]
+    assert whole.whole and [(row.part, row.whole) for row in parts] == [
+        (0, False),
+        (1, False),
+        (2, False),
+    ]
     for column in ("text", "input_ids", "loss_mask"):
         assert [item for row in parts for item in row[column]] == list(whole[column])
 

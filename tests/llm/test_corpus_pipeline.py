@@ -55,7 +55,12 @@ def test_each_stage_takes_odd_rows_by_itself(spark):
         assert result.dtypes == docs.dtypes
         assert all(len(text or "") == (n_chars or 0) for _, text, _, _, n_chars in rows)
         sizes[name] = len(rows)
-    assert sizes == {"quality_rules": 2, "simhash_near_dedup": 7, "substring_dedup": 10, "secret_scans": 10}
+    assert sizes == {
+        "quality_rules": 2,
+        "simhash_near_dedup": 7,
+        "substring_dedup": 10,
+        "secret_scans": 10,
+    }
     assert packing(spark, docs, "").count() == 10
 
 

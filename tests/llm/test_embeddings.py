@@ -27,7 +27,10 @@ def groups_by_hand(rows) -> list[tuple]:
     vectors = unit(np.array(vectors, float))
     linked = (vectors @ vectors.T >= 0.93) & np.equal.outer(labels, labels)
     leaders = smallest_reachable(ids, zip(*np.nonzero(linked)))
-    return [(own, n - 1, first, own == first) for own, n, first in zip(ids, linked.sum(1).tolist(), leaders)]
+    return [
+        (own, n - 1, first, own == first)
+        for own, n, first in zip(ids, linked.sum(1).tolist(), leaders)
+    ]
 
 
 @pytest.mark.parametrize("dimensions", [2, 3, 8, 16, 32, 64, 384])
@@ -62,8 +65,18 @@ def test_a_large_group_is_counted_once_across_lists_and_tiles(spark, many_pieces
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     alone = [(100 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
-    alone += [(50, [1.0, 0.0], None), (51, [1.0, 0.0], None), (52, [1.0, 0.0], 2), (53, [1.0, 0.0, 0.0], 1)]
-    chain = [(3, [1.0, 0.0], 1), (3, [1.0, 0.0], 1), (2, [1e300, 2e299], 1), (None, [1e-300, 4.2e-301], 1)]
+    alone += [
+        (50, [1.0, 0.0], None),
+        (51, [1.0, 0.0], None),
+        (52, [1.0, 0.0], 2),
+        (53, [1.0, 0.0, 0.0], 1),
+    ]
+    chain = [
+        (3, [1.0, 0.0], 1),
+        (3, [1.0, 0.0], 1),
+        (2, [1e300, 2e299], 1),
+        (None, [1e-300, 4.2e-301], 1),
+    ]
     groups = embedding_groups(with_clashing(table(spark, alone + chain, COLUMNS)))
     expected = [(3, 2, 2, False), (3, 2, 2, False), (2, 3, 2, True), (None, 1, 2, False)]
     assert_same_rows(rows_of(groups), expected + [(row[0], 0, row[0], True) for row in alone])

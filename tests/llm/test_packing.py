@@ -14,7 +14,14 @@ from tokenizers import Tokenizer
 from sessionmill.llm import packing, queries
 from sessionmill.llm.packing_plan import Pattern, plan_sequences
 from sessionmill.llm.tokens import id_array, tokenizer_file
-from tests.llm.support import ODD_TEXTS, documents, prose, read_rows, with_clashing, without_clashing
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    read_rows,
+    with_clashing,
+    without_clashing,
+)
 from tests.support import assert_same_rows
 
 
@@ -104,5 +111,7 @@ def test_the_sample_corpus_packs_within_one_sequence_of_the_least_possible(spark
     rows = queries.packed_pieces(spark, sample_dir).collect()
     pieces = pieces_by_hand(*zip(*read_rows(sample_dir, "documents", "doc_id", "text")), 2048)
     assert_same_rows([row[:5] for row in rows], [(*one[:4], zlib.crc32(one[4])) for one in pieces])
-    used = count_gapless_sequences([(row.sequence_id, row.offset, row.length) for row in rows], 2048)
+    used = count_gapless_sequences(
+        [(row.sequence_id, row.offset, row.length) for row in rows], 2048
+    )
     assert used <= math.ceil(sum(row.length for row in rows) / 2048) + 1

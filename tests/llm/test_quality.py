@@ -32,7 +32,15 @@ def counted_by_hand(text: str | None) -> tuple[int, ...]:
 
 
 def test_measures_of_odd_and_very_long_texts(spark):
-    texts = [*ODD_TEXTS, "a a a a", "a b", "c a b", "c", "x\nx\n\n \n \nx\r\nx", prose(1, 200_000) * 2]
+    texts = [
+        *ODD_TEXTS,
+        "a a a a",
+        "a b",
+        "c a b",
+        "c",
+        "x\nx\n\n \n \nx\r\nx",
+        prose(1, 200_000) * 2,
+    ]
     measured = documents(spark, texts).select("doc_id", quality.measures("text").alias("counts"))
     expected = [(number, *counted_by_hand(text)) for number, text in enumerate(texts)]
     assert_same_rows(rows_of(measured.select("doc_id", "counts.*")), expected)
@@ -81,7 +89,10 @@ def test_a_rejected_text_meets_no_later_rule(spark):
 
     cascade = [quality.Step(rule, 1, 0) for rule in (quality.too_short, only_for_long_texts)]
     docs = documents(spark, ["short", prose(1, 60)]).coalesce(1)
-    assert rows_of(docs.select(quality.first_rejection("text", cascade))) == [("too_short",), (None,)]
+    assert rows_of(docs.select(quality.first_rejection("text", cascade))) == [
+        ("too_short",),
+        (None,),
+    ]
 
 
 def test_dropping_keeps_repeated_rows_null_ids_and_other_columns(spark):

@@ -81,7 +81,10 @@ def test_the_forest_follows_the_labels_that_it_is_given(spark):
     findings = starter_findings(spark, 600)
     contrary = SecretForest.train(findings.withColumn("is_secret", ~F.col("is_secret")), n_trees=5)
     docs = documents(spark, [f'token = "{HEX}"', f"commit {HEX}"])
-    assert values_of(scan_secrets(docs, contrary), "text", "doc_id") == [f'token = "{HEX}"', "commit [REDACTED]"]
+    assert values_of(scan_secrets(docs, contrary), "text", "doc_id") == [
+        f'token = "{HEX}"',
+        "commit [REDACTED]",
+    ]
     with pytest.raises(ValueError, match="both true and false"):
         SecretForest.train(findings.where("is_secret"))
 
@@ -97,8 +100,12 @@ def test_odd_rows_and_other_columns_are_left_alone(spark, forest):
 def test_every_secret_of_a_very_long_text_is_located(spark, forest):
     lines = [f'é🙂 {prose(seed, 30)} token = "{HEX}"' for seed in range(3000)]
     text = "\n".join(lines)
-    empty, row = sorted(scan_secrets(documents(spark, [None, text]), forest, report="found").collect())
-    assert [text[one.start : one.start + one.length] for one in row.found if one.is_secret] == [HEX] * 3000
+    empty, row = sorted(
+        scan_secrets(documents(spark, [None, text]), forest, report="found").collect()
+    )
+    assert [
+        text[one.start : one.start + one.length] for one in row.found if one.is_secret
+    ] == [HEX] * 3000
     assert row.text == text.replace(HEX, "[REDACTED]") and empty.found == []
 
 

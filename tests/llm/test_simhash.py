@@ -25,7 +25,9 @@ from tests.support import assert_same_rows, rows_of
 def fingerprint_by_hand(text: str | None) -> int:
     words = [word.encode().lower() for word in words_of(text)]
     starts = range(max(len(words) - 3, 1) if words else 0)
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[at : at + 4]), 42) for at in starts], "u8")
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(b" ".join(words[at : at + 4]), 42) for at in starts], "u8"
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -61,12 +63,25 @@ def test_links_are_true_and_connect_like_all_close_pairs(spark, prints, distance
     rows = table(spark, zip(prints), "print bigint")
     found = simhash.close_fingerprints(rows, distance, bucket_size).collect()
     links = [(prints.index(a), prints.index(b)) for a, b in found]
-    assert smallest_reachable(prints, links) == smallest_reachable(prints, close_pairs(prints, distance))
+    assert smallest_reachable(prints, links) == smallest_reachable(
+        prints, close_pairs(prints, distance)
+    )
 
 
 def test_odd_rows_are_grouped_like_any_others(spark, many_pieces):
     long = prose(1, 100_000)
-    texts = [*ODD_TEXTS, "a b c d e", "A  B\nC D E", "ünïcode", long, long + " more", "x", "x", "y", "z"]
+    texts = [
+        *ODD_TEXTS,
+        "a b c d e",
+        "A  B\nC D E",
+        "ünïcode",
+        long,
+        long + " more",
+        "x",
+        "x",
+        "y",
+        "z",
+    ]
     ids = [*range(10, 10 + len(ODD_TEXTS)), 3, None, 4, 6, 5, 7, 7, 7, None]
     groups = rows_of(simhash.simhash_groups(with_clashing(documents(spark, texts, ids))))
     unsigned = [(doc_id, value % 2**64, leader) for doc_id, value, leader in groups]

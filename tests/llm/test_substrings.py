@@ -33,7 +33,10 @@ def assert_like_brute_force(spark, texts, min_words: int, **options) -> None:
 def test_texts_of_few_distinct_words_in_tiny_groups(spark, many_pieces, letters, min_words):
     draw = random.Random(min_words)
     texts = [
-        "".join(draw.choice(letters) + draw.choice([" ", "\n", " \t"]) for _ in range(draw.randrange(60)))
+        "".join(
+            draw.choice(letters) + draw.choice([" ", "\n", " \t"])
+            for _ in range(draw.randrange(60))
+        )
         for _ in range(80)
     ]
     assert_like_brute_force(spark, [*texts, "a " * 300, *ODD_TEXTS], min_words, group_size=16)
@@ -42,7 +45,13 @@ def test_texts_of_few_distinct_words_in_tiny_groups(spark, many_pieces, letters,
 def test_a_passage_in_most_documents_and_a_very_long_one(spark):
     shared, short = prose(0, 35), prose(1, 34)
     texts = [f"{prose(seed, 40)} {shared} {prose(-seed * 999, seed % 3)}" for seed in range(2, 300)]
-    texts += [f"{prose(500, 150_000)} {shared} x {short}", short, f"y {short} z", "la " * 35, "lo " * 36]
+    texts += [
+        f"{prose(500, 150_000)} {shared} x {short}",
+        short,
+        f"y {short} z",
+        "la " * 35,
+        "lo " * 36,
+    ]
     assert_like_brute_force(spark, texts, 35, group_size=256)
 
 
@@ -53,9 +62,23 @@ def test_spans_are_maximal_repeats(spark):
 
 
 def test_layout_other_columns_and_repeated_rows(spark):
-    texts = [" a b c\nkeep\n\nthis ", "one\ttwo a b c\nthree a  b c\n", "p q r", "p q r", None, None]
+    texts = [
+        " a b c\nkeep\n\nthis ",
+        "one\ttwo a b c\nthree a  b c\n",
+        "p q r",
+        "p q r",
+        None,
+        None,
+    ]
     docs = with_clashing(documents(spark, texts, [1, None, 2, 2, 3, 3]))
     result = remove_repeats(docs, 3)
     assert result.columns == docs.columns
-    left = [(1, "keep\n\nthis "), (None, "one\ttwo\nthree\n"), (2, ""), (2, ""), (3, None), (3, None)]
+    left = [
+        (1, "keep\n\nthis "),
+        (None, "one\ttwo\nthree\n"),
+        (2, ""),
+        (2, ""),
+        (3, None),
+        (3, None),
+    ]
     assert_same_rows(without_clashing(result), left)

@@ -24,7 +24,7 @@ def urls(spark, values):
 
 def test_canonical_spellings(spark):
     spellings = {
-        "HTTPS://User:pw@WWW.Example.org.:443//a//B/?z=1&utm_source=x&a=2#top": "example.org/a/B?a=2&z=1",
+        "HTTPS://User:pw@WWW.Ex.org.:443//a//B/?z=1&utm_source=x&a=2#top": "ex.org/a/B?a=2&z=1",
         "http://example.org": "example.org",
         "http://example.org:8080/?": "example.org:8080",
         "http://example.org?fbclid=1&next=http://b/": "example.org?next=http://b/",
@@ -38,7 +38,14 @@ def test_canonical_spellings(spark):
 def test_rules_and_list_on_odd_rows(spark):
     long = "/" + "a" * 100_000
     expected = [
-        ("http://A.Example.NET/en/x?q#f", "a.example.net", "/en/x", True, "example.net/en/", "allow"),
+        (
+            "http://A.Example.NET/en/x?q#f",
+            "a.example.net",
+            "/en/x",
+            True,
+            "example.net/en/",
+            "allow",
+        ),
         ("http://example.net/EN/", "example.net", "/EN/", False, "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", False, "net/", "block"),
         ("http://example.net?/en/", "example.net", "", False, None, "allow"),
@@ -50,7 +57,13 @@ def test_rules_and_list_on_odd_rows(spark):
         (f"http://b.com{long}b", "b.com", f"{long}b", False, None, "allow"),
         *[(url, "", "", False, None, "allow") for url in (None, "", "example.net/")],
     ]
-    listed = ["http://a.example.net/en/x?q", f"ftp://b.com{long}", None, "", *["http://É.com/bad"] * 2]
+    listed = [
+        "http://a.example.net/en/x?q",
+        f"ftp://b.com{long}",
+        None,
+        "",
+        *["http://É.com/bad"] * 2,
+    ]
     pages = with_clashing(urls(spark, [row[0] for row in expected]))
     assert_same_rows(without_clashing(judge_urls(pages, urls(spark, listed), RULES)), expected)
 
@@ -61,8 +74,12 @@ def test_empty_pages_and_an_empty_list(spark):
     assert [row.verdict for row in judge_urls(some, none).collect()] == ["allow"]
 
 
-@pytest.mark.parametrize(("max_bytes", "strangers"), [(2**20, range(0, 100)), (2**10, range(3000, 18_000))])
-def test_the_filter_passes_every_key_and_few_strangers_until_it_is_full(spark, max_bytes, strangers):
+@pytest.mark.parametrize(
+    ("max_bytes", "strangers"), [(2**20, range(0, 100)), (2**10, range(3000, 18_000))]
+)
+def test_the_filter_passes_every_key_and_few_strangers_until_it_is_full(
+    spark, max_bytes, strangers
+):
     bloom = BlockedBloomFilter.of(spark.range(2000), "id", max_bytes=max_bytes)
     possible, refused = bloom.split(spark.range(20_000), "id")
     assert bloom.blocks.count() * 64 <= max_bytes

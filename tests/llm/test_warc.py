@@ -26,7 +26,8 @@ def foreign_record(kind: str, block: bytes, *fields: str) -> bytes:
 
 
 def test_odd_pages_come_back_whole_with_their_revisits_resolved(spark, tmp_path, many_pieces):
-    big, small, nested = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\x00" * 50
+    big, small = "é" * 500, "x" * 999
+    nested = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\x00" * 50
     expected = [
         (1, "http://a/", big, "revisit", 9),
         (9, "http://b/ü", big, "response", None),
@@ -43,7 +44,9 @@ def test_odd_pages_come_back_whole_with_their_revisits_resolved(spark, tmp_path,
     records = warc.resolve_revisits(warc.read_archives(spark, folder), "payload")
     found = records.select("page_id", "url", F.sha1("payload"), "record_type", "refers_to")
     digests = [hashlib.sha1((row[2] or "").encode()).hexdigest() for row in expected]
-    assert_same_rows(rows_of(found), [(*row[:2], sha1, *row[3:]) for row, sha1 in zip(expected, digests)])
+    assert_same_rows(
+        rows_of(found), [(*row[:2], sha1, *row[3:]) for row, sha1 in zip(expected, digests)]
+    )
 
 
 def test_records_are_gzip_members_with_standard_headers(spark, tmp_path):
@@ -57,7 +60,8 @@ def test_records_are_gzip_members_with_standard_headers(spark, tmp_path):
         rest = unpacker.unused_data
     response, revisit = sorted(members)
     fields = dict(line.split(": ", 1) for line in revisit.split("\r\n\r\n")[0].split("\r\n")[1:])
-    assert response.startswith("WARC/1.1\r\nWARC-Type: response\r\n") and response.endswith(f"{html}\r\n\r\n")
+    assert response.startswith("WARC/1.1\r\nWARC-Type: response\r\n")
+    assert response.endswith(f"{html}\r\n\r\n")
     assert f"WARC-Record-ID: {fields['WARC-Refers-To']}\r\n" in response
     assert f"WARC-Payload-Digest: {fields['WARC-Payload-Digest']}\r\n" in response
     assert fields["WARC-Type"] == "revisit" and "<p>" not in revisit
@@ -65,9 +69,12 @@ def test_records_are_gzip_members_with_standard_headers(spark, tmp_path):
 
 
 def test_crawls_of_other_writers_are_merged(spark, tmp_path):
-    payload, http = bytes(range(256)) * 8, b"HTTP/1.0 404 Not Found\r\nContent-Type: image/png\r\n\r\n"
+    payload = bytes(range(256)) * 8
+    http = b"HTTP/1.0 404 Not Found\r\nContent-Type: image/png\r\n\r\n"
     digest = f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}"
-    response = [foreign_record("response", http + payload, f"WARC-Target-URI: {url}") for url in "ab"]
+    response = [
+        foreign_record("response", http + payload, f"WARC-Target-URI: {url}") for url in "ab"
+    ]
     revisit = foreign_record("revisit", http, "WARC-Target-URI: c", digest, "WARC-Date: 2020")
     source, target = tmp_path / "in", str(tmp_path / "out")
     source.mkdir()
@@ -83,7 +90,12 @@ def test_crawls_of_other_writers_are_merged(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    [b"junk", b"WARC/1.1\r\n\r\n", foreign_record("response", b"x" * 50)[:-9], gzip.compress(b"WARC/")[:-4]],
+    [
+        b"junk",
+        b"WARC/1.1\r\n\r\n",
+        foreign_record("response", b"x" * 50)[:-9],
+        gzip.compress(b"WARC/")[:-4],
+    ],
 )
 def test_damage_is_an_error(content):
     with pytest.raises(ValueError):
