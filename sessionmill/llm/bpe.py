@@ -8,12 +8,14 @@ and a task encodes each distinct word once.
 Null and empty texts have no ids, and null ids decode to no bytes. Texts of any length are encoded
 whole, and repeated ones alike. There are no special tokens: their strings are ordinary text. An id
 that the vocabulary lacks is an error. These are column functions, so no column name can clash.
+Letters and digits are those of the `regex` package, whose Unicode may be newer than another tool's.
 """
 
 from __future__ import annotations
 
 import base64
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -104,11 +106,16 @@ GROUP BY owner
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tables of a trained vocabulary: every token, and every way to make one out of two."""
+    """The tables of a trained vocabulary: every token, and every way to make one out of two.
+
+    `byte_tokens` has the token of each byte, and `neighbours` tells which two bytes stand side by
+    side in any token.
+    """
 
     tokens: pa.Table
     merges: pa.Table
     byte_tokens: np.ndarray
+    neighbours: np.ndarray
 
     @classmethod
     def read(cls, path: str | Path) -> Vocabulary:
@@ -126,10 +133,14 @@ class Vocabulary:
         ]
         columns = np.array(merges, np.int32).reshape(-1, 3).T
         ids = np.array(list(ranks.values()), ID_TYPE)
+        neighbours = np.zeros((256, 256), bool)
+        for pair in {pair for token in ranks for pair in pairwise(token)}:
+            neighbours[pair] = True
         return cls(
             pa.table({"token": ids, "digits": [token.hex() for token in ranks]}),
             pa.table(list(columns), ["token", "following", "rank"]),
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
+            neighbours,
         )
 
 
@@ -155,7 +166,7 @@ class Codec:
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(vocabulary.tokens).create("vocabulary")
         self._database.from_arrow(vocabulary.merges).create("merges")
-        self._byte_tokens = vocabulary.byte_tokens
+        self._vocabulary = vocabulary
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._encode_words = Remembering(self._merge_words)
         self._encode_texts = word_by_word(self._split_and_merge)
@@ -193,11 +204,13 @@ class Codec:
 
     def _merge(self, words: pa.Array) -> pa.Array:
         data, bounds = text_bytes(words)
-        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(bounds))
-        token = self._byte_tokens[data]
-        following = np.roll(token, -1)
-        following[bounds[1:] - 1] = -1
-        long = (np.diff(bounds) > _LONG_WORD_BYTES)[word]
+        # No merge can span two bytes that no token has side by side, so a word may end there too.
+        ends = ~self._vocabulary.neighbours[data, np.roll(data, -1)]
+        ends[bounds[1:] - 1] = True
+        word = bounds_of(ends)[:-1].astype(np.int32)
+        token = self._vocabulary.byte_tokens[data]
+        following = np.where(ends, -1, np.roll(token, -1))
+        long = (np.bincount(word) > _LONG_WORD_BYTES)[word]
         starting = np.full(len(data), -1, np.int32)
         for query, chosen in ((CONTRACT_LEFTMOST_PAIRS, ~long), (CONTRACT_PAIRS_BY_RANK, long)):
             if chosen.any():

@@ -52,7 +52,7 @@ def html_captures(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(
-    captures: DataFrame, folder: str, min_bytes: int = 1000, records_per_file: int = 2000
+    captures: DataFrame, folder: str, min_bytes: int = 1000, records_per_file: int = 50_000
 ) -> None:
     """Write a record with fresh headers for every capture, into a new folder of `*.warc.gz`.
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,7 @@ def test_any_text_encodes_as_the_library_does(assert_like_library, texts):
 def test_very_long_words_encode_as_the_library_does(assert_like_library):
     draw = random.Random(1)
     scrambled = ["".join(draw.choices(letters, k=400)) for letters in ("ab", "thenrs", "=-", "01")]
+    scrambled.append("".join(draw.choices(string.ascii_lowercase, k=100_000)))
     assert_like_library(["a" * 100_001, "ab" * 5000, " " * 999 + "x", "漢字" * 300, *scrambled])
 
 
