@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.functions.json_fields import LONGEST_STRING
 from sessionmill.sources.datasets import SCHEMAS, empty_rows
 from sessionmill.sources.filesystem import escape_glob, has_match
+from sessionmill.sources.log_files import list_matching
 from sessionmill.sources.outputs import current_run, new_run, next_numbered
 
 DIGEST_COLUMNS = (
@@ -73,14 +73,14 @@ def write_prompt_files(prompts: DataFrame, folder: str) -> None:
 
 def read_prompt_files(spark: SparkSession, folder: str) -> DataFrame:
     """`batch_id` and `prompt` from `write_prompt_files`, or from files like `batch_007.txt`."""
-    glob = escape_glob(current_run(spark, folder) or folder)
+    folder = current_run(spark, folder) or folder
+    glob = escape_glob(folder)
     if not has_match(spark, glob):
         return empty_rows(spark, SCHEMAS["prompt_files"])
     files = spark.read.text(glob, wholetext=True, pathGlobFilter="*.txt", recursiveFileLookup=True)
     texts = files.select(_batch_number(F.col("_metadata.file_path")), "value")
-    # An empty file yields no row, so the numbers come from the listing that the read has made.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    numbers = listed.select(_batch_number(F.col("path"))).dropna().distinct()
+    # An empty file yields no row, so the numbers come from a listing.
+    numbers = list_matching(spark, folder).select(_batch_number(F.col("path"))).dropna().distinct()
     return numbers.join(texts, "batch_id", "left").fillna("").toDF("batch_id", "prompt")
 
 

@@ -35,6 +35,7 @@ _BATCH_ROWS = 10_000
 _ENTRY = (
     "store string, machine string, path string, modified_ms bigint, size_bytes bigint, error string"
 )
+_IN_MACHINE = [PROJECT_FOLDERS.split("/"), [HISTORY.glob]]
 _IN_PROJECT = [family.glob.split("/")[2:] for family in FAMILIES if family != HISTORY]
 
 
@@ -50,14 +51,12 @@ def list_logs(roots: DataFrame) -> DataFrame:
     Machines, and then their project folders, are dealt out over the cluster to be listed.
     """
 
-    def in_machine(store: Store, entry: dict) -> Iterator[FileInfo]:
-        yield from store.find(entry["path"], PROJECT_FOLDERS.split("/"))
-        yield from store.find(entry["path"], [HISTORY.glob])
+    def finder(patterns: list[list[str]]) -> Callable[[Store, dict], Iterator[FileInfo]]:
+        return lambda store, entry: (
+            found for names in patterns for found in store.find(entry["path"], names)
+        )
 
-    def in_project(store: Store, entry: dict) -> Iterator[FileInfo]:
-        return (file for names in _IN_PROJECT for file in store.find(entry["path"], names))
-
-    entries = _descend(_descend(_machines(roots), in_machine), in_project)
+    entries = _descend(_descend(_machines(roots), finder(_IN_MACHINE)), finder(_IN_PROJECT))
     family = F.when(F.col("size_bytes").isNotNull(), family_of(F.col("path"), F.col("machine")))
     described = {"family": family, "modified_at": F.timestamp_millis("modified_ms")}
     logs = entries.withColumns(described).dropna(how="all", subset=["family", "error"])
@@ -105,19 +104,24 @@ def read_logs(
     spark: SparkSession, log_root: str, families: Iterable[Family] = FAMILIES
 ) -> DataFrame:
     """The lines of the root's log files, each with its `path` and `family`."""
-    logs = unless_failed(list_logs(one_root(spark, log_root)))
-    wanted = logs.where(F.col("family").isin([family.name for family in families]))
-    return unless_failed(read_lines(wanted))
+    wanted = F.col("family").isin([family.name for family in families]) | F.col("error").isNotNull()
+    logs = list_logs(one_root(spark, log_root)).where(wanted)
+    return unless_failed(read_lines(unless_failed(logs)))
 
 
-def read_matching(spark: SparkSession, pattern: str) -> DataFrame:
-    """The lines of the files that match a pattern, and of all files in the folders that do."""
+def list_matching(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files that match a pattern, and all files in the folders that do."""
 
     def in_folder(store: Store, entry: dict) -> list[FileInfo]:
         return store.children(entry["path"], recursive=True)
 
-    entries = unless_failed(_descend(_machines(one_root(spark, pattern)), in_folder))
-    return unless_failed(read_lines(entries.dropna(subset="size_bytes")))
+    entries = _descend(_machines(one_root(spark, pattern)), in_folder)
+    return unless_failed(entries.dropna(how="all", subset=["size_bytes", "error"]))
+
+
+def read_matching(spark: SparkSession, pattern: str) -> DataFrame:
+    """The lines of those files."""
+    return unless_failed(read_lines(list_matching(spark, pattern)))
 
 
 def _lines_from(file: pa.NativeFile, start: int, length: int) -> list[bytes]:
