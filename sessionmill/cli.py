@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.plans.ingest import file_state, loader
 from sessionmill.plans.ingest.raw_table import open_raw_table
-from sessionmill.plans.insights import attribution, estimates, tools, usage
+from sessionmill.plans.insights import attribution, delegation, estimates, tools, usage, waste
 from sessionmill.plans.labelling import digests, labels, prompts
 from sessionmill.plans.labelling.run import label_records
 from sessionmill.plans.learning import outliers, topics
@@ -26,6 +26,7 @@ from sessionmill.session import build_session
 from sessionmill.sources.filesystem import escape_glob
 from sessionmill.sources.labelling_files import read_label_log, read_prompt_files
 from sessionmill.sources.outputs import read_published
+from sessionmill.streaming.changes import ChangeFeed
 from sessionmill.streaming.ingest import watch_fleet, watch_logs
 from sessionmill.streaming.reports import LIVE_REPORTS
 from sessionmill.streaming.runner import Schedule
@@ -33,9 +34,10 @@ from sessionmill.streaming.runner import Schedule
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], object]
 
+_INSIGHTS = (usage, tools, waste, attribution, delegation, estimates)
 _ANALYSES = {
     name: function
-    for module in (standard, usage, tools, attribution, estimates, links, outliers, topics)
+    for module in (standard, *_INSIGHTS, links, outliers, topics)
     for name, function in vars(module).items()
     if hasattr(function, "fields")
 }
@@ -45,7 +47,12 @@ _OPTIONS = {
     "roots": {"help": "a JSONL file or folder with each machine's log_root and metadata"},
     "output": {"help": "the folder to write to"},
     "name": {"choices": _ANALYSES, "metavar": "name", "help": "one of: %(choices)s"},
-    "live_name": {"choices": _LIVE_REPORTS, "metavar": "name", "help": "one of: %(choices)s"},
+    "live_names": {
+        "choices": _LIVE_REPORTS,
+        "nargs": "+",
+        "metavar": "name",
+        "help": "%(choices)s",
+    },
     "digests": {"help": "a JSON array of digests, or the output of the digests command"},
     "label_log": {"help": "a JSONL file or folder of labels"},
     "folder": {"help": "a folder of numbered prompt files"},
@@ -104,11 +111,11 @@ def _fleet(spark: SparkSession, args: Arguments) -> None:
     watch_fleet(raw, lambda: reader.json(escape_glob(args.roots)), _schedule(args))
 
 
-@_command("live", "live_name", "--interval", "--once")
+@_command("live", "live_names", "--interval", "--once")
 def _live(spark: SparkSession, args: Arguments) -> None:
-    """Keep a live report's table current from the raw table."""
+    """Keep the tables of some live reports current from the raw table."""
     raw = open_raw_table(spark, args.database, args.table)
-    _LIVE_REPORTS[args.live_name].follow_table(raw, _schedule(args))
+    ChangeFeed.follow_table(raw, map(_LIVE_REPORTS.get, args.live_names), _schedule(args))
 
 
 @_command("compact")

@@ -12,7 +12,7 @@ from sessionmill.sources.filesystem import escape_glob, has_match
 from sessionmill.sources.outputs import run_number
 
 # A page is the least that a reader can skip or must read.
-_SMALL_PAGES = "'parquet.page.row.count.limit' '2000'"
+PARQUET_OPTIONS = {"parquet.page.row.count.limit": "2000"}
 
 
 def quoted(*parts: str) -> str:
@@ -52,7 +52,8 @@ def attach_run(
     name = quoted(database, f"{stem}_{run_number(run)}")
     run = f"{run}/{part}".rstrip("/")
     partitioned = f"PARTITIONED BY ({quoted(partition)})" if partition else ""
-    storage = f"USING parquet OPTIONS ({_SMALL_PAGES}) {partitioned} {_location(run)}"
+    options = ", ".join(f"'{option}' '{value}'" for option, value in PARQUET_OPTIONS.items())
+    storage = f"USING parquet OPTIONS ({options}) {partitioned} {_location(run)}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
     spark.catalog.refreshTable(name)
     if partition and has_match(spark, f"{escape_glob(run)}/{partition}=*"):

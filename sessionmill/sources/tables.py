@@ -147,7 +147,8 @@ class KeyedTable:
         self._attach()
         rows = self._in_file_order(self.resolved(self.history().where(considered)))
         with outputs.new_run(self.spark, self.folder) as run:
-            rows.write.parquet(run, partitionBy=self.layout.partition)
+            writer = rows.write.options(**catalog.PARQUET_OPTIONS)
+            writer.parquet(run, partitionBy=self.layout.partition)
             if filesystem.count_files(self.spark, old) != files:
                 raise ConcurrentWriteError(f"{self.name} was written to, so it stays as it was")
         self._attach()

@@ -12,7 +12,7 @@ that is repeated after a stop therefore writes the same rows again, and nothing
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 from typing import ClassVar, Self
@@ -24,12 +24,14 @@ from sessionmill.operators.ranking import latest_per_key
 from sessionmill.plans.ingest.raw_table import ARRIVAL_TYPE, stream_raw_table
 from sessionmill.plans.records.typed import IDENTITY, typed_copies
 from sessionmill.sources.datasets import empty_rows, spread
+from sessionmill.sources.filesystem import escape_glob, matches, touch
 from sessionmill.sources.scratch import materialized
 from sessionmill.sources.tables import KeyedTable, Layout
 from sessionmill.streaming.runner import Schedule, feed
 
 # In a layout, the order of arrival. Its type is that of the stream that the report follows.
 ARRIVAL = "arrival <type>"
+_FED_BY = "_FED_BY_"
 
 
 class Revision(ExitStack):
@@ -82,69 +84,106 @@ def signed_sum(value: Column) -> Column:
 
 
 class LiveReport(ABC):
-    """A report that is kept in the table `database.<name>` while raw rows arrive.
+    """A report that a `ChangeFeed` keeps in the table `database.<name>`.
 
     A subclass names the typed `fields` that it needs besides a record's key and time, as DDL, and
-    says how signed changes update its table. It may keep finer state in a `detail` table.
+    says how signed changes update its table. It may keep finer state in a `detail` table, and may
+    read the feed's `records`.
     """
 
     name: ClassVar[str]
     fields: ClassVar[tuple[str, ...]]
     layout: ClassVar[Layout]
     detail_layout: ClassVar[Layout | None] = None
+
+    def __init__(self, opened: Callable[[str, Layout], KeyedTable], records: KeyedTable) -> None:
+        self.table = opened(self.name, self.layout)
+        self.detail = self.detail_layout and opened(f"{self.name}_detail", self.detail_layout)
+        self.records = records
+
+    @abstractmethod
+    def update(self, changes: DataFrame, revision: Revision) -> None:
+        """Write the rows of the report that the changes affect."""
+
+    def rows(self) -> DataFrame:
+        """The report as it stands."""
+        return self.table.current().drop("revision")
+
+
+class ChangeFeed:
+    """Keeps `reports` current. They share one parse, one table of records and its changes.
+
+    A report's rows carry its feed's batch numbers, so it cannot move to another set of reports.
+    """
+
     # Every batch adds small files and replaced rows. At ten minutes a batch, this is once a week.
     batches_per_compaction = 1008
 
-    def __init__(self, spark: SparkSession, database: str, arrival_type: str = "bigint") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        kinds: Iterable[type[LiveReport]],
+        arrival_type: str = "bigint",
+    ) -> None:
         def opened(name: str, layout: Layout) -> KeyedTable:
             columns = layout.columns.replace(ARRIVAL, f"arrival {arrival_type}")
             return KeyedTable(spark, database, name, replace(layout, columns=columns))
 
-        key = [f"{name} string" for name in IDENTITY]
-        seen = [*key, ARRIVAL, "ts timestamp", *self.fields, "revision bigint", "day date"]
+        kinds = sorted(set(kinds), key=lambda kind: kind.name)
+        name = "live_" + "_".join(kind.name.removeprefix("live_") for kind in kinds)
+        self._fields = list(dict.fromkeys(field for kind in kinds for field in kind.fields))
+        key = [f"{column} string" for column in IDENTITY]
+        seen = [*key, ARRIVAL, "ts timestamp", *self._fields, "revision bigint", "day date"]
         records = Layout(", ".join(seen), (*IDENTITY, "day"), partition="day", cluster="session_id")
-        self.table = opened(self.name, self.layout)
-        self.records = opened(f"{self.name}_records", records)
-        self.detail = self.detail_layout and opened(f"{self.name}_detail", self.detail_layout)
+        self.records = opened(f"{name}_records", records)
+        self.reports = [kind(opened, self.records) for kind in kinds]
+        _claim([report.table for report in self.reports], name)
 
     @classmethod
-    def follow_table(cls, raw: KeyedTable, schedule: Schedule | None = None) -> Self:
-        """Keep the report current beside a raw table, from what is loaded into that."""
-        report = cls(raw.spark, raw.database, ARRIVAL_TYPE)
-        report.follow(report._narrowed(stream_raw_table(raw)), schedule)
-        return report
+    def follow_table(
+        cls, raw: KeyedTable, kinds: Iterable[type[LiveReport]], schedule: Schedule | None = None
+    ) -> Self:
+        """Keep the reports current beside a raw table, from what is loaded into that."""
+        changes = cls(raw.spark, raw.database, kinds, ARRIVAL_TYPE)
+        changes.follow(changes._narrowed(stream_raw_table(raw)), schedule)
+        return changes
 
     def follow(self, raw: DataFrame, schedule: Schedule | None = None) -> None:
-        """Keep the report current from a stream of raw rows."""
-        feed(self.table, raw, self.absorb, schedule)
+        """Keep the reports current from a stream of raw rows."""
+        feed(self.reports[0].table, raw, self.absorb, schedule)
 
     def absorb(self, raw: DataFrame, number: int) -> None:
         """Apply micro-batch `number`. Numbers start at 0 and only the latest may be repeated."""
         copies = self._narrowed(spread(raw, "arrival"))
         with Revision(number) as revision:
             if number and number % self.batches_per_compaction == 0:
-                for table in filter(None, [self.table, self.records, self.detail]):
+                own = [table for report in self.reports for table in (report.table, report.detail)]
+                for table in filter(None, [self.records, *own]):
                     table.compact(revision.is_earlier())
             arrived = revision.keep(latest_per_key(copies, IDENTITY, "arrival"))
             stored = revision.stored(self.records, arrived.select(*self.records.layout.key))
             changes = _changes(arrived, stored)
             changes = revision.keep(changes) if number else changes
-            self.update(changes, revision)
+            for report in self.reports:
+                report.update(changes, revision)
             revision.write(self.records, changes.where(F.col("sign") > 0))
 
-    @abstractmethod
-    def update(self, changes: DataFrame, revision: Revision) -> None:
-        """Write the rows of the report that the changes affect."""
-
-    def rows(self) -> DataFrame:
-        """The report as it stands."""
-        return self.table.current().drop("revision")
-
     def _narrowed(self, raw: DataFrame) -> DataFrame:
-        fields = [field.split()[0] for field in self.fields]
+        fields = [field.split()[0] for field in self._fields]
         return typed_copies(raw, fields).select(*IDENTITY, "arrival", "ts", "day", *fields)
 
 
+def _claim(tables: Sequence[KeyedTable], feed_name: str) -> None:
+    """Mark the tables as written by this feed, unless another one has marked any of them."""
+    for table in tables:
+        for marker in matches(table.spark, f"{escape_glob(table.folder)}/{_FED_BY}*"):
+            if (owner := marker.rpartition(_FED_BY)[2]) != feed_name:
+                raise ValueError(f"{table.name} is kept by {owner}; name the same reports as then")
+    for table in tables:
+        touch(table.spark, f"{table.folder}/{_FED_BY}{feed_name}")
+
+
 def _changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     def signed(rows: DataFrame, name: str, sign: int) -> DataFrame:
         row = F.struct(*arrived.columns, F.lit(sign).alias("sign"))

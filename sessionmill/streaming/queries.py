@@ -8,17 +8,17 @@ from sessionmill.plans.ingest.queries import empty_raw_table
 from sessionmill.sources.datasets import read_dataset, stream_dataset
 from sessionmill.sources.scratch import scratch_database
 from sessionmill.streaming import ingest, labelling, reports
-from sessionmill.streaming.changes import LiveReport
+from sessionmill.streaming.changes import ChangeFeed, LiveReport
 from sessionmill.streaming.runner import Schedule
 
 _ONCE = Schedule(once=True)
 
 
 def _caught_up(kind: type[LiveReport], spark: SparkSession, data_dir: str) -> DataFrame:
-    report = kind(spark, scratch_database(spark))
+    changes = ChangeFeed(spark, scratch_database(spark), [kind])
     raw = stream_dataset(spark, data_dir, "raw_records").withColumnRenamed("insert_no", "arrival")
-    report.follow(raw, _ONCE)
-    return report.rows()
+    changes.follow(raw, _ONCE)
+    return changes.reports[0].rows()
 
 
 def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from sessionmill.sources import tables
 from sessionmill.sources.datasets import read_dataset, stream_dataset
 from sessionmill.sources.tables import KeyedTable
 from sessionmill.streaming import ingest, labelling, reports
+from sessionmill.streaming.changes import ChangeFeed
 from sessionmill.streaming.runner import Schedule
 from tests.support import assert_same_rows, raw_of, record, rows_of, run_sql
 
@@ -71,17 +72,28 @@ def deliver(spark, awkward_dir, tmp_path: Path, monkeypatch):
     return deliver
 
 
-@pytest.mark.parametrize("kind", LIVE_REPORTS)
-def test_live_reports(spark, awkward_dir, database, deliver, kind):
+@pytest.mark.parametrize(
+    ("kinds", "batches_per_compaction"), [(LIVE_REPORTS, 1000), ([reports.DailyActivity], 1)]
+)
+def test_live_reports(spark, awkward_dir, database, deliver, kinds, batches_per_compaction):
     def follow(raw):
-        report = kind(spark, database)
+        changes = ChangeFeed(spark, database, kinds)
         # Compacting before every batch must not disturb the one that is repeated.
-        report.batches_per_compaction = 1 if kind is reports.DailyActivity else 1000
-        report.follow(raw.withColumnRenamed("insert_no", "arrival"), ONCE)
-        return report.rows()
+        changes.batches_per_compaction = batches_per_compaction
+        changes.follow(raw.withColumnRenamed("insert_no", "arrival"), ONCE)
+        return changes.reports
 
-    result = deliver("raw_records", follow, f"{kind.name}_records")
-    assert_same_rows(rows_of(result), run_sql(awkward_dir, statement(LIVE_REPORTS[kind]))[1])
+    kept = deliver("raw_records", follow, ChangeFeed(spark, database, kinds).records.name)
+    assert set(map(type, kept)) == set(kinds)
+    for report in kept:
+        expected = run_sql(awkward_dir, statement(LIVE_REPORTS[type(report)]))[1]
+        assert_same_rows(rows_of(report.rows()), expected)
+
+
+def test_a_report_cannot_move_to_another_feed(spark, database):
+    ChangeFeed(spark, database, [reports.HourlyTokens])
+    with pytest.raises(ValueError, match="kept by live_hourly_tokens"):
+        ChangeFeed(spark, database, [reports.HourlyTokens, reports.WorkPeriods])
 
 
 def test_scanned_lines(spark, awkward_dir, database, deliver):
@@ -116,19 +128,21 @@ def at(clock: str) -> str:
 @pytest.mark.parametrize("broadcast_limit", [tables.MAX_BROADCAST_KEYS, 0])
 def test_a_late_record_unites_two_work_periods(spark, database, monkeypatch, broadcast_limit):
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
-    report = reports.WorkPeriods(spark, database)
+    changes = ChangeFeed(spark, database, [reports.WorkPeriods])
+    (report,) = changes.reports
     apart = record("user", "a", at("10:00:00")), record("user", "b", at("11:00:00"))
-    report.absorb(raw_of(spark, *apart), 0)
+    changes.absorb(raw_of(spark, *apart), 0)
     assert report.rows().count() == 2
-    report.absorb(raw_of(spark, record("progress", "c", at("10:30:00"))), 1)
+    changes.absorb(raw_of(spark, record("progress", "c", at("10:30:00"))), 1)
     assert rows_of(report.rows()) == [("s1", datetime(2024, 1, 8, 10), datetime(2024, 1, 8, 11), 3)]
 
 
 def test_a_result_after_midnight_answers_a_call_before_it(spark, database):
     call = {"content": [{"type": "tool_use", "id": "c1", "name": "Bash"}] * 2}
     result = {"content": [{"type": "tool_result", "tool_use_id": "c1"}]}
-    report = reports.UnansweredCalls(spark, database)
-    report.absorb(raw_of(spark, record("assistant", "a", "2024-01-07T23:55:00Z", message=call)), 0)
+    changes = ChangeFeed(spark, database, [reports.UnansweredCalls])
+    (report,) = changes.reports
+    changes.absorb(raw_of(spark, record("assistant", "a", "2024-01-07T23:55:00Z", message=call)), 0)
     assert report.rows().count() == 2
-    report.absorb(raw_of(spark, record("user", "b", at("00:05:00"), message=result)), 1)
+    changes.absorb(raw_of(spark, record("user", "b", at("00:05:00"), message=result)), 1)
     assert report.rows().isEmpty()
