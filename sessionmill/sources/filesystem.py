@@ -38,6 +38,12 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(location).getFileCount()
 
 
+def count_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def working_folder(spark: SparkSession) -> str:
     """The folder, with its scheme, from which Spark resolves paths that name no store."""
     return _resolve(spark, ".")[0].getWorkingDirectory().toString()
