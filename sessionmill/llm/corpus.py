@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.session import configure
-from sessionmill.sources.datasets import spread
-from sessionmill.sources.filesystem import escape_glob
+from sessionmill.sources.filesystem import count_bytes, count_files, escape_glob
 
 # The tables' usual columns. The first one identifies a document, vector, page or conversation.
 SCHEMAS = {
@@ -15,9 +14,14 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+# Parquet's usual row group, the least that a task can be given of a file.
+_ROW_GROUP_BYTES = 2**27
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whole, with any further columns that it has."""
-    rows = configure(spark).read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
-    return spread(rows, SCHEMAS[name].split()[0])
+    """Read a table whole, with any further columns. A few small files are dealt to all cores."""
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows = configure(spark).read.parquet(escape_glob(path))
+    if 2 * max(count_files(spark, path), count_bytes(spark, path) // _ROW_GROUP_BYTES) > cores:
+        return rows
+    return rows.repartition(cores, SCHEMAS[name].split()[0])
