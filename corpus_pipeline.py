@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes all that the one before it kept. The first four return documents with their
-columns unchanged, but for `text` and, where that is edited, `n_chars`. Null, empty and very short
+columns unchanged, but for edits to `text` and its length in `n_chars`. Null, empty and very short
 texts go in the first stage, and repeated rows in the second. Each stage also takes them, and an
 empty table, by itself, with the results that its operator's module states.
 
