@@ -1,5 +1,6 @@
 """Loading JSONL logs into the raw table, and checking on the loads.
 
-Lines come either straight from files (`loader`) or from scans that collectors on many machines
-have delivered as tables (`scans`). Both become raw rows in the same way (`raw_table`).
+Lines come straight from files, all of them (`loader`) or the changed ones of many machines
+(`fleet`), or from scans that collectors have delivered as tables (`scans`). All become raw rows in
+the same way (`raw_table`). `quality` and `silence` report on the loads.
 """

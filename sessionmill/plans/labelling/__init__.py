@@ -2,5 +2,5 @@
 
 Records become `digests`, pending digests become `prompts`, a `model` answers them, and its
 `replies` become stored `labels`. `run` does all of that and resumes after a stop. `rates` reports
-on the labels.
+on the labels, and `requeue` withdraws those whose dialogue has changed.
 """
