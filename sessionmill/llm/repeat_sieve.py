@@ -58,7 +58,7 @@ def _minimizer_runs(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """One row per run of consecutive windows with one minimizer, which lies at so many `places`."""
     words = Words(rows["text"])
     text, first = words.windows(window)
-    phrase = (window + 2) // 3
+    phrase = (window + 1) // 2
     smallest, place = _sliding_minimum(words.rolling_hashes(phrase), window - phrase + 1)
     smallest, place = smallest[first], place[first]
     offset = (first - words.first[text]).astype(np.int32)

@@ -10,6 +10,7 @@ depth: the leaves under the nodes that are still open are the places where repea
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from sessionmill.llm.columns import row_slices
 from sessionmill.llm.words import Phrases, Words, dense_codes
 from sessionmill.operators.shipping import ship_with_tasks
+from sessionmill.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -29,34 +31,41 @@ _LEAF = np.dtype([("passage_id", "<i8"), ("start", "<i4"), ("label", "<i4"), ("r
 _BLOCK = pa.struct({"group": pa.int64(), "leaves": pa.binary(), "labels": pa.binary()})
 
 
-def deep_leaves(passages: DataFrame, depth: int, group_size: int = 2**15) -> DataFrame:
+def deep_leaves(
+    passages: DataFrame, depth: int, group_size: int = 2**15, waves: int = 2
+) -> DataFrame:
     """The suffixes that share their first `depth` words with another suffix.
 
     `passages` is a stored table of `passage_id`, `passage` (words with single spaces) and the
     number of its `copies`. The result has `passage_id` and some `starts`, in several rows per
-    passage. A task builds trees over about `group_size` suffixes at a time.
+    passage. A task builds trees over about `group_size` suffixes at a time. With their words the
+    suffixes are many times the passages' size, so the groups are shuffled and built in `waves`.
     """
     spaces = F.length("passage") - F.octet_length(F.replace("passage", F.lit(" ")))
     suffixes = passages.agg(F.sum(spaces + 2 - depth)).first()[0] or 0
     n_groups = suffixes // group_size + 1
     most = max(group_size // 2, suffixes // _MAX_CROWDED_PREFIXES, 1)
     crowded = _crowded_prefixes(passages, depth, most)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_deal(rows, depth, crowded, n_groups) for rows in row_slices(batches, "passage"))
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def build(group: pa.Table) -> pa.Table:
         return _build_subtrees(group, depth)
 
-    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = passages.mapInArrow(deal, "group bigint, leaves binary, labels binary")
-    groups = dealt.repartition(max(tasks, n_groups // 8), "group").groupBy("group")
-    return groups.applyInArrow(build, "passage_id bigint, starts array<int>")
+    def wave(groups: range) -> DataFrame:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_deal(rows, depth, crowded, groups) for rows in row_slices(batches, "passage"))
+
+        dealt = passages.mapInArrow(deal, "group bigint, leaves binary, labels binary")
+        gathered = dealt.repartition(max(tasks, len(groups) // 8), "group").groupBy("group")
+        return materialize(gathered.applyInArrow(build, "passage_id bigint, starts array<int>"))
+
+    built = [wave(range(first, n_groups, waves)) for first in range(min(waves, n_groups))]
+    return reduce(DataFrame.union, built)
 
 
 def _prefix_lengths(depth: int) -> list[int]:
-    """One word, then three times as many each time, up to the whole depth."""
-    return sorted({min(3**power, depth) for power in range(depth.bit_length() + 1)})
+    """One word, then six times as many each time, up to the whole depth."""
+    return sorted({min(6**power, depth) for power in range(depth.bit_length() + 1)})
 
 
 def _crowded_prefixes(passages: DataFrame, depth: int, most: int) -> list[np.ndarray]:
@@ -94,9 +103,9 @@ def _prefixes(
 
 
 def _deal(
-    rows: pa.RecordBatch, depth: int, crowded: Sequence[np.ndarray], n_groups: int
+    rows: pa.RecordBatch, depth: int, crowded: Sequence[np.ndarray], groups: range
 ) -> pa.RecordBatch:
-    """One row per group, with its suffixes' places and their distinct labels of `depth` words."""
+    """One row for each of these groups: its suffixes' places and their distinct labels."""
     words = Words(rows["passage"])
     phrases = Phrases(words)
     owner, first = words.windows(depth)
@@ -110,11 +119,13 @@ def _deal(
     leaves["repeated"][unsplittable] = True
     prefix[unsplittable] ^= leaves["passage_id"][unsplittable]
 
-    order = np.argsort(prefix % n_groups, kind="stable")
-    groups, bounds = np.unique(prefix[order] % n_groups, return_index=True)
+    home = prefix % groups.stop
+    order = np.flatnonzero(home % groups.step == groups.start)
+    order = order[np.argsort(home[order], kind="stable")]
+    present, bounds = np.unique(home[order], return_index=True)
     compress = zstandard.ZstdCompressor(level=1).compress
     blocks = []
-    for group, members in zip(groups.tolist(), np.split(order, bounds[1:])):
+    for group, members in zip(present.tolist(), np.split(order, bounds[1:])):
         numbers: dict[bytes, int] = {}
         own = leaves[members]
         labels = phrases.texts(first[members], first[members] + depth)
