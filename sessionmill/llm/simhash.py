@@ -131,7 +131,8 @@ def close_fingerprints(
     # A row stands for much work, so the partitions must not be merged for being small.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = variants.repartition(tasks, "low").groupBy("low")
-    return buckets.applyInArrow(link_bucket, "a bigint, b bigint")
+    # Stored, the links reach the next Python step without a second worker beside each task.
+    return materialize(buckets.applyInArrow(link_bucket, "a bigint, b bigint"))
 
 
 def _ball(bits: range, radius: int) -> np.ndarray:
