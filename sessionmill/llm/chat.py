@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from sessionmill.operators.ordered import RunningTotal, along_groups
 from sessionmill.operators.shipping import ship_with_tasks
 from sessionmill.sources.scratch import materialize
 
@@ -111,9 +112,9 @@ def format_conversations(
 ) -> DataFrame:
     """Turn `conv_id`, `turn`, `role` and `text` into `text`, `input_ids` and `loss_mask`.
 
-    A conversation is one row, marked `whole`. So that none can swamp a task, one whose turn numbers
-    reach `turns_per_row` goes on in further rows. Joined in the order of `part`, these are exactly
-    what a single row would hold.
+    A conversation is one row, marked `whole`. So that none can swamp a task, one of more than
+    `turns_per_row` turns goes on in further rows, however its turns are numbered. Joined in the
+    order of `part`, these are exactly what a single row would hold.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     example_type = pa.struct(to_arrow_schema(StructType.fromDDL(_EXAMPLE)))
@@ -132,18 +133,47 @@ def format_conversations(
                 yield pa.array(some, example_type)
 
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
-    turns = turns.select("conv_id", part.alias("part"), F.struct("turn", *said).alias("said"))
-    long = materialize(turns.where("part > 0").select(F.struct("conv_id").alias("long")).distinct())
+    turns = turns.select("conv_id", F.struct("turn", *said).alias("said"))
     return (
-        turns.join(long, F.struct("conv_id") == F.col("long"), "left")
-        .groupBy("conv_id", "part", F.col("long").isNull().alias("whole"))
-        .agg(F.sort_array(F.collect_list("said")).alias("turns"))
+        _gathered(turns, turns_per_row)
         .withColumn("example", F.arrow_udf(examples, _EXAMPLE)("turns"))
         .select("conv_id", "part", "whole", "example.*")
     )
 
 
+def _gathered(turns: DataFrame, most: int) -> DataFrame:
+    """Per `conv_id` and `part`, up to `most` `turns` in order, and whether they are the `whole`."""
+
+    def whole(rows: DataFrame) -> DataFrame:
+        gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+        return gathered.withColumns({"part": F.lit(0).cast("bigint"), "whole": F.lit(True)})
+
+    sizes = turns.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > most).select(F.struct("conv_id").alias("long")))
+    if long.isEmpty():
+        return whole(turns)
+    is_long = F.struct("conv_id") == F.col("long")
+    parts = _in_parts(turns.join(long, is_long, "left_semi"), most)
+    return whole(turns.join(long, is_long, "left_anti")).unionByName(parts)
+
+
+def _in_parts(turns: DataFrame, most: int) -> DataFrame:
+    """Turns are numbered in range slices. Equal ones travel as one row, with their `copies`."""
+    distinct = turns.groupBy("conv_id", "said").agg(F.count("*").alias("copies"))
+    copies, stop, part = F.col("copies"), F.col("stop"), F.col("part")
+    numbered = along_groups(distinct, ["conv_id"], [F.col("said")], stop=RunningTotal(copies))
+    reached = F.sequence(F.floor((stop - copies) / most), F.floor((stop - 1) / most))
+    in_part = F.least(stop, (part + 1) * most) - F.greatest(stop - copies, part * most)
+    runs = F.sort_array(F.collect_list(F.struct("said", in_part.cast("int").alias("copies"))))
+    spelt_out = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.said, run.copies)))
+    return (
+        numbered.withColumn("part", F.explode(reached))
+        .groupBy("conv_id", "part")
+        .agg(spelt_out.alias("turns"))
+        .withColumn("whole", F.lit(False))
+    )
+
+
 def audit_examples(
     examples: DataFrame, tokenizer_path: str | Path, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:

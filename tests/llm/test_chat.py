@@ -101,5 +101,17 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
         assert [item for row in parts for item in row[column]] == list(whole[column])
 
 
+def test_parts_follow_the_count_of_turns_and_not_their_numbers(spark, many_pieces):
+    rows = [(None, None, "assistant", "again")] * 23
+    rows += [(None, 0, "assistant", prose(seed, 3)) for seed in range(9)]
+    rows += [(1, 0, "user", "far"), (1, 10**12, "assistant", "apart")]
+    examples = formatted(spark, rows, turns_per_row=5)
+    sizes = [(*row[:3], len(TEMPLATE.parse(row.text))) for row in examples.collect()]
+    full_parts = [(None, part, False, 5) for part in range(6)]
+    assert_same_rows(sizes, [*full_parts, (None, 6, False, 2), (1, 0, True, 2)])
+    audits = chat.audit_examples(examples, tokenizer_file(queries.TOKENIZER)).collect()
+    assert_same_rows([row[:5] for row in audits], audit_by_hand(rows))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat.audit_examples(formatted(spark, []), tokenizer_file(queries.TOKENIZER)).isEmpty()
