@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmill.plans.ingest import file_state, loader
+from sessionmill.plans.ingest import bans, file_state, loader
 from sessionmill.plans.ingest.raw_table import open_raw_table
 from sessionmill.plans.insights import attribution, delegation, estimates, tools, usage, waste
 from sessionmill.plans.labelling import digests, labels, prompts
@@ -190,6 +190,15 @@ def _export(spark: SparkSession, args: Arguments) -> object:
     return decisions.groupBy("decision").count()
 
 
+@_command("erase")
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase the sessions labelled sensitive from the raw table, and keep them out of it."""
+    verdicts = labels.open_classification(spark, args.database).current()
+    raw = open_raw_table(spark, args.database, args.table)
+    for folder in bans.erase_sensitive_sessions(raw, verdicts):
+        logging.getLogger(__name__).warning("erased rows may remain until you remove %s", folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sessionmill")
     parser.add_argument("--database", default="agent_logs", help="default: %(default)s")

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.functions.paths import family_rank
+from sessionmill.plans.ingest.bans import Bans
+from sessionmill.plans.records.storage import unreadable_rows
 from sessionmill.plans.records.typed import IDENTITY, LIGHT_FIELDS, typed_copies
 from sessionmill.sources.datasets import stream_files
 from sessionmill.sources.filesystem import escape_glob
@@ -36,9 +38,22 @@ RAW = Layout(
 )
 
 
-def open_raw_table(spark: SparkSession, database: str, table: str = "raw") -> KeyedTable:
+class RawTable(KeyedTable):
+    """A keyed table that turns away the rows of banned sessions, whichever loader brings them."""
+
+    def upsert(self, rows: DataFrame) -> None:
+        if not Bans.exist_for(self):
+            super().upsert(rows)
+            return
+        bans = Bans(self)
+        with materialized(rows.select(*self.history().columns)) as offered:
+            bans.note_prompts(offered)
+            super().upsert(bans.allowed(offered))
+
+
+def open_raw_table(spark: SparkSession, database: str, table: str = "raw") -> RawTable:
     """The raw table, created along with its database if missing."""
-    return KeyedTable(spark, database, table, RAW)
+    return RawTable(spark, database, table, RAW)
 
 
 def stream_raw_table(table: KeyedTable) -> DataFrame:
@@ -77,11 +92,20 @@ def store_changes(table: KeyedTable, rows: DataFrame) -> None:
         table.upsert(changed)
 
 
-def import_rows(table: KeyedTable, raw: DataFrame) -> None:
-    """Take over raw rows with a numeric `arrival` from another store. They precede every scan."""
+def import_rows(table: KeyedTable, raw: DataFrame, *, keep_unreadable: bool = False) -> None:
+    """Take over raw rows with a numeric `arrival` from another store. They precede every scan.
+
+    With `keep_unreadable`, data that is no JSON object is stored too, as a record without members.
+    """
     unset = F.lit(None)
     arrival = F.struct(unset, unset, unset, unset, "arrival").cast(ARRIVAL_TYPE)
-    table.upsert(typed_copies(raw.withColumn("arrival", arrival), LIGHT_FIELDS))
+    raw = raw.withColumn("arrival", arrival)
+    rows = typed_copies(raw, LIGHT_FIELDS)
+    if keep_unreadable:
+        wrapped = {"given": F.col("data"), "data": F.to_json(F.struct("data"))}
+        memberless = typed_copies(unreadable_rows(raw).withColumns(wrapped), LIGHT_FIELDS)
+        rows = rows.unionByName(memberless.withColumn("data", F.col("given")).drop("given"))
+    table.upsert(rows)
 
 
 def merge_outcome(copies: DataFrame, *columns: str) -> DataFrame:

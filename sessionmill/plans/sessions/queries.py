@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sessionmill.plans.ingest import bans, scans
+from sessionmill.plans.ingest.queries import empty_raw_table
+from sessionmill.plans.ingest.raw_table import import_rows
 from sessionmill.plans.labelling.queries import load_labels
 from sessionmill.plans.records.queries import load_raw, over_records
 from sessionmill.plans.sessions import browsing, sharing
+from sessionmill.sources.datasets import read_datasets
 from sessionmill.sources.outputs import publish
 from sessionmill.sources.scratch import scratch_folder
 
@@ -36,3 +41,34 @@ def export_shareable_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sessions that are safe to share, and account for all others."""
     labels, folder = load_labels(spark, data_dir), scratch_folder(spark)
     return sharing.export_shareable_sessions(load_raw(spark, data_dir), labels, folder)
+
+
+def erase_sensitive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the sensitive sessions from the stored rows, and load the scans without them.
+
+    Returns each file's `erased` rows, its `blocked` lines, and its rows `remaining` in the table.
+    """
+    table, stored = empty_raw_table(spark), load_raw(spark, data_dir)
+    import_rows(table, stored, keep_unreadable=True)
+    labels = load_labels(spark, data_dir)
+    delivered = read_datasets(spark, data_dir, "log_scans", "log_lines")
+    # The load comes between ban and erasure: it may bring the prompt of a stored history entry.
+    bans.Bans(table).add_sessions(labels.where(F.col("sensitive_info")))
+    scans.load_scans(table, *delivered)
+    bans.erase_sensitive_sessions(table, labels)
+
+    kept = table.history().select("path", F.col("arrival.scan_id").isNotNull(), F.lit(True))
+    items = (
+        kept.toDF("path", "scanned", "kept")
+        .union(stored.select("path", F.lit(False), F.lit(False)))
+        .union(scans.loadable_keys(*delivered).select("path", F.lit(True), F.lit(False)))
+    )
+
+    def gone(origin: Column) -> Column:
+        return F.count_if(origin & ~F.col("kept")) - F.count_if(origin & F.col("kept"))
+
+    return items.groupBy("path").agg(
+        gone(~F.col("scanned")).alias("erased"),
+        gone(F.col("scanned")).alias("blocked"),
+        F.count_if("kept").alias("remaining"),
+    )

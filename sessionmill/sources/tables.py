@@ -9,7 +9,7 @@ the replaced rows. Each table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,10 +142,14 @@ class KeyedTable:
 
     def compact(self, considered: Column | str = "true") -> None:
         """Move the table to a new run folder with only the current ones of the considered rows."""
+        self.rewrite(lambda history: self.resolved(history.where(considered)))
+
+    def rewrite(self, select: Callable[[DataFrame], DataFrame]) -> None:
+        """Move the table, in one step, to a new run folder with a selection of its history."""
         old = outputs.current_run(self.spark, self.folder)
         files = filesystem.count_files(self.spark, old)
         self._attach()
-        rows = self._in_file_order(self.resolved(self.history().where(considered)))
+        rows = self._in_file_order(select(self.history()))
         with outputs.new_run(self.spark, self.folder) as run:
             writer = rows.write.options(**catalog.PARQUET_OPTIONS)
             writer.parquet(run, partitionBy=self.layout.partition)
