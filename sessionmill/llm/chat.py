@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from sessionmill.llm import encoders
+from sessionmill.llm.words import bounds_of
 from sessionmill.operators.ordered import RunningTotal, along_groups
 from sessionmill.operators.shipping import ship_with_tasks
 from sessionmill.sources.scratch import materialize
@@ -38,6 +40,7 @@ _AUDIT = (
     "formatted_chars bigint, n_tokens bigint, loss_tokens bigint"
 )
 _ROWS_PER_BATCH = 256
+_CHARS_PER_BATCH = 2**20
 
 
 def escape(text: str) -> str:
@@ -117,20 +120,21 @@ def format_conversations(
     order of `part`, these are exactly what a single row would hold.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    example_type = pa.struct(to_arrow_schema(StructType.fromDDL(_EXAMPLE)))
+    by_words = encoders.is_plain_byte_level(definition)
+    encoder = encoders.word_offset_encoder if by_words else encoders.text_offset_encoder
 
     def examples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = template.tokenizer(definition)
-
-        def example(conversation: pa.ListScalar) -> tuple:
-            rows = conversation.as_py()
-            text, spans = template.render((row["role"], row["text"]) for row in rows)
-            encoded = tokenizer.encode(text, add_special_tokens=False)
-            return text, encoded.ids, span_mask(np.array(encoded.offsets), spans)
-
+        encode = None
         for batch in batches:
-            for some in batched(map(example, batch), _ROWS_PER_BATCH):
-                yield pa.array(some, example_type)
+            encode = encode or encoder(template.tokenizer(definition))
+            _, roles, bodies = batch.flatten().flatten()
+            pairs = list(zip(roles.to_pylist(), bodies.to_pylist()))
+            owned = pairwise(bounds_of(batch.value_lengths().to_numpy()))
+            rendered = [template.render(pairs[start:stop]) for start, stop in owned]
+            ends = np.cumsum([len(text) for text, _ in rendered])
+            firsts = np.flatnonzero(np.diff(ends // _CHARS_PER_BATCH, prepend=-1))
+            for start, stop in pairwise([*firsts, len(rendered)]):
+                yield _masked(*zip(*rendered[start:stop]), encode)
 
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     turns = turns.select("conv_id", F.struct("turn", *said).alias("said"))
@@ -141,6 +145,18 @@ def format_conversations(
     )
 
 
+def _masked(
+    texts: Sequence[str], spans: Sequence[np.ndarray], encode: encoders.OffsetEncoder
+) -> pa.Array:
+    """The examples of some rendered texts. Laid end to end, they need only one binary search."""
+    tokens = encode(texts)
+    begins = bounds_of(list(map(len, texts)))
+    learned = np.concatenate([own + begin for own, begin in zip(spans, begins)])
+    per_token = tokens.ids.astype(np.int32), span_mask(tokens.spans, learned)
+    lists = [pa.ListArray.from_arrays(tokens.bounds, values) for values in per_token]
+    return pa.StructArray.from_arrays([pa.array(texts), *lists], ["text", "input_ids", "loss_mask"])
+
+
 def _gathered(turns: DataFrame, most: int) -> DataFrame:
     """Per `conv_id` and `part`, up to `most` `turns` in order, and whether they are the `whole`."""
 

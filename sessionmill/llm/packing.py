@@ -11,22 +11,19 @@ result's columns replace any of the same name.
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sessionmill.llm.columns import per_text, unused_name
+from sessionmill.llm.encoders import is_plain_byte_level, text_encoder, word_encoder
 from sessionmill.llm.packing_plan import Pattern, plan_sequences
-from sessionmill.llm.tokens import ID_TYPE, Encoder, binary_ids, word_by_word
-from sessionmill.llm.words import bounds_of, slices, text_bytes
+from sessionmill.llm.tokens import ID_TYPE, Encoder
 from sessionmill.operators.shipping import ship_with_tasks
 from sessionmill.sources.scratch import materialize
 
@@ -39,57 +36,19 @@ _ROW_BITS = 33
 def token_ids(text: Column | str, tokenizer_path: str | Path) -> Column:
     """The binary ids that a `tokenizers` file gives a text. No text can spell a special token."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_words = _is_plain_byte_level(json.loads(definition))
+    by_words = is_plain_byte_level(definition)
 
     def prepare() -> Encoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = word_by_word(_word_encoder(tokenizer)) if by_words else _text_encoder(tokenizer)
+        encode = word_encoder(tokenizer) if by_words else text_encoder(tokenizer)
         return lambda texts: encode(texts).cast(pa.binary())
 
     return per_text(text, prepare, "binary")
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and all(token["special"] for token in definition["added_tokens"])
-    )
-
-
-def _text_encoder(tokenizer: Tokenizer) -> Encoder:
-    def encode(texts: pa.Array) -> pa.Array:
-        whole = pc.fill_null(texts, "").to_pylist()
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
-        return binary_ids(np.concatenate(ids), bounds_of(np.array(list(map(len, ids)))))
-
-    return encode
-
-
-def _word_encoder(tokenizer: Tokenizer) -> Encoder:
-    """Encode many words in one call, and tell their ids apart by the bytes that they spell."""
-    vocabulary = tokenizer.get_vocab()
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def ids_of(words: pa.Array) -> list[int]:
-        batch = [words.cast(pa.large_string()).to_pylist()]
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        return tokenizer.encode_batch_fast(batch, **options)[0].ids
-
-    def encode(words: pa.Array) -> pa.Array:
-        ids = np.concatenate([ids_of(part) for part in slices(words, 2**12)])
-        return binary_ids(ids, np.searchsorted(bounds_of(sizes[ids]), text_bytes(words)[1]))
-
-    return encode
-
-
 def cut_pieces(
     docs: DataFrame,
     tokenizer_path: str | Path,
