@@ -56,7 +56,7 @@ def write_typed_table(raw: DataFrame, folder: str, database: str | None = None)
         written.createOrReplaceTempView("records")
     else:
         spark, columns = raw.sparkSession, written.schema.toDDL()
-        catalog.create_database(spark, database)
+        catalog.open_database(spark, database)
         run = current_run(spark, folder)
         table = catalog.attach_run(spark, database, "records", columns, run, "day")
         catalog.replace_view(spark, database, "records", f"SELECT * FROM {table}")

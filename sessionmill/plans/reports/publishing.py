@@ -33,7 +33,7 @@ def refresh_reports(
     columns = ["session_id", "path", "ts", "day", *sorted(declared - {"tool_calls"})]
     records = materialize(records_for(raw, *REPORTS).select(columns).sortWithinPartitions("type"))
     if database:
-        catalog.create_database(spark, database)
+        catalog.open_database(spark, database)
 
     def write(report: Callable[[DataFrame], DataFrame]) -> tuple[str, StructType]:
         rows = report(records)

@@ -25,16 +25,31 @@ def _location(folder: str) -> str:
     return f"LOCATION '{escaped}'"
 
 
+def _check_shared(spark: SparkSession, folder: str) -> None:
+    """On a cluster, refuse a folder in Spark's default warehouse, which lies on one machine."""
+    default = f"file:{Path.cwd()}/spark-warehouse/"
+    if not is_local(spark) and f"{unquote(folder)}/".startswith(default):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
+
+
 def create_database(spark: SparkSession, database: str, folder: str | None = None) -> str:
     """Create the database if it is missing, by default in the warehouse; return its folder."""
-    warehouse = unquote(spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    if not (folder or is_local(spark)) and warehouse == f"file:{Path.cwd()}/spark-warehouse":
-        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
+    if not folder:
+        _check_shared(spark, spark.conf.get("spark.sql.warehouse.dir"))
     location = _location(folder) if folder else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {location}")
     return spark.catalog.getDatabase(database).locationUri
 
 
+def open_database(spark: SparkSession, database: str) -> str:
+    """The folder of a database, wherever it lies. Only a missing one needs the warehouse."""
+    if not spark.catalog.databaseExists(database):
+        return create_database(spark, database)
+    folder = spark.catalog.getDatabase(database).locationUri
+    _check_shared(spark, folder)
+    return folder
+
+
 def attach_run(
     spark: SparkSession,
     database: str,

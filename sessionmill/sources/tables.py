@@ -60,7 +60,7 @@ class KeyedTable:
         self.database = database
         self.name = name
         self.layout = layout
-        self.folder = f"{catalog.create_database(spark, database)}/{name.lower()}"
+        self.folder = f"{catalog.open_database(spark, database)}/{name.lower()}"
         if outputs.current_run(spark, self.folder) is None:
             with outputs.new_run(spark, self.folder):
                 pass
