@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, rows_of, run_sql
 
 JOBS = [
     ingest.appended_rows,
+    ingest.imported_partitions,
 ]
 
 
