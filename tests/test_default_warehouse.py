@@ -9,12 +9,14 @@ import pytest
 from sessionmill import plain_sql
 from sessionmill.plans.ingest import queries as ingest
 from sessionmill.plans.ingest.raw_table import open_raw_table
+from sessionmill.plans.sessions import queries as sessions
 from sessionmill.sources import catalog, scratch
 from tests.support import assert_same_rows, rows_of, run_sql
 
 JOBS = [
     ingest.appended_rows,
     ingest.imported_partitions,
+    sessions.erase_sensitive_sessions,
 ]
 
 
