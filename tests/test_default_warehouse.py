@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, rows_of, run_sql
 JOBS = [
     ingest.appended_rows,
     ingest.imported_partitions,
+    ingest.ingest_changed_files,
     sessions.erase_sensitive_sessions,
 ]
 
