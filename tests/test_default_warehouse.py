@@ -11,6 +11,7 @@ from sessionmill.plans.ingest import queries as ingest
 from sessionmill.plans.ingest.raw_table import open_raw_table
 from sessionmill.plans.sessions import queries as sessions
 from sessionmill.sources import catalog, scratch
+from sessionmill.streaming import queries as streams
 from tests.support import assert_same_rows, rows_of, run_sql
 
 JOBS = [
@@ -18,6 +19,7 @@ JOBS = [
     ingest.imported_partitions,
     ingest.ingest_changed_files,
     sessions.erase_sensitive_sessions,
+    streams.ingest_continuous,
 ]
 
 
