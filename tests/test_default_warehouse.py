@@ -18,6 +18,7 @@ JOBS = [
     ingest.appended_rows,
     ingest.imported_partitions,
     ingest.ingest_changed_files,
+    ingest.ingest_fleet,
     sessions.erase_sensitive_sessions,
     streams.ingest_continuous,
 ]
