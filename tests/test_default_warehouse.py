@@ -19,6 +19,7 @@ JOBS = [
     ingest.imported_partitions,
     ingest.ingest_changed_files,
     ingest.ingest_fleet,
+    ingest.ingest_once,
     sessions.erase_sensitive_sessions,
     streams.ingest_continuous,
 ]
