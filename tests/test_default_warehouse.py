@@ -9,6 +9,7 @@ import pytest
 from sessionmill import plain_sql
 from sessionmill.plans.ingest import queries as ingest
 from sessionmill.plans.ingest.raw_table import open_raw_table
+from sessionmill.plans.labelling import queries as labelling
 from sessionmill.plans.sessions import queries as sessions
 from sessionmill.sources import catalog, scratch
 from sessionmill.streaming import queries as streams
@@ -20,6 +21,7 @@ JOBS = [
     ingest.ingest_changed_files,
     ingest.ingest_fleet,
     ingest.ingest_once,
+    labelling.label_sessions_end_to_end,
     sessions.erase_sensitive_sessions,
     streams.ingest_continuous,
 ]
