@@ -13,7 +13,9 @@ from sessionmill.plans.labelling import queries as labelling
 from sessionmill.plans.sessions import queries as sessions
 from sessionmill.sources import catalog, scratch
 from sessionmill.streaming import queries as streams
-from tests.support import assert_same_rows, rows_of, run_sql
+from sessionmill.streaming.ingest import follow_finished_logs
+from sessionmill.streaming.runner import Schedule
+from tests.support import assert_same_rows, record, rows_of, run_sql, values_of, write_lines
 
 JOBS = [
     ingest.appended_rows,
@@ -57,3 +59,10 @@ def test_a_job_in_scratch_space_needs_no_warehouse(spark, awkward_dir, job):
     _, stated = run_sql(awkward_dir, plain_sql.statement(job.__name__))
     assert stated
     assert_same_rows(rows_of(job(spark, awkward_dir)), stated)
+
+
+def test_following_finished_files_needs_no_warehouse(spark, tmp_path):
+    database, log = scratch.scratch_database(spark), tmp_path / "projects" / "shop" / "s1.jsonl"
+    write_lines(log, record("user", "a"))
+    follow_finished_logs(spark, str(tmp_path), database, schedule=Schedule(once=True))
+    assert values_of(open_raw_table(spark, database).current(), "uuid") == ["a"]
