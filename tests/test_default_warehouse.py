@@ -23,6 +23,7 @@ JOBS = [
     ingest.ingest_changed_files,
     ingest.ingest_fleet,
     ingest.ingest_once,
+    ingest.manual_upload,
     labelling.label_sessions_end_to_end,
     sessions.erase_sensitive_sessions,
     streams.ingest_continuous,
