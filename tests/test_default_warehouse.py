@@ -25,6 +25,7 @@ JOBS = [
     ingest.ingest_once,
     ingest.manual_upload,
     labelling.label_sessions_end_to_end,
+    labelling.merge_reply_labels,
     sessions.erase_sensitive_sessions,
     streams.ingest_continuous,
 ]
