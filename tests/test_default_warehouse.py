@@ -24,6 +24,7 @@ JOBS = [
     ingest.ingest_fleet,
     ingest.ingest_once,
     ingest.manual_upload,
+    ingest.merge_scans_into_raw,
     labelling.label_sessions_end_to_end,
     labelling.merge_reply_labels,
     sessions.erase_sensitive_sessions,
