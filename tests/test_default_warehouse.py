@@ -10,6 +10,7 @@ from sessionmill import plain_sql
 from sessionmill.plans.ingest import queries as ingest
 from sessionmill.plans.ingest.raw_table import open_raw_table
 from sessionmill.plans.labelling import queries as labelling
+from sessionmill.plans.reports import queries as reports
 from sessionmill.plans.sessions import queries as sessions
 from sessionmill.sources import catalog, scratch
 from sessionmill.streaming import queries as streams
@@ -27,6 +28,7 @@ JOBS = [
     ingest.merge_scans_into_raw,
     labelling.label_sessions_end_to_end,
     labelling.merge_reply_labels,
+    reports.refresh_daily_activity,
     sessions.erase_sensitive_sessions,
     streams.ingest_continuous,
 ]
