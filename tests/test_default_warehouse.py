@@ -28,6 +28,7 @@ JOBS = [
     ingest.merge_scans_into_raw,
     labelling.label_sessions_end_to_end,
     labelling.merge_reply_labels,
+    labelling.requeue_changed_sessions,
     reports.refresh_daily_activity,
     sessions.erase_sensitive_sessions,
     streams.ingest_continuous,
