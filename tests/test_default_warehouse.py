@@ -27,6 +27,7 @@ JOBS = [
     ingest.manual_upload,
     ingest.merge_scans_into_raw,
     labelling.label_sessions_end_to_end,
+    labelling.logged_reply_labels,
     labelling.merge_reply_labels,
     labelling.requeue_changed_sessions,
     reports.refresh_daily_activity,
