@@ -33,6 +33,7 @@ JOBS = [
     reports.refresh_daily_activity,
     sessions.erase_sensitive_sessions,
     streams.ingest_continuous,
+    streams.stream_batch_progress,
 ]
 
 
