@@ -34,6 +34,7 @@ JOBS = [
     sessions.erase_sensitive_sessions,
     streams.ingest_continuous,
     streams.stream_batch_progress,
+    streams.stream_daily_activity,
 ]
 
 
