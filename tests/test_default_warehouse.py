@@ -35,6 +35,7 @@ JOBS = [
     streams.ingest_continuous,
     streams.stream_batch_progress,
     streams.stream_daily_activity,
+    streams.stream_hourly_tokens,
 ]
 
 
