@@ -36,6 +36,7 @@ JOBS = [
     streams.stream_batch_progress,
     streams.stream_daily_activity,
     streams.stream_hourly_tokens,
+    streams.stream_label_upserts,
 ]
 
 
