@@ -37,6 +37,7 @@ JOBS = [
     streams.stream_daily_activity,
     streams.stream_hourly_tokens,
     streams.stream_label_upserts,
+    streams.stream_session_totals,
 ]
 
 
