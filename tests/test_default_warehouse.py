@@ -38,6 +38,7 @@ JOBS = [
     streams.stream_hourly_tokens,
     streams.stream_label_upserts,
     streams.stream_session_totals,
+    streams.stream_unanswered_calls,
 ]
 
 
