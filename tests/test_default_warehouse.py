@@ -39,6 +39,7 @@ JOBS = [
     streams.stream_label_upserts,
     streams.stream_session_totals,
     streams.stream_unanswered_calls,
+    streams.stream_work_periods,
 ]
 
 
