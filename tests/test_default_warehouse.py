@@ -8,6 +8,7 @@ import pytest
 
 from sessionmill import plain_sql
 from sessionmill.plans.ingest import queries as ingest
+from sessionmill.plans.ingest.loader import ingest_once
 from sessionmill.plans.ingest.raw_table import open_raw_table
 from sessionmill.plans.labelling import queries as labelling
 from sessionmill.plans.reports import queries as reports
@@ -80,3 +81,10 @@ def test_following_finished_files_needs_no_warehouse(spark, tmp_path):
     write_lines(log, record("user", "a"))
     follow_finished_logs(spark, str(tmp_path), database, schedule=Schedule(once=True))
     assert values_of(open_raw_table(spark, database).current(), "uuid") == ["a"]
+
+
+def test_a_load_with_tags_needs_no_warehouse(spark, tmp_path):
+    database, log = scratch.scratch_database(spark), tmp_path / "projects" / "shop" / "s1.jsonl"
+    write_lines(log, record("user", "a"))
+    ingest_once(spark, str(tmp_path), database, metadata='{"team": "shop"}')
+    assert values_of(open_raw_table(spark, database).current(), "team") == ["shop"]
