@@ -3,13 +3,14 @@
 Suffixes are split by prefixes of variable length: a prefix that too many suffixes share is replaced
 by longer ones, and the resulting subtrees are dealt into groups that fit a task's memory (vertical
 partitioning, as in Mansour et al., "ERA", PVLDB 5(1), 2011). Each group is built from the root
-down. The internal nodes at the wanted depth or below are the repeats, so the build stops at that
-depth: the leaves under the nodes that are still open are the places where repeats occur.
+down, by ranges of words that widen as branches close (ERA's elastic range). The internal nodes at
+the wanted depth or below are the repeats, so the build stops at that depth: the leaves under the
+nodes that are still open are the places where repeats occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.llm.columns import row_slices
-from sessionmill.llm.words import Phrases, Words, dense_codes
+from sessionmill.llm.words import Phrases, Words, bounds_of, cut_bytes, dense_codes
 from sessionmill.operators.shipping import ship_with_tasks
 from sessionmill.sources.scratch import materialize
 
@@ -75,7 +76,7 @@ def _crowded_prefixes(passages: DataFrame, depth: int, most: int) -> list[np.nda
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "passage"):
             words = Words(rows["passage"])
-            prefix, passed = _prefixes(Phrases(words), words.windows(depth)[1], depth, crowded)
+            prefix, passed = _prefixes(words, words.windows(depth)[1], depth, crowded)
             counted = np.unique(prefix[passed == len(crowded)], return_counts=True)
             yield pa.record_batch(list(counted), ["prefix", "suffixes"])
 
@@ -90,13 +91,18 @@ def _crowded_prefixes(passages: DataFrame, depth: int, most: int) -> list[np.nda
 
 
 def _prefixes(
-    phrases: Phrases, first: np.ndarray, depth: int, crowded: Sequence[np.ndarray]
+    words: Words, first: np.ndarray, depth: int, crowded: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per suffix its shortest prefix not known to be crowded, and how many are known to be."""
     prefix, passed = np.zeros((2, len(first)), np.int64)
     growing = np.arange(len(first))
     for length, known in zip(_prefix_lengths(depth), [*crowded, ()]):
-        prefix[growing] = phrases.hashes(first[growing], first[growing] + length).view(np.int64)
+        at = first[growing]
+        if length < depth:
+            # These hashes only choose a group, so a collision cannot change the result.
+            prefix[growing] = words.rolling_hashes(length)[at]
+        elif len(at):
+            prefix[growing] = Phrases(words).hashes(at, at + depth).view(np.int64)
         growing = growing[np.isin(prefix[growing], known)]
         passed[growing] += 1
     return prefix, passed
@@ -109,7 +115,7 @@ def _deal(
     words = Words(rows["passage"])
     phrases = Phrases(words)
     owner, first = words.windows(depth)
-    prefix, passed = _prefixes(phrases, first, depth, crowded)
+    prefix, passed = _prefixes(words, first, depth, crowded)
     leaves = np.empty(len(first), _LEAF)
     leaves["passage_id"] = rows["passage_id"].to_numpy()[owner]
     leaves["start"] = first - words.first[owner]
@@ -135,19 +141,21 @@ def _deal(
 
 
 def _build_subtrees(group: pa.Table, depth: int) -> pa.Table:
-    """Grow a group's trees a word at a time, closing every branch that has a single leaf."""
+    """Grow a group's trees by 1, 2, 4, ... words, closing every branch that has a single leaf."""
     expand = zstandard.ZstdDecompressor().decompress
     blocks = [np.frombuffer(expand(block), _LEAF) for block in group["leaves"].to_pylist()]
-    words = Words(pa.array(map(expand, group["labels"].to_pylist()), pa.large_binary()))
-    symbols = dense_codes(words.array()).reshape(-1, depth)
     leaves = np.concatenate(blocks)
-    label = leaves["label"] + np.repeat(words.first[:-1] // depth, list(map(len, blocks)))
+    earlier = bounds_of(np.array([block["label"].max() + 1 for block in blocks]))[:-1]
+    label = leaves["label"] + np.repeat(earlier, list(map(len, blocks)))
     weights = np.bincount(label, leaves["repeated"] + 1)
 
-    below = np.arange(len(symbols))
-    node = np.zeros(len(symbols), np.int64)
-    for symbol in symbols.T:
-        child = dense_codes(node * symbols.size + symbol[below])
+    levels = depth.bit_length()
+    edges = _edges(map(expand, group["labels"].to_pylist()), depth, 2 ** np.arange(levels) - 1)
+    below = np.arange(len(weights))
+    node = np.zeros(len(weights), np.int64)
+    for level in range(levels):
+        edge = dense_codes(edges.take(below * levels + level))
+        child = dense_codes(node * len(weights) + edge)
         internal = np.bincount(child, weights[below])[child] > 1
         below, node = below[internal], child[internal]
 
@@ -156,3 +164,10 @@ def _build_subtrees(group: pa.Table, depth: int) -> pa.Table:
     passages, bounds = np.unique(deep["passage_id"], return_index=True)
     starts = pa.ListArray.from_arrays(np.append(bounds, len(deep)), deep["start"].copy())
     return pa.table({"passage_id": passages, "starts": starts})
+
+
+def _edges(blocks: Iterable[bytes], depth: int, cuts: np.ndarray) -> pa.Array:
+    """The blocks' labels of `depth` words in turn, each cut before the words numbered `cuts`."""
+    data = np.frombuffer(b" ".join([b"", *blocks, b""]), np.uint8)
+    spaces = np.flatnonzero(data == ord(" "))
+    return cut_bytes(data, np.append(spaces[:-1].reshape(-1, depth)[:, cuts], spaces[-1]))

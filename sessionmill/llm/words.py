@@ -6,6 +6,7 @@ A word is a run of anything but ASCII white space. A null text has no words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The seed of Spark's own xxhash64, so that hashes made here can be reproduced in SQL.
 HASH_SEED = 42
 _ODD_MULTIPLIER = 0x2545F4914F6CDD1D
+# Words of up to this many bytes are hashed side by side, and the few longer ones one by one.
+_SHORT_WORD_BYTES = 64
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +84,15 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits mixed. Different numbers stay different."""
+    values = values * _ODD_MULTIPLIER
+    values ^= values >> 32
+    values *= _ODD_MULTIPLIER
+    values ^= values >> 29
+    return values
+
+
 class Words:
     """The words of some texts, numbered through. Text `i` has those from `first[i]` on."""
 
@@ -105,13 +117,30 @@ class Words:
 
     def rolling_hashes(self, length: int) -> np.ndarray:
         """A hash of the `length` words from each word on, regardless of where texts end."""
-        coded = self.array().dictionary_encode()
-        distinct = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-        single = distinct.view(np.int64)[coded.indices.to_numpy()]
-        hashes = np.zeros(max(len(single) - length + 1, 0), np.int64)
-        for step in range(length):
-            hashes *= _ODD_MULTIPLIER
-            hashes += single[step : step + len(hashes)]
+        hashes, covered = self._hashes, 1
+        while covered < length:
+            step = min(covered, length - covered)
+            hashes = _scrambled(hashes[:-step]) + hashes[step:]
+            covered += step
+        return hashes.view(np.int64)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        """A hash of each whole word, which takes in eight bytes at a time."""
+        lengths = self.stops - self.starts
+        eights = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=1)
+
+        def piece(words: np.ndarray | slice, offset: int) -> np.ndarray:
+            beyond = 8 * np.maximum(offset + 8 - lengths[words], 0)
+            return eights[self.starts[words] + offset] << beyond.view(np.uint64)
+
+        hashes = _scrambled(lengths.view(np.uint64) * _ODD_MULTIPLIER ^ piece(slice(None), 0))
+        longer = np.flatnonzero(lengths > 8)
+        for offset in range(8, _SHORT_WORD_BYTES, 8):
+            hashes[longer] = _scrambled(hashes[longer] ^ piece(longer, offset))
+            longer = longer[lengths[longer] > offset + 8]
+        spans = map(slice, self.starts[longer].tolist(), self.stops[longer].tolist())
+        hashes[longer] = np.fromiter((xxh64_intdigest(self.data[at]) for at in spans), np.uint64)
         return hashes
 
 

@@ -1,10 +1,15 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
+from sessionmill.llm import suffix_trees
 from sessionmill.llm.substrings import find_repeats, remove_repeats
+from sessionmill.llm.words import Words, dense_codes
 from tests.llm.support import (
     ODD_TEXTS,
     covered_by_repeats,
@@ -82,3 +87,34 @@ def test_layout_other_columns_and_repeated_rows(spark):
         (3, None),
     ]
     assert_same_rows(without_clashing(result), left)
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 6, 18])
+def test_runs_of_words_hash_alike_exactly_where_they_are_alike(length):
+    draw = random.Random(length)
+    similar = ["a" * at + end + "a" * rest for at in range(70) for end in "aé\0" for rest in (0, 9)]
+    sequence = [*similar, *draw.choices("ab", k=5000), *similar]
+    pairs = set()
+    for part, space in ((sequence, " "), (sequence[7:], "\t\n"), (sequence[: length - 1], " ")):
+        hashes = Words(pa.array([None, space.join(part)])).rolling_hashes(length).tolist()
+        runs = [tuple(part[at : at + length]) for at in range(len(part) - length + 1)]
+        pairs.update(zip(runs, hashes, strict=True))
+    runs, hashes = map(set, zip(*pairs))
+    assert len(runs) == len(hashes) == len(pairs)
+
+
+def test_trees_need_neither_a_hash_call_per_suffix_nor_a_pass_per_word():
+    shared = [f"w{number}" for number in range(200)]
+    near = [[*shared[:at], "x", *shared[at + 1 : 35]] for at in range(35)]
+    texts = [" ".join(words).encode() for words in (shared, shared[50:], *near)]
+    rows = pa.record_batch({"passage": texts, "passage_id": range(37), "copies": [1] * 37})
+    with (
+        patch("sessionmill.llm.words.xxh64_intdigest", wraps=xxh64_intdigest) as hashing,
+        patch.object(suffix_trees, "dense_codes", wraps=dense_codes) as coding,
+    ):
+        dealt = suffix_trees._deal(rows, 35, [], range(1))
+        leaves = suffix_trees._build_subtrees(pa.table(dealt), 35).to_pylist()
+    deep = {leaf["passage_id"]: sorted(leaf["starts"]) for leaf in leaves}
+    assert deep == {0: list(range(50, 166)), 1: list(range(116))}
+    assert hashing.call_count == 0
+    assert coding.call_count <= 12
