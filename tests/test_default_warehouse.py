@@ -8,6 +8,7 @@ import pytest
 
 from sessionmill import plain_sql
 from sessionmill.plans.ingest import queries as ingest
+from sessionmill.plans.ingest.fleet import ingest_changed
 from sessionmill.plans.ingest.loader import ingest_once
 from sessionmill.plans.ingest.raw_table import open_raw_table
 from sessionmill.plans.labelling import queries as labelling
@@ -76,6 +77,14 @@ def test_a_job_in_scratch_space_needs_no_warehouse(spark, awkward_dir, job):
     assert_same_rows(rows_of(job(spark, awkward_dir)), stated)
 
 
+def test_loading_a_growing_file_needs_no_warehouse(spark, tmp_path):
+    database, log = scratch.scratch_database(spark), tmp_path / "projects" / "shop" / "s1.jsonl"
+    for uuids in ("a", "ab"):
+        write_lines(log, *[record("user", uuid) for uuid in uuids])
+        ingest_changed(spark, str(tmp_path), database)
+    assert values_of(open_raw_table(spark, database).current(), "uuid") == ["a", "b"]
+
+
 def test_following_finished_files_needs_no_warehouse(spark, tmp_path):
     database, log = scratch.scratch_database(spark), tmp_path / "projects" / "shop" / "s1.jsonl"
     write_lines(log, record("user", "a"))
