@@ -44,6 +44,11 @@ def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The folder that the deployment has named for checkpoints, and so shares, if there is one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def build_session(
     app_name: str = "sessionmill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

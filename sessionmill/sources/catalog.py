@@ -7,8 +7,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from sessionmill.session import is_local
-from sessionmill.sources.filesystem import escape_glob, has_match
+from sessionmill.session import checkpoint_folder, is_local
+from sessionmill.sources.filesystem import escape_glob, has_match, lies_in
 from sessionmill.sources.outputs import run_number
 
 # A page is the least that a reader can skip or must read.
@@ -46,7 +46,10 @@ def open_database(spark: SparkSession, database: str) -> str:
     if not spark.catalog.databaseExists(database):
         return create_database(spark, database)
     folder = spark.catalog.getDatabase(database).locationUri
-    _check_shared(spark, folder)
+    # The checkpoint folder is shared even where the warehouse around it is not.
+    shared = checkpoint_folder(spark)
+    if not (shared and lies_in(spark, folder, shared)):
+        _check_shared(spark, folder)
     return folder
 
 

@@ -49,6 +49,16 @@ def working_folder(spark: SparkSession) -> str:
     return _resolve(spark, ".")[0].getWorkingDirectory().toString()
 
 
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is a folder or lies below it, whether or not the two name their store."""
+
+    def in_full(name: str) -> str:
+        filesystem, location = _resolve(spark, name)
+        return filesystem.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder, and those above it, unless it is there already."""
     filesystem, location = _resolve(spark, folder)

@@ -11,14 +11,14 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sessionmill.session import is_local
+from sessionmill.session import checkpoint_folder, is_local
 from sessionmill.sources import catalog, filesystem
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = checkpoint_folder(spark)
     if folder:
         return folder
     if not is_local(spark):

@@ -57,6 +57,17 @@ def cluster(spark, monkeypatch) -> None:
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
 
 
+@pytest.fixture
+def checkpoints(spark, cluster, tmp_path, monkeypatch) -> Path:
+    """Move the cluster's checkpoint folder, and with it scratch space, into the warehouse."""
+    folder = tmp_path / "spark-warehouse" / "shared"
+    settings, real = {"spark.checkpoint.dir": f"file://{folder}/"}, spark.conf.get
+    monkeypatch.chdir(tmp_path)
+    monkeypatch.setattr(spark.conf, "get", lambda key, *rest: settings.get(key) or real(key, *rest))
+    monkeypatch.setattr(scratch, "_workspace", scratch._workspace.__wrapped__)
+    return folder
+
+
 def test_a_new_database_is_refused_without_a_shared_warehouse(spark, database):
     with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
         open_raw_table(spark, database)
@@ -77,6 +88,22 @@ def test_a_job_in_scratch_space_needs_no_warehouse(spark, awkward_dir, job):
     assert_same_rows(rows_of(job(spark, awkward_dir)), stated)
 
 
+@pytest.mark.parametrize(
+    "job", [ingest.imported_partitions, labelling.logged_reply_labels, streams.stream_label_upserts]
+)
+def test_scratch_space_may_lie_in_the_default_warehouse(spark, awkward_dir, checkpoints, job):
+    _, stated = run_sql(awkward_dir, plain_sql.statement(job.__name__))
+    assert stated
+    assert_same_rows(rows_of(job(spark, awkward_dir)), stated)
+    assert any(checkpoints.rglob("run-*/**/*.parquet"))
+
+
+def test_a_database_beside_the_checkpoint_folder_is_refused(spark, database, checkpoints):
+    catalog.create_database(spark, database, f"{checkpoints}_logs.db")
+    with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
+        open_raw_table(spark, database)
+
+
 def test_loading_a_growing_file_needs_no_warehouse(spark, tmp_path):
     database, log = scratch.scratch_database(spark), tmp_path / "projects" / "shop" / "s1.jsonl"
     for uuids in ("a", "ab"):
